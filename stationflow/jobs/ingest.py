@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stationflow.operators import documents
 from stationflow.operators.ordered import first_per_key, in_blocks, with_row_number
 from stationflow.operators.stations import attach_location_id, offered_stations
+from stationflow.parallel import concurrently
 from stationflow.schemas import READING_KEY
 from stationflow.scratch import Scratch
 from stationflow.sources.store import Store
@@ -43,6 +44,7 @@ class Load:
     ):
         self._store = store
         self._scratch = scratch
+        self._lenient = lenient
         self._loaded_at = utc(loaded_at or utc_now())
         is_usable = F.col("is_sound") if lenient else F.isnull("fault")
         # A body is needed again only to quote its bad cells.
@@ -55,13 +57,17 @@ class Load:
         """How many responses cannot be loaded, per fault."""
         return dict(self._documents.where("NOT is_usable").groupBy("fault").count().collect())
 
-    def quarantine_responses(self) -> None:
-        self._store.failed_responses.append_unseen(self._documents.where("NOT is_usable"))
-
-    def quarantine_records(self) -> None:
-        failing = self._scratch.keep(documents.failing_records(self._usable))
-        self._store.invalid_times.append_unseen(documents.invalid_times(failing))
-        self._store.bad_cells.append_unseen(documents.bad_cells(failing))
+    def quarantine(self) -> dict[str, int]:
+        """Record, once, whatever the load leaves out, and return ``faults``."""
+        faults = self.faults()
+        if faults:
+            logger.warning("Responses quarantined, per fault: %s", faults)
+            self._store.failed_responses.append_unseen(self._documents.where("NOT is_usable"))
+        if self._lenient:
+            failing = self._scratch.keep(documents.failing_records(self._usable))
+            self._store.invalid_times.append_unseen(documents.invalid_times(failing))
+            self._store.bad_cells.append_unseen(documents.bad_cells(failing))
+        return faults
 
     def store_stations(self) -> DataFrame:
         """Add a station per unknown point, numbered in order of arrival, and return the new points.
@@ -91,14 +97,16 @@ class Load:
         days = table.partitions_of(self._usable.select(F.explode("times").alias("observed_at")))
         return table.unseen(winners, days).withColumn("inserted_at", F.lit(self._loaded_at))
 
-    def store_readings(self) -> DataFrame:
-        """Append the unseen readings and return them."""
+    def store(self, log_runs: bool = False) -> None:
+        """Store the stations and then their readings, so that no reading is ever without one."""
+        new_points = self.store_stations()
+        # This compares with the files stored now, so it still means the same rows after the append.
         added = self.unseen_readings()
         self._store.readings.append(added)
-        return added
+        if log_runs:
+            self._store.run_log.append(self._report(new_points, added))
 
-    def report(self, new_points: DataFrame, added: DataFrame) -> DataFrame:
-        """One run-log row per response, given what the two storing steps returned."""
+    def _report(self, new_points: DataFrame, added: DataFrame) -> DataFrame:
         inserted = added.groupBy("response_id").agg(F.count("*").alias("n_inserted"))
         founders = new_points.selectExpr("first_response_id AS response_id", "true AS founded")
         return (
@@ -127,22 +135,12 @@ def ingest(
     """Validate ``responses``, get or create their stations, and append their unseen readings.
 
     A response that cannot be loaded writes nothing but a quarantine row and stops no other,
-    unless ``all_or_nothing`` makes it raise ``FaultyResponses`` before any write. Stations are
-    stored before readings, so no reading is ever without its station. ``log_runs`` adds a row
-    per response to the run log. Returns the number of failed responses per fault.
+    unless ``all_or_nothing`` makes it raise ``FaultyResponses`` before any write. ``log_runs``
+    adds a row per response to the run log. Returns the number of failed responses per fault.
     """
     with Scratch(store.spark) as scratch:
         load = Load(store, responses, scratch, lenient, loaded_at)
-        faults = load.faults()
-        if faults and all_or_nothing:
+        if all_or_nothing and (faults := load.faults()):
             raise FaultyResponses(f"nothing was loaded; responses per fault: {faults}")
-        if faults:
-            logger.warning("Responses quarantined, per fault: %s", faults)
-            load.quarantine_responses()
-        if lenient:
-            load.quarantine_records()
-        new_points = load.store_stations()
-        added = load.store_readings()
-        if log_runs:
-            store.run_log.append(load.report(new_points, added))
+        faults, _ = concurrently(store.spark, load.quarantine, lambda: load.store(log_runs))
     return faults

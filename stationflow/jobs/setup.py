@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.parallel import concurrently
 from stationflow.sources.store import Store
 
 
@@ -21,10 +22,11 @@ def create_store(
     store = Store(spark, path)
     for table in (store.stations, store.readings, store.hourly):
         table.create()
+    steps = []
     if locations is not None:
-        store.stations.append_unseen(
-            locations.withColumn("first_response_id", F.lit(None).cast("long"))
-        )
+        stations = locations.withColumn("first_response_id", F.lit(None).cast("long"))
+        steps.append(lambda: store.stations.append_unseen(stations))
     if readings is not None:
-        store.readings.append_unseen(readings)
+        steps.append(lambda: store.readings.append_unseen(readings))
+    concurrently(spark, *steps)
     return store

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationflow.operators.constraints import admissible, with_refusal_reason
 from stationflow.operators.ordered import first_per_key
+from stationflow.parallel import concurrently
 from stationflow.schemas import ARRIVAL_ORDER, MEASURES, READING_KEY
 from stationflow.scratch import materialize
 from stationflow.sources.store import Store
@@ -28,12 +29,17 @@ def insert_new_readings(
     carry ``loaded_at``, by default the present, as ``inserted_at``.
     """
     stations = store.stations.read()
-    refused = with_refusal_reason(staged, stations).where(F.isnotnull("reason"))
-    store.refused_rows.append_unseen(refused.distinct())
 
-    winners = first_per_key(admissible(staged, stations), READING_KEY, ARRIVAL_ORDER)
-    unseen = store.readings.unseen(winners, store.readings.partitions_of(staged))
-    store.readings.append(unseen.withColumn("inserted_at", _load_time(loaded_at)))
+    def quarantine() -> None:
+        refused = with_refusal_reason(staged, stations).where(F.isnotnull("reason"))
+        store.refused_rows.append_unseen(refused.distinct())
+
+    def insert() -> None:
+        winners = first_per_key(admissible(staged, stations), READING_KEY, ARRIVAL_ORDER)
+        unseen = store.readings.unseen(winners, store.readings.partitions_of(staged))
+        store.readings.append(unseen.withColumn("inserted_at", _load_time(loaded_at)))
+
+    concurrently(store.spark, quarantine, insert)
 
 
 def merge_corrections(

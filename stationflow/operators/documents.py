@@ -29,6 +29,7 @@ from stationflow.functions.cells import (
     cell_string,
     parse_instant,
 )
+from stationflow.functions.instants import utc_day
 from stationflow.functions.numbers import finite
 from stationflow.schemas import MEASURES, POINT
 from stationflow.session import apply_defaults
@@ -134,6 +135,7 @@ def parse_responses(responses: DataFrame, measures: Sequence[str] = MEASURES) ->
     ``is_document``, ``identifier``, the point, ``n_times``, the array ``times`` and one array per
     measure. Invalid times and bad cells are null elements.
     """
+    apply_defaults(responses.sparkSession)
     n_times = F.array_size("times")
     missing_array = F.isnull("times") | F.exists("series", F.isnull)
     length_mismatch = F.exists("series", lambda cells: F.array_size(cells) != n_times)
@@ -173,6 +175,21 @@ def explode_observations(
     )
 
 
+def collected_per_day(documents: DataFrame) -> DataFrame:
+    """Parsed documents and their rows per UTC day of arrival: all, and those without a fault."""
+    is_flawless = F.isnull("fault")
+    return (
+        documents.where("is_document")
+        .groupBy(utc_day("received_at").alias("received_day"))
+        .agg(
+            F.count("*").alias("n_documents"),
+            F.zeroifnull(F.sum("n_times")).alias("n_collected"),
+            F.count_if(is_flawless).alias("n_flawless"),
+            F.sum(F.when(is_flawless, F.col("n_times")).otherwise(0)).alias("n_loadable"),
+        )
+    )
+
+
 def _names_where(conditions: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
 
@@ -196,35 +213,40 @@ def failing_records(documents: DataFrame, measures: Sequence[str] = MEASURES) ->
     Each has ``raw_time``, ``time_is_valid`` and ``bad_cells``, an array of the measure's name and
     the cell's kind and text. Only documents known to hold such a position are read again.
     """
-    raw, pos, record = F.col("raw"), F.col("pos"), F.col("record")
-    flawed = (
-        documents.where(F.col("is_sound") & (F.col("fault") == "bad_record"))
-        .withColumn("raw", raw_document())
-        .withColumns({"raw_times": axis_cells(raw, "t"), "cells": _measure_cells(raw, measures)})
-        .select(
-            "response_id",
-            "raw_times",
-            "cells",
-            F.posexplode(F.arrays_zip("times", *measures)).alias("pos", "record"),
-        )
-    )
-
-    def describe(value: Column, index: Column) -> Column:
-        cell = F.col("cells")[index][pos]
-        description = F.struct(
-            F.lit(list(measures))[index].alias("measure_name"),
-            cell_kind(cell).alias("cell_kind"),
-            cell_string(cell).alias("raw_text"),
+    raw, times = F.col("raw"), F.col("times")
+
+    def values_at(pos: Column) -> Column:
+        return F.array(*[F.get(name, pos) for name in measures])
+
+    def fails(pos: Column) -> Column:
+        return times[pos].isNull() | F.exists(values_at(pos), F.isnull)
+
+    def describe(pos: Column) -> Column:
+        def if_bad(value: Column, index: Column) -> Column:
+            cell = F.col("cells")[index][pos]
+            description = F.struct(
+                F.lit(list(measures))[index].alias("measure_name"),
+                cell_kind(cell).alias("cell_kind"),
+                cell_string(cell).alias("raw_text"),
+            )
+            return F.when(value.isNull(), description)
+
+        return F.struct(
+            pos.alias("pos"),
+            cell_string(F.get("raw_times", pos)).alias("raw_time"),
+            times[pos].isNotNull().alias("time_is_valid"),
+            F.array_compact(F.transform(values_at(pos), if_bad)).alias("bad_cells"),
         )
-        return F.when(value.isNull(), description)
 
-    values = F.array(*[record[name] for name in measures])
-    return flawed.where(record["times"].isNull() | F.exists(values, F.isnull)).select(
-        "response_id",
-        "pos",
-        cell_string(F.col("raw_times")[pos]).alias("raw_time"),
-        record["times"].isNotNull().alias("time_is_valid"),
-        F.array_compact(F.transform(values, describe)).alias("bad_cells"),
+    positions = F.filter(F.transform(times, lambda _, pos: pos), fails)
+    raw_cells = _once(
+        axis_cells(raw, "t").alias("raw_times"), _measure_cells(raw, measures).alias("cells")
+    )
+    return (
+        documents.where(F.col("is_sound") & (F.col("fault") == "bad_record"))
+        .withColumn("raw", raw_document())
+        .select("*", raw_cells)
+        .select("response_id", F.inline(F.transform(positions, describe)))
     )
 
 

@@ -1,8 +1,9 @@
-"""Queries on the responses alone. None of them needs a store."""
+"""Queries on the responses. None of them needs a store."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationflow.operators import documents, parameters, stations
 from stationflow.schemas import MEASURES, POINT
@@ -13,6 +14,29 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.parse_responses(Inputs(spark, data_dir).responses_to_parse())
 
 
+def check_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses that fail on their status alone: 300 and up, or none after a timeout."""
+    failed = Inputs(spark, data_dir).responses().where(~documents.is_success())
+    return failed.select("response_id", "station_code", "received_at", "http_status")
+
+
+def count_collected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents and rows were collected per day of arrival, and how many were loadable."""
+    return documents.collected_per_day(_parsed(spark, data_dir))
+
+
+def extract_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each point that a sound response offers, with the first response to do so and its code."""
+    return stations.offered_stations(_parsed(spark, data_dir).where("is_sound"))
+
+
+def attach_location_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flawless observation with the id of the station at its point; null for a new point."""
+    flawless = _parsed(spark, data_dir).where(F.isnull("fault"))
+    placed = stations.attach_location_id(flawless, Inputs(spark, data_dir).locations(), "left")
+    return documents.explode_observations(placed, keep=["location_id", "response_id"])
+
+
 def check_array_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with missing or wrongly sized arrays, naming every offender."""
     return documents.array_problems(_parsed(spark, data_dir))

@@ -11,6 +11,7 @@ from stationflow.functions.instants import utc_day
 from stationflow.functions.numbers import finite
 from stationflow.jobs import export, setup
 from stationflow.jobs.compaction import compact_days
+from stationflow.operators.constraints import constraint_violations
 from stationflow.operators.skew import deal_to_tasks
 from stationflow.operators.summaries import day_inventory, earliest, station_inventory
 from stationflow.plans.workspace import new_store, seeded_store
@@ -31,6 +32,12 @@ def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_inventory(store.scan_readings())
 
 
+def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the stations and readings break each key, not-null and foreign-key constraint."""
+    inputs = Inputs(spark, data_dir)
+    return constraint_violations(inputs.locations(), inputs.readings())
+
+
 def preview_readings(spark: SparkSession, data_dir: str, n_rows: int = 25) -> DataFrame:
     """The earliest readings, to confirm that data was loaded."""
     return earliest(Inputs(spark, data_dir).readings(), n_rows)

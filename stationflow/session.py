@@ -13,6 +13,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the partitions of a hot station even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small shuffle still uses every core, as its rows often fan out or become many files.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 STARTUP_DEFAULTS = {
@@ -21,6 +23,8 @@ STARTUP_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording Python call sites makes building a column expression several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than Spark keeps by default, and a stream repeats them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow import schemas
+from stationflow.files import SharedPath
 from stationflow.schemas import BIGINT, BOOLEAN, INSTANT, INT, TEXT, schema
 from stationflow.sources.tables import DayTable, Table
 from stationflow.spans import ALL_TIME, Span
@@ -55,6 +56,13 @@ class Store:
         self.refused_rows = Table(spark, f"{quarantine}/rows", REFUSED_ROWS, schemas.ARRIVAL_ORDER)
         self.refused_calls = Table(spark, f"{quarantine}/calls", schemas.REFRESH_CALLS, ["call_id"])
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Store:
+        """An existing store. A mistyped path raises here, where it would else read as empty."""
+        if not SharedPath(spark, path).exists():
+            raise FileNotFoundError(f"there is no store at {path}")
+        return cls(spark, path)
+
     def scan_readings(self, span: Span = ALL_TIME) -> DataFrame:
         """The stored readings observed inside ``span``."""
         return self.readings.read_span(span)

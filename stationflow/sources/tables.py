@@ -10,7 +10,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,7 +46,7 @@ class Table:
             raise ValueError(f"{self.path} was created as {found}, not as {declared}")
 
     def read(self) -> DataFrame:
-        return self._scan(self.schema)
+        return self._scan([self.path] if self.has_files() else [])
 
     def read_span(self, span: Span) -> DataFrame:
         return self.read().where(span.contains(self.time_column))
@@ -69,10 +69,10 @@ class Table:
     def has_files(self) -> bool:
         return SharedPath(self.spark, self.path).holds_data()
 
-    def _scan(self, schema: StructType) -> DataFrame:
-        if not self.has_files():
-            return self._no_rows(schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self._no_rows(self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         columns = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
@@ -100,10 +100,12 @@ class PartitionedTable(Table, ABC):
         return sorted(value for (value,) in values if value is not None)
 
     def read(self) -> DataFrame:
-        return self._read_where(F.lit(True))
+        return super().read().drop(self.partition_column)
 
     def read_partitions(self, partitions: Sequence) -> DataFrame:
-        return self._read_where(F.col(self.partition_column).isin(*partitions))
+        """The rows of some partitions. The files of all others are not even listed."""
+        wanted = {str(value) for value in partitions}
+        return self._scan([path for value, path in self._folders().items() if value in wanted])
 
     def unseen(self, rows: DataFrame, partitions: Sequence | None = None) -> DataFrame:
         """Those of ``rows`` whose key is not stored.
@@ -170,16 +172,20 @@ class PartitionedTable(Table, ABC):
             reader = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
             files = reader.load(self.path)
         else:
-            files = self._no_rows(schemas.schema(self._stored_schema(), length=schemas.BIGINT))
+            partition = {self.partition_column: self.partition_type}
+            files = self._no_rows(schemas.schema(**partition, length=schemas.BIGINT))
         return files.groupBy(self.partition_column).agg(
             F.count("*").alias("n_files"), F.sum("length").alias("n_bytes")
         )
 
-    def _stored_schema(self) -> StructType:
-        return schemas.schema(self.schema, **{self.partition_column: self.partition_type})
-
-    def _read_where(self, partition_filter: Column) -> DataFrame:
-        return self._scan(self._stored_schema()).where(partition_filter).drop(self.partition_column)
+    def _folders(self) -> dict[str, str]:
+        """The stored partitions' values, as text, and their folders."""
+        prefix = f"{self.partition_column}="
+        return {
+            name.removeprefix(prefix): f"{self.path}/{name}"
+            for name in SharedPath(self.spark, self.path).names()
+            if name.startswith(prefix)
+        }
 
     def _receipt(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_applied/{name}")
@@ -211,12 +217,8 @@ class DayTable(PartitionedTable):
 
     def read_span(self, span: Span) -> DataFrame:
         """The rows inside ``span``. Days that it does not touch are not opened."""
-        day, touched = F.col(self.partition_column), F.lit(True)
-        if span.start:
-            touched &= day >= span.start.date()
-        if span.end:
-            touched &= day <= (span.end - datetime.resolution).date()
-        return self._read_where(touched).where(span.contains(self.time_column))
+        days = [day for day in map(date.fromisoformat, self._folders()) if span.touches(day)]
+        return self.read_partitions(days).where(span.contains(self.time_column))
 
     def read_days(self, days: Sequence[date]) -> DataFrame:
         return self.read_partitions(days)

@@ -63,6 +63,11 @@ class Span:
             raise ValueError(f"[{self.start}, {self.end}) holds no whole hour")
         return Span(start, end)
 
+    def touches(self, day: date) -> bool:
+        starts_later = self.start and self.start.date() > day
+        ends_earlier = self.end and self.end <= datetime.combine(day, time.min, timezone.utc)
+        return not (starts_later or ends_earlier)
+
     def cut_days(self) -> list[date]:
         """The days that lie partly inside the span and partly outside."""
         return [edge.date() for edge in (self.start, self.end) if edge and edge.time() != time.min]

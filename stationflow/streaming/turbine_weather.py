@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stationflow.functions.instants import SLOT, shifted
 from stationflow.operators.energy import usable_reports, with_recent_readings
+from stationflow.parallel import concurrently
 from stationflow.schemas import (
     BIGINT,
     DOUBLE,
@@ -60,8 +61,11 @@ class TurbineWeatherJoin:
             reach = F.explode(F.array(shifted(time, -SLOT), shifted(time, SLOT)))
             days = self.pairs.partitions_of(rows.select(reach.alias("measured_at")))
 
-            self._reports.append(self._reports.unseen(reports, days))
-            self._weather.append(self._weather.unseen(weather, days))
+            concurrently(
+                self.pairs.spark,
+                lambda: self._reports.append(self._reports.unseen(reports, days)),
+                lambda: self._weather.append(self._weather.unseen(weather, days)),
+            )
             pairs = with_recent_readings(reports, self._weather.read_days(days)).unionByName(
                 with_recent_readings(self._reports.read_days(days), weather)
             )
