@@ -14,8 +14,8 @@ from stationflow.operators.arrivals import with_key
 from stationflow.operators.temporal import up_to_here
 from stationflow.schemas import MEASURES, READING_KEY
 
-# 2**14 registers give distinct counts a standard error of 0.8 percent.
-_HLL_BITS = 14
+# Keeping the 2**14 smallest hashes gives distinct counts a standard error of 0.8 percent.
+_SKETCH_BITS = 14
 
 
 def _quantiles(value: Column, levels: Mapping[str, float], rank_error: float) -> Column:
@@ -61,24 +61,27 @@ def distinct_growth(staged: DataFrame) -> DataFrame:
     """Distinct observations per day of arrival, and distinct observations and stations so far.
 
     The running counts merge the days' sketches, so that window sees one row per calendar day.
+    Every estimate is read from a union of theta sketches, which depends on the set of values
+    alone. A HyperLogLog sketch's estimate also depends on their order.
     """
     so_far = up_to_here(Window.orderBy("received_day"))
+    one_day = F.theta_union("keys", "keys", _SKETCH_BITS)
 
     def running(sketch: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(sketch).over(so_far))
+        return F.theta_sketch_estimate(F.theta_union_agg(sketch, _SKETCH_BITS).over(so_far))
 
     return (
         with_key(staged)
         .groupBy(utc_day("received_at").alias("received_day"))
         .agg(
             F.count("*").alias("n_rows"),
-            F.hll_sketch_agg(F.xxhash64(*READING_KEY), _HLL_BITS).alias("keys"),
-            F.hll_sketch_agg("location_id", _HLL_BITS).alias("stations"),
+            F.theta_sketch_agg(F.xxhash64(*READING_KEY), _SKETCH_BITS).alias("keys"),
+            F.theta_sketch_agg("location_id", _SKETCH_BITS).alias("stations"),
         )
         .select(
             "received_day",
             "n_rows",
-            F.hll_sketch_estimate("keys").alias("keys_on_day"),
+            F.theta_sketch_estimate(one_day).alias("keys_on_day"),
             running("keys").alias("keys_so_far"),
             running("stations").alias("stations_so_far"),
         )

@@ -97,7 +97,9 @@ def nearest(left: DataFrame, right: DataFrame, k: int, leaf_size: int = LEAF_SIZ
             break
         frontier = materialize(frontier)
 
-    by_distance = Window.partitionBy("left_id").orderBy("distance_km", "right_id")
+    # Comparing whole micrometres lets ids, not floating-point noise, decide between mirror images.
+    micrometres = F.rint(F.col("distance_km") / _SLACK_KM)
+    by_distance = Window.partitionBy("left_id").orderBy(micrometres, "right_id")
     return (
         frontier.join(targets, F.col("parent") == _cell(edge))
         .select(

@@ -6,7 +6,8 @@ WITH points AS (
         UNION ALL
         SELECT 'turbine', turbine_id, x_coordinate, y_coordinate FROM turbines
     )
-    WHERE abs(x_coordinate) <= 180 AND abs(y_coordinate) <= 90
+    WHERE isfinite(x_coordinate + y_coordinate)
+        AND abs(x_coordinate) <= 180 AND abs(y_coordinate) <= 90
 )
 SELECT a.kind, a.id, b.id AS location_id,
     2 * 6371 * asin(least(1, sqrt(
