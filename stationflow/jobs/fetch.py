@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators.documents import is_success
+from stationflow.parallel import concurrently
 from stationflow.scratch import Scratch, materialize
 from stationflow.sources.http_client import MAX_REDIRECTS
 from stationflow.sources.landing import Landing
 from stationflow.sources.requests import build_requests
 from stationflow.sources.service import Service
 
+_REPORTED = ["request_id", "outcome", "response_id", "http_status", "n_redirects", "body_bytes"]
+
 
 def fetch(orders: DataFrame, service: Service, scratch: Scratch) -> DataFrame:
     """Each order with its ``outcome`` and, if it reached one, its final answer.
@@ -21,7 +24,7 @@ def fetch(orders: DataFrame, service: Service, scratch: Scratch) -> DataFrame:
     single time however often the result is used.
     """
     requests = build_requests(orders, service.base_url)
-    answers = scratch.keep(service.answer(requests.where(F.isnull("problem")), scratch))
+    answers = service.answer(requests.where(F.isnull("problem")), scratch)
     arrived = F.col("n_redirects") <= MAX_REDIRECTS
     outcome = (
         F.when(F.isnotnull("problem"), "invalid")
@@ -31,27 +34,25 @@ def fetch(orders: DataFrame, service: Service, scratch: Scratch) -> DataFrame:
         .otherwise("http_error")
     )
     answer_columns = ("response_id", "http_status", "n_redirects", "body")
-    return requests.join(answers, "request_id", "left").select(
-        *orders.columns,
-        outcome.alias("outcome"),
-        *[F.when(arrived, F.col(name)).alias(name) for name in answer_columns],
+    return scratch.keep(
+        requests.join(answers, "request_id", "left").select(
+            *orders.columns,
+            outcome.alias("outcome"),
+            *[F.when(arrived, F.col(name)).alias(name) for name in answer_columns],
+            F.when(outcome == "ok", F.octet_length("body").cast("long")).alias("body_bytes"),
+        )
     )
 
 
 def fetch_and_land(orders: DataFrame, service: Service, landing: Landing) -> DataFrame:
     """Land each successful body once, list the failed orders, and report on every order."""
-    is_ok = F.col("outcome") == "ok"
-    with Scratch(orders.sparkSession) as scratch:
+    spark, is_ok = orders.sparkSession, F.col("outcome") == "ok"
+    with Scratch(spark) as scratch:
         fetched = fetch(orders, service, scratch)
-        landing.land(fetched.where(is_ok).dropDuplicates(["response_id"]))
-        landing.failed_requests.append_unseen(fetched.where(~is_ok))
-        return materialize(
-            fetched.select(
-                "request_id",
-                "outcome",
-                "response_id",
-                "http_status",
-                "n_redirects",
-                F.when(is_ok, F.octet_length("body").cast("long")).alias("body_bytes"),
-            )
+        *_, report = concurrently(
+            spark,
+            lambda: landing.land(fetched.where(is_ok).dropDuplicates(["response_id"])),
+            lambda: landing.failed_requests.append_unseen(fetched.where(~is_ok)),
+            lambda: materialize(fetched.select(_REPORTED)),
         )
+    return report

@@ -6,13 +6,14 @@ Readings are never deleted, so a refresh only ever adds and replaces rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.instants import hour_start
+from stationflow.functions.instants import hour_bucket
 from stationflow.operators import rollup
 from stationflow.schemas import STATION_HOUR
 from stationflow.scratch import Scratch, materialize
@@ -39,6 +40,23 @@ def _stored_form(readings: DataFrame, refreshed_at: Column) -> DataFrame:
     return rollup.hourly_averages(readings, *extra)
 
 
+def _stamp(instant: datetime | None) -> Column:
+    return F.lit(utc(instant or utc_now()))
+
+
+def _recompute(
+    store: Store, hours: Span, readings: DataFrame, cut_days: Sequence[date], stamp: Column
+) -> None:
+    """Days are replaced whole, so those that ``hours`` cuts take their other hours along."""
+    others = store.hourly.read_days(cut_days).where(~hours.contains("hour_bucket"))
+    store.hourly.replace(others.unionByName(_stored_form(readings, stamp)))
+
+
+def _stale_days(store: Store, hours: Span) -> list[date]:
+    stale = rollup.stale_days(store.scan_readings(hours), store.hourly.read_span(hours))
+    return sorted(day for (day,) in stale.collect())
+
+
 def refresh_window(store: Store, window: Span, as_of: datetime | None = None) -> None:
     """Recompute every hour inside ``window``. Raises ``ValueError`` if it holds no whole hour.
 
@@ -48,9 +66,7 @@ def refresh_window(store: Store, window: Span, as_of: datetime | None = None) ->
     readings = store.scan_readings(hours)
     if as_of:
         readings = readings.where(rollup.loaded_by(utc(as_of)))
-    # Days are replaced whole, so those that the window cuts take their other hours along.
-    edges = store.hourly.read_days(hours.cut_days()).where(~hours.contains("hour_bucket"))
-    store.hourly.replace(edges.unionByName(_stored_form(readings, F.lit(utc(as_of or utc_now())))))
+    _recompute(store, hours, readings, hours.cut_days(), _stamp(as_of))
 
 
 def refresh_trailing(store: Store, at: datetime, policy: RefreshPolicy = DEFAULT_POLICY) -> None:
@@ -58,28 +74,36 @@ def refresh_trailing(store: Store, at: datetime, policy: RefreshPolicy = DEFAULT
     refresh_window(store, policy.window(at), as_of=at)
 
 
-def refresh_changed(store: Store, window: Span, refreshed_at: datetime | None = None) -> int:
-    """Recompute only the station-hours of ``window`` whose readings changed since their refresh.
+def refresh_changed_days(
+    store: Store, window: Span, refreshed_at: datetime | None = None
+) -> list[date]:
+    """Recompute the days of ``window`` whose readings changed, and return them.
+
+    This needs no join, so it is the cheapest refresh after a load that touches most stations.
+    """
+    hours = window.whole_hours()
+    if days := _stale_days(store, hours):
+        readings = store.readings.read_days(days).where(hours.contains("observed_at"))
+        cut_days = [day for day in hours.cut_days() if day in days]
+        _recompute(store, hours, readings, cut_days, _stamp(refreshed_at))
+    return days
+
+
+def refresh_changed(store: Store, window: Span, refreshed_at: datetime | None = None) -> list[date]:
+    """Recompute only the station-hours of ``window`` whose readings changed; return their days.
 
-    Measures are read, and hourly rows rewritten, for the days of those hours alone. Returns the
-    number of days rewritten.
+    All other rows keep their values and their ``refreshed_at``.
     """
     hours = window.whole_hours()
-    with Scratch(store.spark) as scratch:
-        stale = scratch.keep(
-            rollup.stale_hours(store.scan_readings(hours), store.hourly.read_span(hours))
-        )
-        days = store.hourly.partitions_of(stale)
-        if days:
-            readings = (
-                store.readings.read_days(days)
-                .withColumn("hour_bucket", hour_start("observed_at"))
-                .join(stale, STATION_HOUR, "left_semi")
-            )
-            fresh = _stored_form(readings, F.lit(utc(refreshed_at or utc_now())))
-            current = store.hourly.read_days(days).join(stale, STATION_HOUR, "left_anti")
-            store.hourly.replace(current.unionByName(fresh))
-    return len(days)
+    if days := _stale_days(store, hours):
+        readings = store.readings.read_days(days).where(hours.contains("observed_at"))
+        stored = store.hourly.read_days(days)
+        with Scratch(store.spark) as scratch:
+            stale = scratch.keep(rollup.stale_hours(readings, stored))
+            changed = readings.select("*", hour_bucket()).join(stale, STATION_HOUR, "left_semi")
+            current = stored.join(stale, STATION_HOUR, "left_anti")
+            store.hourly.replace(current.unionByName(_stored_form(changed, _stamp(refreshed_at))))
+    return days
 
 
 def replay_calls(store: Store, calls: DataFrame) -> DataFrame:
@@ -92,7 +116,7 @@ def replay_calls(store: Store, calls: DataFrame) -> DataFrame:
     readings = store.scan_readings()
     winners = materialize(rollup.last_call_per_hour(calls, readings))
     seen = (
-        readings.withColumn("hour_bucket", hour_start("observed_at"))
+        readings.select("*", hour_bucket())
         .join(winners, "hour_bucket")
         .where(rollup.loaded_by(F.col("called_at")))
     )

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.instants import SLOT, elapsed, hour_bucket, hour_start
-from stationflow.functions.numbers import clamp, finite
+from stationflow.functions.numbers import clamp, finite, trimmed_mean
 from stationflow.operators.neighbours import NEIGHBOURHOOD_KM, neighbour_pairs
 from stationflow.operators.skew import salted_join
-from stationflow.operators.temporal import in_hour_blocks
+from stationflow.operators.temporal import station_blocks
 from stationflow.schemas import (
     DIRECTION,
     GUST,
@@ -45,8 +45,8 @@ _LEAST_SPREAD = 0.1
 
 
 def _around(values: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:
-    """Per station-hour, the median level and movement of at least three neighbours."""
-    summaries = {f"level_{name}": F.avg(name) for name in _SMOOTH_IN_SPACE}
+    """Per station-hour, the typical level and movement among at least three neighbours."""
+    summaries = {f"level_{name}": trimmed_mean(name) for name in _SMOOTH_IN_SPACE}
     summaries |= {f"movement_{name}": F.max(name) - F.min(name) for name in _RESTLESS}
     hourly = values.groupBy(F.col("location_id").alias("neighbour_id"), hour_bucket()).agg(
         *[summary.alias(name) for name, summary in summaries.items()]
@@ -54,7 +54,7 @@ def _around(values: DataFrame, stations: DataFrame, radius_km: float) -> DataFra
     return (
         salted_join(neighbour_pairs(stations, radius_km), hourly, "neighbour_id")
         .groupBy(*STATION_HOUR)
-        .agg(*[F.when(F.count(name) >= 3, F.median(name)).alias(name) for name in summaries])
+        .agg(*[trimmed_mean(name).alias(name) for name in summaries])
     )
 
 
@@ -87,7 +87,7 @@ def _signals(readings: DataFrame, stations: DataFrame, radius_km: float) -> Data
         **{f"frozen_{name}": F.expr(f"if(still_{name}, movement_{name}, 0)") for name in _RESTLESS},
     }
     return (
-        in_hour_blocks(values, "observed_at", SLOT, lookahead=SLOT)
+        station_blocks(values, lookback=SLOT, lookahead=SLOT)
         .withColumns({**spikes, **{f"still_{name}": is_frozen(name) for name in _RESTLESS}})
         .where("is_own")
         .withColumn("hour_bucket", hour_start("observed_at"))

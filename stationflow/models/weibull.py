@@ -12,9 +12,10 @@ from stationflow.scratch import materialize
 # Depths are binned on a log scale. Doubles allow under 750,000 such bins, however many readings a
 # station has, and binning moves the estimates by about one part in a billion.
 _BINS_PER_E_FOLD = 16_384
-# The shape times the mean depth lies between 1 and about the log of the number of values.
-_BRACKET = (1.0, 64.0)
-_BISECTIONS = 38
+# The shape times the mean depth lies between 1 and about the log of the number of values, so
+# within a factor of 8 around 8.
+_START, _REACH = 8.0, 8.0
+_BISECTIONS = 32
 
 
 def _total(term) -> Column:
@@ -24,16 +25,12 @@ def _total(term) -> Column:
 def _shape(mean_depth: Column) -> Column:
     """The root of the likelihood equation, which rises with the shape, found by bisection."""
 
-    def middle(bracket: Column) -> Column:
-        return F.sqrt(bracket[0] * bracket[1])
+    def closer(shape: Column, factor: Column) -> Column:
+        excess = _total(lambda depth: (shape * (mean_depth - depth) - 1.0) * F.exp(-shape * depth))
+        return F.when(excess > 0, shape / factor).otherwise(shape * factor)
 
-    def halve(bracket: Column, _: Column) -> Column:
-        shape = middle(bracket)
-        excess = _total(lambda depth: F.exp(-shape * depth) * (mean_depth - 1 / shape - depth))
-        return F.when(excess > 0, F.array(bracket[0], shape)).otherwise(F.array(shape, bracket[1]))
-
-    start = F.array(*[end / mean_depth for end in _BRACKET])
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), start, halve, middle)
+    factors = [_REACH ** (0.5**step) for step in range(1, _BISECTIONS + 1)]
+    return F.aggregate(F.lit(factors), _START / mean_depth, closer)
 
 
 def fit_weibull(readings: DataFrame, limits: Limits, min_values: int = 100) -> DataFrame:

@@ -42,16 +42,14 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
-_ANY_DOCUMENT = f"STRUCT<domain: VARIANT, ranges: VARIANT, `{IDENTIFIER_KEY}`: VARIANT>"
+NUMBER_CELLS = "STRUCT<values: ARRAY<DOUBLE>>"
+_DOMAIN = (
+    f"STRUCT<axes: STRUCT<x: {NUMBER_CELLS}, y: {NUMBER_CELLS}, t: STRUCT<values: ARRAY<STRING>>>>"
+)
 
 
-def _regular_document(measures: Sequence[str]) -> str:
-    numbers, texts = "STRUCT<values: ARRAY<DOUBLE>>", "STRUCT<values: ARRAY<STRING>>"
-    ranges = ", ".join(f"`{measure}`: {numbers}" for measure in measures)
-    return (
-        f"STRUCT<domain: STRUCT<axes: STRUCT<x: {numbers}, y: {numbers}, t: {texts}>>,"
-        f" ranges: STRUCT<{ranges}>, `{IDENTIFIER_KEY}`: VARIANT>"
-    )
+def document_schema(ranges: str, domain: str = _DOMAIN) -> str:
+    return f"STRUCT<domain: {domain}, ranges: {ranges}, `{IDENTIFIER_KEY}`: VARIANT>"
 
 
 def is_success() -> Column:
@@ -59,14 +57,14 @@ def is_success() -> Column:
     return F.coalesce(F.col("http_status") < 300, F.lit(False))
 
 
-def _body_as(document_schema: str) -> Column:
+def body_as(schema: str) -> Column:
     """The body of a successful response if all of it fits the schema, else null.
 
     Spark stops reading after the first JSON value. Framing the body in an outer object makes
     text after that value an error too.
     """
     framed = F.concat(F.lit('{"document":'), "body", F.lit(',"complete":true}'))
-    frame = f"document {document_schema}, complete BOOLEAN, unparsed STRING"
+    frame = f"document {schema}, complete BOOLEAN, unparsed STRING"
     parsed = F.array(F.from_json(framed, frame, _STRICT_JSON))
     intact = F.filter(parsed, lambda result: result["complete"] & result["unparsed"].isNull())
     return F.when(is_success(), F.get(intact, 0)["document"])
@@ -74,7 +72,7 @@ def _body_as(document_schema: str) -> Column:
 
 def raw_document() -> Column:
     """The body with its parts left as variants; null unless it is a JSON object."""
-    return _body_as(_ANY_DOCUMENT)
+    return body_as(document_schema(ranges="VARIANT", domain="VARIANT"))
 
 
 def axis_cells(raw: Column, axis: str, element_type: str = "variant") -> Column:
@@ -121,8 +119,9 @@ def _decode(responses: DataFrame, measures: Sequence[str]) -> DataFrame:
         F.transform(time_texts, parse_instant).alias("times"),
         series.alias("series"),
     )
+    declared = ", ".join(f"`{name}`: {NUMBER_CELLS}" for name in measures)
     return (
-        responses.withColumn("regular", _body_as(_regular_document(measures)))
+        responses.withColumn("regular", body_as(document_schema(f"STRUCT<{declared}>")))
         .withColumn("raw", F.when(~is_regular, raw_document()))
         .select(*responses.columns, decoded)
     )

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.limits import Limits
+from stationflow.functions.numbers import middle
 from stationflow.operators.components import lowest_connected
-from stationflow.operators.skew import salted_join
+from stationflow.operators.ordered import exact_median
+from stationflow.operators.skew import LARGEST_GATHERED, by_group_size, salted_join
 from stationflow.operators.spatial import as_points, nearest, pairs_within, spanning_links
 from stationflow.operators.summaries import CONDITIONS, hourly_means
 from stationflow.schemas import STATION_HOUR, TEMPERATURE, WIND
@@ -71,15 +73,25 @@ def temperature_against_neighbours(
     limits: Limits,
     radius_km: float = NEIGHBOURHOOD_KM,
     min_neighbours: int = 2,
+    largest_gathered: int = LARGEST_GATHERED,
 ) -> DataFrame:
     """How far each station's hourly temperature lies from the median of its neighbours'."""
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        median = middle(F.sort_array(F.collect_list("temperature")))
+        return rows.groupBy(*STATION_HOUR).agg(F.count("*").alias("n"), median.alias("median"))
+
+    def distributed(rows: DataFrame) -> DataFrame:
+        return exact_median(rows, STATION_HOUR, "temperature")
+
     hourly = hourly_means(readings, limits, temperature=TEMPERATURE)
+    pairs = neighbour_pairs(stations, radius_km)
     of_neighbour = hourly.withColumnRenamed("location_id", "neighbour_id")
+    seen = salted_join(pairs, of_neighbour, "neighbour_id")
     around = (
-        salted_join(neighbour_pairs(stations, radius_km), of_neighbour, "neighbour_id")
-        .groupBy(*STATION_HOUR)
-        .agg(F.count("*").alias("n_neighbours"), F.median("temperature").alias("neighbour_median"))
-        .where(F.col("n_neighbours") >= min_neighbours)
+        by_group_size(seen, pairs.select("location_id"), gathered, distributed, largest_gathered)
+        .where(F.col("n") >= min_neighbours)
+        .withColumnsRenamed({"n": "n_neighbours", "median": "neighbour_median"})
     )
     deviation = F.col("temperature") - F.col("neighbour_median")
     return hourly.join(around, STATION_HOUR).withColumn("deviation", deviation)

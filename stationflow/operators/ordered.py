@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.operators.temporal import before_here
+from stationflow.scratch import materialize
 
 BLOCK = "block"
 
@@ -81,18 +82,14 @@ def with_row_number(blocks: DataFrame, name: str, order: Sequence[str], after: i
     return blocks.withColumn(name, offsets[F.col(BLOCK)] + within_block)
 
 
-def exact_median(blocks: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """The ``median`` per key of groups of any size.
-
-    ``blocks`` holds each distinct ``value`` of a key once, with its ``count``, and is cut along
-    the key and the value.
-    """
-    count, below, total = F.col("count"), F.col("below"), F.col("total")
-    totals = blocks.groupBy(*key).agg(F.sum(count).alias("total"))
+def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """The number ``n`` of each key's values and their ``median``, for groups of any size."""
+    blocks = materialize(in_blocks(rows.groupBy(*key, value).count(), *key, value))
+    count, below, n = F.col("count"), F.col("below"), F.col("n")
     return (
         with_preceding(blocks, "below", TOTAL, count, key, [value])
-        .join(totals, list(key))
-        .where((2 * below <= total) & (2 * (below + count) >= total))
-        .groupBy(*key)
+        .join(materialize(blocks.groupBy(*key).agg(F.sum(count).alias("n"))), list(key))
+        .where((2 * below <= n) & (2 * (below + count) >= n))
+        .groupBy(*key, "n")
         .agg(F.avg(value).alias("median"))
     )

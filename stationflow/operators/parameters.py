@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.cells import cell_number, cell_numbers, cell_string
 from stationflow.functions.instants import utc_day
-from stationflow.operators.documents import axis_cells, raw_document
+from stationflow.operators.documents import (
+    NUMBER_CELLS,
+    axis_cells,
+    body_as,
+    document_schema,
+    raw_document,
+)
 from stationflow.schemas import MEASURES
 from stationflow.scratch import materialize
 
@@ -16,7 +22,7 @@ def _parameters(raw: Column) -> Column:
     return F.try_variant_get(raw["ranges"], "$", "map<string, variant>")
 
 
-def _cells(parameter: str) -> Column:
+def _cells(parameter: Column | str) -> Column:
     return F.try_variant_get(parameter, "$.values", "array<variant>")
 
 
@@ -43,21 +49,46 @@ def other_parameters(documents: DataFrame) -> DataFrame:
     )
 
 
+def _all_series(responses: DataFrame) -> DataFrame:
+    """Per document, ``n_times`` and a map of each parameter's cells as doubles, null where bad.
+
+    As in ``parse_responses``, only bodies with more than plain numbers are read as variants.
+    """
+    regular, raw = F.col("regular"), F.col("raw")
+    names = F.map_keys(regular["ranges"])
+    is_regular = regular["ranges"].isNotNull() & (F.array_distinct(names) == names)
+
+    def document(times: Column, series: Column) -> Column:
+        return F.array(F.struct(F.array_size(times).alias("n_times"), series.alias("series")))
+
+    from_regular = document(
+        F.col("regular.domain.axes.t.values"),
+        F.transform_values(regular["ranges"], lambda _, parameter: parameter["values"]),
+    )
+    from_raw = document(
+        axis_cells(raw, "t"),
+        F.transform_values(_parameters(raw), lambda _, parameter: cell_numbers(_cells(parameter))),
+    )
+    either = F.when(is_regular, from_regular).when(raw.isNotNull(), from_raw)
+    return (
+        responses.withColumn("regular", body_as(document_schema(f"MAP<STRING, {NUMBER_CELLS}>")))
+        .withColumn("raw", F.when(~is_regular, raw_document()))
+        .select("received_at", F.inline(either))
+    )
+
+
 def parameter_drift(responses: DataFrame) -> DataFrame:
     """Per day of arrival and parameter: how many documents have it, and how well formed it is."""
-    raw, cells = F.col("raw"), F.col("cells")
+    cells = F.col("cells")
     is_misshapen = cells.isNull() | (F.array_size(cells) != F.col("n_times"))
-    n_bad = F.array_size(F.filter(cell_numbers(cells), F.isnull))
+    n_bad = F.array_size(F.filter(cells, F.isnull))
     counts = materialize(
-        responses.select("received_at", F.explode(F.array(raw_document())).alias("raw"))
-        .where(raw.isNotNull())
-        .withColumn("n_times", F.array_size(axis_cells(raw, "t")))
+        _all_series(responses)
         .select(
             utc_day("received_at").alias("received_day"),
             "n_times",
-            F.posexplode_outer(_parameters(raw)).alias("index", "parameter_name", "parameter"),
+            F.posexplode_outer("series").alias("index", "parameter_name", "cells"),
         )
-        .withColumn("cells", _cells("parameter"))
         .groupBy("received_day", "parameter_name")
         .agg(
             F.count("*").alias("n_documents"),

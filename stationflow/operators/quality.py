@@ -15,7 +15,7 @@ from stationflow.functions.instants import SLOT, shifted
 from stationflow.functions.limits import Limits
 from stationflow.functions.numbers import finite, is_finite
 from stationflow.functions.reshape import stacked
-from stationflow.operators.temporal import before_here, in_hour_blocks, merge_intervals, up_to_here
+from stationflow.operators.temporal import before_here, merge_intervals, station_blocks, up_to_here
 from stationflow.schemas import (
     DIRECTION,
     GUST,
@@ -41,17 +41,19 @@ def _block_series() -> WindowSpec:
 
 def range_violations(readings: DataFrame, limits: Limits) -> DataFrame:
     """The cells that are ``not_finite``, ``too_low`` or ``too_high``. Nulls pass."""
-    violations = {
-        name: F.when(~is_finite(name), "not_finite")
-        .when(F.col(name) < limits[name].min_value, "too_low")
-        .when(F.col(name) > limits[name].max_value, "too_high")
-        for name in MEASURES
-    }
-    cells = {name: (name, violation) for name, violation in violations.items()}
+    value = F.col("measured_value")
+    violation = (
+        F.when(~is_finite(value), "not_finite")
+        .when(value < F.col("min_value"), "too_low")
+        .otherwise("too_high")
+    )
+    offending = {name: F.when(~limits.are_plausible(name), F.col(name)) for name in MEASURES}
+    cells = {name: (cell, F.lit(limits[name].min_value)) for name, cell in offending.items()}
     return (
-        readings.where(F.coalesce(*violations.values()).isNotNull())
-        .select(*READING_KEY, stacked(cells, "measure_name", "measured_value", "violation"))
-        .where(F.isnotnull("violation"))
+        readings.where(F.coalesce(*offending.values()).isNotNull())
+        .select(*READING_KEY, stacked(cells, "measure_name", "measured_value", "min_value"))
+        .where(value.isNotNull())
+        .select(*READING_KEY, "measure_name", value, violation.alias("violation"))
     )
 
 
@@ -65,17 +67,17 @@ def inconsistent_readings(readings: DataFrame) -> DataFrame:
 
 def sudden_steps(readings: DataFrame, limits: Limits) -> DataFrame:
     """Changes beyond ``max_step`` between successive finite values at most ten minutes apart."""
-    bounded = [name for name in MEASURES if math.isfinite(limits[name].max_step)]
+    max_steps = {m: limits[m].max_step for m in MEASURES if math.isfinite(limits[m].max_step)}
     earlier, time = before_here(_block_series()), F.col("observed_at")
     previous, steps = {}, {}
-    # Without any bounded measure, an unbounded one gives the empty result its columns.
-    for name in bounded or MEASURES[:1]:
-        value, max_step = finite(name), limits[name].max_step if bounded else math.inf
+    # If no measure has a limit, one that nothing exceeds gives the empty result its columns.
+    for name, max_step in (max_steps or {WIND: math.inf}).items():
+        value = finite(name)
         previous[f"{name}_at"] = F.max(F.when(value.isNotNull(), time)).over(earlier)
         previous[f"{name}_step"] = value - F.last(value, ignorenulls=True).over(earlier)
         steps[name] = (f"{name}_at", f"{name}_step", F.abs(f"{name}_step") > max_step)
     return (
-        in_hour_blocks(readings, "observed_at", SLOT)
+        station_blocks(readings, lookback=SLOT)
         .withColumns(previous)
         .where(F.col("is_own") & reduce(or_, [is_large for _, _, is_large in steps.values()]))
         .select(*READING_KEY, stacked(steps, "measure_name", "previous_at", "step_size", "large"))
@@ -112,7 +114,7 @@ def stuck_sensors(
     cells = {name: (name, f"{name}_repeats", f"{name}_since") for name in measures}
     at_edge = F.lead(time).over(series).isNull() | (F.unix_micros(previous_at) < F.col("block"))
     pieces = (
-        in_hour_blocks(readings, "observed_at", SLOT)
+        station_blocks(readings, lookback=SLOT)
         .withColumns({"previous_at": previous_at, "at_edge": at_edge, **repeats})
         .withColumns(last_changes)
         .where("is_own")

@@ -15,6 +15,7 @@ from stationflow.functions.instants import (
     hour_start,
     micros,
     utc_clock,
+    utc_day,
 )
 from stationflow.schemas import MEASURES, STATION_HOUR
 
@@ -32,7 +33,7 @@ def hourly_averages(
 
 
 def change_marks() -> list[Column]:
-    """Aggregates that change whenever an hour gains a reading or has one corrected."""
+    """Aggregates that change when readings are added or, as load times only rise, corrected."""
     return [F.count("*").alias("n_readings"), F.max("inserted_at").alias("last_inserted_at")]
 
 
@@ -41,6 +42,15 @@ def loaded_by(instant: Column | datetime) -> Column:
     return F.isnull("inserted_at") | (F.col("inserted_at") <= instant)
 
 
+def stale_days(readings: DataFrame, stored_hours: DataFrame) -> DataFrame:
+    """The days with a stale station-hour. Only one row per day and task is shuffled."""
+    current = readings.groupBy(utc_day("observed_at").alias("obs_day")).agg(*change_marks())
+    stored = stored_hours.groupBy(utc_day("hour_bucket")).agg(
+        F.sum("n_readings"), F.max("last_inserted_at")
+    )
+    return current.subtract(stored).select("obs_day")
+
+
 def stale_hours(readings: DataFrame, stored_hours: DataFrame) -> DataFrame:
     """The station-hours whose stored row is absent or out of date. No measure is read for this."""
     marks = F.struct("n_readings", "last_inserted_at").alias("marks")

@@ -108,6 +108,7 @@ def trailing_day_statistics(readings: DataFrame, limits: Limits) -> DataFrame:
         values.select("*", F.posexplode(delays).alias("role", "delay"))
         .withColumn("at", F.timestamp_micros(F.unix_micros("observed_at") + F.col("delay")))
         .withColumn("hour_bucket", hour_start(at))
+        .repartition(*STATION_HOUR)
         .withColumns({**running("head", _CURRENT, forward), "pressure_change": change})
         .where(role != _EARLIER_PRESSURE)
         .withColumns(running("tail", _LEAVING, backward))

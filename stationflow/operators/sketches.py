@@ -2,58 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.instants import HOUR, elapsed, utc_day
 from stationflow.functions.numbers import finite
-from stationflow.functions.reshape import stacked
 from stationflow.operators.arrivals import with_key
 from stationflow.operators.temporal import up_to_here
 from stationflow.schemas import MEASURES, READING_KEY
 
 # Keeping the 2**14 smallest hashes gives distinct counts a standard error of 0.8 percent.
 _SKETCH_BITS = 14
+# Quantile sketches are randomised, so they are sized for a fifth of the error that is allowed.
+_SAFETY_FACTOR = 5
 
 
-def _quantiles(value: Column, levels: Mapping[str, float], rank_error: float) -> Column:
-    """Aggregate: the quantiles at ``levels``, from a sketch four times as accurate as asked."""
-    return F.percentile_approx(value, list(levels.values()), int(4 / rank_error))
+def _rank_sketch(value: Column, rank_error: float) -> Column:
+    """Aggregate: a KLL sketch. One of size k is off by under 3 / k in 99 percent of runs."""
+    return F.kll_sketch_agg_double(value, math.ceil(_SAFETY_FACTOR * 3 / rank_error))
 
 
-def _named(levels: Mapping[str, float]) -> list[Column]:
-    return [F.col("quantiles")[index].alias(name) for index, name in enumerate(levels)]
+def _quantiles(**levels: float) -> list[Column]:
+    return [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(level)).alias(name)
+        for name, level in levels.items()
+    ]
 
 
 def measure_quantiles(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The 1st, 50th and 99th percentile of each measure's finite values over all stations."""
-    levels = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
-    summaries = [
-        F.struct(
-            F.count(finite(name)).alias("n"), _quantiles(finite(name), levels, rank_error).alias("q")
-        ).alias(name)
-        for name in MEASURES
-    ]
-    by_measure = {name: (f"{name}.n", f"{name}.q") for name in MEASURES}
     return (
-        readings.agg(*summaries)
-        .select(stacked(by_measure, "measure_name", "n_values", "quantiles"))
+        readings.agg(*[_rank_sketch(finite(name), rank_error).alias(name) for name in MEASURES])
+        .unpivot([], list(MEASURES), "measure_name", "sketch")
+        .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
         .where("n_values > 0")
-        .select("measure_name", "n_values", *_named(levels))
+        .select("measure_name", "n_values", *_quantiles(p01=0.01, p50=0.5, p99=0.99))
     )
 
 
 def arrival_delays(staged: DataFrame, rank_error: float = 0.005) -> DataFrame:
     """Per station, quantiles of the hours between an observation and its arrival."""
-    levels = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
-    delays = _quantiles(elapsed("observed_at", "received_at", HOUR), levels, rank_error)
+    delays = _rank_sketch(elapsed("observed_at", "received_at", HOUR), rank_error)
     return (
         with_key(staged)
         .groupBy("location_id")
-        .agg(F.count("*").alias("n_rows"), delays.alias("quantiles"))
-        .select("location_id", "n_rows", *_named(levels))
+        .agg(F.count("*").alias("n_rows"), delays.alias("sketch"))
+        .select("location_id", "n_rows", *_quantiles(p50_hours=0.5, p90_hours=0.9, p99_hours=0.99))
     )
 
 

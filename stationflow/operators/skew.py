@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.scratch import materialize
+
+# No group with more members than this is gathered into one array.
+LARGEST_GATHERED = 10_000
 ROWS_PER_SALT = 1_000
 # Only so many of the hottest keys are salted. Any other has under a thousandth of the rows.
 _MOST_SALTED_KEYS = 1_000
@@ -27,6 +31,26 @@ def deal_to_tasks(rows: DataFrame, group: Column, n_tasks: Mapping[object, int])
     return rows.repartitionById(sum(n_tasks.values()), last_task - share)
 
 
+def by_group_size(
+    rows: DataFrame,
+    members: DataFrame,
+    gathered: Callable[[DataFrame], DataFrame],
+    distributed: Callable[[DataFrame], DataFrame],
+    largest_gathered: int = LARGEST_GATHERED,
+) -> DataFrame:
+    """Summarise small groups by ``gathered`` and all others by its slower twin ``distributed``.
+
+    ``members`` has the columns that name a group, and one row per member of it.
+    """
+    key = members.columns
+    crowded = members.groupBy(*key).count().where(F.col("count") > largest_gathered)
+    if crowded.isEmpty():
+        return gathered(rows)
+    crowded = materialize(crowded)
+    small, large = (rows.join(crowded, key, how) for how in ("left_anti", "left_semi"))
+    return gathered(small).unionByName(distributed(large))
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.instants import hour_bucket, utc_day
 from stationflow.functions.limits import Limits
-from stationflow.functions.numbers import is_finite
+from stationflow.functions.numbers import is_finite, middle
 from stationflow.functions.reshape import stacked
-from stationflow.operators.ordered import exact_median, in_blocks
+from stationflow.operators.ordered import exact_median
+from stationflow.operators.skew import LARGEST_GATHERED, by_group_size
 from stationflow.schemas import (
     GUST,
     MAX_TEMPERATURE,
@@ -20,14 +21,10 @@ from stationflow.schemas import (
     TEMPERATURE,
     WIND,
 )
-from stationflow.scratch import materialize
 
 # The three measures that drive wind power, under the names that results give them.
 CONDITIONS = {"wind": WIND, "pressure": PRESSURE, "temperature": TEMPERATURE}
 
-# A station-hour with more readings than this is not gathered into a single row.
-CROWDED_HOUR = 10_000
-
 
 def hourly_means(readings: DataFrame, limits: Limits, **measures: str) -> DataFrame:
     """Hourly means of the named ``measures``, over the readings in which all are plausible."""
@@ -52,30 +49,26 @@ def daily_summary(readings: DataFrame, limits: Limits) -> DataFrame:
     )
 
 
-def hourly_statistics(readings: DataFrame, crowded_hour: int = CROWDED_HOUR) -> DataFrame:
+def hourly_statistics(readings: DataFrame, largest_gathered: int = LARGEST_GATHERED) -> DataFrame:
     """Count, extremes, exact median, spread, first and last finite value per hour and measure.
 
-    An ordinary station-hour is gathered into one sorted array. The rare one with more than
-    ``crowded_hour`` readings is summarised by partial aggregates and a distributed median.
+    An ordinary station-hour is gathered into one sorted array. A crowded one is summarised by
+    partial aggregates and a distributed median.
     """
     rows = readings.select("location_id", hour_bucket(), "observed_at", *MEASURES)
-    crowded = rows.groupBy(*STATION_HOUR).count().where(F.col("count") > crowded_hour)
-    if crowded.isEmpty():
-        return _statistics_from_arrays(rows)
-    crowded = materialize(crowded)
-    return _statistics_from_arrays(rows.join(crowded, STATION_HOUR, "left_anti")).unionByName(
-        _statistics_from_aggregates(rows.join(crowded, STATION_HOUR, "left_semi"))
-    )
+    ways = _statistics_from_arrays, _statistics_from_aggregates
+    return by_group_size(rows, rows.select(STATION_HOUR), *ways, largest_gathered)
 
 
 def _statistics_from_arrays(rows: DataFrame) -> DataFrame:
-    values, n, ascending = F.col("values"), F.col("n_values"), F.col("ascending")
+    values, n = F.col("values"), F.col("n_values")
 
     def total(term) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value))
 
     squares = total(lambda value: F.pow(value - F.col("mean"), 2))
-    middles = ascending[F.expr("(n_values - 1) DIV 2")], ascending[F.expr("n_values DIV 2")]
+    # The mean is used twice here, which keeps Spark from recomputing it for every value.
+    deviation = F.when((n > 1) & F.isnotnull("mean"), F.sqrt(squares / (n - 1)))
     series = stacked({name: [f"hour.{name}"] for name in MEASURES}, "measure_name", "cells")
     return (
         rows.groupBy(*STATION_HOUR)
@@ -91,8 +84,8 @@ def _statistics_from_arrays(rows: DataFrame) -> DataFrame:
             n,
             F.array_min(values).alias("min_value"),
             F.array_max(values).alias("max_value"),
-            (middles[0] / 2 + middles[1] / 2).alias("median_value"),
-            F.when((n > 1) & F.isnotnull("mean"), F.sqrt(squares / (n - 1))).alias("stddev_value"),
+            middle("ascending").alias("median_value"),
+            deviation.alias("stddev_value"),
             F.element_at(values, 1).alias("opening_value"),
             F.element_at(values, -1).alias("closing_value"),
         )
@@ -103,8 +96,7 @@ def _statistics_from_aggregates(rows: DataFrame) -> DataFrame:
     key = [*STATION_HOUR, "measure_name"]
     cells = rows.unpivot([*STATION_HOUR, "observed_at"], list(MEASURES), "measure_name", "value")
     cells = cells.where(is_finite("value"))
-    value_counts = materialize(in_blocks(cells.groupBy(*key, "value").count(), *key, "value"))
-    medians = exact_median(value_counts, key, "value").withColumnRenamed("median", "median_value")
+    medians = exact_median(cells, key, "value").selectExpr(*key, "median AS median_value")
     return (
         cells.groupBy(*key)
         .agg(

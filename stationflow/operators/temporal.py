@@ -24,17 +24,28 @@ def before_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def in_hour_blocks(
-    rows: DataFrame, time: str, lookback: timedelta, lookahead: timedelta = timedelta(0)
+def _hour_block(time: Column | str) -> Column:
+    return F.unix_micros(hour_start(time))
+
+
+def _blocks_that_need(time: str, lookback: timedelta, lookahead: timedelta) -> Column:
+    first, last = _hour_block(shifted(time, -lookahead)), F.unix_micros(time) + micros(lookback)
+    return F.explode(F.sequence(first, last, F.lit(micros(HOUR))))
+
+
+def station_blocks(
+    readings: DataFrame, lookback: timedelta, lookahead: timedelta = timedelta(0)
 ) -> DataFrame:
-    """Put each row in the ``block`` of its hour, marked ``is_own``, and lend it to blocks nearby.
+    """Put each reading in the ``block`` of its hour, marked ``is_own``, and lend it to those near.
 
-    A block then holds all that its own rows need in order to look that far back and ahead.
+    A block then holds all that its own rows need in order to look that far back and ahead. The
+    rows are shuffled here, while they are narrow, so windows by station and block add no shuffle.
     """
-    first = F.unix_micros(hour_start(shifted(time, -lookahead)))
-    blocks = F.sequence(first, F.unix_micros(time) + micros(lookback), F.lit(micros(HOUR)))
-    is_own = F.col("block") == F.unix_micros(hour_start(time))
-    return rows.withColumn("block", F.explode(blocks)).withColumn("is_own", is_own)
+    return (
+        readings.withColumn("block", _blocks_that_need("observed_at", lookback, lookahead))
+        .repartition("location_id", "block")
+        .withColumn("is_own", F.col("block") == _hour_block("observed_at"))
+    )
 
 
 def asof_join(
@@ -51,12 +62,9 @@ def asof_join(
     hour, so the work is linear however dense either side is.
     """
     payload = F.struct(*[name for name in right.columns if name != key])
-    offers = in_hour_blocks(right, right_time, tolerance).select(
-        key, "block", F.col(right_time).alias("at"), payload.alias("offer")
-    )
-    seekers = left.withColumns(
-        {"block": F.unix_micros(hour_start(left_time)), "at": F.col(left_time)}
-    )
+    block = _blocks_that_need(right_time, tolerance, timedelta(0)).alias("block")
+    offers = right.select(key, block, F.col(right_time).alias("at"), payload.alias("offer"))
+    seekers = left.withColumns({"block": _hour_block(left_time), "at": F.col(left_time)})
     series = Window.partitionBy(key, "block").orderBy("at", F.isnull("offer"))
     latest = F.col("latest")
     is_recent = F.isnotnull(key) & (latest[right_time] >= shifted("at", -tolerance))

@@ -43,16 +43,15 @@ class RecordedService:
             .agg(F.min("response_id").alias("source"))
             .join(requests, "request_id", "left_semi")
         )
-        return (
-            first_answers.join(self._redirect_ends(scratch), "source", "left")
-            .select(
+        final_answers = scratch.keep(
+            first_answers.join(self._redirect_ends(scratch), "source", "left").select(
                 "request_id",
                 F.coalesce("target", "source").alias("response_id"),
                 F.zeroifnull("moves").alias("n_redirects"),
             )
-            .join(self.responses.drop("request_id"), "response_id")
-            .select(ANSWERS.names)
         )
+        bodies = self.responses.drop("request_id")
+        return final_answers.join(bodies, "response_id").select(ANSWERS.names)
 
     def _redirect_ends(self, scratch: Scratch) -> DataFrame:
         """Where each redirect ends up, and in how many moves.
@@ -66,9 +65,8 @@ class RecordedService:
             .selectExpr("response_id AS source", "redirect_id AS target", "1 AS moves")
             .join(known, "target", "left_semi")
         )
-        for doubling in range(MAX_REDIRECTS.bit_length()):
-            if doubling % 3 == 0:
-                jumps = scratch.keep(jumps)
+        for _ in range(MAX_REDIRECTS.bit_length()):
+            jumps = scratch.keep(jumps)
             onward = jumps.selectExpr("source AS target", "target AS beyond", "moves AS more")
             jumps = jumps.join(onward, "target", "left").select(
                 "source",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationflow.jobs.ingest import ingest
-from stationflow.jobs.refresh import DEFAULT_POLICY, RefreshPolicy, refresh_changed
+from stationflow.jobs.refresh import DEFAULT_POLICY, RefreshPolicy, refresh_changed_days
 from stationflow.jobs.staged import insert_new_readings
 from stationflow.sources.inputs import spread
 from stationflow.sources.store import Store
@@ -24,7 +24,7 @@ def ingest_responses(
     policy: RefreshPolicy = DEFAULT_POLICY,
     clock: Callable[[], datetime] = utc_now,
 ) -> DataStreamWriter:
-    """Strictly load each batch of responses, then refresh the changed hours in the policy window.
+    """Strictly load each batch of responses, then refresh the changed days in the policy window.
 
     Nothing runs while no file arrives. To move the window on in quiet times, schedule
     ``refresh_trailing`` between runs of this job.
@@ -32,7 +32,7 @@ def ingest_responses(
 
     def load(batch: DataFrame, _: int) -> None:
         ingest(store, spread(batch))
-        refresh_changed(store, policy.window(clock()))
+        refresh_changed_days(store, policy.window(clock()))
 
     return each_batch(responses, store.readings, "responses", load)
 

@@ -3,7 +3,13 @@ from __future__ import annotations
 import pytest
 
 from stationflow import schemas
-from stationflow.jobs.refresh import refresh_changed, refresh_trailing, refresh_window, replay_calls
+from stationflow.jobs.refresh import (
+    refresh_changed,
+    refresh_changed_days,
+    refresh_trailing,
+    refresh_window,
+    replay_calls,
+)
 from stationflow.operators.rollup import hourly_averages
 from stationflow.spans import ALL_TIME, Span, months_before, utc
 from tests.builders import column, data_files, frame, minute, reading
@@ -55,7 +61,8 @@ def test_a_month_is_a_calendar_month():
     assert months_before(utc("2025-01-15"), 1) == utc("2024-12-15")
 
 
-def test_changed_hours_are_found_after_late_rows_and_corrections(spark, two_hours):
+@pytest.mark.parametrize("refresh", [refresh_changed, refresh_changed_days])
+def test_changes_are_found_after_late_rows_and_corrections(spark, two_hours, refresh):
     add(two_hours, reading(24 * 60, dd_10=5.0))
     refresh_window(two_hours, ALL_TIME)
     quiet_day = f"{two_hours.hourly.path}/obs_day=2025-02-18"
@@ -64,8 +71,8 @@ def test_changed_hours_are_found_after_late_rows_and_corrections(spark, two_hour
     add(two_hours, reading(10, dd_10=0.0))
     corrected = reading(60, dd_10=91.0, inserted_at=minute(999))
     two_hours.readings.upsert(frame(spark, schemas.READINGS, [corrected]))
-    assert refresh_changed(two_hours, ALL_TIME) == 1
-    assert refresh_changed(two_hours, ALL_TIME) == 0
+    assert refresh(two_hours, ALL_TIME) == [minute(0).date()]
+    assert refresh(two_hours, ALL_TIME) == []
     assert_same_rows(two_hours.scan_hourly(), hourly_averages(two_hours.scan_readings()))
     assert data_files(quiet_day) == files
 

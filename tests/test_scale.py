@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stationflow.operators import ordered
+from stationflow.operators.neighbours import temperature_against_neighbours
 from stationflow.operators.skew import salted_join
 from stationflow.operators.summaries import hourly_statistics
 from stationflow.plans.catalog import all_queries, sql_statement
@@ -67,10 +68,17 @@ def test_ordered_queries_carry_across_blocks(spark, awkward_dir, many_blocks, na
 
 
 def test_crowded_hours_get_the_same_statistics(spark, awkward_dir, many_blocks):
-    found = hourly_statistics(Inputs(spark, awkward_dir).readings(), crowded_hour=6)
+    found = hourly_statistics(Inputs(spark, awkward_dir).readings(), largest_gathered=6)
     assert_same_rows(found, run_sql(sql_statement("hourly_statistics"), awkward_dir))
 
 
+def test_crowded_neighbourhoods_get_the_same_medians(spark, awkward_dir, many_blocks):
+    inputs = Inputs(spark, awkward_dir)
+    tables = inputs.locations(), inputs.readings(), inputs.limits()
+    found = temperature_against_neighbours(*tables, largest_gathered=2)
+    assert_same_rows(found, run_sql(sql_statement("neighbour_temperature_check"), awkward_dir))
+
+
 def test_hourly_averages_shuffle_only_partial_means(plan_of):
     plan = plan_of("hourly_averages")
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
