@@ -87,14 +87,17 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 
 def _daily(spark: SparkSession, args: Arguments) -> None:
-    """Fetch and load one day, for a table of orders or for the given stations."""
+    """Fetch and load one day, for a table of orders or some stations; fails if no run succeeds."""
     orders = _read(spark, args.requests, schemas.REQUESTS)
     if orders is None:
         numbered = enumerate(args.stations, start=time.time_ns())
         rows = [(number, code, args.start, utc_now()) for number, code in numbered]
         orders = spark.createDataFrame(rows, schemas.REQUESTS)
     service = _service(spark, args)
-    _emit(load_day(create_store(spark, args.store), orders, service, args.start), args)
+    totals = load_day(create_store(spark, args.store), orders, service, args.start)
+    _emit(totals, args)
+    if totals.where("n_failed < n_runs").isEmpty():
+        raise ValueError(f"no run for {args.start} succeeded")
 
 
 def _insert(spark: SparkSession, args: Arguments) -> None:

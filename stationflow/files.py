@@ -51,6 +51,12 @@ class SharedPath:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self.location} to {target.location}")
 
+
+class OwnFolder(SharedPath):
+    """A folder under a name that this run has just made up. Only such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
+
     def remove(self) -> None:
-        """Remove the path and all below it. Only for folders that this run has made itself."""
         self._system.delete(self._path, True)

@@ -14,25 +14,27 @@ from stationflow.sources.tables import DayTable
 SMALL_FILE_BYTES = 64 * 2**20
 
 
-def compact_days(table: DayTable, before: date, file_bytes: int = SMALL_FILE_BYTES) -> list[date]:
+def compact_days(table: DayTable, before: date, file_bytes: int = SMALL_FILE_BYTES) -> list[str]:
     """Leave each day before ``before`` with at most one file per started ``file_bytes``.
 
     Days that are compact already, and all later days, keep their files. A compaction that was
     stopped is finished first. Returns the days that were rewritten.
     """
     table.recover()
-    rewritten = set()
+    day, rewritten = F.col(table.partition_column).cast("string"), set()
     # Merged files compress better, so a day may shrink enough to need a second pass.
     while targets := _file_targets(table, before, file_bytes):
-        layout = partial(deal_to_tasks, group=F.col(table.partition_column), n_tasks=targets)
+        layout = partial(deal_to_tasks, group=day, n_tasks=targets)
         table.rewrite(table.read_days(list(targets)), layout=layout)
         rewritten |= set(targets)
     return sorted(rewritten)
 
 
-def _file_targets(table: DayTable, before: date, file_bytes: int) -> dict[date, int]:
+def _file_targets(table: DayTable, before: date, file_bytes: int) -> dict[str, int]:
     """How many files each fragmented day should get; they are aimed at twice ``file_bytes``."""
-    totals = table.file_totals().where(F.col(table.partition_column) < before).collect()
+    column = F.col(table.partition_column)
+    closed = table.file_totals().where(column < before)
+    totals = closed.select(column.cast("string"), "n_files", "n_bytes").collect()
     return {
         day: math.ceil(n_bytes / (2 * file_bytes))
         for day, n_files, n_bytes in totals

@@ -52,9 +52,9 @@ def _recompute(
     store.hourly.replace(others.unionByName(_stored_form(readings, stamp)))
 
 
-def _stale_days(store: Store, hours: Span) -> list[date]:
+def _stale_days(store: Store, hours: Span) -> list[str]:
     stale = rollup.stale_days(store.scan_readings(hours), store.hourly.read_span(hours))
-    return sorted(day for (day,) in stale.collect())
+    return sorted(day for (day,) in stale.select(stale.obs_day.cast("string")).collect())
 
 
 def refresh_window(store: Store, window: Span, as_of: datetime | None = None) -> None:
@@ -76,7 +76,7 @@ def refresh_trailing(store: Store, at: datetime, policy: RefreshPolicy = DEFAULT
 
 def refresh_changed_days(
     store: Store, window: Span, refreshed_at: datetime | None = None
-) -> list[date]:
+) -> list[str]:
     """Recompute the days of ``window`` whose readings changed, and return them.
 
     This needs no join, so it is the cheapest refresh after a load that touches most stations.
@@ -84,12 +84,12 @@ def refresh_changed_days(
     hours = window.whole_hours()
     if days := _stale_days(store, hours):
         readings = store.readings.read_days(days).where(hours.contains("observed_at"))
-        cut_days = [day for day in hours.cut_days() if day in days]
+        cut_days = [day for day in hours.cut_days() if str(day) in days]
         _recompute(store, hours, readings, cut_days, _stamp(refreshed_at))
     return days
 
 
-def refresh_changed(store: Store, window: Span, refreshed_at: datetime | None = None) -> list[date]:
+def refresh_changed(store: Store, window: Span, refreshed_at: datetime | None = None) -> list[str]:
     """Recompute only the station-hours of ``window`` whose readings changed; return their days.
 
     All other rows keep their values and their ``refreshed_at``.

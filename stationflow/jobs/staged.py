@@ -1,4 +1,8 @@
-"""Bringing flat, staged rows into the reading table."""
+"""Bringing flat, staged rows into the reading table.
+
+Both jobs reduce the rows to one per key before they look up stations. After a join by station,
+Spark would reuse that partitioning and skip the map-side step that tames a much-repeated key.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.operators.constraints import admissible, with_refusal_reason
+from stationflow.operators.arrivals import with_key
+from stationflow.operators.constraints import of_known_stations, with_refusal_reason
 from stationflow.operators.ordered import first_per_key
 from stationflow.parallel import concurrently
 from stationflow.schemas import ARRIVAL_ORDER, MEASURES, READING_KEY
@@ -35,9 +40,10 @@ def insert_new_readings(
         store.refused_rows.append_unseen(refused.distinct())
 
     def insert() -> None:
-        winners = first_per_key(admissible(staged, stations), READING_KEY, ARRIVAL_ORDER)
+        winners = first_per_key(with_key(staged), READING_KEY, ARRIVAL_ORDER)
         unseen = store.readings.unseen(winners, store.readings.partitions_of(staged))
-        store.readings.append(unseen.withColumn("inserted_at", _load_time(loaded_at)))
+        added = of_known_stations(unseen, stations)
+        store.readings.append(added.withColumn("inserted_at", _load_time(loaded_at)))
 
     concurrently(store.spark, quarantine, insert)
 
@@ -53,11 +59,12 @@ def merge_corrections(
     table, values = store.readings, F.array(*MEASURES)
     table.recover()
     latest_first = [F.desc(name) for name in ARRIVAL_ORDER]
-    latest = first_per_key(admissible(staged, store.stations.read()), READING_KEY, latest_first)
+    latest = first_per_key(with_key(staged), READING_KEY, latest_first)
     stored = table.read_partitions(table.partitions_of(staged))
     changes = materialize(
         latest.join(stored.select(*READING_KEY, values.alias("stored")), READING_KEY, "left")
         .where(~values.eqNullSafe(F.col("stored")))
+        .transform(of_known_stations, store.stations.read())
         .select(
             *READING_KEY,
             *MEASURES,

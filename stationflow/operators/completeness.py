@@ -15,7 +15,7 @@ from stationflow.functions.instants import (
     SLOTS_PER_DAY,
     elapsed,
     floor_to,
-    shifted,
+    micros,
     slot_start,
     utc_day,
 )
@@ -70,14 +70,33 @@ def daily_completeness(readings: DataFrame) -> DataFrame:
 
 
 def reading_gaps(readings: DataFrame) -> DataFrame:
-    """The runs of slots without a reading between two slots that have one."""
+    """The runs of slots without a reading between two slots that have one.
+
+    Slots are gathered 64 to a word before the shuffle, and only those at the ends of a covered
+    stretch are put in order.
+    """
+    slot = F.floor(F.unix_seconds("observed_at") / SLOT.total_seconds())
     next_slot = F.lead("slot").over(Window.partitionBy("location_id").orderBy("slot"))
+
+    def start_of(number: Column) -> Column:
+        return F.timestamp_micros(number * micros(SLOT))
+
     return (
-        readings.select("location_id", slot_start("observed_at").alias("slot"))
-        .distinct()
-        .select("location_id", shifted("slot", SLOT).alias("gap_start"), next_slot.alias("gap_end"))
-        .withColumn("n_slots", elapsed("gap_start", "gap_end", SLOT).cast("long"))
-        .where("n_slots > 0")
+        readings.groupBy("location_id", word_of(slot).alias("word"))
+        .agg(F.bit_or(bit_of(slot)).alias("covered"))
+        .withColumn("opens", F.expr("covered & ~shiftleft(covered, 1)"))
+        .withColumn("closes", F.expr("covered & ~shiftrightunsigned(covered, 1)"))
+        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .where("bit_get(opens | closes, bit) = 1")
+        .withColumn("slot", F.expr("64 * word + bit"))
+        .withColumn("next_slot", next_slot)
+        .where("bit_get(closes, bit) = 1 AND next_slot > slot + 1")
+        .select(
+            "location_id",
+            start_of(F.col("slot") + 1).alias("gap_start"),
+            start_of(F.col("next_slot")).alias("gap_end"),
+            F.expr("next_slot - slot - 1 AS n_slots"),
+        )
     )
 
 

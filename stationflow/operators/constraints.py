@@ -24,9 +24,8 @@ def with_refusal_reason(staged: DataFrame, stations: DataFrame) -> DataFrame:
     return staged.join(known, "location_id", "left").withColumn("reason", reason).drop("is_known")
 
 
-def admissible(staged: DataFrame, stations: DataFrame) -> DataFrame:
-    """The staged rows with a time and a known station."""
-    return with_key(staged).join(stations, "location_id", "left_semi")
+def of_known_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    return rows.join(stations, "location_id", "left_semi")
 
 
 def batches_with_null_keys(staged: DataFrame) -> DataFrame:

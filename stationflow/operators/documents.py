@@ -22,13 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.cells import (
-    cell_kind,
-    cell_number,
-    cell_numbers,
-    cell_string,
-    parse_instant,
-)
+from stationflow.functions.cells import cell_kind, cell_numbers, cell_string, parse_instant
 from stationflow.functions.instants import utc_day
 from stationflow.functions.numbers import finite
 from stationflow.schemas import MEASURES, POINT

@@ -48,7 +48,7 @@ def weather_at_turbines(
     limits: Limits,
     radius_km: float = NEIGHBOURHOOD_KM,
 ) -> DataFrame:
-    """Hourly conditions at each turbine, weighing the stations around by inverse square distance."""
+    """Hourly conditions at each turbine, weighing nearby stations by inverse square distance."""
     pairs = pairs_within(
         as_points(turbines, "turbine_id"), as_points(stations, "location_id"), radius_km
     )

@@ -7,7 +7,8 @@ WITH flagged AS (
     WHERE is_sound AND identifier IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (moved) OVER (PARTITION BY identifier ORDER BY response_id) AS version_no
+    SELECT *,
+        count(*) FILTER (moved) OVER (PARTITION BY identifier ORDER BY response_id) AS version_no
     FROM flagged
 ),
 versions AS (

@@ -1,7 +1,9 @@
 -- uses: measurements, plausible_hours
-SELECT farm_id, hour_bucket, count(*) AS n_turbines, sum(energy) AS energy_kwh, avg(wind) AS mean_wind
+SELECT farm_id, hour_bucket,
+    count(*) AS n_turbines, sum(energy) AS energy_kwh, avg(wind) AS mean_wind
 FROM (
-    SELECT turbine_id, time_bucket(INTERVAL 1 HOUR, measured_at) AS hour_bucket, avg(power_kw) AS energy
+    SELECT turbine_id, time_bucket(INTERVAL 1 HOUR, measured_at) AS hour_bucket,
+        avg(power_kw) AS energy
     FROM measurements
     GROUP BY ALL
 )

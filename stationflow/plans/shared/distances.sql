@@ -11,7 +11,8 @@ WITH points AS (
 )
 SELECT a.kind, a.id, b.id AS location_id,
     2 * 6371 * asin(least(1, sqrt(
-        pow(sin((b.lat - a.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2)
+        pow(sin((b.lat - a.lat) / 2), 2)
+        + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2)
     ))) AS distance_km
 FROM points AS a
 JOIN points AS b ON b.kind = 'station'

@@ -1,7 +1,8 @@
 -- uses: document_bodies
 -- Every cell of the point axes and of each parameter, with its value if it reads as a number.
 WITH arrays AS (
-    SELECT response_id, false AS is_parameter, 'x' AS name, body -> '$.domain.axes.x.values' AS cells
+    SELECT response_id, false AS is_parameter, 'x' AS name,
+        body -> '$.domain.axes.x.values' AS cells
     FROM document_bodies
     UNION ALL
     SELECT response_id, false, 'y', body -> '$.domain.axes.y.values'
@@ -24,7 +25,8 @@ SELECT response_id, is_parameter, name, pos,
     CASE
         WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (cell ->> '$')::DOUBLE
         WHEN kind = 'BOOLEAN' THEN ((cell ->> '$') = 'true')::DOUBLE
-        WHEN regexp_full_match(trimmed, '[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)', 'i')
-            THEN trimmed::DOUBLE
+        WHEN regexp_full_match(
+            trimmed, '[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)', 'i'
+        ) THEN trimmed::DOUBLE
     END AS number
 FROM cells

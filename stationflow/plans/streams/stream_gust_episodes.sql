@@ -8,7 +8,8 @@ WITH strong AS (
 ),
 numbered AS (
     SELECT *,
-        count(*) FILTER (follows_lull) OVER (PARTITION BY location_id ORDER BY observed_at) AS episode
+        count(*) FILTER (follows_lull)
+            OVER (PARTITION BY location_id ORDER BY observed_at) AS episode
     FROM strong
 )
 SELECT location_id, min(observed_at) AS first_at, max(observed_at) AS last_at,

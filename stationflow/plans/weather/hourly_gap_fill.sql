@@ -26,6 +26,9 @@ SELECT location_id, measure_name, hour_bucket,
         WHEN width = 0 THEN mean
         WHEN width <= 6 * 3600 THEN mean_before + (mean_after - mean_before) * since / width
     END AS hourly_value,
-    CASE WHEN width = 0 THEN 'observed' WHEN width <= 6 * 3600 THEN 'interpolated' ELSE 'missing' END
-        AS origin
+    CASE
+        WHEN width = 0 THEN 'observed'
+        WHEN width <= 6 * 3600 THEN 'interpolated'
+        ELSE 'missing'
+    END AS origin
 FROM flanked

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.files import SharedPath
+from stationflow.files import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +47,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = SharedPath(spark, new_folder(spark, "scratch"))
+        self._folder = OwnFolder(spark, shared_folder(spark), "scratch-")
 
     def __enter__(self) -> Scratch:
         return self

@@ -14,10 +14,10 @@ from stationflow.sources.tables import Table
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan with too few splits among all cores, ahead of work that is heavy per row.
 
-    A scan that already fills the cluster is left as it is.
+    A scan that already fills most of the cluster is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 class Inputs:

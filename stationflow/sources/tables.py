@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from stationflow import schemas
-from stationflow.files import SharedPath
+from stationflow.files import OwnFolder, SharedPath
 from stationflow.functions.instants import utc_day
 from stationflow.scratch import write_and_read
 from stationflow.session import apply_defaults
@@ -39,7 +39,8 @@ class Table:
 
     def create(self) -> None:
         """Create the table if it is absent. Raises ``ValueError`` if it has other columns."""
-        record, declared = SharedPath(self.spark, f"{self.path}/_schema"), self.schema.simpleString()
+        record = SharedPath(self.spark, f"{self.path}/_schema")
+        declared = self.schema.simpleString()
         if not record.exists():
             record.write_text(declared)
         elif (found := record.read_text()) != declared:
@@ -94,10 +95,11 @@ class PartitionedTable(Table, ABC):
     def partition_value(self) -> Column:
         """The partition that a row belongs to."""
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` fall in: one value per folder, however many rows."""
-        values = rows.select(self.partition_value()).distinct().collect()
-        return sorted(value for (value,) in values if value is not None)
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall in, as text: one per folder, however many rows."""
+        values = rows.select(self.partition_value().alias("value")).distinct()
+        names = values.select(values.value.cast("string")).collect()
+        return sorted(name for (name,) in names if name is not None)
 
     def read(self) -> DataFrame:
         return super().read().drop(self.partition_column)
@@ -113,6 +115,7 @@ class PartitionedTable(Table, ABC):
         Finding their partitions takes a pass over ``rows``. Where a superset of them is cheaper
         to find, pass it as ``partitions``.
         """
+        self.recover()
         if not self.has_files():
             return rows
         partitions = self.partitions_of(rows) if partitions is None else partitions
@@ -120,6 +123,7 @@ class PartitionedTable(Table, ABC):
 
     def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add ``rows``. A ``layout`` decides which rows share a task, and thereby a file."""
+        self.recover()
         self._write(rows, "append", layout)
 
     def replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
@@ -135,14 +139,16 @@ class PartitionedTable(Table, ABC):
     ) -> None:
         """Like ``replace``, but keep a full copy of ``rows`` until every partition is swapped.
 
-        After a crash, ``recover`` finishes the swap from that copy. Call it before reading the
-        rows from which ``rows`` are derived. A ``name`` lets ``has_applied`` spot a replay.
+        After a crash, ``recover`` finishes the swap from that copy. Appends and upserts call it
+        first, and so must whoever derives ``rows`` from the table. A ``name`` lets ``has_applied``
+        spot a replay.
         """
         name = name or uuid.uuid4().hex
-        copy = f"{self.path}/_pending/{name}@{uuid.uuid4().hex}"
-        self.replace(write_and_read(self.spark, rows.select(self.schema.names), copy), layout)
+        copy = OwnFolder(self.spark, f"{self.path}/_pending", f"{name}@")
+        copied = write_and_read(self.spark, rows.select(self.schema.names), copy.location)
+        self.replace(copied, layout)
         self._receipt(name).touch()
-        SharedPath(self.spark, copy).remove()
+        copy.remove()
 
     def has_applied(self, name: str) -> bool:
         return self._receipt(name).exists()
@@ -174,7 +180,8 @@ class PartitionedTable(Table, ABC):
         else:
             partition = {self.partition_column: self.partition_type}
             files = self._no_rows(schemas.schema(**partition, length=schemas.BIGINT))
-        return files.groupBy(self.partition_column).agg(
+        value = F.col(self.partition_column).cast(self.partition_type).alias(self.partition_column)
+        return files.groupBy(value).agg(
             F.count("*").alias("n_files"), F.sum("length").alias("n_bytes")
         )
 
@@ -217,7 +224,12 @@ class DayTable(PartitionedTable):
 
     def read_span(self, span: Span) -> DataFrame:
         """The rows inside ``span``. Days that it does not touch are not opened."""
-        days = [day for day in map(date.fromisoformat, self._folders()) if span.touches(day)]
+        # A year outside Python's range is signed or zero. The filter alone judges such days.
+        days = [
+            day
+            for day in self._folders()
+            if day < date.min.isoformat() or span.touches(date.fromisoformat(day))
+        ]
         return self.read_partitions(days).where(span.contains(self.time_column))
 
     def read_days(self, days: Sequence[date]) -> DataFrame:

@@ -32,7 +32,7 @@ def maintain_gust_episodes(
     strong_ms: float = 20.0,
     lull: timedelta = HOUR,
 ) -> DataStreamWriter:
-    """Track runs of plausible gusts from ``strong_ms`` up, each less than ``lull`` after the last."""
+    """Track runs of plausible gusts from ``strong_ms`` up, until a pause of ``lull`` or more."""
 
     def summarise(batch: DataFrame) -> DataFrame:
         # Gusts within one period of the lull's length always belong to the same episode.

@@ -60,7 +60,7 @@ def _instants(rng: random.Random) -> set:
     hours = [hour for hour in range(-12, 66) if rng.random() < 0.9 and not 20 <= hour < 25]
     instants = {minute(60 * hour + 10 * slot) for hour in hours for slot in range(6)}
     for start in ("2025-01-15T05:00", "2025-01-20T05:00", "2025-01-31T23:00", "2025-03-09T04:00"):
-        instants |= {utc(start) + timedelta(minutes=10 * slot) for slot in range(rng.randint(0, 20))}
+        instants |= {utc(start) + timedelta(minutes=10 * n) for n in range(rng.randint(0, 20))}
     offsets = [TICK, -TICK, timedelta(minutes=3), timedelta(days=1), timedelta(hours=3)]
     return instants | {at + rng.choice(offsets) for at in rng.sample(sorted(instants), 40)}
 

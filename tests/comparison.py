@@ -28,7 +28,7 @@ def _sorted(table: pa.Table) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Equal columns, types and rows in any order. Null differs from NaN; doubles may be 1e-9 off."""
+    """Equal columns, types and rows in any order. Null is not NaN; doubles may be 1e-9 off."""
     actual, expected = (
         _sorted(side.toArrow() if isinstance(side, DataFrame) else side)
         for side in (actual, expected)

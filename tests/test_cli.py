@@ -33,7 +33,7 @@ def test_a_query_runs_by_name(spark, sample_dir, tmp_path):
 
 def test_refusals_give_a_reason_and_a_failing_status(spark, store, caplog, monkeypatch):
     monkeypatch.delenv(API_KEY_VARIABLE, raising=False)
-    live = ["--stations", "1", "--start", "2025-02-17T00:00:00Z", "--url", "https://weather.example/"]
+    live = ["--stations", "1", "--start", "2025-02-17T00:00:00Z", "--url", "https://w.example/"]
     refusals = {
         "no store": ["preview", f"{store.path}-mistyped"],
         "no whole hour": ["refresh", store.path, "--start", "2025-02-02", "--end", "2025-02-01"],

@@ -57,7 +57,8 @@ def observations(spark, body, **options):
 
 def test_every_offending_array_is_named_in_column_order(spark):
     body = document(tx_dryb_10=[1], dd_10=[1] * 4, fx_10m_10=None)
-    (problem,) = records(documents.array_problems(documents.parse_responses(responses(spark, body))))
+    parsed = documents.parse_responses(responses(spark, body))
+    (problem,) = records(documents.array_problems(parsed))
     assert problem["missing_arrays"] == "fx_10m_10"
     assert problem["wrong_lengths"] == "dd_10,tx_dryb_10"
 

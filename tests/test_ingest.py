@@ -4,14 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow import schemas
+from stationflow.jobs.compaction import compact_days
 from stationflow.jobs.daily import load_day
 from stationflow.jobs.ingest import FaultyResponses, Load, ingest
+from stationflow.jobs.refresh import refresh_changed_days
 from stationflow.operators.constraints import constraint_violations
 from stationflow.plans.catalog import sql_statement
 from stationflow.plans.loading.queries import ingest_strict
 from stationflow.scratch import Scratch
 from stationflow.sources.service import RecordedService
-from stationflow.spans import utc_now
+from stationflow.spans import ALL_TIME, Span, utc_now
 from tests.builders import column, document, frame, minute, records, response, responses
 from tests.comparison import assert_same_rows, run_sql
 
@@ -33,8 +35,8 @@ def test_strict_load_of_whole_tables(spark, data_dir):
 
 
 def test_first_write_wins_within_and_across_loads(spark, store):
-    twice_midnight = document([0, 0, 10], dd_10=[1, 2, 3])
-    ingest(store, responses(spark, twice_midnight, document([10, 20], value=4)), loaded_at=minute(1))
+    overlapping = document([0, 0, 10], dd_10=[1, 2, 3]), document([10, 20], value=4)
+    ingest(store, responses(spark, *overlapping), loaded_at=minute(1))
     ingest(store, responses(spark, document([0, 30], value=5), first_id=0), loaded_at=minute(2))
     stored = records(store.scan_readings(), "observed_at")
     assert [row["dd_10"] for row in stored] == [1, 3, 4, 5]
@@ -58,6 +60,16 @@ def test_a_faulty_response_writes_nothing_and_stops_no_other(spark, store):
     assert store.failed_responses.read().collect() == [(1, "bad_record")]
 
 
+def test_times_at_the_ends_of_the_calendar_stop_no_job(spark, store):
+    times = ["0001-01-01T00:00:00+05:00", 0, "9999-12-31T23:00:00-05:00"]
+    for x in (1.0, 2.0):
+        ingest(store, responses(spark, document(times, x=x)))
+    compact_days(store.readings, minute(0).date())
+    refresh_changed_days(store, ALL_TIME)
+    assert store.scan_hourly().count() == 6
+    assert store.scan_readings(Span(minute(0), minute(1))).count() == 2
+
+
 def test_all_or_nothing_fails_before_any_write(spark, store):
     with pytest.raises(FaultyResponses, match="no_identifier"):
         ingest(store, responses(spark, document(), document(code=None)), all_or_nothing=True)
@@ -86,7 +98,8 @@ def test_a_stopped_load_keeps_its_ids_and_is_finished_by_a_rerun(spark, store):
         load.store_stations()
         store.readings.append(load.unseen_readings().where("pos = 1"))
     numbered = records(store.stations.read(), "location_id")
-    assert [(s["location_id"], s["x_coordinate"]) for s in numbered] == [(x + 1, x) for x in range(30)]
+    assert [row["location_id"] for row in numbered] == list(range(1, 31))
+    assert [row["x_coordinate"] for row in numbered] == list(range(30))
 
     ingest(store, batch, log_runs=True)
     assert records(store.stations.read(), "location_id") == numbered

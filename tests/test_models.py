@@ -23,7 +23,7 @@ from stationflow.plans.weather.queries import weather_regimes, weibull_wind_fit,
 from stationflow.schemas import GUST, TEMPERATURE, WIND
 from stationflow.sources.inputs import Inputs
 from stationflow.spans import utc
-from tests.builders import frame, reading, records, station
+from tests.builders import column, frame, reading, station
 from tests.comparison import assert_same_rows, run_sql
 
 CUTOFF = utc("2025-02-19")
@@ -124,8 +124,8 @@ def test_turbine_predictions_ignore_held_out_power(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
 
     def predictions(output):
-        found = backtest_power(output, inputs.turbines(), inputs.readings(), inputs.limits(), CUTOFF)
-        return found.drop("power_kw").toArrow()
+        tables = output, inputs.turbines(), inputs.readings(), inputs.limits()
+        return backtest_power(*tables, CUTOFF).drop("power_kw").toArrow()
 
     output = inputs.turbine_output()
     expected = predictions(output)
@@ -146,7 +146,8 @@ def test_wind_forecast_beats_persistence(spark, data_dir):
     assert_same_rows(found.drop_columns("predicted_wind"), run_sql(hours, data_dir))
     rows = found.to_pandas()
     assert rows.predicted_wind.between(0, 100).all()
-    assert rmse(rows.predicted_wind - rows.actual_wind) < rmse(rows.previous_wind - rows.actual_wind)
+    actual = rows.actual_wind
+    assert rmse(rows.predicted_wind - actual) < rmse(rows.previous_wind - actual)
 
 
 def test_wind_forecasts_ignore_their_own_and_later_hours(spark, awkward_dir):
@@ -207,7 +208,7 @@ def test_anomaly_scores_single_out_planted_faults(spark):
     scores = score_readings(
         frame(spark, schemas.READINGS, rows), frame(spark, schemas.LOCATIONS, stations)
     )
-    flagged = np.reshape([r["is_anomaly"] for r in records(scores, *schemas.READING_KEY)], wind.shape)
+    flagged = np.reshape(column(scores, "is_anomaly", *schemas.READING_KEY), wind.shape)
     assert flagged[faulty].all()
     assert flagged[~faulty].mean() < 0.005
 

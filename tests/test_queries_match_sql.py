@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stationflow.plans.catalog import all_queries, sql_statement
@@ -10,8 +12,23 @@ from tests.comparison import assert_same_rows, run_sql
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, awkward_dir):
+    """The selected cases, started several at a time: on small tables a query mostly waits."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+    selected = [test.callspec for test in request.session.items if test.parent is request.node]
+    cases = [(call.params["name"], folders[call.params["data_dir"]]) for call in selected]
+
+    def compute(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    threads = ThreadPoolExecutor(4)
+    yield {case: threads.submit(compute, *case) for case in cases}
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_statement(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(results, data_dir, name):
     expected = run_sql(sql_statement(name), data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name, data_dir].result(), expected)

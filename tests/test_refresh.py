@@ -49,7 +49,9 @@ def test_stored_hours_stay_stale_until_a_refresh_covers_them(two_hours):
     assert directions(two_hours) == [180, 100]
 
 
-@pytest.mark.parametrize(("at", "expected"), [("2025-02-17T13:30", [180]), ("2025-03-17T00:30", [90])])
+@pytest.mark.parametrize(
+    ("at", "expected"), [("2025-02-17T13:30", [180]), ("2025-03-17T00:30", [90])]
+)
 def test_policy_skips_the_last_twelve_hours_and_all_beyond_a_month(two_hours, at, expected):
     for _ in range(2):
         refresh_trailing(two_hours, utc(at))
@@ -71,7 +73,7 @@ def test_changes_are_found_after_late_rows_and_corrections(spark, two_hours, ref
     add(two_hours, reading(10, dd_10=0.0))
     corrected = reading(60, dd_10=91.0, inserted_at=minute(999))
     two_hours.readings.upsert(frame(spark, schemas.READINGS, [corrected]))
-    assert refresh(two_hours, ALL_TIME) == [minute(0).date()]
+    assert refresh(two_hours, ALL_TIME) == ["2025-02-17"]
     assert refresh(two_hours, ALL_TIME) == []
     assert_same_rows(two_hours.scan_hourly(), hourly_averages(two_hours.scan_readings()))
     assert data_files(quiet_day) == files

@@ -47,7 +47,8 @@ def test_a_hot_key_spans_blocks_and_still_folds_like_one_window(skewed):
     assert blocks.where("key = 0").select(ordered.BLOCK).distinct().count() > 3
     folded = ordered.with_preceding(blocks, "top", ordered.GREATEST, F.col("v"), ["key"], ["id"])
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    assert_same_rows(folded.select("id", "top"), skewed.select("id", F.max("v").over(earlier).alias("top")))
+    expected = skewed.select("id", F.max("v").over(earlier).alias("top"))
+    assert_same_rows(folded.select("id", "top"), expected)
 
 
 def test_row_numbers_run_on_across_blocks(skewed):
@@ -58,7 +59,8 @@ def test_row_numbers_run_on_across_blocks(skewed):
 
 def test_salting_changes_no_row_of_a_join(spark, skewed):
     right = spark.range(200).selectExpr("id % 60 AS key", "id AS other")
-    assert_same_rows(salted_join(skewed, right, "key", rows_per_salt=100), skewed.join(right, "key"))
+    salted = salted_join(skewed, right, "key", rows_per_salt=100)
+    assert_same_rows(salted, skewed.join(right, "key"))
 
 
 @pytest.mark.parametrize("name", ["out_of_order_arrivals", "station_point_history"])
@@ -105,6 +107,8 @@ def test_raw_rows_are_never_ordered_by_station_alone(plan_of, name):
     assert windows and all("block" in window for window in windows)
 
 
-@pytest.mark.parametrize("name", ["nearest_stations", "weather_at_coordinates", "backfill_requests"])
+@pytest.mark.parametrize(
+    "name", ["nearest_stations", "weather_at_coordinates", "backfill_requests"]
+)
 def test_no_join_compares_all_pairs(plan_of, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(name))

@@ -25,8 +25,8 @@ KEY = "made-up-key"
 
 
 def orders(spark, *codes):
-    start = "2025-02-17T00:00:00Z"
-    rows = [{"request_id": n, "station_code": c, "start_datetime": start} for n, c in enumerate(codes)]
+    day = {"start_datetime": "2025-02-17T00:00:00Z"}
+    rows = [{"request_id": n, "station_code": c, **day} for n, c in enumerate(codes)]
     return frame(spark, schemas.REQUESTS, rows)
 
 
@@ -40,11 +40,14 @@ def test_live_fetch_calls_once_per_valid_order_and_keeps_the_key_out_of_files(sp
             log.write(json.dumps([url, headers, TaskContext.get().partitionId()]) + "\n")
         if "loop" in url:
             return Reply(302, location=url)
-        return Reply(404) if "gone" in url else Reply(None) if "slow" in url else Reply(200, body="é")
+        if "gone" in url:
+            return Reply(404)
+        return Reply(None) if "slow" in url else Reply(200, body="é")
 
     landing = Landing(spark, str(tmp_path / "landing"))
     codes = ["", "gone", "slow", "loop", *[f"0{n}" for n in range(20)]]
-    report = fetch_and_land(orders(spark, *codes), LiveService(BASE_URL, KEY, 5, transport), landing)
+    service = LiveService(BASE_URL, KEY, transport=transport)
+    report = fetch_and_land(orders(spark, *codes), service, landing)
 
     failures = ["invalid", "http_error", "http_error", "too_many_redirects"]
     assert column(report, "outcome", "request_id") == failures + ["ok"] * 20

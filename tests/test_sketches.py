@@ -40,7 +40,8 @@ def test_arrival_delays_keep_their_rank_error(spark, data_dir):
         SELECT location_id, list((epoch_us(received_at) - epoch_us(observed_at)) / 3600e6)
         FROM ({sql_statement("keyed_rows")}) GROUP BY ALL
     """
-    assert_quantiles(approx_arrival_delay(spark, data_dir), delays, data_dir, (0.5, 0.9, 0.99), 0.005)
+    found = approx_arrival_delay(spark, data_dir)
+    assert_quantiles(found, delays, data_dir, (0.5, 0.9, 0.99), 0.005)
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
@@ -66,4 +67,4 @@ def test_repeating_and_reordering_rows_changes_no_distinct_count(spark, sample_d
     if in_one_day:
         staged = staged.withColumn("received_at", F.lit(MIDNIGHT))
     repeated = staged.union(staged).repartition(7)
-    assert_same_rows(distinct_growth(repeated).drop("n_rows"), distinct_growth(staged).drop("n_rows"))
+    assert_same_rows(*[distinct_growth(rows).drop("n_rows") for rows in (repeated, staged)])

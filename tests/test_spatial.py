@@ -1,4 +1,4 @@
-"""Spatial operators against brute force, on clustered points that include the grid's hard places."""
+"""Spatial operators against brute force, on clusters that include a pole and longitude 180."""
 
 from __future__ import annotations
 
@@ -59,7 +59,8 @@ def test_nearest_in_dense_clusters_and_from_the_far_side_of_the_globe(spark):
 @pytest.mark.parametrize("n_targets", [0, 1, 2])
 def test_nearest_returns_all_targets_if_there_are_too_few(spark, n_targets):
     left, right = scatter(7, 4, 1), scatter(8, n_targets, 1).reshape(-1, 2)
-    assert nearest(points_frame(spark, left), points_frame(spark, right), 3).count() == 4 * n_targets
+    found = nearest(points_frame(spark, left), points_frame(spark, right), k=3)
+    assert found.count() == 4 * n_targets
 
 
 def test_spanning_links_connect_what_all_pairs_would_without_listing_them(spark):

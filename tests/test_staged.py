@@ -38,7 +38,8 @@ def test_refused_rows_are_quarantined_once_with_their_reason(spark, stocked):
         insert_new_readings(stocked, rows, loaded_at)
     reasons = column(stocked.refused_rows.read(), "reason", "pos")
     assert reasons == ["null_time", "null_station", "unknown_station"]
-    assert column(stocked.scan_readings(), "inserted_at", "observed_at") == [None, minute(100), None]
+    load_times = column(stocked.scan_readings(), "inserted_at", "observed_at")
+    assert load_times == [None, minute(100), None]
 
 
 def test_merge_rewrites_only_days_that_change(spark, stocked):

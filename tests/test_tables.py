@@ -52,7 +52,7 @@ def test_a_range_scan_opens_only_its_days(fragmented):
 def test_compaction_rewrites_closed_days_only(fragmented):
     before, open_day = fragmented.read().toArrow(), f"{fragmented.path}/obs_day=2025-02-19"
     open_files = data_files(open_day)
-    assert compact_days(fragmented, date(2025, 2, 19)) == [date(2025, 2, 17), date(2025, 2, 18)]
+    assert compact_days(fragmented, date(2025, 2, 19)) == ["2025-02-17", "2025-02-18"]
     assert compact_days(fragmented, date(2025, 2, 19)) == []
     assert data_files(open_day) == open_files
     assert len(data_files(fragmented.path)) == 1 + 1 + 3
@@ -69,7 +69,9 @@ def test_a_large_day_is_compacted_into_several_files(spark, store):
     assert store.scan_readings().distinct().count() == store.scan_readings().count() == len(rows)
 
 
-def test_a_compaction_that_dies_while_swapping_days_loses_nothing(fragmented, monkeypatch):
+@pytest.fixture
+def rows_before_crash(fragmented, monkeypatch):
+    """The rows of a table whose compaction then dies while it swaps days."""
     before, real_replace = fragmented.read().toArrow(), DayTable.replace
 
     def swap_in_part_and_die(table, rows, layout=None):
@@ -80,12 +82,22 @@ def test_a_compaction_that_dies_while_swapping_days_loses_nothing(fragmented, mo
         patch.setattr(DayTable, "replace", swap_in_part_and_die)
         compact_days(fragmented, date.max)
     assert fragmented.read().count() < before.num_rows
+    return before
+
 
+def test_a_restarted_compaction_loses_nothing(fragmented, rows_before_crash):
     compact_days(fragmented, date.max)
-    assert_same_rows(fragmented.read(), before)
+    assert_same_rows(fragmented.read(), rows_before_crash)
     assert len(data_files(fragmented.path)) == 3
 
 
+def test_rows_loaded_between_a_crash_and_the_restart_survive(spark, fragmented, rows_before_crash):
+    offered = frame(spark, schemas.READINGS, [*rows_before_crash.to_pylist(), reading(30)])
+    fragmented.append_unseen(offered)
+    compact_days(fragmented, date.max)
+    assert_same_rows(fragmented.read(), offered)
+
+
 def test_compaction_of_whole_tables(spark, awkward_dir):
     expected = """
         SELECT observed_at::DATE AS obs_day, obs_day < DATE '2025-02-20' AS is_closed,
