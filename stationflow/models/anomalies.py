@@ -2,7 +2,7 @@
 
 A reading is described by *signals* of four kinds: how far a value sticks out from the readings
 just before and after it, how it relates to the other measures, how it differs from the stations
-around, and how much less it moves than theirs do. The normal range of each signal is learned from
+around, and for how long it has not moved at all. The normal range of each signal is learned from
 all readings. The score is the reading's most unusual signal, in robust standard deviations.
 """
 
@@ -13,7 +13,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.instants import SLOT, elapsed, hour_bucket, hour_start
+from stationflow.functions.instants import SLOT, elapsed, hour_bucket
 from stationflow.functions.numbers import clamp, finite, trimmed_mean
 from stationflow.operators.neighbours import NEIGHBOURHOOD_KM, neighbour_pairs
 from stationflow.operators.skew import salted_join
@@ -36,7 +36,7 @@ ALARM_SCORE = 8.0
 
 _SMOOTH_IN_TIME = [name for name in MEASURES if name != DIRECTION]
 _SMOOTH_IN_SPACE = (WIND, PRESSURE, TEMPERATURE)
-_RESTLESS = (WIND, TEMPERATURE)
+_RESTLESS = (DIRECTION, WIND, TEMPERATURE)
 # Normal ranges are read off exact percentiles of signals in hundredths, held within +-100, so
 # an aggregate keeps 20,001 counters at most.
 _TAIL, _RESOLUTION, _BOUND = 0.05, 0.01, 100.0
@@ -44,55 +44,80 @@ _TAIL, _RESOLUTION, _BOUND = 0.05, 0.01, 100.0
 _LEAST_SPREAD = 0.1
 
 
-def _around(values: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:
-    """Per station-hour, the typical level and movement among at least three neighbours."""
+def _hours(values: DataFrame) -> DataFrame:
+    """Per station-hour: robust levels, how far values moved, and the value if it never did."""
     summaries = {f"level_{name}": trimmed_mean(name) for name in _SMOOTH_IN_SPACE}
-    summaries |= {f"movement_{name}": F.max(name) - F.min(name) for name in _RESTLESS}
-    hourly = values.groupBy(F.col("location_id").alias("neighbour_id"), hour_bucket()).agg(
+    for name in _RESTLESS:
+        movement = F.max(name) - F.min(name)
+        summaries[f"movement_{name}"] = movement
+        summaries[f"flat_{name}"] = F.when((movement == 0) & (F.count(name) >= 5), F.min(name))
+    return values.groupBy("location_id", hour_bucket()).agg(
         *[summary.alias(name) for name, summary in summaries.items()]
     )
+
+
+def _levels_around(hours: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:
+    """Per station-hour, the typical level among at least three neighbours."""
+    levels = [f"level_{name}" for name in _SMOOTH_IN_SPACE]
+    of_neighbour = hours.selectExpr("location_id AS neighbour_id", "hour_bucket", *levels)
     return (
-        salted_join(neighbour_pairs(stations, radius_km), hourly, "neighbour_id")
+        salted_join(neighbour_pairs(stations, radius_km), of_neighbour, "neighbour_id")
         .groupBy(*STATION_HOUR)
-        .agg(*[trimmed_mean(name).alias(name) for name in summaries])
+        .agg(*[trimmed_mean(name).alias(name) for name in levels])
     )
 
 
-def _signals(readings: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:
-    values = readings.select(*READING_KEY, *[finite(name).alias(name) for name in _SMOOTH_IN_TIME])
-    block = Window.partitionBy("location_id", "block")
-    series = block.orderBy("observed_at")
+def _missed_movement(hours: DataFrame) -> DataFrame:
+    """For a stretch of hours with one flat value, how far the station usually moves in as many."""
+    of_station = Window.partitionBy("location_id")
+    series = of_station.orderBy("hour_bucket")
+    changes, stretches, missed = {}, {}, {}
+    for name in _RESTLESS:
+        flat, stretch = F.col(f"flat_{name}"), f"stretch_{name}"
+        changes[stretch] = F.coalesce(flat != F.lag(flat).over(series), F.lit(True))
+        stretches[stretch] = F.count_if(stretch).over(series)
+        # A mean on the log scale is barely moved by the odd sentinel.
+        usual = F.expm1(F.avg(F.log1p(f"movement_{name}")).over(of_station))
+        n_hours = F.count("*").over(Window.partitionBy("location_id", stretch))
+        missed[f"missed_{name}"] = n_hours * usual
+    columns = [*STATION_HOUR, *missed, *[f"flat_{name}" for name in _RESTLESS]]
+    return hours.withColumns(changes).withColumns(stretches).withColumns(missed).select(columns)
+
+
+def _spikes() -> dict[str, Column]:
+    """The smaller of a value's jumps from the readings up to ten minutes before and after it."""
+    series = Window.partitionBy("location_id", "block").orderBy("observed_at")
     is_adjacent = {
         step: F.abs(elapsed("observed_at", F.lag("observed_at", step).over(series), SLOT)) <= 1
         for step in (-1, 1)
     }
 
-    def spike(name: str) -> Column:
-        value = F.col(name)
-        jumps = [
-            F.when(adjacent, F.abs(value - F.lag(name, step).over(series)))
-            for step, adjacent in is_adjacent.items()
-        ]
-        return F.least(*jumps)
-
-    def is_frozen(name: str) -> Column:
-        low, high, n = (summary(name).over(block) for summary in (F.min, F.max, F.count))
-        return (low == high) & (n >= 6) & F.isnotnull(name)
-
-    spikes = {f"spike_{name}": spike(name) for name in _SMOOTH_IN_TIME}
-    signals = {
-        "gust_factor": F.log1p(F.abs(GUST)) - F.log1p(F.abs(WIND)),
-        "temperature_range": F.expr(f"{TEMPERATURE} - ({MIN_TEMPERATURE} + {MAX_TEMPERATURE}) / 2"),
-        **{f"offset_{name}": F.expr(f"{name} - level_{name}") for name in _SMOOTH_IN_SPACE},
-        **{f"frozen_{name}": F.expr(f"if(still_{name}, movement_{name}, 0)") for name in _RESTLESS},
-    }
+    def jump(name: str, step: int) -> Column:
+        return F.when(is_adjacent[step], F.abs(F.col(name) - F.lag(name, step).over(series)))
+
+    return {f"spike_{name}": F.least(jump(name, -1), jump(name, 1)) for name in _SMOOTH_IN_TIME}
+
+
+def _signals(readings: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:
+    values = readings.select(*READING_KEY, *[finite(name).alias(name) for name in MEASURES])
+    hours, spikes = materialize(_hours(values)), _spikes()
+    context = _missed_movement(hours).join(
+        _levels_around(hours, stations, radius_km), STATION_HOUR, "left"
+    )
+    others = [
+        f"log1p(abs({GUST})) - log1p(abs({WIND})) AS gust_factor",
+        f"{TEMPERATURE} - ({MIN_TEMPERATURE} + {MAX_TEMPERATURE}) / 2 AS temperature_range",
+        f"greatest(abs({DIRECTION} - 180) - 180, 0) AS off_compass",
+        *[f"{name} - level_{name} AS offset_{name}" for name in _SMOOTH_IN_SPACE],
+        *[f"if({name} = flat_{name}, missed_{name}, 0) AS frozen_{name}" for name in _RESTLESS],
+    ]
     return (
         station_blocks(values, lookback=SLOT, lookahead=SLOT)
-        .withColumns({**spikes, **{f"still_{name}": is_frozen(name) for name in _RESTLESS}})
+        .withColumns(spikes)
         .where("is_own")
-        .withColumn("hour_bucket", hour_start("observed_at"))
-        .join(_around(values, stations, radius_km), STATION_HOUR, "left")
-        .select(*READING_KEY, *spikes, *[signal.alias(name) for name, signal in signals.items()])
+        .select("*", hour_bucket())
+        .join(context, STATION_HOUR, "left")
+        .selectExpr(*READING_KEY, *spikes, *others)
     )
 
 

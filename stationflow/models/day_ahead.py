@@ -34,6 +34,9 @@ from stationflow.spans import Span
 # How long before a market day begins its forecast is due.
 NOTICE = 12 * HOUR
 _PENALTY = 0.05
+# Farms share their weather, so evidence grows with days, not rows. With this many days of
+# examples, a forecast lies halfway between persistence and what the model says.
+_DAYS_FOR_HALF_TRUST = 5
 _FARM_HOUR = ["farm_id", "hour_bucket"]
 
 
@@ -109,10 +112,12 @@ def forecast_days_ahead(history: DataFrame, first_day: datetime) -> DataFrame:
     outcomes = history.select(*_FARM_HOUR, "actual_kwh", "load")
     hours = _issues(history).join(outcomes, _FARM_HOUR, "left")
     known = Span(end=first_day - NOTICE).contains("hour_bucket") & F.isnotnull("load")
-    features = _features()
-    model = fit_ridge(hours.where(known), features, F.expr("load - mean_load"), _PENALTY)
+    examples, features = hours.where(known), _features()
+    model = fit_ridge(examples, features, F.expr("load - mean_load"), _PENALTY)
+    n_days = examples.select("hour_bucket").distinct().count() / (DAY / HOUR)
+    trust = n_days / (n_days + _DAYS_FOR_HALF_TRUST)
 
-    load, capacity = F.col("mean_load") + model.predict(features), F.col("capacity_kw")
+    load, capacity = F.col("mean_load") + trust * model.predict(features), F.col("capacity_kw")
     return hours.where(Span(first_day).contains("hour_bucket")).select(
         *_FARM_HOUR,
         "issued_at",

@@ -27,6 +27,8 @@ _STANDARD_AIR_DENSITY = 1.225
 # Examples are counted in a fixed table of wind bins by load levels, so the fit is exact integer
 # arithmetic and the same in any order.
 _BIN_MS, _N_BINS, _LOAD_LEVELS = 0.25, 240, 500
+# A bin with this many examples is smoothed over about one bin to either side.
+_WELL_FILLED = 50
 
 
 def _hub_wind_in_bins(limits: Limits, shear: Column | float) -> Column:
@@ -39,6 +41,15 @@ def _hub_wind_in_bins(limits: Limits, shear: Column | float) -> Column:
     return clamp(wind / _BIN_MS, 0.0, _N_BINS - 1.0)
 
 
+def _smoothed(bins: np.ndarray, loads: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A load for every bin. Bins with few examples lean on their better-filled neighbours."""
+    width = np.maximum(np.sqrt(_WELL_FILLED / counts), 0.5)
+    weights = counts * np.exp(-0.5 * ((bins[:, None] - bins) / width[:, None]) ** 2)
+    at, level = (weights @ values / weights.sum(axis=1) for values in (bins, loads))
+    order = np.argsort(at)
+    return np.interp(range(_N_BINS + 1), at[order], level[order])
+
+
 @dataclass(frozen=True)
 class PowerCurve:
     """A shear exponent, and the median load at each wind bin from 0 m/s up."""
@@ -61,6 +72,7 @@ class PowerCurve:
             .groupBy("shear", "bin")
             .agg(
                 F.expr("percentile(level, 0.5, n) AS median"),
+                F.expr("sum(n) AS n_examples"),
                 F.expr("sum(n * level * level) - pow(sum(n * level), 2) / sum(n) AS scatter"),
             )
             .collect()
@@ -69,8 +81,8 @@ class PowerCurve:
             return None
         curves = {shear: sorted(b for b in bins if b.shear == shear) for shear in SHEAR_EXPONENTS}
         shear = min(curves, key=lambda exponent: sum(b.scatter for b in curves[exponent]))
-        seen, medians = zip(*[(b.bin, b.median / _LOAD_LEVELS) for b in curves[shear]])
-        return cls(shear, tuple(np.interp(range(_N_BINS + 1), seen, medians).tolist()))
+        observed = np.array([(b.bin, b.median / _LOAD_LEVELS, b.n_examples) for b in curves[shear]])
+        return cls(shear, tuple(_smoothed(*observed.T).tolist()))
 
     def predict_kw(self, limits: Limits) -> Column:
         """The expected power, interpolated between bins; from 0 to the turbine's rating."""
