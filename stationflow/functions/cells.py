@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 _NUMBER = r"^\s*[+-]?((\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|(?i:nan|inf|infinity))\s*\z"
 _CLOCK = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?"
-_ZONE = r"(Z|[+-]\d\d:\d\d)"
+_OFFSET = r"[+-]([01]\d|2[0-3]):[0-5]\d"
 
 
 def cell_text(cell: Column) -> Column:
@@ -52,8 +52,16 @@ def cell_numbers(cells: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """The instant that a full ISO date and time names, else null. No offset means UTC."""
+
+    def in_utc(clock: Column) -> Column:
+        return F.concat(clock, F.lit("Z")).try_cast("timestamp")
+
+    # Offsets are applied here because a cast takes none beyond 18 hours.
+    minutes_ahead = F.right(text, F.lit(6)).cast("interval hour to minute").cast("long")
+    local = F.unix_micros(in_utc(F.left(text, F.length(text) - 6)))
+    shifted_back = F.timestamp_micros(local - minutes_ahead * 60_000_000)
     return (
-        F.when(text.rlike(_CLOCK + _ZONE + r"\z"), text)
-        .when(text.rlike(_CLOCK + r"\z"), F.concat(text, F.lit("Z")))
-        .try_cast("timestamp")
+        F.when(text.rlike(rf"{_CLOCK}Z\z"), text.try_cast("timestamp"))
+        .when(text.rlike(rf"{_CLOCK}\z"), in_utc(text))
+        .when(text.rlike(rf"{_CLOCK}{_OFFSET}\z"), shifted_back)
     )

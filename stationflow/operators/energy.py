@@ -14,6 +14,7 @@ from stationflow.operators.ordered import first_per_key
 from stationflow.operators.summaries import CONDITIONS, hourly_means
 from stationflow.operators.temporal import asof_join
 from stationflow.schemas import DIRECTION, READING_KEY, STATION_HOUR, TEMPERATURE, WIND
+from stationflow.scratch import materialize
 
 
 def usable_reports(turbine_output: DataFrame) -> DataFrame:
@@ -55,8 +56,10 @@ def with_latest_weather(
         .drop("is_running")
         .join(turbines.select("turbine_id", "location_id"), "turbine_id", "left")
     )
-    weather = readings.select(*READING_KEY, DIRECTION, *CONDITIONS.values()).join(
-        turbines.select("location_id"), "location_id", "left_semi"
+    # Written down, the stations join as a plain scan, which lets Spark split a hot one.
+    chosen = materialize(turbines.select("location_id").distinct())
+    weather = readings.join(chosen, "location_id", "left_semi").select(
+        *READING_KEY, DIRECTION, *CONDITIONS.values()
     )
     return asof_join(placed, weather, "location_id", "measured_at", "observed_at", tolerance)
 

@@ -1,15 +1,9 @@
--- uses: distances, plausible_readings
-WITH hours AS (
-    SELECT location_id, hour_bucket, avg(COLUMNS(['wind', 'pressure', 'temperature']))
-    FROM plausible_readings
-    WHERE wind IS NOT NULL AND pressure IS NOT NULL AND temperature IS NOT NULL
-    GROUP BY ALL
-)
+-- uses: distances, hourly_conditions
 SELECT id AS turbine_id, hour_bucket, count(*) AS n_stations,
     sum(weight * wind) / sum(weight) AS wind,
     sum(weight * pressure) / sum(weight) AS pressure,
     sum(weight * temperature) / sum(weight) AS temperature
 FROM (SELECT *, 1 / pow(greatest(distance_km, 0.1), 2) AS weight FROM distances)
-JOIN hours USING (location_id)
+JOIN hourly_conditions USING (location_id)
 WHERE kind = 'turbine' AND distance_km <= 50
 GROUP BY ALL

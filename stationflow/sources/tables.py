@@ -52,7 +52,7 @@ class Table:
     def read_span(self, span: Span) -> DataFrame:
         return self.read().where(span.contains(self.time_column))
 
-    def read_days(self, days: Sequence[date]) -> DataFrame:
+    def read_days(self, days: Sequence[date | str]) -> DataFrame:
         return self.read().where(utc_day(self.time_column).isin(*days))
 
     def append(self, rows: DataFrame) -> None:
@@ -146,6 +146,7 @@ class PartitionedTable(Table, ABC):
         name = name or uuid.uuid4().hex
         copy = OwnFolder(self.spark, f"{self.path}/_pending", f"{name}@")
         copied = write_and_read(self.spark, rows.select(self.schema.names), copy.location)
+        self._seal(copy.location).touch()
         self.replace(copied, layout)
         self._receipt(name).touch()
         copy.remove()
@@ -157,20 +158,16 @@ class PartitionedTable(Table, ABC):
         """Finish a rewrite that stopped after its copy was complete. The copy is left in place."""
         for attempt in SharedPath(self.spark, f"{self.path}/_pending").names():
             name, copy = attempt.rpartition("@")[0], f"{self.path}/_pending/{attempt}"
-            if SharedPath(self.spark, f"{copy}/_SUCCESS").exists() and not self.has_applied(name):
+            if self._seal(copy).exists() and not self.has_applied(name):
                 self.replace(self.spark.read.schema(self.schema).parquet(copy))
                 self._receipt(name).touch()
 
-    def overlaid_with(self, rows: DataFrame) -> DataFrame:
-        """``rows``, plus the stored rows of their partitions that have other keys."""
-        stored = self.read_partitions(self.partitions_of(rows))
-        others = stored.join(rows.select(*self.key), list(self.key), "left_anti")
-        return others.unionByName(rows.select(self.schema.names))
-
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, replacing the stored rows with the same key."""
         self.recover()
-        self.rewrite(self.overlaid_with(rows))
+        stored = self.read_partitions(self.partitions_of(rows))
+        others = stored.join(rows.select(*self.key), list(self.key), "left_anti")
+        self.rewrite(others.unionByName(rows.select(self.schema.names)))
 
     def file_totals(self) -> DataFrame:
         """The number of data files and their bytes, per partition."""
@@ -194,6 +191,10 @@ class PartitionedTable(Table, ABC):
             if name.startswith(prefix)
         }
 
+    def _seal(self, copy: str) -> SharedPath:
+        """Marks a copy as complete. Clusters often turn Spark's own ``_SUCCESS`` marker off."""
+        return SharedPath(self.spark, f"{copy}/_COMPLETE")
+
     def _receipt(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_applied/{name}")
 
@@ -232,7 +233,7 @@ class DayTable(PartitionedTable):
         ]
         return self.read_partitions(days).where(span.contains(self.time_column))
 
-    def read_days(self, days: Sequence[date]) -> DataFrame:
+    def read_days(self, days: Sequence[date | str]) -> DataFrame:
         return self.read_partitions(days)
 
 

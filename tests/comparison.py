@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from stationflow.plans.catalog import sql_statement
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -18,6 +20,16 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def sql_result(name: str, data_dir: str) -> pa.Table:
+    """The result of the library's SQL file of that name."""
+    return run_sql(sql_statement(name), data_dir)
+
+
+def sql_groups(name: str, data_dir: str) -> dict:
+    """A result of two columns, as a mapping from the first to the second."""
+    return dict(zip(*sql_result(name, data_dir).to_pydict().values()))
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     """Sort by exact columns first, so that noise in computed doubles cannot reorder rows."""
     is_computed = {

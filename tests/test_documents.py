@@ -64,10 +64,11 @@ def test_every_offending_array_is_named_in_column_order(spark):
 
 
 def test_times_follow_their_offset_and_default_to_utc(spark):
-    times = ["2025-03-09 02:30:00", "2025-03-09T08:15:00+05:45", "2025-03-09T02:30:00.000Z", "2025"]
-    instant = utc("2025-03-09T02:30")
-    found = column(observations(spark, document(times)), "observed_at", "pos")
-    assert found == [instant, instant, instant, None]
+    valid = ["2025-03-09 02:30:00", "2025-03-09T08:15:00+05:45", "2025-03-09T02:30:00.000Z"]
+    valid += ["2025-03-09T02:00:00-00:30", "2025-03-08T02:31:00.0-23:59"]
+    invalid = ["2025", "2025-03-09T02:30:60Z", "2025-03-09T02:30:00+24:00"]
+    found = column(observations(spark, document(valid + invalid)), "observed_at", "pos")
+    assert found == [utc("2025-03-09T02:30")] * len(valid) + [None] * len(invalid)
 
 
 def test_other_measures_can_be_selected(spark):

@@ -9,13 +9,12 @@ from stationflow.jobs.daily import load_day
 from stationflow.jobs.ingest import FaultyResponses, Load, ingest
 from stationflow.jobs.refresh import refresh_changed_days
 from stationflow.operators.constraints import constraint_violations
-from stationflow.plans.catalog import sql_statement
 from stationflow.plans.loading.queries import ingest_strict
 from stationflow.scratch import Scratch
 from stationflow.sources.service import RecordedService
 from stationflow.spans import ALL_TIME, Span, utc_now
 from tests.builders import column, document, frame, minute, records, response, responses
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, sql_result
 
 
 def test_strict_load_of_whole_tables(spark, data_dir):
@@ -23,13 +22,8 @@ def test_strict_load_of_whole_tables(spark, data_dir):
     loaded = ingest_strict(spark, data_dir)
     is_new = F.coalesce(F.col("inserted_at").between(started, utc_now()), F.lit(False))
     old_only = [F.when(~is_new, F.col(name)).alias(name) for name in ("location_id", "inserted_at")]
-    expected = f"""
-        SELECT x_coordinate, y_coordinate, observed_at, COLUMNS('_10$'), location_id, inserted_at,
-            response_id IS NOT NULL AS is_new
-        FROM ({sql_statement("strictly_loaded")})
-    """
     columns = [*schemas.POINT, "observed_at", *schemas.MEASURES, *old_only, is_new.alias("is_new")]
-    assert_same_rows(loaded.select(columns), run_sql(expected, data_dir))
+    assert_same_rows(loaded.select(columns), sql_result("strict_load_readings", data_dir))
     stations = loaded.select(*schemas.POINT, "location_id").distinct().collect()
     assert len(stations) == len({s[:2] for s in stations}) == len({s[2] for s in stations})
 

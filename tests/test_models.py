@@ -16,7 +16,6 @@ from stationflow.models.regimes import with_regime
 from stationflow.models.turbine_power import backtest_power
 from stationflow.models.weibull import fit_weibull
 from stationflow.models.wind_forecast import backtest_wind
-from stationflow.plans.catalog import sql_statement
 from stationflow.plans.energy.queries import farm_day_ahead_forecast, turbine_power_model
 from stationflow.plans.quality.queries import sensor_anomaly_scores
 from stationflow.plans.weather.queries import weather_regimes, weibull_wind_fit, wind_speed_forecast
@@ -24,7 +23,7 @@ from stationflow.schemas import GUST, TEMPERATURE, WIND
 from stationflow.sources.inputs import Inputs
 from stationflow.spans import utc
 from tests.builders import column, frame, reading, station
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, sql_groups, sql_result
 
 CUTOFF = utc("2025-02-19")
 CONDITIONS = ["wind", "pressure", "temperature"]
@@ -48,11 +47,7 @@ def assert_maximum_likelihood(fit, speeds):
 
 
 def test_weibull_fits_solve_the_likelihood_equation(spark, data_dir):
-    eligible = f"""
-        SELECT location_id, list(wind) FROM ({sql_statement("plausible_readings")})
-        WHERE wind > 0 GROUP BY location_id HAVING count(*) >= 100 AND min(wind) < max(wind)
-    """
-    speeds = dict(zip(*run_sql(eligible, data_dir).to_pydict().values()))
+    speeds = sql_groups("weibull_samples", data_dir)
     fits = weibull_wind_fit(spark, data_dir).collect()
     assert sorted(fit.location_id for fit in fits) == sorted(speeds)
     for fit in fits:
@@ -71,12 +66,7 @@ def test_weibull_fits_of_extreme_samples(spark):
 
 def test_regimes_are_tight_and_do_not_depend_on_partitioning(spark, sample_dir):
     found = weather_regimes(spark, sample_dir)
-    means = f"""
-        SELECT location_id, hour_bucket, avg(COLUMNS({CONDITIONS}))
-        FROM ({sql_statement("plausible_readings")})
-        WHERE wind + pressure + temperature IS NOT NULL GROUP BY ALL
-    """
-    assert_same_rows(found.drop("regime"), run_sql(means, sample_dir))
+    assert_same_rows(found.drop("regime"), sql_result("hourly_conditions", sample_dir))
 
     table = found.toArrow().to_pandas()
     values, regime = table[CONDITIONS].to_numpy(), table["regime"].to_numpy()
@@ -99,20 +89,11 @@ def test_regimes_use_as_many_groups_as_distinct_rows_allow(spark, winds, n_group
 
 
 def test_turbine_model_beats_the_binned_mean_on_held_out_days(spark, sample_dir):
-    examples = f"""
-        SELECT turbine_id, measured_at, power_kw, rated_kw, floor(wind) AS bin
-        FROM ({sql_statement("measurements")})
-        JOIN turbines USING (turbine_id)
-        JOIN ({sql_statement("plausible_readings")}) USING (location_id)
-        WHERE is_running AND rated_kw > 0 AND wind IS NOT NULL
-            AND observed_at = time_bucket(INTERVAL 10 MINUTE, measured_at)
-        ORDER BY turbine_id, measured_at
-    """
-    rows = run_sql(examples, sample_dir).to_pandas().eval("load = power_kw / rated_kw")
+    key = ["turbine_id", "measured_at", "power_kw"]
+    rows = sql_result("turbine_examples", sample_dir).to_pandas().sort_values(key)
     training, held_out = rows[rows.measured_at < CUTOFF], rows[rows.measured_at >= CUTOFF]
     baseline = held_out.bin.map(training.groupby("bin").load.mean()).fillna(training.load.mean())
 
-    key = ["turbine_id", "measured_at", "power_kw"]
     found = turbine_power_model(spark, sample_dir).orderBy(key).toArrow().to_pandas()
     assert found[key].to_numpy().tolist() == held_out[key].to_numpy().tolist()
     predicted = found.predicted_kw.to_numpy() / held_out.rated_kw
@@ -136,14 +117,9 @@ def test_turbine_predictions_ignore_held_out_power(spark, awkward_dir):
 
 
 def test_wind_forecast_beats_persistence(spark, data_dir):
-    hours = f"""
-        WITH hours AS (FROM ({sql_statement("plausible_hours")}) WHERE wind IS NOT NULL)
-        SELECT location_id, now.hour_bucket, now.wind AS actual_wind, past.wind AS previous_wind
-        FROM hours AS now JOIN hours AS past USING (location_id)
-        WHERE now.hour_bucket = past.hour_bucket + INTERVAL 1 HOUR AND now.hour_bucket >= '{CUTOFF}'
-    """
+    hours = sql_result("held_out_wind_hours", data_dir)
     found = wind_speed_forecast(spark, data_dir).toArrow()
-    assert_same_rows(found.drop_columns("predicted_wind"), run_sql(hours, data_dir))
+    assert_same_rows(found.drop_columns("predicted_wind"), hours)
     rows = found.to_pandas()
     assert rows.predicted_wind.between(0, 100).all()
     actual = rows.actual_wind

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from stationflow.plans.catalog import all_queries, sql_statement
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, sql_result
 
 QUERIES = all_queries()
 
@@ -29,6 +29,6 @@ def results(request, spark, sample_dir, awkward_dir):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_statement(name)])
 def test_query_matches_its_sql(results, data_dir, name):
-    expected = run_sql(sql_statement(name), data_dir)
+    expected = sql_result(name, data_dir)
     assert expected.num_rows > 0
     assert_same_rows(results[name, data_dir].result(), expected)

@@ -12,10 +12,10 @@ from stationflow.operators import ordered
 from stationflow.operators.neighbours import temperature_against_neighbours
 from stationflow.operators.skew import salted_join
 from stationflow.operators.summaries import hourly_statistics
-from stationflow.plans.catalog import all_queries, sql_statement
+from stationflow.plans.catalog import all_queries
 from stationflow.scratch import materialize
 from stationflow.sources.inputs import Inputs
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, sql_result
 
 
 @pytest.fixture
@@ -66,19 +66,19 @@ def test_salting_changes_no_row_of_a_join(spark, skewed):
 @pytest.mark.parametrize("name", ["out_of_order_arrivals", "station_point_history"])
 def test_ordered_queries_carry_across_blocks(spark, awkward_dir, many_blocks, name):
     found = all_queries()[name](spark, awkward_dir)
-    assert_same_rows(found, run_sql(sql_statement(name), awkward_dir))
+    assert_same_rows(found, sql_result(name, awkward_dir))
 
 
 def test_crowded_hours_get_the_same_statistics(spark, awkward_dir, many_blocks):
     found = hourly_statistics(Inputs(spark, awkward_dir).readings(), largest_gathered=6)
-    assert_same_rows(found, run_sql(sql_statement("hourly_statistics"), awkward_dir))
+    assert_same_rows(found, sql_result("hourly_statistics", awkward_dir))
 
 
 def test_crowded_neighbourhoods_get_the_same_medians(spark, awkward_dir, many_blocks):
     inputs = Inputs(spark, awkward_dir)
     tables = inputs.locations(), inputs.readings(), inputs.limits()
     found = temperature_against_neighbours(*tables, largest_gathered=2)
-    assert_same_rows(found, run_sql(sql_statement("neighbour_temperature_check"), awkward_dir))
+    assert_same_rows(found, sql_result("neighbour_temperature_check", awkward_dir))
 
 
 def test_hourly_averages_shuffle_only_partial_means(plan_of):

@@ -7,16 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow.operators.sketches import distinct_growth
-from stationflow.plans.catalog import sql_statement
 from stationflow.plans.staging.queries import approx_arrival_delay, approx_distinct_growth
 from stationflow.plans.weather.queries import approx_measure_quantiles
 from stationflow.sources.inputs import Inputs
 from tests.builders import MIDNIGHT, records
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, sql_groups, sql_result
 
 
-def assert_quantiles(found, groups_sql, data_dir, levels, rank_error):
-    groups = dict(zip(*run_sql(groups_sql, data_dir).to_pydict().values()))
+def assert_quantiles(found, groups, levels, rank_error):
     rows = found.collect()
     assert sorted(row[0] for row in rows) == sorted(groups)
     for key, n, *estimates in rows:
@@ -29,33 +27,21 @@ def assert_quantiles(found, groups_sql, data_dir, levels, rank_error):
 
 
 def test_measure_quantiles_keep_their_rank_error(spark, data_dir):
-    cells = sql_statement("reading_cells")
-    values = f"SELECT measure_name, list(value) FROM ({cells}) WHERE isfinite(value) GROUP BY ALL"
+    values = sql_groups("finite_values_per_measure", data_dir)
     found = approx_measure_quantiles(spark, data_dir)
-    assert_quantiles(found, values, data_dir, (0.01, 0.5, 0.99), 0.001)
+    assert_quantiles(found, values, (0.01, 0.5, 0.99), 0.001)
 
 
 def test_arrival_delays_keep_their_rank_error(spark, data_dir):
-    delays = f"""
-        SELECT location_id, list((epoch_us(received_at) - epoch_us(observed_at)) / 3600e6)
-        FROM ({sql_statement("keyed_rows")}) GROUP BY ALL
-    """
+    delays = sql_groups("delays_per_station", data_dir)
     found = approx_arrival_delay(spark, data_dir)
-    assert_quantiles(found, delays, data_dir, (0.5, 0.9, 0.99), 0.005)
+    assert_quantiles(found, delays, (0.5, 0.9, 0.99), 0.005)
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    exact = f"""
-        WITH arrived AS (SELECT *, received_at::DATE AS day FROM ({sql_statement("keyed_rows")}))
-        SELECT received_day, count(*) FILTER (day = received_day) AS n_rows,
-            count(DISTINCT (location_id, observed_at)) FILTER (day = received_day) AS keys_on_day,
-            count(DISTINCT (location_id, observed_at)) AS keys_so_far,
-            count(DISTINCT location_id) AS stations_so_far
-        FROM (SELECT DISTINCT day AS received_day FROM arrived) JOIN arrived ON day <= received_day
-        GROUP BY received_day ORDER BY received_day
-    """
+    exact = sql_result("exact_distinct_growth", data_dir).sort_by("received_day")
     found = records(approx_distinct_growth(spark, data_dir), "received_day")
-    for estimate, truth in zip(found, run_sql(exact, data_dir).to_pylist(), strict=True):
+    for estimate, truth in zip(found, exact.to_pylist(), strict=True):
         assert all(estimate[name] == truth[name] for name in ("received_day", "n_rows"))
         for name in ("keys_on_day", "keys_so_far", "stations_so_far"):
             assert abs(estimate[name] - truth[name]) <= max(2, 0.05 * truth[name])

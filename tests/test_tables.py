@@ -16,7 +16,7 @@ from stationflow.sources.store import Store
 from stationflow.sources.tables import DayTable
 from stationflow.spans import Span
 from tests.builders import data_files, frame, minute, reading
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, sql_result
 
 DAY = 24 * 60
 
@@ -99,14 +99,8 @@ def test_rows_loaded_between_a_crash_and_the_restart_survive(spark, fragmented,
 
 
 def test_compaction_of_whole_tables(spark, awkward_dir):
-    expected = """
-        SELECT observed_at::DATE AS obs_day, obs_day < DATE '2025-02-20' AS is_closed,
-            count(*) AS n_readings, count(DISTINCT location_id) AS n_locations,
-            count(DISTINCT [inserted_at::DATE]) AS files_before,
-            if(is_closed, 1, files_before) AS files_after
-        FROM readings GROUP BY obs_day
-    """
-    assert_same_rows(compact_day_chunks(spark, awkward_dir), run_sql(expected, awkward_dir))
+    expected = sql_result("small_compacted_days", awkward_dir)
+    assert_same_rows(compact_day_chunks(spark, awkward_dir), expected)
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_the_job_ends(spark):
