@@ -31,7 +31,7 @@ from stationflow.sources.service import LiveService, RecordedService, Service
 from stationflow.sources.store import Store
 from stationflow.spans import Span, utc, utc_now
 from stationflow.streaming.inbox import Inbox, run_stream
-from stationflow.streaming.loading import ingest_responses
+from stationflow.streaming.loading import catch_up, ingest_responses
 
 # Secrets come from the environment, so that they stay out of process lists and shell histories.
 API_KEY_VARIABLE = "STATIONFLOW_API_KEY"
@@ -120,7 +120,11 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 def _policy(spark: SparkSession, args: Arguments) -> None:
     """Refresh from one month ago to twelve hours ago; meant to run every ten minutes."""
-    refresh.refresh_trailing(Store.open(spark, args.store), args.at or utc_now())
+    store, at = Store.open(spark, args.store), args.at or utc_now()
+    if args.changed_only:
+        refresh.refresh_changed_days(store, refresh.DEFAULT_POLICY.window(at))
+    else:
+        refresh.refresh_trailing(store, at)
 
 
 def _preview(spark: SparkSession, args: Arguments) -> None:
@@ -160,8 +164,11 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Load responses as they land in an inbox and keep the hourly averages current."""
     responses = Inbox(spark, args.inbox, schemas.RESPONSES).stream()
-    every = None if args.once else timedelta(minutes=args.every_minutes)
-    run_stream(ingest_responses(create_store(spark, args.store), responses), every)
+    store = create_store(spark, args.store)
+    if args.once:
+        catch_up(store, responses)
+    else:
+        run_stream(ingest_responses(store, responses), timedelta(minutes=args.every_minutes))
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -217,8 +224,11 @@ def _parser() -> argparse.ArgumentParser:
     for staged_job in (command(_insert, store), command(_merge, store, output)):
         staged_job.add_argument("staged", help="a Parquet table of staged readings")
 
-    command(_refresh, store, window).add_argument("--changed-only", action="store_true")
-    command(_policy, store).add_argument("--at", type=utc, help="the run's instant; default now")
+    manual, recurring = command(_refresh, store, window), command(_policy, store)
+    recurring.add_argument("--at", type=utc, help="the run's instant; by default now")
+    for refresh_job in (manual, recurring):
+        refresh_job.add_argument("--changed-only", action="store_true", help="skip what is current")
+
     command(_preview, store, window, output)
     command(_hourly, store, window, output).add_argument("--ids", type=int, nargs="+")
     command(_compact, store).add_argument("--before", type=date.fromisoformat, required=True)

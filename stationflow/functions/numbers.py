@@ -32,12 +32,6 @@ def middle(ascending: Column | str) -> Column:
     return lower / 2 + upper / 2
 
 
-def trimmed_mean(value: Column | str) -> Column:
-    """Aggregate: the mean without the least and the greatest value; null for fewer than three."""
-    n_inner = F.count(value) - 2
-    return F.when(n_inner > 0, (F.sum(value) - F.min(value) - F.max(value)) / n_inner)
-
-
 def word_of(position: Column | str) -> Column:
     """Which 64-bit word of a bit set holds ``position``."""
     return F.shiftright(position, 6)

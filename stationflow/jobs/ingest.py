@@ -47,8 +47,8 @@ class Load:
         self._lenient = lenient
         self._loaded_at = utc(loaded_at or utc_now())
         is_usable = F.col("is_sound") if lenient else F.isnull("fault")
-        # A body is needed again only to quote its bad cells.
-        body = F.when(is_usable & (F.col("fault") == "bad_record"), F.col("body"))
+        # A body is needed again only for the quarantine.
+        body = F.when(F.isnotnull("fault"), F.col("body"))
         parsed = documents.parse_responses(responses.select("response_id", "http_status", "body"))
         self._documents = scratch.keep(parsed.withColumns({"is_usable": is_usable, "body": body}))
         self._usable = self._documents.where("is_usable")

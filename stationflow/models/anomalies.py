@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.instants import SLOT, elapsed, hour_bucket
-from stationflow.functions.numbers import clamp, finite, trimmed_mean
-from stationflow.operators.neighbours import NEIGHBOURHOOD_KM, neighbour_pairs
-from stationflow.operators.skew import salted_join
+from stationflow.functions.numbers import clamp, finite
+from stationflow.operators.neighbours import NEIGHBOURHOOD_KM
+from stationflow.operators.spatial import areas, as_points
 from stationflow.operators.temporal import station_blocks
 from stationflow.schemas import (
     DIRECTION,
@@ -44,9 +44,17 @@ _TAIL, _RESOLUTION, _BOUND = 0.05, 0.01, 100.0
 _LEAST_SPREAD = 0.1
 
 
+def _inner_mean(n: Column, total: Column, least: Column, greatest: Column) -> Column:
+    """The mean without the two extremes; null for fewer than three values."""
+    return F.when(n > 2, (total - least - greatest) / (n - 2))
+
+
 def _hours(values: DataFrame) -> DataFrame:
     """Per station-hour: robust levels, how far values moved, and the value if it never did."""
-    summaries = {f"level_{name}": trimmed_mean(name) for name in _SMOOTH_IN_SPACE}
+    summaries = {
+        f"level_{name}": _inner_mean(F.count(name), F.sum(name), F.min(name), F.max(name))
+        for name in _SMOOTH_IN_SPACE
+    }
     for name in _RESTLESS:
         movement = F.max(name) - F.min(name)
         summaries[f"movement_{name}"] = movement
@@ -57,14 +65,28 @@ def _hours(values: DataFrame) -> DataFrame:
 
 
 def _levels_around(hours: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:
-    """Per station-hour, the typical level among at least three neighbours."""
+    """Per station-hour, the mean level of the stations around, without the lowest and highest.
+
+    Levels are totalled per area first, so stations are never paired, however dense they stand.
+    """
+    members, nearby = areas(as_points(stations, "location_id"), radius_km / 2, radius_km)
+    members = members.withColumnRenamed("id", "location_id")
     levels = [f"level_{name}" for name in _SMOOTH_IN_SPACE]
-    of_neighbour = hours.selectExpr("location_id AS neighbour_id", "hour_bucket", *levels)
-    return (
-        salted_join(neighbour_pairs(stations, radius_km), of_neighbour, "neighbour_id")
-        .groupBy(*STATION_HOUR)
-        .agg(*[trimmed_mean(name).alias(name) for name in levels])
+    totals = [f"{how}({x}) AS {how}_{x}" for x in levels for how in ("count", "sum", "min", "max")]
+
+    def merged(level: str) -> Column:
+        n, total = F.sum(f"count_{level}"), F.sum(f"sum_{level}")
+        return _inner_mean(n, total, F.min(f"min_{level}"), F.max(f"max_{level}")).alias(level)
+
+    placed = hours.join(members, "location_id")
+    around = (
+        placed.groupBy(F.col("area").alias("nearby_area"), "hour_bucket")
+        .agg(*map(F.expr, totals))
+        .join(nearby, "nearby_area")
+        .groupBy("area", "hour_bucket")
+        .agg(*map(merged, levels))
     )
+    return placed.select(*STATION_HOUR, "area").join(around, ["area", "hour_bucket"]).drop("area")
 
 
 def _missed_movement(hours: DataFrame) -> DataFrame:

@@ -59,6 +59,18 @@ def _boxes(points: DataFrame, edge: float, parent_edge: float) -> DataFrame:
     return materialize(cells.groupBy("parent", "cell").agg(box.alias("box")).drop("cell"))
 
 
+def _members(points: DataFrame, boxes: DataFrame, edge: float) -> DataFrame:
+    """Each point's id as ``left_id``, with that of its cell's first point as ``right_id``."""
+    placed = points.join(boxes, _cell(edge) == F.col("box.cell"))
+    return placed.selectExpr("point.id AS left_id", "box.first.id AS right_id")
+
+
+def _nearby_cells(boxes: DataFrame, radius_km: float) -> DataFrame:
+    """The cells whose first points are within reach, of which geometry allows a cell only a few."""
+    firsts = boxes.select(F.col("box.first").alias("point"))
+    return pairs_within(firsts, firsts, radius_km)
+
+
 def pairs_within(left: DataFrame, right: DataFrame, radius_km: float) -> DataFrame:
     """``left_id``, ``right_id`` and ``distance_km`` of the points at most ``radius_km`` apart.
 
@@ -80,6 +92,16 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_km: float) -> DataFra
     )
 
 
+def areas(points: DataFrame, width_km: float, radius_km: float) -> tuple[DataFrame, DataFrame]:
+    """Each point's ``id`` and ``area``, and each area's ``nearby_area``s, itself included.
+
+    Totals per area give a rough neighbourhood at a cost that does not depend on density.
+    """
+    boxes = _boxes(points, width_km, width_km)
+    nearby = _nearby_cells(boxes, radius_km).drop("distance_km").toDF("area", "nearby_area")
+    return materialize(_members(points, boxes, width_km).toDF("id", "area")), nearby
+
+
 def nearest(left: DataFrame, right: DataFrame, k: int, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """The ``k`` nearest right points of each left point, however far; ties go to the lower id.
 
@@ -151,12 +173,9 @@ def spanning_links(points: DataFrame, radius_km: float) -> DataFrame:
     chord = _chord(radius_km)
     edge = max(chord / 2, _SLACK_KM)
     boxes = _boxes(points, edge, edge)
-    members = points.join(boxes, _cell(edge) == F.col("parent"))
-    links = [members.selectExpr("point.id AS left_id", "box.first.id AS right_id")]
-
-    firsts = boxes.select(F.col("box.first").alias("point"))
+    links = [_members(points, boxes, edge)]
     pairs = materialize(
-        pairs_within(firsts, firsts, 3 * radius_km)
+        _nearby_cells(boxes, 3 * radius_km)
         .where("left_id < right_id")
         .join(boxes.selectExpr("box.first.id AS left_id", "box AS a"), "left_id")
         .join(boxes.selectExpr("box.first.id AS right_id", "box AS b"), "right_id")

@@ -23,7 +23,7 @@ RUN_LOG = schema(
     new_station=BOOLEAN,
     loaded_at=INSTANT,
 )
-FAILED_RESPONSES = schema(response_id=BIGINT, fault=TEXT)
+FAILED_RESPONSES = schema(response_id=BIGINT, fault=TEXT, http_status=INT, body=TEXT)
 INVALID_TIMES = schema(response_id=BIGINT, pos=INT, raw_time=TEXT)
 BAD_CELLS = schema(response_id=BIGINT, pos=INT, measure_name=TEXT, cell_kind=TEXT, raw_text=TEXT)
 REFUSED_ROWS = schema(schemas.STAGED_READINGS, reason=TEXT)

@@ -15,6 +15,7 @@ from stationflow.jobs.staged import insert_new_readings
 from stationflow.sources.inputs import spread
 from stationflow.sources.store import Store
 from stationflow.spans import utc_now
+from stationflow.streaming.inbox import run_stream
 from stationflow.streaming.sinks import each_batch
 
 
@@ -26,8 +27,7 @@ def ingest_responses(
 ) -> DataStreamWriter:
     """Strictly load each batch of responses, then refresh the changed days in the policy window.
 
-    Nothing runs while no file arrives. To move the window on in quiet times, schedule
-    ``refresh_trailing`` between runs of this job.
+    Nothing runs while no file arrives. Where that can last, schedule ``catch_up`` instead.
     """
 
     def load(batch: DataFrame, _: int) -> None:
@@ -37,6 +37,17 @@ def ingest_responses(
     return each_batch(responses, store.readings, "responses", load)
 
 
+def catch_up(
+    store: Store,
+    responses: DataFrame,
+    policy: RefreshPolicy = DEFAULT_POLICY,
+    clock: Callable[[], datetime] = utc_now,
+) -> None:
+    """One scheduled run: load the waiting responses, and move the window on even without any."""
+    run_stream(ingest_responses(store, responses, policy, clock))
+    refresh_changed_days(store, policy.window(clock()))
+
+
 def insert_staged_rows(store: Store, staged: DataFrame) -> DataStreamWriter:
     """Store the first row to arrive for each station and instant, stamped with its arrival."""
 

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,7 +53,8 @@ def test_a_faulty_response_writes_nothing_and_stops_no_other(spark, store):
     assert ingest(store, responses(spark, *bodies)) == {"bad_record": 1}
     assert column(store.stations.read(), "x_coordinate") == [5.18]
     assert store.scan_readings().count() == 3
-    assert store.failed_responses.read().collect() == [(1, "bad_record")]
+    quarantined = store.failed_responses.read().collect()
+    assert quarantined == [(1, "bad_record", 200, json.dumps(bodies[0]))]
 
 
 def test_times_at_the_ends_of_the_calendar_stop_no_job(spark, store):
@@ -77,7 +80,7 @@ def test_lenient_load_quarantines_each_problem_once(spark, store):
         ingest(store, batch, lenient=True)
     assert column(store.scan_readings(), "dd_10") == [None, None]
     assert column(store.stations.read(), "station_code") == [None]
-    assert store.failed_responses.read().collect() == [(2, "not_json")]
+    assert store.failed_responses.read().collect() == [(2, "not_json", 200, "not JSON")]
     assert store.invalid_times.read().collect() == [(1, 1, "noon")]
     assert sorted(store.bad_cells.read().collect()) == [
         (1, 0, "dd_10", "string", " 4,5"),

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stationflow import schemas
 from stationflow.functions.limits import Limits
 from stationflow.streaming import gusts, hourly, loading, monitoring
 from stationflow.streaming.inbox import Feed, Inbox, run_stream
+from stationflow.streaming.sinks import each_batch
 from stationflow.streaming.turbine_weather import TurbineWeatherJoin
 from tests.builders import column, document, frame, minute, reading, records, responses
 
@@ -98,4 +101,17 @@ def test_ingest_stores_all_readings_but_refreshes_only_the_policy_window(spark,
     repeat_last_batch(job, store.readings)
     assert store.scan_readings().count() == 3
     assert column(store.scan_hourly(), "hour_bucket") == [minute(0)]
-    assert store.failed_responses.read().collect() == [(2, "not_json")]
+    assert store.failed_responses.read().collect() == [(2, "not_json", 200, "not JSON")]
+
+    loading.catch_up(store, inbox.stream(), clock=lambda: minute(14 * 60))
+    assert column(store.scan_hourly(), "hour_bucket") == [minute(0), minute(60)]
+
+
+def test_a_recurring_trigger_is_accepted(spark, store, inbox_of):
+    def fail(batch, batch_id):
+        raise RuntimeError("first batch reached")
+
+    inbox = inbox_of(schemas.RESPONSES)
+    inbox.deliver(responses(spark, document()))
+    with pytest.raises(StreamingQueryException, match="first batch reached"):
+        run_stream(each_batch(inbox.stream(), store.readings, "job", fail), timedelta(minutes=10))
