@@ -43,6 +43,7 @@ _DOMAIN = (
 
 
 def document_schema(ranges: str, domain: str = _DOMAIN) -> str:
+    """The declared type of a document, given the types of its two parts."""
     return f"STRUCT<domain: {domain}, ranges: {ranges}, `{IDENTIFIER_KEY}`: VARIANT>"
 
 

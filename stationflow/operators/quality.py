@@ -8,7 +8,7 @@ from datetime import timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationflow.functions.instants import SLOT, shifted
@@ -98,25 +98,43 @@ def stuck_sensors(
     """
     if min_readings < 2:
         raise ValueError("a run has at least two readings")
+    pieces = _repeating_pieces(readings, measures)
+    runs = merge_intervals(
+        pieces.where(F.isnull("enclosing_block") | (F.col("n_repeats") + 1 >= min_readings)),
+        ["location_id", "measure_name", "enclosing_block"],
+        timedelta(microseconds=1),
+        (F.sum("n_repeats") + 1).alias("n_readings"),
+        F.max("stuck_value").alias("stuck_value"),
+    )
+    return runs.where(F.col("n_readings") >= min_readings).drop("enclosing_block")
+
+
+def _repeating_pieces(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per station-hour, the stretches of readings that each repeat the value before them.
+
+    A piece starts at the reading that is repeated, so successive pieces of a run share an instant.
+    ``enclosing_block`` is null for a piece that may go on in another hour.
+    """
     series, time = _block_series(), F.col("observed_at")
     previous_at = F.lag(time).over(series)
     is_close = previous_at >= shifted(time, -SLOT)
-    repeats = {
-        f"{name}_repeats": is_close & (finite(name) == F.lag(name).over(series))
-        for name in measures
-    }
-    last_changes = {
-        f"{name}_since": F.max(F.when(F.col(f"{name}_repeats"), None).otherwise(time)).over(
-            up_to_here(series)
-        )
-        for name in measures
-    }
-    cells = {name: (name, f"{name}_repeats", f"{name}_since") for name in measures}
     at_edge = F.lead(time).over(series).isNull() | (F.unix_micros(previous_at) < F.col("block"))
-    pieces = (
+
+    def repeats(name: str) -> Column:
+        return is_close & (finite(name) == F.lag(name).over(series))
+
+    def last_change(name: str) -> Column:
+        changed_at = F.when(F.col(f"{name}_repeats"), None).otherwise(time)
+        return F.max(changed_at).over(up_to_here(series))
+
+    cells = {name: (name, f"{name}_repeats", f"{name}_since") for name in measures}
+    return (
         station_blocks(readings, lookback=SLOT)
-        .withColumns({"previous_at": previous_at, "at_edge": at_edge, **repeats})
-        .withColumns(last_changes)
+        .withColumns(
+            {"previous_at": previous_at, "at_edge": at_edge}
+            | {f"{name}_repeats": repeats(name) for name in measures}
+        )
+        .withColumns({f"{name}_since": last_change(name) for name in measures})
         .where("is_own")
         .select("*", stacked(cells, "measure_name", "stuck_value", "repeats", "since"))
         .where("repeats")
@@ -127,13 +145,4 @@ def stuck_sensors(
             F.count("*").alias("n_repeats"),
             F.when(~F.bool_or("at_edge"), F.col("block")).alias("enclosing_block"),
         )
-        .where(F.isnull("enclosing_block") | (F.col("n_repeats") + 1 >= min_readings))
     )
-    runs = merge_intervals(
-        pieces,
-        ["location_id", "measure_name", "enclosing_block"],
-        timedelta(microseconds=1),
-        (F.sum("n_repeats") + 1).alias("n_readings"),
-        F.max("stuck_value").alias("stuck_value"),
-    )
-    return runs.where(F.col("n_readings") >= min_readings).drop("enclosing_block")
