@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stationflow.jobs.fetch import fetch
 from stationflow.jobs.ingest import ingest
 from stationflow.scratch import Scratch
+from stationflow.sources.inputs import spread
 from stationflow.sources.service import Service
 from stationflow.sources.store import Store
 from stationflow.spans import utc_now
@@ -23,7 +24,7 @@ def load_day(store: Store, orders: DataFrame, service: Service, start: str) -> D
     run_id, loaded_at = F.col("request_id").alias("response_id"), utc_now()
     with Scratch(store.spark) as scratch:
         answers = fetch(runs, service, scratch).select(run_id, "http_status", "body")
-        ingest(store, answers, log_runs=True, loaded_at=loaded_at)
+        ingest(store, spread(answers), log_runs=True, loaded_at=loaded_at)
 
     succeeded = F.col("outcome") == "loaded"
     return (

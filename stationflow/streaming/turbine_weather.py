@@ -47,8 +47,9 @@ class TurbineWeatherJoin:
         """Pair each report with the readings of its station from the ten minutes before it."""
         placed = turbines.where(F.isnotnull("location_id"))
         reports = usable_reports(turbine_output).join(placed, "turbine_id")
+        weather = readings.join(placed, "location_id", "left_semi")
         feeds = reports.select(self._reports.schema.names).unionByName(
-            readings.select(self._weather.schema.names), allowMissingColumns=True
+            weather.select(self._weather.schema.names), allowMissingColumns=True
         )
         return each_batch(feeds, self.pairs, "join", self._add)
 
@@ -61,12 +62,18 @@ class TurbineWeatherJoin:
             reach = F.explode(F.array(shifted(time, -SLOT), shifted(time, SLOT)))
             days = self.pairs.partitions_of(rows.select(reach.alias("measured_at")))
 
+            # A replayed batch may be stored in part already, so its pairs can be found twice.
+            all_weather = self._weather.read_days(days).unionByName(weather)
+            pairs = with_recent_readings(reports, all_weather).unionByName(
+                with_recent_readings(self._reports.read_days(days), weather)
+            )
+
+            def append(table: DayTable, offered: DataFrame) -> None:
+                table.append(table.unseen(offered, days))
+
             concurrently(
                 self.pairs.spark,
-                lambda: self._reports.append(self._reports.unseen(reports, days)),
-                lambda: self._weather.append(self._weather.unseen(weather, days)),
-            )
-            pairs = with_recent_readings(reports, self._weather.read_days(days)).unionByName(
-                with_recent_readings(self._reports.read_days(days), weather)
+                lambda: append(self._reports, reports),
+                lambda: append(self._weather, weather),
+                lambda: append(self.pairs, pairs.dropDuplicates(self.pairs.key)),
             )
-            self.pairs.append(self.pairs.unseen(pairs.dropDuplicates(self.pairs.key), days))

@@ -22,6 +22,8 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "2",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
             # Half an hour off UTC's hours, with daylight saving: no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         }
