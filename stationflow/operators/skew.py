@@ -60,12 +60,15 @@ def salted_join(
     modest while its output, the product of both sides, is huge.
     """
     counts = left.where(F.isnotnull(key)).groupBy(key).count()
-    hot = counts.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"))
-    salts = {value: math.ceil(n / rows_per_salt) for value, n in hot.take(_MOST_SALTED_KEYS)}
-    if not salts:
+    large = counts.where(F.col("count") > rows_per_salt)
+    hot = large.orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
+    if not hot:
         return left.join(right, key)
 
-    n_salts = F.coalesce(_lookup(F.col(key), salts, salts.values()), F.lit(1))
+    keys, salts = zip(*[(value, math.ceil(n / rows_per_salt)) for value, n in hot])
+    n_salts = F.coalesce(_lookup(F.col(key), keys, salts), F.lit(1))
     dealt = left.withColumn("salt", F.pmod(F.hash(*left.columns), n_salts))
     copied = right.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(copied, [key, "salt"]).drop("salt")
+    # Shuffling both sides spreads the work even where Spark then broadcasts one of them.
+    on = [key, "salt"]
+    return dealt.repartition(*on).join(copied.repartition(*on), on).drop("salt")

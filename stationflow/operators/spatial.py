@@ -6,6 +6,7 @@ They take *points*: DataFrames with the one struct column ``point`` that ``as_po
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 from itertools import product
 from operator import add
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.geo import EARTH_RADIUS_KM, distance_km, is_mappable, position_km
+from stationflow.operators.skew import salted_join
 from stationflow.operators.temporal import up_to_here
 from stationflow.schemas import POINT
 from stationflow.scratch import materialize
@@ -68,28 +70,36 @@ def _members(points: DataFrame, boxes: DataFrame, edge: float) -> DataFrame:
 def _nearby_cells(boxes: DataFrame, radius_km: float) -> DataFrame:
     """The cells whose first points are within reach, of which geometry allows a cell only a few."""
     firsts = boxes.select(F.col("box.first").alias("point"))
-    return pairs_within(firsts, firsts, radius_km)
+    return pairs_within(firsts, firsts, radius_km, join=lambda a, b, key: a.join(b, key))
 
 
-def pairs_within(left: DataFrame, right: DataFrame, radius_km: float) -> DataFrame:
+def _as_pairs(joined: DataFrame) -> DataFrame:
+    return joined.select(
+        F.col("seeker.id").alias("left_id"),
+        F.col("point.id").alias("right_id"),
+        _distance("seeker", "point").alias("distance_km"),
+    )
+
+
+def pairs_within(
+    left: DataFrame,
+    right: DataFrame,
+    radius_km: float,
+    join: Callable[[DataFrame, DataFrame, str], DataFrame] = salted_join,
+) -> DataFrame:
     """``left_id``, ``right_id`` and ``distance_km`` of the points at most ``radius_km`` apart.
 
-    Cells are one diameter wide, so each left point probes eight of them.
+    Cells are one diameter wide, so each left point probes eight of them. The default ``join``
+    spreads a crowded cell over many tasks.
     """
     reach = _chord(radius_km) + _SLACK_KM
     probes = left.withColumnRenamed("point", "seeker")
     for axis in _AXES:
         ends = [F.floor((F.col(f"seeker.{axis}") + way) / (2 * reach)) for way in (-reach, reach)]
         probes = probes.withColumn(axis, F.explode(F.sequence(*ends)))
-    return (
-        probes.join(right, F.array(*_AXES) == _cell(2 * reach))
-        .select(
-            F.col("seeker.id").alias("left_id"),
-            F.col("point.id").alias("right_id"),
-            _distance("seeker", "point").alias("distance_km"),
-        )
-        .where(F.col("distance_km") <= radius_km)
-    )
+    probes = probes.select("seeker", F.array(*_AXES).alias("cell"))
+    candidates = join(probes, right.withColumn("cell", _cell(2 * reach)), "cell")
+    return _as_pairs(candidates).where(F.col("distance_km") <= radius_km)
 
 
 def areas(points: DataFrame, width_km: float, radius_km: float) -> tuple[DataFrame, DataFrame]:
@@ -123,12 +133,7 @@ def nearest(left: DataFrame, right: DataFrame, k: int, leaf_size: int = LEAF_SIZ
     micrometres = F.rint(F.col("distance_km") / _SLACK_KM)
     by_distance = Window.partitionBy("left_id").orderBy(micrometres, "right_id")
     return (
-        frontier.join(targets, F.col("parent") == _cell(edge))
-        .select(
-            F.col("seeker.id").alias("left_id"),
-            F.col("point.id").alias("right_id"),
-            _distance("seeker", "point").alias("distance_km"),
-        )
+        _as_pairs(frontier.join(targets, F.col("parent") == _cell(edge)))
         .withColumn("nearness", F.row_number().over(by_distance))
         .where(F.col("nearness") <= k)
     )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pytest
 
 from stationflow import schemas
 from stationflow.operators.components import lowest_connected
+from stationflow.operators.skew import salted_join
 from stationflow.operators.spatial import as_points, nearest, pairs_within, spanning_links
 from tests.builders import frame, station
 
@@ -39,12 +42,13 @@ def lowest_members(n, links):
     return lowest.tolist()
 
 
-@pytest.mark.parametrize("radius_km", [50, 30_000])
-def test_pairs_within_a_radius(spark, radius_km):
+@pytest.mark.parametrize(("radius_km", "rows_per_salt"), [(50, 1000), (50, 5), (30_000, 1000)])
+def test_pairs_within_a_radius(spark, radius_km, rows_per_salt):
     left, right = scatter(1, 100, 0.5), scatter(2, 150, 0.5)
-    found = pairs_within(points_frame(spark, left), points_frame(spark, right), radius_km).collect()
+    join = partial(salted_join, rows_per_salt=rows_per_salt)
+    found = pairs_within(points_frame(spark, left), points_frame(spark, right), radius_km, join)
     expected = np.argwhere(distances(left, right) <= radius_km).tolist()
-    assert sorted([row.left_id, row.right_id] for row in found) == expected
+    assert sorted([row.left_id, row.right_id] for row in found.collect()) == expected
 
 
 def test_nearest_in_dense_clusters_and_from_the_far_side_of_the_globe(spark):
