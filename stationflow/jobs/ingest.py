@@ -24,6 +24,20 @@ class FaultyResponses(ValueError):
     """A load that was asked to take all of its responses or none found a faulty one."""
 
 
+def upsert_stations(store: Store, parsed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add a station per unknown point, numbered in order of arrival, and return the new points.
+
+    Known stations never change, whatever identifier their point now comes with.
+    """
+    stations, order = store.stations, ["first_response_id"]
+    points = scratch.keep(in_blocks(stations.unseen(offered_stations(parsed)), *order))
+    if not points.isEmpty():
+        (last_id,) = stations.read().agg(F.zeroifnull(F.max("location_id"))).first()
+        numbered = with_row_number(points, "location_id", order, after=last_id)
+        stations.append(numbered.withColumn("station_name", F.lit(None).cast("string")))
+    return points
+
+
 class Load:
     """The steps of loading a set of responses into a store.
 
@@ -70,18 +84,7 @@ class Load:
         return faults
 
     def store_stations(self) -> DataFrame:
-        """Add a station per unknown point, numbered in order of arrival, and return the new points.
-
-        Known stations never change, whatever identifier their point now comes with.
-        """
-        stations, order = self._store.stations, ["first_response_id"]
-        unknown = stations.unseen(offered_stations(self._usable))
-        points = self._scratch.keep(in_blocks(unknown, *order))
-        if not points.isEmpty():
-            (last_id,) = stations.read().agg(F.zeroifnull(F.max("location_id"))).first()
-            numbered = with_row_number(points, "location_id", order, after=last_id)
-            stations.append(numbered.withColumn("station_name", F.lit(None).cast("string")))
-        return points
+        return upsert_stations(self._store, self._usable, self._scratch)
 
     def unseen_readings(self) -> DataFrame:
         """The readings of stored stations that the store lacks now, each with its ``response_id``.

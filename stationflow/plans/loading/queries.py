@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stationflow.functions.instants import day_fraction
 from stationflow.jobs import staged
 from stationflow.jobs.daily import load_day
-from stationflow.jobs.ingest import Load, ingest
+from stationflow.jobs.ingest import Load, ingest, upsert_stations
 from stationflow.jobs.refresh import refresh_window
+from stationflow.operators.documents import parse_responses
 from stationflow.operators.summaries import station_inventory
 from stationflow.plans.workspace import MANUAL_REFRESH_WINDOW, new_store, seeded_store, with_station
 from stationflow.schemas import MEASURES, POINT, READING_KEY
@@ -92,7 +93,8 @@ def upsert_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store = new_store(spark, inputs.locations())
     with Scratch(spark) as scratch:
-        Load(store, inputs.responses_to_parse(), scratch, lenient=True).store_stations()
+        sound = parse_responses(inputs.responses_to_parse()).where("is_sound")
+        upsert_stations(store, sound, scratch)
     return store.stations.read().select(
         *POINT, "location_id", "station_code", "station_name", "first_response_id"
     )
