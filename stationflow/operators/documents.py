@@ -205,7 +205,7 @@ def failing_records(documents: DataFrame, measures: Sequence[str] = MEASURES) ->
     """The positions of sound documents that have an invalid time or a bad cell.
 
     Each has ``raw_time``, ``time_is_valid`` and ``bad_cells``, an array of the measure's name and
-    the cell's kind and text. Only documents known to hold such a position are read again.
+    the cell's kind, text and JSON. Only documents known to hold such a position are read again.
     """
     raw, times = F.col("raw"), F.col("times")
 
@@ -222,6 +222,7 @@ def failing_records(documents: DataFrame, measures: Sequence[str] = MEASURES) ->
                 F.lit(list(measures))[index].alias("measure_name"),
                 cell_kind(cell).alias("cell_kind"),
                 cell_string(cell).alias("raw_text"),
+                F.to_json(cell).alias("raw_json"),
             )
             return F.when(value.isNull(), description)
 

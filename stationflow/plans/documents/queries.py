@@ -51,7 +51,8 @@ def explode_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_cell_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of a measure that cannot be read as a number."""
-    return documents.bad_cells(documents.failing_records(_parsed(spark, data_dir)))
+    failing = documents.failing_records(_parsed(spark, data_dir))
+    return documents.bad_cells(failing).drop("raw_json")
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ RUN_LOG = schema(
 )
 FAILED_RESPONSES = schema(response_id=BIGINT, fault=TEXT, http_status=INT, body=TEXT)
 INVALID_TIMES = schema(response_id=BIGINT, pos=INT, raw_time=TEXT)
-BAD_CELLS = schema(response_id=BIGINT, pos=INT, measure_name=TEXT, cell_kind=TEXT, raw_text=TEXT)
+BAD_CELLS = schema(response_id=BIGINT, pos=INT, measure_name=TEXT, cell_kind=TEXT, raw_json=TEXT)
 REFUSED_ROWS = schema(schemas.STAGED_READINGS, reason=TEXT)
 
 

@@ -39,6 +39,8 @@ STATIONS = [
     station(11, 200.0, 52.0, "pole"),
     station(12, 0.0, 0.0, "null island"),
     station(13, 40.0, -95.0, "silent"),
+    station(15, math.nan, 52.1, "null island"),
+    station(16, 5.18, -math.inf, "silent"),
     station(FAR_ID, 5.3, 52.0, "far id"),
 ]
 REPORTING = [row["location_id"] for row in STATIONS if row["station_code"] != "silent"]

@@ -74,7 +74,7 @@ def test_all_or_nothing_fails_before_any_write(spark, store):
 
 
 def test_lenient_load_quarantines_each_problem_once(spark, store):
-    flawed = document([0, "noon", 20], code=None, dd_10=[" 4,5", 2, None])
+    flawed = document([0, "noon", 20], code=None, dd_10=[" 4,5", [2], None])
     batch = responses(spark, flawed, "not JSON", document([0], value=9))
     for _ in range(2):
         ingest(store, batch, lenient=True)
@@ -83,8 +83,9 @@ def test_lenient_load_quarantines_each_problem_once(spark, store):
     assert store.failed_responses.read().collect() == [(2, "not_json", 200, "not JSON")]
     assert store.invalid_times.read().collect() == [(1, 1, "noon")]
     assert sorted(store.bad_cells.read().collect()) == [
-        (1, 0, "dd_10", "string", " 4,5"),
-        (1, 2, "dd_10", "null", None),
+        (1, 0, "dd_10", "string", '" 4,5"'),
+        (1, 1, "dd_10", "array", "[2]"),
+        (1, 2, "dd_10", "null", "null"),
     ]
 
 
