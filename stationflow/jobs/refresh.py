@@ -113,13 +113,10 @@ def replay_calls(store: Store, calls: DataFrame) -> DataFrame:
     readings that call saw. Calls that cover no whole hour go to the quarantine.
     """
     store.refused_calls.append_unseen(rollup.with_whole_hours(calls).where("is_refused"))
-    readings = store.scan_readings()
-    winners = materialize(rollup.last_call_per_hour(calls, readings))
-    seen = (
-        readings.select("*", hour_bucket())
-        .join(winners, "hour_bucket")
-        .where(rollup.loaded_by(F.col("called_at")))
-    )
+    readings = store.scan_readings().select("*", hour_bucket())
+    days = store.hourly.partitions_of(readings)
+    winners = materialize(rollup.last_call_per_hour(calls, days))
+    seen = readings.join(winners, "hour_bucket").where(rollup.loaded_by(F.col("called_at")))
     stored = store.hourly.read_days(store.hourly.partitions_of(winners))
     uncovered = stored.join(winners, "hour_bucket", "left_anti")
     store.hourly.replace(uncovered.unionByName(_stored_form(seen, F.max("called_at"))))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.instants import (
+    DAY,
     HOUR,
     ceil_to,
     hour_bucket,
@@ -71,17 +72,18 @@ def with_whole_hours(calls: DataFrame) -> DataFrame:
     )
 
 
-def last_call_per_hour(calls: DataFrame, readings: DataFrame) -> DataFrame:
-    """For each hour in the time span of ``readings``, the last refresh call that covers it."""
-    hour, step = F.unix_micros(hour_start("observed_at")), micros(HOUR)
-    earliest, latest = readings.agg(F.zeroifnull(F.min(hour)), F.zeroifnull(F.max(hour))).first()
-    first = F.greatest(F.unix_micros("first_hour"), F.lit(earliest))
-    last = F.least(F.unix_micros("end_hour") - step, F.lit(latest))
+def last_call_per_hour(calls: DataFrame, days: Sequence[str]) -> DataFrame:
+    """For each hour of the UTC ``days``, the last refresh call that covers it."""
+    day, hour = F.col("day"), F.col("hour_bucket")
+    start = F.unix_date(day) * F.lit(micros(DAY)) + F.col("hour_of_day") * micros(HOUR)
+    is_outside = (hour < F.col("first_hour")) | (hour >= F.col("end_hour"))
     return (
         with_whole_hours(calls)
-        .where(first <= last)
-        .withColumn("hour", F.explode(F.sequence(first, last, F.lit(step))))
-        .groupBy(F.timestamp_micros("hour").alias("hour_bucket"))
+        .withColumn("day", F.explode(F.lit(list(days)).cast("array<date>")))
+        .withColumn("hour_of_day", F.expr("explode(sequence(0, 23))"))
+        .withColumn("hour_bucket", F.timestamp_micros(start))
+        .where(~F.coalesce(is_outside, F.lit(False)))
+        .groupBy(hour)
         .agg(F.max(F.struct("called_at", "call_id")).alias("call"))
         .select("hour_bucket", "call.*")
     )

@@ -83,6 +83,7 @@ def test_replay_reports_refused_calls_and_keeps_uncovered_hours(spark, two_hours
     refresh_window(two_hours, Span(end=minute(60)))
     rows = [(1, minute(500), minute(60), None), (2, minute(500), minute(1), minute(119))]
     calls = [dict(zip(schemas.REFRESH_CALLS.names, row)) for row in rows]
+    add(two_hours, reading(0, observed_at=utc("9999-01-01"), dd_10=1.0))
     replay_calls(two_hours, frame(spark, schemas.REFRESH_CALLS, calls))
-    assert directions(two_hours) == [180, 90]
+    assert directions(two_hours) == [180, 90, 1]
     assert column(two_hours.refused_calls.read(), "call_id") == [2]
