@@ -63,12 +63,14 @@ def hourly_statistics(readings: DataFrame, largest_gathered: int = LARGEST_GATHE
 def _statistics_from_arrays(rows: DataFrame) -> DataFrame:
     values, n = F.col("values"), F.col("n_values")
 
-    def total(term) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value))
+    def squared_deviations(total: Column) -> Column:
+        def add_square(so_far: Column, value: Column) -> Column:
+            deviation = value - total / n
+            return so_far + deviation * deviation
 
-    squares = total(lambda value: F.pow(value - F.col("mean"), 2))
-    # The mean is used twice here, which keeps Spark from recomputing it for every value.
-    deviation = F.when((n > 1) & F.isnotnull("mean"), F.sqrt(squares / (n - 1)))
+        return F.aggregate(values, F.lit(0.0), add_square)
+
+    squares = F.aggregate(values, F.lit(0.0), lambda a, b: a + b, finish=squared_deviations)
     series = stacked({name: [f"hour.{name}"] for name in MEASURES}, "measure_name", "cells")
     return (
         rows.groupBy(*STATION_HOUR)
@@ -76,16 +78,15 @@ def _statistics_from_arrays(rows: DataFrame) -> DataFrame:
         .select(*STATION_HOUR, series)
         .where(F.exists("cells", is_finite))
         .withColumn("values", F.filter("cells", is_finite))
-        .withColumn("n_values", F.array_size(values).cast("long"))
-        .withColumns({"ascending": F.sort_array(values), "mean": total(lambda value: value) / n})
+        .withColumns({"n_values": F.array_size(values), "ascending": F.sort_array(values)})
         .select(
             *STATION_HOUR,
             "measure_name",
-            n,
+            n.cast("long"),
             F.array_min(values).alias("min_value"),
             F.array_max(values).alias("max_value"),
             middle("ascending").alias("median_value"),
-            deviation.alias("stddev_value"),
+            F.when(n > 1, F.sqrt(squares / (n - 1))).alias("stddev_value"),
             F.element_at(values, 1).alias("opening_value"),
             F.element_at(values, -1).alias("closing_value"),
         )

@@ -2,8 +2,13 @@ from __future__ import annotations
 
 import json
 
+import pyarrow.parquet as pq
+
+from stationflow import schemas
 from stationflow.cli import API_KEY_VARIABLE, main
-from tests.builders import column, document
+from stationflow.jobs import export
+from stationflow.sources.database import embedded_database
+from tests.builders import arrow_table, column, document, reading, response
 
 
 def test_from_json_files_to_hourly_rows(spark, tmp_path, capsys):
@@ -25,6 +30,30 @@ def test_from_json_files_to_hourly_rows(spark, tmp_path, capsys):
     assert column(spark.read.parquet(result), "dd_10", "hour_bucket") == [180, 90]
 
 
+def test_from_orders_and_staged_rows_to_a_database(spark, tmp_path):
+    def table(name, rows):
+        path = str(tmp_path / f"{name}.parquet")
+        pq.write_table(arrow_table(getattr(schemas, name.upper()), rows), path)
+        return path
+
+    store, landing, start = str(tmp_path / "store"), str(tmp_path / "in"), "2025-02-17T00:00:00Z"
+    orders = table("requests", [{"request_id": 1, "station_code": "a", "start_datetime": start}])
+    recorded = ["--recorded", table("responses", [response(1, document([0]), request_id=1)])]
+    rows = [reading(10 * pos, batch_id=1, pos=pos, dd_10=7.0) for pos in (0, 1)]
+    staged = table("staged_readings", rows)
+    with embedded_database(spark) as database:
+        commands = [
+            ["fetch", orders, landing, *recorded],
+            ["stream", store, f"{landing}/bodies", "--once"],
+            ["daily", store, "--start", start, "--requests", orders, *recorded],
+            ["insert", store, staged],
+            ["merge", store, staged],
+            ["export", store, database.url],
+        ]
+        assert [main(command, spark) for command in commands] == [0] * len(commands)
+        assert column(database.read(export.READINGS, (1, 1)), "dd_10") == [7.0, 7.0]
+
+
 def test_a_query_runs_by_name(spark, sample_dir, tmp_path):
     result = str(tmp_path / "result")
     assert main(["query", "preview_readings", sample_dir, "--output", result], spark) == 0
