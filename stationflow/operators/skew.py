@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Mapping
 from itertools import accumulate
 
@@ -14,8 +13,6 @@ from stationflow.scratch import materialize
 # No group with more members than this is gathered into one array.
 LARGEST_GATHERED = 10_000
 ROWS_PER_SALT = 1_000
-# Only so many of the hottest keys are salted. Any other has under a thousandth of the rows.
-_MOST_SALTED_KEYS = 1_000
 
 
 def _lookup(key: Column, keys: Iterable, values: Iterable[int]) -> Column:
@@ -52,23 +49,28 @@ def by_group_size(
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    rows_per_salt: int = ROWS_PER_SALT,
+    how: str = "inner",
 ) -> DataFrame:
-    """The inner join on ``key``, with the left rows of hot keys dealt into small groups.
+    """The inner or left join on ``key``, with the left rows of every hot key dealt into groups.
 
     Adaptive execution splits a join by the size of its input. That misses a key whose input is
-    modest while its output, the product of both sides, is huge.
+    modest while its output, the product of both sides, is huge. ``left`` is read twice.
     """
     counts = left.where(F.isnotnull(key)).groupBy(key).count()
-    large = counts.where(F.col("count") > rows_per_salt)
-    hot = large.orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
-    if not hot:
-        return left.join(right, key)
-
-    keys, salts = zip(*[(value, math.ceil(n / rows_per_salt)) for value, n in hot])
-    n_salts = F.coalesce(_lookup(F.col(key), keys, salts), F.lit(1))
-    dealt = left.withColumn("salt", F.pmod(F.hash(*left.columns), n_salts))
-    copied = right.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salts = counts.select(key, F.ceil(F.col("count") / rows_per_salt).alias("n_salts"))
+    hot = materialize(salts.where("n_salts > 1"))
+    if hot.isEmpty():
+        return left.join(right, key, how)
+
+    n_salts = F.coalesce("n_salts", F.lit(1))
+    one_salt = F.pmod(F.hash(*left.columns), n_salts)
+    each_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    dealt = left.join(hot, key, "left").withColumn("salt", one_salt).drop("n_salts")
+    copied = right.join(hot, key, "left").withColumn("salt", each_salt).drop("n_salts")
     # Shuffling both sides spreads the work even where Spark then broadcasts one of them.
     on = [key, "salt"]
-    return dealt.repartition(*on).join(copied.repartition(*on), on).drop("salt")
+    return dealt.repartition(*on).join(copied.repartition(*on), on, how).drop("salt")
