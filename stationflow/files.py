@@ -36,13 +36,16 @@ class SharedPath:
     def touch(self) -> None:
         self._system.createNewFile(self._path)
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}")
         with closing(self._system.create(draft, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         self._system.rename(draft, self._path)
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
