@@ -27,7 +27,8 @@ from stationflow.llm.corpus import MAX_LABELLED, labelled_texts
 from stationflow.llm.words import Words
 from stationflow.scratch import Scratch
 
-NGRAM_SIZES = (3, 4, 5)
+# The longer sizes tell a slur from harmless words that are made of the same syllables.
+NGRAM_SIZES = (4, 6, 8)
 _HASH_BITS = 22
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -133,15 +134,15 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_features: int = 20_000,
-    min_evidence: float = 15.0,
-    penalty: float = 1.0,
+    min_evidence: float = 20.0,
+    penalty: float = 0.1,
     max_labelled: int = MAX_LABELLED,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_labelled`` ids of ``labels`` (``doc_id``, ``label``).
 
     Label 1 is toxic. The features are the ``max_features`` n-grams that are most clearly tied to
     the label, ties going to the lower hash. Each needs a likelihood-ratio statistic of
-    ``min_evidence``; chance alone reaches the default once in 10,000 n-grams. Without such
+    ``min_evidence``; chance alone reaches the default once in 100,000 n-grams. Without such
     n-grams, as with one class or no labels, every text gets the smoothed share of toxic labels.
     """
     spark = docs.sparkSession
