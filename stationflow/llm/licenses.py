@@ -145,7 +145,8 @@ class LicenseScanner:
             own_codes, own_counts = np.unique(template.codes, return_counts=True)
             n_common = np.minimum(counts[own_codes], own_counts[:, None]).sum(axis=0)
             for row in np.flatnonzero(n_common >= template.needed):
-                found[row] += _passages(codes[words.offsets[row] : words.offsets[row + 1]], template)
+                first, end = words.offsets[row : row + 2]
+                found[row] += _passages(codes[first:end], template)
         matches = [own and _matches(text.as_py(), own) for text, own in zip(texts, found)]
         return pa.array(matches, pa.list_(_MATCH_TYPE))
 
