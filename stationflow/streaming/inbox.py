@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 from stationflow.files import SharedPath
 from stationflow.session import apply_defaults
 
+# By default Spark silently skips a file that is a week older than the newest that it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -39,7 +42,7 @@ class Inbox:
     def stream(self) -> DataFrame:
         SharedPath(self.spark, self.path).make_folder()
         reader = apply_defaults(self.spark).readStream.schema(self.schema)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        return reader.option("maxFileAge", _ANY_AGE).parquet(self.path, recursiveFileLookup=True)
 
 
 def run_stream(job: DataStreamWriter, every: timedelta | None = None) -> None:
