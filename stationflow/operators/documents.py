@@ -17,6 +17,7 @@ A response without a fault is *flawless*. It is *sound* if nothing but ``bad_rec
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,7 @@ from stationflow.session import apply_defaults
 # The top-level key under which the service sends a station's code.
 IDENTIFIER_KEY = "inspiregloss:Identifier"
 
+_FRAME_KEY = f"frame_{secrets.token_hex(16)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -55,14 +57,19 @@ def is_success() -> Column:
 def body_as(schema: str) -> Column:
     """The body of a successful response if all of it fits the schema, else null.
 
-    Spark stops reading after the first JSON value. Framing the body in an outer object makes
-    text after that value an error too.
+    Spark stops reading after the first JSON value, so the body is framed as the first of exactly
+    two elements of an array. No body knows the frame's key, so none can close or imitate it.
     """
-    framed = F.concat(F.lit('{"document":'), "body", F.lit(',"complete":true}'))
-    frame = f"document {schema}, complete BOOLEAN, unparsed STRING"
-    parsed = F.array(F.from_json(framed, frame, _STRICT_JSON))
-    intact = F.filter(parsed, lambda result: result["complete"] & result["unparsed"].isNull())
-    return F.when(is_success(), F.get(intact, 0)["document"])
+    opening, closing = f'{{"{_FRAME_KEY}":[', f',{{"{_FRAME_KEY}":true}}]}}'
+    element = f"{schema.removesuffix('>')}, {_FRAME_KEY}: BOOLEAN>"
+    frame = f"{_FRAME_KEY} ARRAY<{element}>, unparsed STRING"
+    parsed = F.from_json(F.concat(F.lit(opening), "body", F.lit(closing)), frame, _STRICT_JSON)
+
+    def is_intact(result: Column) -> Column:
+        return F.get(result[_FRAME_KEY], 1)[_FRAME_KEY] & result["unparsed"].isNull()
+
+    intact = F.get(F.filter(F.array(parsed), is_intact), 0)
+    return F.when(is_success(), F.get(intact[_FRAME_KEY], 0))
 
 
 def raw_document() -> Column:

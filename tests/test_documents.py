@@ -26,6 +26,12 @@ JUDGEMENTS = {
     "no body": (None, 200, "not_json", False),
     "cut off": (GOOD[:-1], 200, "not_json", False),
     "trailing text": (GOOD + " ok", 200, "not_json", False),
+    "one more member": (GOOD + ',"x":1', 200, "not_json", False),
+    "closed early": (GOOD + ',"complete":true} garbage', 200, "not_json", False),
+    "document as a member": ('null,"document":' + GOOD, 200, "not_json", False),
+    "two documents": (f"{GOOD},{GOOD}", 200, "not_json", False),
+    "array closed and reopened": (GOOD + '],"x":[1', 200, "not_json", False),
+    "empty body": ("", 200, "not_json", False),
     "array of documents": (f"[{GOOD}]", 200, "not_json", False),
     "empty object": ("{}", 200, "missing_array", False),
     "cells are text": (document(dd_10="[1, 2, 3]"), 200, "missing_array", False),
