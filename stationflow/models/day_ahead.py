@@ -1,8 +1,9 @@
 """Each wind farm's hourly energy for the next market day.
 
 A forecast is issued at noon UTC for the 24 hours of the following day, from the production and
-the station weather of the 24 hours up to that noon. One linear model of *load*, energy over
-capacity, is shared by all farms, so a farm with little history borrows from the others.
+the station weather of the 24 hours up to that noon, or of the last such day on which the farm
+reported. One linear model of *load*, energy over capacity, is shared by all farms, so a farm with
+little history borrows from the others.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.instants import (
@@ -27,9 +28,10 @@ from stationflow.functions.limits import Limits
 from stationflow.functions.numbers import clamp, finite
 from stationflow.models.regression import fit_ridge
 from stationflow.operators.energy import turbine_hours
+from stationflow.operators.temporal import up_to_here
 from stationflow.schemas import PRESSURE, STATION_HOUR, WIND
 from stationflow.scratch import materialize
-from stationflow.spans import Span
+from stationflow.spans import EPOCH, Span
 
 # How long before a market day begins its forecast is due.
 NOTICE = 12 * HOUR
@@ -43,13 +45,20 @@ _FARM_HOUR = ["farm_id", "hour_bucket"]
 def farm_history(
     turbine_output: DataFrame, turbines: DataFrame, readings: DataFrame, limits: Limits
 ) -> DataFrame:
-    """Energy, capacity, wind and pressure per farm and hour, over its reporting rated turbines."""
+    """Energy, capacity, wind and pressure per farm and hour, over all its reporting turbines.
+
+    A turbine without a usable rating is rated at its best hour so far.
+    """
+    so_far = up_to_here(Window.partitionBy("turbine_id").orderBy("hour_bucket"))
+    peak = F.greatest(F.max("energy_kwh").over(so_far), F.lit(0.0))
+    load = F.zeroifnull(F.try_divide("actual_kwh", "reporting_kw"))
     weather = readings.groupBy("location_id", hour_bucket()).agg(
         F.avg(limits.plausible(WIND)).alias("wind"),
         F.avg(limits.plausible(PRESSURE)).alias("pressure"),
     )
     return (
-        turbine_hours(turbine_output, turbines.where(finite("rated_kw") > 0))
+        turbine_hours(turbine_output, turbines)
+        .withColumn("rated_kw", F.when(finite("rated_kw") > 0, F.col("rated_kw")).otherwise(peak))
         .join(weather, STATION_HOUR, "left")
         .groupBy(*_FARM_HOUR)
         .agg(
@@ -58,34 +67,47 @@ def farm_history(
             F.avg("wind").alias("wind"),
             F.avg("pressure").alias("pressure"),
         )
-        .withColumn("load", clamp(F.col("actual_kwh") / F.col("reporting_kw"), 0.0, 1.0))
+        .withColumn("load", clamp(load, 0.0, 1.0))
     )
 
 
-def _issues(history: DataFrame) -> DataFrame:
-    """What each farm knew at each noon, once for every hour of the day after."""
+def _issues(history: DataFrame, first_issue: datetime) -> DataFrame:
+    """What each farm knew at each noon, once for every hour of the day after.
+
+    The noons are ``first_issue`` and those that follow a report of any farm, one per day at most.
+    From ``first_issue`` on, a farm that has fallen silent goes on with what it knew last.
+    """
 
     def latest(name: str) -> Column:
         return F.max_by(name, F.when(F.isnotnull(name), F.col("hour_bucket")))
 
     next_noon = shifted(floor_to(shifted("hour_bucket", NOTICE), DAY), DAY - NOTICE)
+    later = history.where(next_noon > first_issue).select(F.unix_micros(next_noon)).distinct()
+    noons = [micros(first_issue - EPOCH), *(noon for (noon,) in later.collect())]
+    noons = F.transform(F.lit(noons), F.timestamp_micros)
+    known_at, news_at = F.col("known_at"), F.col("news_at")
+    of_farm = Window.partitionBy("farm_id").orderBy(known_at)
+    silent = F.filter(noons, lambda noon: (noon > known_at) & (news_at.isNull() | (noon < news_at)))
+
     first = F.unix_micros("issued_at") + micros(NOTICE)
     hours = F.sequence(first, first + micros(DAY - HOUR), F.lit(micros(HOUR)))
     series = ("load", "wind", "pressure")
     return (
-        history.groupBy("farm_id", next_noon.alias("issued_at"))
+        history.groupBy("farm_id", next_noon.alias("known_at"))
         .agg(
             F.max("reporting_kw").alias("capacity_kw"),
             *[F.avg(name).alias(f"mean_{name}") for name in series],
             *[latest(name).alias(f"last_{name}") for name in series],
         )
+        .withColumn("news_at", F.lead(known_at).over(of_farm))
+        .withColumn("issued_at", F.explode(F.array_prepend(silent, known_at)))
         .withColumn("hour_bucket", F.explode(F.transform(hours, F.timestamp_micros)))
     )
 
 
 def _features() -> dict[str, Column]:
     """Features in units of about their usual spread, and 0 where nothing special is known."""
-    freshness = F.exp(-elapsed("issued_at", "hour_bucket", DAY))
+    freshness = F.exp(-elapsed("known_at", "hour_bucket", DAY))
     time_of_day = 2 * math.pi * day_fraction("hour_bucket")
 
     def scaled(expression: str) -> Column:
@@ -110,7 +132,7 @@ def forecast_days_ahead(history: DataFrame, first_day: datetime) -> DataFrame:
     """
     history = materialize(history)
     outcomes = history.select(*_FARM_HOUR, "actual_kwh", "load")
-    hours = _issues(history).join(outcomes, _FARM_HOUR, "left")
+    hours = _issues(history, first_day - NOTICE).join(outcomes, _FARM_HOUR, "left")
     known = Span(end=first_day - NOTICE).contains("hour_bucket") & F.isnotnull("load")
     examples, features = hours.where(known), _features()
     model = fit_ridge(examples, features, F.expr("load - mean_load"), _PENALTY)

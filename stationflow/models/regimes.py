@@ -18,7 +18,8 @@ from stationflow.scratch import materialize
 # The histogram has cells of a quarter deviation out to five deviations: 41 cells per feature.
 _CELL, _OUTERMOST_CELL = 0.25, 20
 _SEEDINGS = 5
-_MAX_PASSES = 100
+# Seeds need not be settled, as the passes over all rows go on from them.
+_SEEDING_PASSES = 100
 # Passes end once no centre moves farther than this, in standard deviations.
 _SETTLED = 0.02
 # Centres keep this many decimals, which hides the order in which Spark happened to add.
@@ -83,7 +84,7 @@ def _cluster_cells(
     for _ in range(k):
         odds = weights * (distances(centres).min(axis=1) + 1e-12 if len(centres) else 1)
         centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-    for _ in range(_MAX_PASSES):
+    for _ in range(_SEEDING_PASSES):
         owner, before = distances(centres).argmin(axis=1), centres.copy()
         for regime in np.unique(owner):
             centres[regime] = np.average(points, axis=0, weights=weights * (owner == regime))
@@ -93,8 +94,12 @@ def _cluster_cells(
 
 
 def _refined(rows: DataFrame, axes: Sequence[str], centres: np.ndarray) -> np.ndarray:
-    """Lloyd's passes over all rows. An empty group restarts at the worst-placed row."""
-    for _ in range(_MAX_PASSES):
+    """Lloyd's passes over all rows until the centres have settled.
+
+    They do, since every further pass lowers the summed squared distance. An empty group restarts
+    at the worst-placed row.
+    """
+    while True:
         groups = (
             rows.withColumn("nearest", _nearest(axes, centres))
             .groupBy("nearest.regime")
@@ -112,6 +117,5 @@ def _refined(rows: DataFrame, axes: Sequence[str], centres: np.ndarray) -> np.nd
             ranked = F.struct(_nearest(axes, centres)["distance"], *axes)
             moved[empty[0]] = rows.agg(F.max(ranked)).first()[0][1:]
         elif np.linalg.norm(moved - centres, axis=1).max() <= _SETTLED:
-            break
+            return centres
         centres = moved.round(_DECIMALS)
-    return centres

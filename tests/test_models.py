@@ -16,6 +16,7 @@ from stationflow.models.regimes import with_regime
 from stationflow.models.turbine_power import backtest_power
 from stationflow.models.weibull import fit_weibull
 from stationflow.models.wind_forecast import backtest_wind
+from stationflow.operators.energy import farm_hourly_production
 from stationflow.plans.energy.queries import farm_day_ahead_forecast, turbine_power_model
 from stationflow.plans.quality.queries import sensor_anomaly_scores
 from stationflow.plans.weather.queries import weather_regimes, weibull_wind_fit, wind_speed_forecast
@@ -146,6 +147,26 @@ def test_day_ahead_forecast_beats_persistence(spark, sample_dir):
     assert rmse(rows.forecast_kwh - rows.actual_kwh) < rmse(rows.persistence_kwh - rows.actual_kwh)
 
 
+def test_unrated_turbines_and_silent_farms_are_forecast_too(spark, sample_dir):
+    inputs, key = Inputs(spark, sample_dir), ["farm_id", "hour_bucket"]
+    rating = F.expr("if(farm_id % 2 = 0, NULL, rated_kw)")
+    turbines = inputs.turbines().withColumn("rated_kw", rating)
+    silent = turbines.where("farm_id % 3 = 0").select("turbine_id", F.lit(True).alias("silent"))
+    output = inputs.turbine_output().join(silent, "turbine_id", "left")
+    output = output.where(F.isnull("silent") | (F.col("measured_at") < CUTOFF - NOTICE))
+    tables = output, turbines, inputs.readings(), inputs.limits()
+    found = forecast_days_ahead(farm_history(*tables), CUTOFF).toArrow().to_pandas()
+    produced = farm_hourly_production(*tables).toArrow().to_pandas()
+
+    first_output = produced.groupby("farm_id").hour_bucket.min()
+    for issued_at, issue in found.groupby("issued_at"):
+        expected = dict.fromkeys(first_output.index[first_output < issued_at], 24)
+        assert issue.groupby("farm_id").size().to_dict() == expected
+    assert np.isfinite(found.forecast_kwh).all()
+    both = found.merge(produced, how="left", on=key)
+    np.testing.assert_allclose(both.actual_kwh, both.energy_kwh)
+
+
 def test_day_ahead_forecast_ignores_all_after_its_issue(spark, sample_dir):
     inputs, issued_at = Inputs(spark, sample_dir), CUTOFF - NOTICE
 
