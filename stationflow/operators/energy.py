@@ -11,6 +11,7 @@ from stationflow.functions.instants import SLOT, hour_bucket, shifted, slot_star
 from stationflow.functions.limits import Limits
 from stationflow.functions.numbers import finite, is_finite
 from stationflow.operators.ordered import first_per_key
+from stationflow.operators.skew import ROWS_PER_SALT
 from stationflow.operators.summaries import CONDITIONS, hourly_means
 from stationflow.operators.temporal import asof_join
 from stationflow.schemas import DIRECTION, READING_KEY, STATION_HOUR, TEMPERATURE, WIND
@@ -49,19 +50,30 @@ def with_latest_weather(
     turbines: DataFrame,
     readings: DataFrame,
     tolerance: timedelta = timedelta(minutes=30),
+    turbines_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Each measurement with its station's latest reading, if that is at most ``tolerance`` old."""
+    """Each measurement with its station's latest reading, if that is at most ``tolerance`` old.
+
+    The turbines of a much-chosen station are dealt into groups that each get a copy of its
+    readings. A turbine without a station is a group of its own.
+    """
+    n_salts = F.ceil(F.count("*") / turbines_per_salt).alias("n_salts")
+    # Written down, the stations join as a plain scan, which lets Spark split a hot one.
+    chosen = materialize(turbines.groupBy("location_id").agg(n_salts))
+    stations = turbines.join(chosen, "location_id").select("turbine_id", "location_id", "n_salts")
+    draw = F.xxhash64("turbine_id")
     placed = (
         measurements(turbine_output)
-        .drop("is_running")
-        .join(turbines.select("turbine_id", "location_id"), "turbine_id", "left")
+        .join(stations, "turbine_id", "left")
+        .withColumn("salt", F.coalesce(F.pmod(draw, "n_salts"), draw))
+        .drop("is_running", "n_salts")
     )
-    # Written down, the stations join as a plain scan, which lets Spark split a hot one.
-    chosen = materialize(turbines.select("location_id").distinct())
-    weather = readings.join(chosen, "location_id", "left_semi").select(
-        *READING_KEY, DIRECTION, *CONDITIONS.values()
+    each_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
+    weather = readings.join(chosen, "location_id").select(
+        *READING_KEY, DIRECTION, *CONDITIONS.values(), each_salt
     )
-    return asof_join(placed, weather, "location_id", "measured_at", "observed_at", tolerance)
+    key = ["location_id", "salt"]
+    return asof_join(placed, weather, key, "measured_at", "observed_at", tolerance).drop("salt")
 
 
 def with_recent_readings(reports: DataFrame, readings: DataFrame) -> DataFrame:

@@ -1,16 +1,29 @@
-"""Questions about stations and turbines that depend on where they stand."""
+"""Questions about stations and turbines that depend on where they stand.
+
+A station's series is copied to the few tiles that it reaches. Pairs are formed and aggregated
+within a tile and a stretch of time, so no row per pair and hour is ever shuffled.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.functions.geo import distance_km
+from stationflow.functions.instants import DAY, HOUR, elapsed, floor_to
 from stationflow.functions.limits import Limits
 from stationflow.functions.numbers import middle
 from stationflow.operators.components import lowest_connected
 from stationflow.operators.ordered import exact_median
-from stationflow.operators.skew import LARGEST_GATHERED, by_group_size, salted_join
-from stationflow.operators.spatial import as_points, nearest, pairs_within, spanning_links
+from stationflow.operators.skew import LARGEST_GATHERED, by_group_size
+from stationflow.operators.spatial import (
+    TILE,
+    as_points,
+    meeting_tiles,
+    nearest,
+    source_is_within,
+    spanning_links,
+)
 from stationflow.operators.summaries import CONDITIONS, hourly_means
 from stationflow.schemas import STATION_HOUR, TEMPERATURE, WIND
 from stationflow.scratch import materialize
@@ -21,13 +34,19 @@ SAME_SITE_KM = 0.1
 _NEAREST_WEIGHED_KM = 0.1
 # A series whose values span less than this counts as constant.
 _CONSTANT_SPAN = 1e-6
+_WEEK = 7 * DAY
 
 
-def neighbour_pairs(stations: DataFrame, radius_km: float) -> DataFrame:
-    """Each ``location_id`` with every other station within reach, as ``neighbour_id``."""
+def _station_tiles(stations: DataFrame, radius_km: float) -> tuple[DataFrame, DataFrame]:
     points = as_points(stations, "location_id")
-    pairs = pairs_within(points, points, radius_km).where("left_id <> right_id")
-    return materialize(pairs.selectExpr("left_id AS location_id", "right_id AS neighbour_id"))
+    return meeting_tiles(points, points, radius_km)
+
+
+def _meet(seekers: DataFrame, sources: DataFrame, period: str, radius_km: float) -> DataFrame:
+    """The seekers with the sources in reach in the same ``period``, partitioned for grouping."""
+    key = [*TILE, period]
+    met = seekers.repartition(*key).join(sources.repartition(*key).hint("merge"), key)
+    return met.where(source_is_within(radius_km))
 
 
 def nearest_stations(
@@ -49,21 +68,22 @@ def weather_at_turbines(
     radius_km: float = NEIGHBOURHOOD_KM,
 ) -> DataFrame:
     """Hourly conditions at each turbine, weighing nearby stations by inverse square distance."""
-    pairs = pairs_within(
+    places, sources = meeting_tiles(
         as_points(turbines, "turbine_id"), as_points(stations, "location_id"), radius_km
     )
-    sources = materialize(
-        pairs.select(
-            F.col("left_id").alias("turbine_id"),
-            F.col("right_id").alias("location_id"),
-            F.pow(F.greatest("distance_km", F.lit(_NEAREST_WEIGHED_KM)), -2).alias("weight"),
-        )
-    )
+    hourly = materialize(hourly_means(readings, limits, **CONDITIONS))
+    offered = hourly.join(sources.withColumnRenamed("id", "location_id"), "location_id")
+    wanted = offered.select(*TILE, "hour_bucket").distinct().join(places, TILE)
+
+    ends = [F.col(f"{role}.{part}") for role in ("seeker", "source") for part in ("lon", "lat")]
+    weight = F.pow(F.greatest(distance_km(*ends), F.lit(_NEAREST_WEIGHED_KM)), -2)
     weighted = [F.expr(f"sum(weight * {name}) / sum(weight) AS {name}") for name in CONDITIONS]
     return (
-        salted_join(sources, hourly_means(readings, limits, **CONDITIONS), "location_id")
-        .groupBy("turbine_id", "hour_bucket")
+        _meet(wanted, offered, "hour_bucket", radius_km)
+        .withColumn("weight", weight)
+        .groupBy(*TILE, F.col("id").alias("turbine_id"), "hour_bucket")
         .agg(F.count("*").alias("n_stations"), *weighted)
+        .drop(*TILE)
     )
 
 
@@ -76,25 +96,31 @@ def temperature_against_neighbours(
     largest_gathered: int = LARGEST_GATHERED,
 ) -> DataFrame:
     """How far each station's hourly temperature lies from the median of its neighbours'."""
+    key = [*TILE, *STATION_HOUR, "temperature"]
 
     def gathered(rows: DataFrame) -> DataFrame:
-        median = middle(F.sort_array(F.collect_list("temperature")))
-        return rows.groupBy(*STATION_HOUR).agg(F.count("*").alias("n"), median.alias("median"))
+        median = middle(F.sort_array(F.collect_list("offered")))
+        return rows.groupBy(*key).agg(F.count("*").alias("n"), median.alias("median"))
 
     def distributed(rows: DataFrame) -> DataFrame:
-        return exact_median(rows, STATION_HOUR, "temperature")
+        return exact_median(rows, key, "offered")
 
+    places, sources = _station_tiles(stations, radius_km)
     hourly = hourly_means(readings, limits, temperature=TEMPERATURE)
-    pairs = neighbour_pairs(stations, radius_km)
-    of_neighbour = hourly.withColumnRenamed("location_id", "neighbour_id")
-    seen = salted_join(pairs, of_neighbour, "neighbour_id")
-    around = (
-        by_group_size(seen, pairs.select("location_id"), gathered, distributed, largest_gathered)
+    own = hourly.join(places.withColumnRenamed("id", "location_id"), "location_id")
+    offered = hourly.toDF("id", "hour_bucket", "offered").join(sources, "id")
+    seen = _meet(own, offered, "hour_bucket", radius_km).where("id <> location_id")
+    return (
+        by_group_size(seen, sources.select(TILE), gathered, distributed, largest_gathered)
         .where(F.col("n") >= min_neighbours)
-        .withColumnsRenamed({"n": "n_neighbours", "median": "neighbour_median"})
+        .selectExpr(
+            *STATION_HOUR,
+            "temperature",
+            "n AS n_neighbours",
+            "median AS neighbour_median",
+            "temperature - median AS deviation",
+        )
     )
-    deviation = F.col("temperature") - F.col("neighbour_median")
-    return hourly.join(around, STATION_HOUR).withColumn("deviation", deviation)
 
 
 def wind_correlation(
@@ -105,14 +131,26 @@ def wind_correlation(
     min_hours: int = 24,
 ) -> DataFrame:
     """How well the hourly wind of each two nearby stations agrees over their common hours."""
-    hourly = hourly_means(readings, limits, wind=WIND)
-    winds_a, winds_b = (hourly.toDF(f"location_{s}", "hour_bucket", s) for s in ("a", "b"))
-    pairs = neighbour_pairs(stations, radius_km).toDF("location_a", "location_b")
+    week = floor_to("hour_bucket", _WEEK)
+    entry = F.struct(elapsed(week, "hour_bucket", HOUR).cast("int"), "wind")
+    each_hour = F.sequence(F.lit(0), F.lit(_WEEK // HOUR - 1))
+    weeks = (
+        hourly_means(readings, limits, wind=WIND)
+        .groupBy(F.col("location_id").alias("id"), week.alias("week"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("winds"))
+        .withColumn("winds", F.transform(each_hour, lambda hour: F.try_element_at("winds", hour)))
+    )
+    weeks_a, weeks_b = (
+        weeks.join(tiles, "id").withColumnsRenamed({"id": f"location_{side}", "winds": side})
+        for side, tiles in zip("ab", _station_tiles(stations, radius_km))
+    )
     both_vary = F.least(*[F.max(side) - F.min(side) for side in ("a", "b")]) >= _CONSTANT_SPAN
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return (
-        salted_join(pairs.where("location_a < location_b"), winds_a, "location_a")
-        .join(winds_b, ["location_b", "hour_bucket"])
+        _meet(weeks_a, weeks_b, "week", radius_km)
+        .where("location_a < location_b")
+        .select("location_a", "location_b", F.inline(F.arrays_zip("a", "b")))
+        .where("a IS NOT NULL AND b IS NOT NULL")
         .groupBy("location_a", "location_b")
         .agg(
             F.count("*").alias("n_hours"),

@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.geo import EARTH_RADIUS_KM, distance_km, is_mappable, position_km
-from stationflow.operators.skew import salted_join
+from stationflow.operators.skew import ROWS_PER_SALT, salted_join
 from stationflow.operators.temporal import up_to_here
 from stationflow.schemas import POINT
 from stationflow.scratch import materialize
 
 # A nearest-point search stops splitting cells once none holds more points than this.
 LEAF_SIZE = 128
+TILE = ["cell_id", "share"]
 
 _AXES = ("x", "y", "z")
 # A micrometre: far above the error of positions in doubles, and the finest grid in use.
@@ -52,6 +53,20 @@ def _cell(edge: float) -> Column:
     return F.array(*[F.floor(F.col(f"point.{axis}") / edge) for axis in _AXES])
 
 
+def _in_own_cell(points: DataFrame, radius_km: float) -> DataFrame:
+    """Add each point's ``cell`` in a grid that is one diameter wide."""
+    return points.withColumn("cell", _cell(2 * (_chord(radius_km) + _SLACK_KM)))
+
+
+def _in_reached_cells(points: DataFrame, radius_km: float) -> DataFrame:
+    """Each point with every ``cell`` of that grid which may hold a point within the radius."""
+    reach = _chord(radius_km) + _SLACK_KM
+    for axis in _AXES:
+        ends = [F.floor((F.col(f"point.{axis}") + way) / (2 * reach)) for way in (-reach, reach)]
+        points = points.withColumn(axis, F.explode(F.sequence(*ends)))
+    return points.select("point", F.array(*_AXES).alias("cell"))
+
+
 def _boxes(points: DataFrame, edge: float, parent_edge: float) -> DataFrame:
     """Per occupied cell: its ``parent``, and a ``box`` with its count, first point and bounds."""
     bounds = [F.min(f"point.{axis}").alias(f"low_{axis}") for axis in _AXES]
@@ -92,16 +107,41 @@ def pairs_within(
     Cells are one diameter wide, so each left point probes eight of them. The default ``join``
     spreads a crowded cell over many tasks.
     """
-    reach = _chord(radius_km) + _SLACK_KM
-    probes = left.withColumnRenamed("point", "seeker")
-    for axis in _AXES:
-        ends = [F.floor((F.col(f"seeker.{axis}") + way) / (2 * reach)) for way in (-reach, reach)]
-        probes = probes.withColumn(axis, F.explode(F.sequence(*ends)))
-    probes = probes.select("seeker", F.array(*_AXES).alias("cell"))
-    candidates = join(probes, right.withColumn("cell", _cell(2 * reach)), "cell")
+    probes = _in_reached_cells(left, radius_km).withColumnRenamed("point", "seeker")
+    candidates = join(probes, _in_own_cell(right, radius_km), "cell")
     return _as_pairs(candidates).where(F.col("distance_km") <= radius_km)
 
 
+def meeting_tiles(
+    seekers: DataFrame, sources: DataFrame, radius_km: float, tile_size: int = ROWS_PER_SALT
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``seeker`` in one tile, and each ``source`` in all tiles that it may be near.
+
+    Both come with their ``id``. A tile is a cell, or a share of a cell that has over ``tile_size``
+    seekers. Series joined to these meet their neighbours by tile, without a list of pairs.
+    """
+    seekers = _in_own_cell(seekers, radius_km)
+    n_tiles = F.ceil(F.count("*") / tile_size).alias("n_tiles")
+    cells = materialize(seekers.groupBy("cell").agg(F.min("point.id").alias("cell_id"), n_tiles))
+
+    def tiled(points: DataFrame, role: str, share: Column) -> DataFrame:
+        placed = points.join(cells, "cell").withColumn("share", share)
+        return materialize(placed.select("point.id", *TILE, placed.point.alias(role)))
+
+    one_share = F.pmod(F.xxhash64("point.id"), "n_tiles")
+    each_share = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
+    reaching = _in_reached_cells(sources, radius_km)
+    return tiled(seekers, "seeker", one_share), tiled(reaching, "source", each_share)
+
+
+def source_is_within(radius_km: float) -> Column:
+    """Whether ``source`` is that near ``seeker``. Only a borderline case needs trigonometry."""
+    gaps = [F.col(f"seeker.{axis}") - F.col(f"source.{axis}") for axis in _AXES]
+    margin = F.sqrt(reduce(add, [gap * gap for gap in gaps])) - _chord(radius_km)
+    exactly = _distance("seeker", "source") <= radius_km
+    return F.when(F.abs(margin) > _SLACK_KM, margin < 0).otherwise(exactly)
+
+
 def areas(points: DataFrame, width_km: float, radius_km: float) -> tuple[DataFrame, DataFrame]:
     """Each point's ``id`` and ``area``, and each area's ``nearby_area``s, itself included.
 

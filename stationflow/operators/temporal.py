@@ -51,7 +51,7 @@ def station_blocks(
 def asof_join(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    key: Sequence[str],
     left_time: str,
     right_time: str,
     tolerance: timedelta,
@@ -61,15 +61,15 @@ def asof_join(
     Left rows without one stay, with nulls. Both sides are sorted into one series per key and
     hour, so the work is linear however dense either side is.
     """
-    payload = F.struct(*[name for name in right.columns if name != key])
+    payload = F.struct(*[name for name in right.columns if name not in key])
     block = _blocks_that_need(right_time, tolerance, timedelta(0)).alias("block")
-    offers = right.select(key, block, F.col(right_time).alias("at"), payload.alias("offer"))
+    offers = right.select(*key, block, F.col(right_time).alias("at"), payload.alias("offer"))
     seekers = left.withColumns({"block": _hour_block(left_time), "at": F.col(left_time)})
-    series = Window.partitionBy(key, "block").orderBy("at", F.isnull("offer"))
+    series = Window.partitionBy(*key, "block").orderBy("at", F.isnull("offer"))
     latest = F.col("latest")
-    is_recent = F.isnotnull(key) & (latest[right_time] >= shifted("at", -tolerance))
+    is_recent = latest[right_time] >= shifted("at", -tolerance)
     return (
-        seekers.unionByName(offers, allowMissingColumns=True)
+        seekers.unionByName(offers.dropna(subset=key), allowMissingColumns=True)
         .withColumn("latest", F.last("offer", ignorenulls=True).over(up_to_here(series)))
         .where(F.isnull("offer"))
         .withColumn("latest", F.when(is_recent, latest))

@@ -9,8 +9,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stationflow.operators import ordered
+from stationflow.operators.energy import with_latest_weather
 from stationflow.operators.neighbours import temperature_against_neighbours
 from stationflow.operators.skew import salted_join
+from stationflow.operators.spatial import (
+    TILE,
+    as_points,
+    meeting_tiles,
+    pairs_within,
+    source_is_within,
+)
 from stationflow.operators.summaries import hourly_statistics
 from stationflow.plans.catalog import all_queries
 from stationflow.scratch import materialize
@@ -63,6 +71,38 @@ def test_salting_changes_no_row_of_a_join(spark, skewed):
     assert_same_rows(salted, skewed.join(right, "key"))
 
 
+def test_every_one_of_many_hot_keys_is_split(spark, many_blocks):
+    left = spark.range(1500 * 60).selectExpr("id % 1500 AS key", "id")
+    joined = salted_join(left, spark.range(1500).toDF("key"), "key", rows_per_salt=3)
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks.where("count > 1").count() == 1500
+
+
+def test_turbines_of_one_station_get_the_same_weather_in_any_groups(spark, sample_dir):
+    inputs = Inputs(spark, sample_dir)
+    fleet = inputs.turbine_output(), inputs.turbines(), inputs.readings()
+    found = with_latest_weather(*fleet, turbines_per_salt=1)
+    assert_same_rows(found, sql_result("turbine_weather_asof", sample_dir))
+
+
+def test_neighbours_meet_once_however_a_cell_is_split(spark, sample_dir):
+    points = as_points(Inputs(spark, sample_dir).locations(), "location_id")
+    seekers, sources = meeting_tiles(points, points, 50, tile_size=2)
+    met = seekers.join(sources, TILE).where(source_is_within(50))
+    expected = pairs_within(points, points, 50).drop("distance_km")
+    assert seekers.where("share > 0").count() > 0
+    assert_same_rows(met.select("seeker.id", "source.id").toDF(*expected.columns), expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["neighbour_temperature_check", "weather_at_coordinates", "station_wind_correlation"]
+)
+def test_pairs_are_aggregated_before_any_shuffle(plan_of, name):
+    above_the_pairs = plan_of(name).partition("SortMergeJoin")[0]
+    assert re.findall("Aggregate|Exchange", above_the_pairs)[-1] == "Aggregate"
+    assert above_the_pairs.count("Exchange") == (name == "station_wind_correlation")
+
+
 @pytest.mark.parametrize("name", ["out_of_order_arrivals", "station_point_history"])
 def test_ordered_queries_carry_across_blocks(spark, awkward_dir, many_blocks, name):
     found = all_queries()[name](spark, awkward_dir)
