@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.models.anomalies import score_readings
-from stationflow.operators import completeness, neighbours, quality
+from stationflow.operators import completeness, neighbours, quality, verification
 from stationflow.sources.inputs import Inputs
 
 
@@ -68,3 +68,13 @@ def backfill_requests(
     return completeness.backfill_requests(
         inputs.locations(), inputs.readings(), inputs.requests(), first_day, end_day
     )
+
+
+def weather_forecast_errors(
+    spark: SparkSession, data_dir: str, lead_step_hours: int = 6
+) -> DataFrame:
+    """How far the weather forecasts were off at each station, by measure and lead time."""
+    inputs = Inputs(spark, data_dir)
+    return verification.forecast_errors(
+        inputs.weather_forecasts(), inputs.readings(), inputs.limits(), lead_step_hours
+    )

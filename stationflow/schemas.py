@@ -88,3 +88,10 @@ TURBINES = schema(
 )
 TURBINE_OUTPUT = schema(turbine_id=BIGINT, measured_at=INSTANT, power_kw=DOUBLE, run_state=TEXT)
 METER_READINGS = schema(meter_id=BIGINT, location_id=BIGINT, period_start=INSTANT, usage_kwh=DOUBLE)
+FORECAST_MEASURES = (WIND, PRESSURE, TEMPERATURE)
+WEATHER_FORECASTS = schema(
+    location_id=BIGINT,
+    issued_at=INSTANT,
+    valid_at=INSTANT,
+    **dict.fromkeys(FORECAST_MEASURES, DOUBLE),
+)

@@ -66,6 +66,9 @@ class Inputs:
     def meter_readings(self) -> DataFrame:
         return self._read("meter_readings", schemas.METER_READINGS)
 
+    def weather_forecasts(self) -> DataFrame:
+        return self._read("weather_forecasts", schemas.WEATHER_FORECASTS)
+
     def _path(self, table: str) -> str:
         return f"{self._folder}/{table}.parquet"
 

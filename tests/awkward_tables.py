@@ -210,6 +210,17 @@ def _meter_readings(rng: random.Random) -> list[dict]:
     ]
 
 
+def _weather_forecasts(rng: random.Random) -> list[dict]:
+    leads = [-TICK, timedelta(0), timedelta(hours=6) - TICK, timedelta(hours=6), timedelta(days=2)]
+    issues = {}
+    for _ in range(1000):
+        valid_at = _near_a_mark(rng) or MIDNIGHT
+        key = rng.choice([1, 1, 2, FAR_ID, 404]), valid_at - rng.choice(leads), valid_at
+        values = [rng.choice([*ODD_NUMBERS, *[usual] * 9]) for usual in (6.5, 1010.0, 4.0)]
+        issues[key] = dict(zip(schemas.WEATHER_FORECASTS.names, [*key, *values]))
+    return [*issues.values(), *rng.sample(list(issues.values()), 100)]
+
+
 def _refresh_calls() -> list[dict]:
     rows = [
         (9, minute(100), None, None),
@@ -252,6 +263,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         "turbines": _turbines(),
         "turbine_output": _turbine_output(rng),
         "meter_readings": _meter_readings(rng),
+        "weather_forecasts": _weather_forecasts(rng),
     }
     for name, rows in tables.items():
         table = arrow_table(getattr(schemas, name.upper()), rng.sample(rows, len(rows)))
