@@ -14,21 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from stationflow import schemas
 from stationflow.jobs import refresh, staged
 from stationflow.jobs.compaction import compact_days
-from stationflow.jobs.daily import load_day
-from stationflow.jobs.export import export
+from stationflow.jobs.daily import backfill, load_day
+from stationflow.jobs.export import export_store
 from stationflow.jobs.fetch import fetch_and_land
 from stationflow.jobs.ingest import ingest
 from stationflow.jobs.setup import create_store
 from stationflow.operators.constraints import constraint_violations
-from stationflow.operators.summaries import earliest
 from stationflow.plans.catalog import all_queries
-from stationflow.scratch import materialize
+from stationflow.scratch import Scratch
 from stationflow.session import start_session
 from stationflow.sources.database import Database
 from stationflow.sources.inputs import spread
 from stationflow.sources.landing import Landing, read_json_files
 from stationflow.sources.service import LiveService, RecordedService, Service
 from stationflow.sources.store import Store
+from stationflow.sources.tables import UnfinishedRewrite
+from stationflow.sources.turns import StoreBusy
 from stationflow.spans import Span, utc, utc_now
 from stationflow.streaming.inbox import Inbox, run_stream
 from stationflow.streaming.loading import catch_up, ingest_responses
@@ -100,6 +101,12 @@ def _daily(spark: SparkSession, args: Arguments) -> None:
         raise ValueError(f"no run for {args.start} succeeded")
 
 
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Fetch and load the ordered days that are not stored in full, and refresh their hours."""
+    orders, service = _read(spark, args.requests, schemas.REQUESTS), _service(spark, args)
+    _emit(backfill(create_store(spark, args.store), orders, service), args)
+
+
 def _insert(spark: SparkSession, args: Arguments) -> None:
     """Append staged rows whose key is not stored yet."""
     rows = _read(spark, args.staged, schemas.STAGED_READINGS)
@@ -109,7 +116,8 @@ def _insert(spark: SparkSession, args: Arguments) -> None:
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Let staged revisions replace stored readings."""
     rows = _read(spark, args.staged, schemas.STAGED_READINGS)
-    _emit(staged.merge_corrections(Store.open(spark, args.store), rows), args)
+    with Scratch(spark) as scratch:
+        _emit(staged.merge_corrections(Store.open(spark, args.store), rows, scratch), args)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
@@ -121,16 +129,12 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 def _policy(spark: SparkSession, args: Arguments) -> None:
     """Refresh from one month ago to twelve hours ago; meant to run every ten minutes."""
     store, at = Store.open(spark, args.store), args.at or utc_now()
-    if args.changed_only:
-        refresh.refresh_changed_days(store, refresh.DEFAULT_POLICY.window(at))
-    else:
-        refresh.refresh_trailing(store, at)
+    refresh.refresh_trailing(store, at, publish=args.publish)
 
 
 def _preview(spark: SparkSession, args: Arguments) -> None:
     """Show the earliest stored readings."""
-    readings = Store.open(spark, args.store).scan_readings(Span(args.start, args.end))
-    _emit(earliest(readings, args.rows), args)
+    _emit(Store.open(spark, args.store).preview(args.rows, Span(args.start, args.end)), args)
 
 
 def _hourly(spark: SparkSession, args: Arguments) -> None:
@@ -141,24 +145,28 @@ def _hourly(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Merge the small reading files of closed days."""
-    compact_days(Store.open(spark, args.store).readings, args.before)
+    store = Store.open(spark, args.store)
+    with store.writing():
+        compact_days(store.readings, args.before)
 
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
     """Check a store's constraints, and fail if one is broken."""
     store = Store.open(spark, args.store)
-    counts = materialize(constraint_violations(store.stations.read(), store.scan_readings()))
-    _emit(counts, args)
-    if not counts.where("n_violations > 0").isEmpty():
-        raise ValueError(f"{args.store} breaks its constraints")
+    # Listed in this order, no reading can belong to a station that was added meanwhile.
+    readings, stations = store.scan_readings(), store.stations.read()
+    with Scratch(spark) as scratch:
+        counts = scratch.keep(constraint_violations(stations, readings))
+        _emit(counts, args)
+        if not counts.where("n_violations > 0").isEmpty():
+            raise ValueError(f"{args.store} breaks its constraints")
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Copy stations and readings into a relational database."""
     login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     database = Database(spark, args.jdbc_url, {name: v for name, v in login.items() if v})
-    store = Store.open(spark, args.store)
-    export(database, store.stations.read(), store.scan_readings(Span(args.start, args.end)))
+    export_store(database, Store.open(spark, args.store), Span(args.start, args.end))
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -221,13 +229,16 @@ def _parser() -> argparse.ArgumentParser:
     orders.add_argument("--requests", help="a Parquet table of orders")
     orders.add_argument("--stations", nargs="+", metavar="CODE")
 
+    catching_up = command(_backfill, store, service, output)
+    catching_up.add_argument("requests", help="a Parquet table of orders")
+
     for staged_job in (command(_insert, store), command(_merge, store, output)):
         staged_job.add_argument("staged", help="a Parquet table of staged readings")
 
     manual, recurring = command(_refresh, store, window), command(_policy, store)
     recurring.add_argument("--at", type=utc, help="the run's instant; by default now")
-    for refresh_job in (manual, recurring):
-        refresh_job.add_argument("--changed-only", action="store_true", help="skip what is current")
+    recurring.add_argument("--publish", action="store_true", help="add the changes to the feed")
+    manual.add_argument("--changed-only", action="store_true", help="skip what is current")
 
     command(_preview, store, window, output)
     command(_hourly, store, window, output).add_argument("--ids", type=int, nargs="+")
@@ -255,7 +266,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
         args.run(spark or start_session(), args)
-    except (ValueError, FileNotFoundError) as refusal:
+    except (ValueError, FileNotFoundError, StoreBusy, UnfinishedRewrite) as refusal:
         logging.getLogger(__package__).error("%s", refusal)
         return 1
     return 0

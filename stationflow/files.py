@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
@@ -12,10 +13,15 @@ from pyspark.sql import SparkSession
 class SharedPath:
     """A file or folder behind Hadoop's file system API."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, system=None):
         self.location = location
+        self.name = location.rstrip("/").rpartition("/")[2]
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = system or self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def child(self, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self.location}/{name}", self._system)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -26,15 +32,45 @@ class SharedPath:
             for entry in self._system.listStatus(self._path):
                 yield entry.getPath().getName()
 
+    def data_names(self) -> Iterator[str]:
+        """Those names that Spark's file readers do not skip as hidden."""
+        return (name for name in self.names() if not name.startswith(("_", ".")))
+
+    def data_entries(self) -> list[SharedPath]:
+        return [self.child(name) for name in sorted(self.data_names())]
+
     def holds_data(self) -> bool:
-        """Whether there is anything here that Spark's file readers do not skip as hidden."""
-        return any(not name.startswith(("_", ".")) for name in self.names())
+        return any(self.data_names())
+
+    def write_times(self) -> dict[str, float]:
+        """When each entry of a folder was last written, in seconds by the file system's clock."""
+        entries = self._system.listStatus(self._path)
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+
+    def version(self) -> str:
+        """A digest that changes when a file is written again, or a folder's entries change.
+
+        The listing crosses from the JVM as one text, however many entries it has.
+        """
+        java, status = self._spark._jvm, self._system.getFileStatus(self._path)
+        entries = self._system.listStatus(self._path)
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        in_braces = getattr(java, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        listing = sorted(in_braces[1:-1].split(","))
+        written = status.isFile() and (status.getModificationTime(), status.getLen())
+        return hashlib.blake2b(repr((listing, written)).encode(), digest_size=12).hexdigest()
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
     def touch(self) -> None:
-        self._system.createNewFile(self._path)
+        """Create an empty marker file, or renew its time."""
+        self.overwrite_text("")
+
+    def overwrite_text(self, text: str) -> None:
+        """Write a small file in place. A crash can leave it cut short."""
+        with closing(self._system.create(self._path, True)) as stream:
+            stream.write(bytearray(text.encode()))
 
     def write_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
@@ -55,10 +91,10 @@ class SharedPath:
             raise OSError(f"could not move {self.location} to {target.location}")
 
 
-class OwnFolder(SharedPath):
-    """A folder under a name that this run has just made up. Only such a folder can be removed."""
+class OwnPath(SharedPath):
+    """A path under a name that this run has just made up. Only such a path can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
         super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
 
     def remove(self) -> None:

@@ -18,7 +18,8 @@ def compact_days(table: DayTable, before: date, file_bytes: int = SMALL_FILE_BYT
     """Leave each day before ``before`` with at most one file per started ``file_bytes``.
 
     Days that are compact already, and all later days, keep their files. A compaction that was
-    stopped is finished first. Returns the days that were rewritten.
+    stopped is finished first. Returns the days that were rewritten. For the readings of a store,
+    call this inside ``Store.writing``.
     """
     table.recover()
     day, rewritten = F.col(table.partition_column).cast("string"), set()

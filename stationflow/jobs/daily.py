@@ -1,17 +1,28 @@
-"""One day's run for all ordered stations, from request to stored readings."""
+"""Runs for ordered station-days, from request to stored readings."""
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.files import SharedPath
 from stationflow.jobs.fetch import fetch
-from stationflow.jobs.ingest import ingest
+from stationflow.jobs.ingest import COMPLETE, Load
+from stationflow.jobs.refresh import refresh_load
+from stationflow.operators.completeness import complete_orders, ordered_times
 from stationflow.scratch import Scratch
 from stationflow.sources.inputs import spread
 from stationflow.sources.service import Service
 from stationflow.sources.store import Store
-from stationflow.spans import utc_now
+from stationflow.spans import utc
+
+
+def _logged_runs(store: Store, load: Load) -> DataFrame:
+    of_load = (F.col("loaded_at") == load.loaded_at) & (F.col("id_kind") == "request")
+    return store.run_log.read().where(of_load).withColumnRenamed("response_id", "request_id")
 
 
 def load_day(store: Store, orders: DataFrame, service: Service, start: str) -> DataFrame:
@@ -21,16 +32,14 @@ def load_day(store: Store, orders: DataFrame, service: Service, start: str) -> D
     that id decides which of two runs wins a reading. A failed run is not retried.
     """
     runs = orders.where((F.col("start_datetime") == start) & (F.col("station_code") != ""))
-    run_id, loaded_at = F.col("request_id").alias("response_id"), utc_now()
     with Scratch(store.spark) as scratch:
-        answers = fetch(runs, service, scratch).select(run_id, "http_status", "body")
-        ingest(store, spread(answers), log_runs=True, loaded_at=loaded_at)
+        load = Load(store, spread(fetch(runs, service, scratch)), scratch, by_request=True)
+        load.run(log_runs=True)
 
     succeeded = F.col("outcome") == "loaded"
     return (
-        store.run_log.read()
-        .where(F.col("loaded_at") == loaded_at)
-        .join(runs.select(run_id, "station_code"), "response_id")
+        _logged_runs(store, load)
+        .join(runs.select("request_id", "station_code"), "request_id")
         .groupBy("station_code")
         .agg(
             F.count("*").alias("n_runs"),
@@ -39,3 +48,31 @@ def load_day(store: Store, orders: DataFrame, service: Service, start: str) -> D
             F.sum("n_inserted").alias("n_inserted"),
         )
     )
+
+
+def backfill(store: Store, orders: DataFrame, service: Service) -> DataFrame:
+    """Fetch and load the orders whose day is not stored in full; return every order's logged run.
+
+    The station-hours that gain readings are refreshed, also those too old for the recurring
+    refresh. A note of the load is left before it writes and closed once its hours are stored, so
+    the next backfill refreshes the hours of one that was stopped.
+    """
+    notes = SharedPath(store.spark, f"{store.path}/_backfills")
+    with Scratch(store.spark) as scratch:
+        with store.writing():
+            readings = store.readings.read_days(store.readings.partitions_of(ordered_times(orders)))
+            complete = scratch.keep(complete_orders(orders, store.stations.read(), readings))
+        fetched = fetch(orders.join(complete, "request_id", "left_anti"), service, scratch)
+        skipped = complete.withColumn("outcome", F.lit(COMPLETE))
+        runs = spread(fetched).unionByName(skipped, allowMissingColumns=True)
+        load = Load(store, runs, scratch, by_request=True)
+
+        with store.writing():
+            own_note = json.dumps([load.loaded_at.isoformat(), load.days])
+            notes.child(f"{uuid.uuid4().hex}.open").write_text(own_note)
+            load.run(log_runs=True)
+            for name in [name for name in notes.data_names() if name.endswith(".open")]:
+                loaded_at, days = json.loads(notes.child(name).read_text())
+                refresh_load(store, utc(loaded_at), days)
+                notes.child(name).move_to(notes.child(name.replace(".open", ".done")))
+    return _logged_runs(store, load)

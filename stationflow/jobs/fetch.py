@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators.documents import is_success
 from stationflow.parallel import concurrently
-from stationflow.scratch import Scratch, materialize
+from stationflow.scratch import Scratch
 from stationflow.sources.http_client import MAX_REDIRECTS
 from stationflow.sources.landing import Landing
 from stationflow.sources.requests import build_requests
-from stationflow.sources.service import Service
-
-_REPORTED = ["request_id", "outcome", "response_id", "http_status", "n_redirects", "body_bytes"]
+from stationflow.sources.service import Service, in_chunks
 
 
 def fetch(orders: DataFrame, service: Service, scratch: Scratch) -> DataFrame:
@@ -45,14 +45,20 @@ def fetch(orders: DataFrame, service: Service, scratch: Scratch) -> DataFrame:
 
 
 def fetch_and_land(orders: DataFrame, service: Service, landing: Landing) -> DataFrame:
-    """Land each successful body once, list the failed orders, and report on every order."""
+    """Land each successful body once, list the failed orders, and report on every order.
+
+    Orders are fetched and landed chunk by chunk, and their outcomes recorded last. A rerun skips
+    those that have one, so a failed order is tried again only if it is placed anew.
+    """
     spark, is_ok = orders.sparkSession, F.col("outcome") == "ok"
-    with Scratch(spark) as scratch:
-        fetched = fetch(orders, service, scratch)
-        *_, report = concurrently(
-            spark,
-            lambda: landing.land(fetched.where(is_ok).dropDuplicates(["response_id"])),
-            lambda: landing.failed_requests.append_unseen(fetched.where(~is_ok)),
-            lambda: materialize(fetched.select(_REPORTED)),
-        )
-    return report
+    with landing.writing():
+        for chunk in in_chunks(landing.outcomes.unseen(orders), service.orders_per_chunk):
+            with Scratch(spark) as scratch:
+                fetched = fetch(chunk, service, scratch)
+                concurrently(
+                    spark,
+                    partial(landing.land, fetched.where(is_ok).dropDuplicates(["response_id"])),
+                    partial(landing.failed_requests.append_unseen, fetched.where(~is_ok)),
+                )
+                landing.outcomes.append(fetched)
+    return landing.outcomes.read().join(orders, "request_id", "left_semi")

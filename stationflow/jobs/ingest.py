@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.functions.instants import hour_start
 from stationflow.operators import documents
 from stationflow.operators.ordered import first_per_key, in_blocks, with_row_number
 from stationflow.operators.stations import attach_location_id, offered_stations
@@ -15,21 +18,37 @@ from stationflow.parallel import concurrently
 from stationflow.schemas import READING_KEY
 from stationflow.scratch import Scratch
 from stationflow.sources.store import Store
+from stationflow.sources.tables import Table
 from stationflow.spans import utc, utc_now
 
 logger = logging.getLogger(__name__)
 
+# The outcome of an order that was not sent because its day is stored in full. It is no failure.
+COMPLETE = "complete"
+
 
 class FaultyResponses(ValueError):
     """A load that was asked to take all of its responses or none found a faulty one."""
 
 
+class Loaded(NamedTuple):
+    """How many responses failed per fault, and the added readings, valid while the scratch is."""
+
+    faults: dict[str, int]
+    added: DataFrame
+
+
 def upsert_stations(store: Store, parsed: DataFrame, scratch: Scratch) -> DataFrame:
     """Add a station per unknown point, numbered in order of arrival, and return the new points.
 
     Known stations never change, whatever identifier their point now comes with.
     """
-    stations, order = store.stations, ["first_response_id"]
+    with store.writing():
+        return _add_stations(store.stations, parsed, scratch)
+
+
+def _add_stations(stations: Table, parsed: DataFrame, scratch: Scratch) -> DataFrame:
+    order = ["first_response_id"]
     points = scratch.keep(in_blocks(stations.unseen(offered_stations(parsed)), *order))
     if not points.isEmpty():
         (last_id,) = stations.read().agg(F.zeroifnull(F.max("location_id"))).first()
@@ -46,6 +65,9 @@ class Load:
 
     A strict load takes flawless responses only. A lenient one takes all sound responses, stores
     their bad cells as nulls and skips their positions without a valid time.
+
+    With ``by_request``, the rows come from ``fetch``: a run goes by its request's id, and one that
+    brought no answer keeps its ``outcome`` as the reason.
     """
 
     def __init__(
@@ -55,28 +77,44 @@ class Load:
         scratch: Scratch,
         lenient: bool = False,
         loaded_at: datetime | None = None,
+        by_request: bool = False,
     ):
         self._store = store
         self._scratch = scratch
         self._lenient = lenient
-        self._loaded_at = utc(loaded_at or utc_now())
-        is_usable = F.col("is_sound") if lenient else F.isnull("fault")
-        # A body is needed again only for the quarantine.
-        body = F.when(F.isnotnull("fault"), F.col("body"))
-        parsed = documents.parse_responses(responses.select("response_id", "http_status", "body"))
-        self._documents = scratch.keep(parsed.withColumns({"is_usable": is_usable, "body": body}))
+        self.loaded_at = utc(loaded_at or utc_now())
+        id_kind = "request" if by_request else "response"
+        setback = F.nullif("outcome", F.lit("ok")) if by_request else F.lit(None).cast("string")
+        run_id = F.col(f"{id_kind}_id").alias("response_id")
+        runs = responses.select(run_id, "http_status", "body", setback.alias("setback"))
+        parsed = documents.parse_responses(runs)
+        verdicts = {
+            "id_kind": F.lit(id_kind),
+            "is_usable": F.col("is_sound") if lenient else F.isnull("fault"),
+            "fault": F.coalesce("setback", "fault"),
+            # A body is needed again only for the quarantine.
+            "body": F.when(F.isnotnull("fault"), F.col("body")),
+        }
+        self._documents = scratch.keep(parsed.withColumns(verdicts).drop("setback"))
+        self._failed = self._documents.where(~F.col("is_usable") & (F.col("fault") != COMPLETE))
         self._usable = self._documents.where("is_usable")
 
+    @cached_property
+    def days(self) -> list[str]:
+        """The days for which the usable responses offer readings."""
+        times = self._usable.select(F.explode("times").alias("observed_at"))
+        return self._store.readings.partitions_of(times)
+
     def faults(self) -> dict[str, int]:
         """How many responses cannot be loaded, per fault."""
-        return dict(self._documents.where("NOT is_usable").groupBy("fault").count().collect())
+        return dict(self._failed.groupBy("fault").count().collect())
 
     def quarantine(self) -> dict[str, int]:
         """Record, once, whatever the load leaves out, and return ``faults``."""
         faults = self.faults()
         if faults:
             logger.warning("Responses quarantined, per fault: %s", faults)
-            self._store.failed_responses.append_unseen(self._documents.where("NOT is_usable"))
+            self._store.failed_responses.append_unseen(self._failed)
         if self._lenient:
             failing = self._scratch.keep(documents.failing_records(self._usable))
             self._store.invalid_times.append_unseen(documents.invalid_times(failing))
@@ -84,44 +122,57 @@ class Load:
         return faults
 
     def store_stations(self) -> DataFrame:
-        return upsert_stations(self._store, self._usable, self._scratch)
+        return _add_stations(self._store.stations, self._usable, self._scratch)
 
     def unseen_readings(self) -> DataFrame:
         """The readings of stored stations that the store lacks now, each with its ``response_id``.
 
         Of several for one station and instant, the lowest response wins, then the lowest position.
         """
-        table = self._store.readings
         placed = attach_location_id(self._usable, self._store.stations.read())
         offered = documents.explode_observations(placed, keep=["response_id", "location_id"])
         winners = first_per_key(
             offered.where(F.isnotnull("observed_at")), READING_KEY, ["response_id", "pos"]
         )
-        days = table.partitions_of(self._usable.select(F.explode("times").alias("observed_at")))
-        return table.unseen(winners, days).withColumn("inserted_at", F.lit(self._loaded_at))
+        unseen = self._store.readings.unseen(winners, self.days)
+        return unseen.withColumn("inserted_at", F.lit(self.loaded_at))
+
+    def run(self, log_runs: bool = False) -> Loaded:
+        """Wait for the turn to write, then quarantine and store."""
+        with self._store.writing():
+            steps = self.quarantine, lambda: self._store_rows(log_runs)
+            return Loaded(*concurrently(self._store.spark, *steps))
 
-    def store(self, log_runs: bool = False) -> None:
+    def _store_rows(self, log_runs: bool) -> DataFrame:
         """Store the stations and then their readings, so that no reading is ever without one."""
-        new_points = self.store_stations()
+        new_points, _ = concurrently(self._store.spark, self.store_stations, lambda: self.days)
         # This compares with the files stored now, so it still means the same rows after the append.
         added = self.unseen_readings()
+        if log_runs:
+            added = self._scratch.keep(added)
         self._store.readings.append(added)
         if log_runs:
             self._store.run_log.append(self._report(new_points, added))
+        return added
 
     def _report(self, new_points: DataFrame, added: DataFrame) -> DataFrame:
-        inserted = added.groupBy("response_id").agg(F.count("*").alias("n_inserted"))
+        inserted = added.groupBy("response_id").agg(
+            F.count("*").alias("n_inserted"),
+            F.count_distinct(hour_start("observed_at")).alias("n_hours"),
+        )
         founders = new_points.selectExpr("first_response_id AS response_id", "true AS founded")
         return (
             self._documents.join(inserted, "response_id", "left")
             .join(founders, "response_id", "left")
             .select(
+                "id_kind",
                 "response_id",
                 F.when(F.col("is_usable"), "loaded").otherwise(F.col("fault")).alias("outcome"),
                 F.col("n_times").alias("n_collected"),
                 F.zeroifnull("n_inserted").alias("n_inserted"),
+                F.zeroifnull("n_hours").alias("n_hours"),
                 F.isnotnull("founded").alias("new_station"),
-                F.lit(self._loaded_at).alias("loaded_at"),
+                F.lit(self.loaded_at).alias("loaded_at"),
             )
         )
 
@@ -145,5 +196,4 @@ def ingest(
         load = Load(store, responses, scratch, lenient, loaded_at)
         if all_or_nothing and (faults := load.faults()):
             raise FaultyResponses(f"nothing was loaded; responses per fault: {faults}")
-        faults, _ = concurrently(store.spark, load.quarantine, lambda: load.store(log_runs))
-    return faults
+        return load.run(log_runs).faults

@@ -1,24 +1,29 @@
 """Refreshing the stored hourly averages.
 
 A refresh recomputes hours that lie wholly inside its window and leaves all others as they are.
-Readings are never deleted, so a refresh only ever adds and replaces rows.
+Readings are never deleted, so a refresh only ever adds and replaces rows. All but a forced
+refresh open only the days that are *due*: those whose reading files have changed since the last
+one, or of which more hours have entered the window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.instants import hour_bucket
+from stationflow.functions.instants import hour_bucket, utc_day
 from stationflow.operators import rollup
-from stationflow.schemas import STATION_HOUR
-from stationflow.scratch import Scratch, materialize
+from stationflow.parallel import concurrently
+from stationflow.schemas import HOURLY, STATION_HOUR
+from stationflow.scratch import Scratch
+from stationflow.sources.ledger import RefreshLedger
 from stationflow.sources.store import Store
-from stationflow.spans import Span, months_before, utc, utc_now
+from stationflow.spans import HOURS_PER_DAY, Span, months_before, utc, utc_now
 
 
 @dataclass(frozen=True)
@@ -35,26 +40,83 @@ class RefreshPolicy:
 DEFAULT_POLICY = RefreshPolicy()
 
 
-def _stored_form(readings: DataFrame, refreshed_at: Column) -> DataFrame:
-    extra = [*rollup.change_marks(), refreshed_at.alias("refreshed_at")]
-    return rollup.hourly_averages(readings, *extra)
+def _stored_form(readings: DataFrame, refreshed_at: Column, *extra: Column) -> DataFrame:
+    marks = [*rollup.change_marks(), refreshed_at.alias("refreshed_at")]
+    return rollup.hourly_averages(readings, *marks, *extra)
 
 
-def _stamp(instant: datetime | None) -> Column:
-    return F.lit(utc(instant or utc_now()))
+def _next_loads(readings: DataFrame, as_of: datetime | None) -> dict[str, int]:
+    """Per day, when the first reading was loaded that a refresh at ``as_of`` does not see."""
+    if as_of is None:
+        return {}
+    later = readings.where(F.col("inserted_at") > as_of)
+    per_day = later.groupBy(utc_day("observed_at").cast("string"))
+    return dict(per_day.agg(F.unix_micros(F.min("inserted_at"))).collect())
 
 
-def _recompute(
-    store: Store, hours: Span, readings: DataFrame, cut_days: Sequence[date], stamp: Column
-) -> None:
+def _refresh(
+    store: Store,
+    window: Span,
+    update: Callable[[Store, DataFrame, list[str], Span, Column], list[str]],
+    refreshed_at: datetime | None,
+    as_of: datetime | None,
+    forced: bool = False,
+) -> list[str]:
+    """Let ``update`` bring the due days in line with their readings; return the days it wrote."""
+    hours, as_of = window.whole_hours(), as_of and utc(as_of)
+    stamp = utc(refreshed_at or as_of or utc_now())
+    with store.writing():
+        ledger, versions = RefreshLedger(store.hourly), store.readings.day_versions(hours)
+        written = []
+        if due := list(versions) if forced else ledger.due(versions, hours, as_of):
+            ledger.forget(due)
+            readings = store.readings.read_days(due).where(hours.contains("observed_at"))
+            seen = readings.where(rollup.loaded_by(as_of)) if as_of else readings
+            written, next_loads = concurrently(
+                store.spark,
+                lambda: update(store, seen, due, hours, F.lit(stamp)),
+                lambda: _next_loads(readings, as_of),
+            )
+            for day in due:
+                ledger.note_current(day, versions[day], hours, as_of, next_loads.get(day))
+        for day in versions:
+            ledger.note_covered(day, hours, stamp)
+        ledger.save()
+    return written
+
+
+def _recompute_days(
+    store: Store, readings: DataFrame, days: list[str], hours: Span, stamp: Column
+) -> list[str]:
     """Days are replaced whole, so those that ``hours`` cuts take their other hours along."""
+    cut_days = [day for day in days if len(hours.hours_of(day)) < HOURS_PER_DAY]
     others = store.hourly.read_days(cut_days).where(~hours.contains("hour_bucket"))
     store.hourly.replace(others.unionByName(_stored_form(readings, stamp)))
+    return days
 
 
-def _stale_days(store: Store, hours: Span) -> list[str]:
-    stale = rollup.stale_days(store.scan_readings(hours), store.hourly.read_span(hours))
-    return sorted(day for (day,) in stale.select(stale.obs_day.cast("string")).collect())
+def _recompute_stale_hours(
+    store: Store,
+    readings: DataFrame,
+    days: list[str],
+    hours: Span,
+    stamp: Column,
+    publish: bool = False,
+) -> list[str]:
+    stored = store.hourly.read_days(days).where(hours.contains("hour_bucket"))
+    with Scratch(store.spark) as scratch:
+        stale = scratch.keep(rollup.stale_hours(readings, stored))
+        if changed_days := store.hourly.partitions_of(stale):
+            changed = readings.select("*", hour_bucket()).join(stale, STATION_HOUR)
+            kind = F.when(F.every("was_stored"), "revised").otherwise("added").alias("change_kind")
+            revised = _stored_form(changed, stamp, kind)
+            if publish:
+                # The feed comes first, so that a stop can repeat a change but never lose one.
+                revised = scratch.keep(revised)
+                store.hourly_changes.append_unseen(revised)
+            others = store.hourly.read_days(changed_days).join(stale, STATION_HOUR, "left_anti")
+            store.hourly.replace(others.unionByName(revised.drop("change_kind")))
+    return changed_days
 
 
 def refresh_window(store: Store, window: Span, as_of: datetime | None = None) -> None:
@@ -62,48 +124,61 @@ def refresh_window(store: Store, window: Span, as_of: datetime | None = None) ->
 
     With ``as_of``, the refresh sees only the readings that had been loaded by then.
     """
-    hours = window.whole_hours()
-    readings = store.scan_readings(hours)
-    if as_of:
-        readings = readings.where(rollup.loaded_by(utc(as_of)))
-    _recompute(store, hours, readings, hours.cut_days(), _stamp(as_of))
-
-
-def refresh_trailing(store: Store, at: datetime, policy: RefreshPolicy = DEFAULT_POLICY) -> None:
-    """One run of the recurring refresh, as of the instant ``at``."""
-    refresh_window(store, policy.window(at), as_of=at)
+    _refresh(store, window, _recompute_days, None, as_of, forced=True)
 
 
 def refresh_changed_days(
-    store: Store, window: Span, refreshed_at: datetime | None = None
+    store: Store, window: Span, refreshed_at: datetime | None = None, as_of: datetime | None = None
 ) -> list[str]:
-    """Recompute the days of ``window`` whose readings changed, and return them.
+    """Recompute the days of ``window`` that are due, and return them.
 
     This needs no join, so it is the cheapest refresh after a load that touches most stations.
     """
-    hours = window.whole_hours()
-    if days := _stale_days(store, hours):
-        readings = store.readings.read_days(days).where(hours.contains("observed_at"))
-        cut_days = [day for day in hours.cut_days() if str(day) in days]
-        _recompute(store, hours, readings, cut_days, _stamp(refreshed_at))
-    return days
+    return _refresh(store, window, _recompute_days, refreshed_at, as_of)
 
 
-def refresh_changed(store: Store, window: Span, refreshed_at: datetime | None = None) -> list[str]:
+def refresh_changed(
+    store: Store,
+    window: Span,
+    refreshed_at: datetime | None = None,
+    as_of: datetime | None = None,
+    publish: bool = False,
+) -> list[str]:
     """Recompute only the station-hours of ``window`` whose readings changed; return their days.
 
-    All other rows keep their values and their ``refreshed_at``.
+    All other rows keep their values and their ``refreshed_at``. With ``publish``, the recomputed
+    rows are also appended to the store's feed of hourly changes.
     """
-    hours = window.whole_hours()
-    if days := _stale_days(store, hours):
-        readings = store.readings.read_days(days).where(hours.contains("observed_at"))
-        stored = store.hourly.read_days(days)
-        with Scratch(store.spark) as scratch:
-            stale = scratch.keep(rollup.stale_hours(readings, stored))
-            changed = readings.select("*", hour_bucket()).join(stale, STATION_HOUR, "left_semi")
-            current = stored.join(stale, STATION_HOUR, "left_anti")
-            store.hourly.replace(current.unionByName(_stored_form(changed, _stamp(refreshed_at))))
-    return days
+    update = partial(_recompute_stale_hours, publish=publish)
+    return _refresh(store, window, update, refreshed_at, as_of)
+
+
+def refresh_trailing(
+    store: Store, at: datetime, policy: RefreshPolicy = DEFAULT_POLICY, publish: bool = False
+) -> list[str]:
+    """One run of the recurring refresh, as of the instant ``at``. Returns the days it wrote."""
+    if publish:
+        return refresh_changed(store, policy.window(at), as_of=at, publish=True)
+    return refresh_changed_days(store, policy.window(at), as_of=at)
+
+
+def refresh_load(store: Store, loaded_at: datetime, days: list[str]) -> None:
+    """Bring up to date the station-hours of ``days`` to which one load added, however old."""
+    with store.writing():
+        readings = store.readings.read_days(days)
+        added = readings.where(readings.inserted_at == loaded_at)
+        gained = added.select("location_id", hour_bucket()).distinct()
+        affected = readings.select("*", hour_bucket()).join(gained, STATION_HOUR, "left_semi")
+        RefreshLedger(store.hourly).forget(days)
+        _recompute_stale_hours(store, affected[readings.columns], days, Span(), F.lit(utc_now()))
+
+
+def with_last_refresh(store: Store) -> DataFrame:
+    """The stored hours with ``refreshed_at``, the last refresh that found or made each current."""
+    checks = RefreshLedger(store.hourly).last_refreshes().toDF("hour_bucket", "checked_at")
+    hours = store.hourly.read().join(checks, "hour_bucket", "left")
+    latest = F.greatest("refreshed_at", "checked_at").alias("refreshed_at")
+    return hours.select(*HOURLY.names, latest)
 
 
 def replay_calls(store: Store, calls: DataFrame) -> DataFrame:
@@ -112,12 +187,14 @@ def replay_calls(store: Store, calls: DataFrame) -> DataFrame:
     Only the last call to cover an hour leaves a trace, so each hour is computed once, from the
     readings that call saw. Calls that cover no whole hour go to the quarantine.
     """
-    store.refused_calls.append_unseen(rollup.with_whole_hours(calls).where("is_refused"))
-    readings = store.scan_readings().select("*", hour_bucket())
-    days = store.hourly.partitions_of(readings)
-    winners = materialize(rollup.last_call_per_hour(calls, days))
-    seen = readings.join(winners, "hour_bucket").where(rollup.loaded_by(F.col("called_at")))
-    stored = store.hourly.read_days(store.hourly.partitions_of(winners))
-    uncovered = stored.join(winners, "hour_bucket", "left_anti")
-    store.hourly.replace(uncovered.unionByName(_stored_form(seen, F.max("called_at"))))
-    return winners
+    with store.writing(), Scratch(store.spark) as scratch:
+        store.refused_calls.append_unseen(rollup.with_whole_hours(calls).where("is_refused"))
+        readings = store.scan_readings().select("*", hour_bucket())
+        last_calls = rollup.last_call_per_hour(calls, store.hourly.partitions_of(readings))
+        winners = scratch.keep(last_calls)
+        seen = readings.join(winners, "hour_bucket").where(rollup.loaded_by(F.col("called_at")))
+        days = store.hourly.partitions_of(winners)
+        uncovered = store.hourly.read_days(days).join(winners, "hour_bucket", "left_anti")
+        RefreshLedger(store.hourly).forget(days)
+        store.hourly.replace(uncovered.unionByName(_stored_form(seen, F.max("called_at"))))
+    return last_calls

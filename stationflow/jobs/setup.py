@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.parallel import concurrently
 from stationflow.sources.store import Store
 
 
@@ -18,15 +17,15 @@ def create_store(
     """Create the station, reading and hourly tables where absent, and adopt the given rows.
 
     Rows whose key is stored are skipped, so a repeated or interrupted setup can run again.
+    Stations are stored first, so that no reading is ever without one.
     """
     store = Store(spark, path)
-    for table in (store.stations, store.readings, store.hourly):
-        table.create()
-    steps = []
-    if locations is not None:
-        stations = locations.withColumn("first_response_id", F.lit(None).cast("long"))
-        steps.append(lambda: store.stations.append_unseen(stations))
-    if readings is not None:
-        steps.append(lambda: store.readings.append_unseen(readings))
-    concurrently(spark, *steps)
+    with store.writing():
+        for table in (store.stations, store.readings, store.hourly):
+            table.create()
+        if locations is not None:
+            stations = locations.withColumn("first_response_id", F.lit(None).cast("long"))
+            store.stations.append_unseen(stations)
+        if readings is not None:
+            store.readings.append_unseen(readings)
     return store

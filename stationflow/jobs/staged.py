@@ -16,7 +16,7 @@ from stationflow.operators.constraints import of_known_stations, with_refusal_re
 from stationflow.operators.ordered import first_per_key
 from stationflow.parallel import concurrently
 from stationflow.schemas import ARRIVAL_ORDER, MEASURES, READING_KEY
-from stationflow.scratch import materialize
+from stationflow.scratch import Scratch
 from stationflow.sources.store import Store
 from stationflow.spans import utc, utc_now
 
@@ -33,44 +33,40 @@ def insert_new_readings(
     Rows without a time or a known station go to the quarantine, once, with the reason. Added rows
     carry ``loaded_at``, by default the present, as ``inserted_at``.
     """
-    stations = store.stations.read()
 
     def quarantine() -> None:
-        refused = with_refusal_reason(staged, stations).where(F.isnotnull("reason"))
+        refused = with_refusal_reason(staged, store.stations.read()).where(F.isnotnull("reason"))
         store.refused_rows.append_unseen(refused.distinct())
 
     def insert() -> None:
         winners = first_per_key(with_key(staged), READING_KEY, ARRIVAL_ORDER)
         unseen = store.readings.unseen(winners, store.readings.partitions_of(staged))
-        added = of_known_stations(unseen, stations)
+        added = of_known_stations(unseen, store.stations.read())
         store.readings.append(added.withColumn("inserted_at", _load_time(loaded_at)))
 
-    concurrently(store.spark, quarantine, insert)
+    with store.writing():
+        concurrently(store.spark, quarantine, insert)
 
 
 def merge_corrections(
-    store: Store, staged: DataFrame, loaded_at: datetime | None = None
+    store: Store, staged: DataFrame, scratch: Scratch, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Let the last staged row of each key add to or replace what is stored.
 
-    Only days with a real change are rewritten. Returns the changed rows with their
-    ``merge_action``, ``inserted`` or ``updated``.
+    Only days with a real change are rewritten. Returns the changed rows, kept in ``scratch``, with
+    their ``merge_action``: ``inserted`` or ``updated``.
     """
     table, values = store.readings, F.array(*MEASURES)
-    table.recover()
     latest_first = [F.desc(name) for name in ARRIVAL_ORDER]
     latest = first_per_key(with_key(staged), READING_KEY, latest_first)
-    stored = table.read_partitions(table.partitions_of(staged))
-    changes = materialize(
-        latest.join(stored.select(*READING_KEY, values.alias("stored")), READING_KEY, "left")
-        .where(~values.eqNullSafe(F.col("stored")))
-        .transform(of_known_stations, store.stations.read())
-        .select(
-            *READING_KEY,
-            *MEASURES,
-            _load_time(loaded_at).alias("inserted_at"),
-            F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("merge_action"),
+    action = F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("merge_action")
+    with store.writing():
+        stored = table.read_partitions(table.partitions_of(staged))
+        changes = scratch.keep(
+            latest.join(stored.select(*READING_KEY, values.alias("stored")), READING_KEY, "left")
+            .where(~values.eqNullSafe(F.col("stored")))
+            .transform(of_known_stations, store.stations.read())
+            .select(*READING_KEY, *MEASURES, _load_time(loaded_at).alias("inserted_at"), action)
         )
-    )
-    table.upsert(changes)
+        table.upsert(changes)
     return changes

@@ -16,13 +16,14 @@ from stationflow.functions.instants import (
     elapsed,
     floor_to,
     micros,
+    shifted,
     slot_start,
     utc_day,
 )
 from stationflow.functions.limits import Limits
 from stationflow.functions.numbers import bit_of, gather_bits, word_of
 from stationflow.schemas import MEASURES
-from stationflow.sources.requests import instant_text
+from stationflow.sources.requests import instant_text, ordered_start
 from stationflow.spans import Span
 
 # A day's covered slots are the bits of three words, which merge in any order before a shuffle.
@@ -135,3 +136,45 @@ def backfill_requests(
         .join(earlier, order_key, "left")
         .fillna({"n_earlier_requests": 0})
     )
+
+
+def _valid_orders(orders: DataFrame) -> DataFrame:
+    """The orders that can be sent, with their start as the instant ``first_at``."""
+    valid = orders.where((F.col("station_code") != "") & ordered_start().isNotNull())
+    return valid.withColumn("first_at", F.col("start_datetime").try_cast("timestamp"))
+
+
+def ordered_times(orders: DataFrame) -> DataFrame:
+    """The first and the last slot of each valid order, as ``observed_at``."""
+    ends = F.array("first_at", shifted("first_at", DAY - SLOT))
+    return _valid_orders(orders).select(F.explode(ends).alias("observed_at"))
+
+
+def complete_orders(orders: DataFrame, stations: DataFrame, readings: DataFrame) -> DataFrame:
+    """The ``request_id`` of orders whose 144 slots all hold a reading under their code."""
+
+    def slot_number(instant: str) -> Column:
+        return (F.unix_micros(slot_start(instant)) / micros(SLOT)).cast("long")
+
+    slot, first = slot_number("observed_at"), slot_number("first_at")
+    last = first + SLOTS_PER_DAY - 1
+    covered = (
+        readings.groupBy("location_id", word_of(slot).alias("word"))
+        .agg(F.bit_or(bit_of(slot)).alias("covered"))
+        .join(stations.select("location_id", "station_code"), "location_id")
+        .groupBy("station_code", "word")
+        .agg(F.bit_or("covered").alias("covered"))
+    )
+    word_start = 64 * F.col("word")
+    ordered_bits = "shiftleft(shiftrightunsigned(covered, int(low)), int(63 - high + low))"
+    return (
+        _valid_orders(orders)
+        .withColumn("word", F.explode(F.sequence(word_of(first), word_of(last))))
+        .withColumn("low", F.greatest(first - word_start, F.lit(0)))
+        .withColumn("high", F.least(last - word_start, F.lit(63)))
+        .join(covered, ["station_code", "word"])
+        .groupBy("request_id")
+        .agg(F.sum(F.bit_count(F.expr(ordered_bits))).alias("n_slots"))
+        .where(F.col("n_slots") == SLOTS_PER_DAY)
+        .select("request_id")
+    )

@@ -16,7 +16,6 @@ from stationflow.functions.instants import (
     hour_start,
     micros,
     utc_clock,
-    utc_day,
 )
 from stationflow.schemas import MEASURES, STATION_HOUR
 
@@ -34,8 +33,10 @@ def hourly_averages(
 
 
 def change_marks() -> list[Column]:
-    """Aggregates that change when readings are added or, as load times only rise, corrected."""
-    return [F.count("*").alias("n_readings"), F.max("inserted_at").alias("last_inserted_at")]
+    """Aggregates that change when a reading is added or corrected, whatever its load time."""
+    # The hash skips nulls, so it is told where they are.
+    row_hash = F.xxhash64("observed_at", "inserted_at", *MEASURES, *map(F.isnull, MEASURES))
+    return [F.count("*").alias("n_readings"), F.bit_xor(row_hash).alias("checksum")]
 
 
 def loaded_by(instant: Column | datetime) -> Column:
@@ -43,24 +44,15 @@ def loaded_by(instant: Column | datetime) -> Column:
     return F.isnull("inserted_at") | (F.col("inserted_at") <= instant)
 
 
-def stale_days(readings: DataFrame, stored_hours: DataFrame) -> DataFrame:
-    """The days with a stale station-hour. Only one row per day and task is shuffled."""
-    current = readings.groupBy(utc_day("observed_at").alias("obs_day")).agg(*change_marks())
-    stored = stored_hours.groupBy(utc_day("hour_bucket")).agg(
-        F.sum("n_readings"), F.max("last_inserted_at")
-    )
-    return current.subtract(stored).select("obs_day")
-
-
 def stale_hours(readings: DataFrame, stored_hours: DataFrame) -> DataFrame:
-    """The station-hours whose stored row is absent or out of date. No measure is read for this."""
-    marks = F.struct("n_readings", "last_inserted_at").alias("marks")
+    """The station-hours whose stored row is absent or, if ``was_stored``, out of date."""
+    marks = F.struct("n_readings", "checksum").alias("marks")
     current = hourly_averages(readings, *change_marks(), measures=()).select(*STATION_HOUR, marks)
     stored = stored_hours.select(*STATION_HOUR, marks.alias("stored_marks"))
     return (
         current.join(stored, STATION_HOUR, "left")
         .where(~F.col("marks").eqNullSafe(F.col("stored_marks")))
-        .select(STATION_HOUR)
+        .select(*STATION_HOUR, F.isnotnull("stored_marks").alias("was_stored"))
     )
 
 
@@ -95,6 +87,10 @@ def hours_missed_by_policy(readings: DataFrame, months_back: int = 1) -> DataFra
     is_missed = utc_clock(hour_start("observed_at")) < reach
     return (
         readings.groupBy("location_id", hour_bucket())
-        .agg(F.count_if(is_missed).alias("n_missed"), *change_marks())
+        .agg(
+            F.count_if(is_missed).alias("n_missed"),
+            F.count("*").alias("n_readings"),
+            F.max("inserted_at").alias("last_inserted_at"),
+        )
         .where("n_missed > 0")
     )

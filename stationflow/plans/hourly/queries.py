@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.functions.instants import SLOT
 from stationflow.jobs import refresh
 from stationflow.operators import rollup
-from stationflow.plans.workspace import MANUAL_REFRESH_WINDOW, rollup_store
+from stationflow.plans.workspace import MANUAL_REFRESH_WINDOW, new_store, rollup_store
 from stationflow.schemas import HOURLY, MEASURES, STATION_HOUR
 from stationflow.sources.inputs import Inputs
 from stationflow.spans import ALL_TIME, Span, utc, utc_now
@@ -38,7 +39,24 @@ def refresh_hourly_policy(
     store = rollup_store(spark, Inputs(spark, data_dir))
     for instant in runs:
         refresh.refresh_trailing(store, utc(instant))
-    return store.hourly.read().select(*HOURLY.names, "refreshed_at")
+    return refresh.with_last_refresh(store)
+
+
+def hourly_change_feed(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: str = "2025-02-20T00:50",
+    last_run: str = "2025-02-20T02:00",
+) -> DataFrame:
+    """The station-hours that each ten-minute refresh added or revised while readings came in."""
+    readings, store = Inputs(spark, data_dir).readings(), new_store(spark)
+    at, awaited = utc(first_run), readings
+    while at <= utc(last_run):
+        store.readings.append(awaited.where(rollup.loaded_by(at)))
+        refresh.refresh_trailing(store, at, publish=True)
+        at, awaited = at + SLOT, readings.where(readings.inserted_at > at)
+    feed = store.hourly_changes.read()
+    return feed.select("refreshed_at", *STATION_HOUR, "change_kind", "n_readings", *MEASURES)
 
 
 def refresh_changed_buckets(

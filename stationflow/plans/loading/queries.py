@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.functions.instants import day_fraction
+from stationflow.functions.instants import DAY, utc_day
 from stationflow.jobs import staged
-from stationflow.jobs.daily import load_day
+from stationflow.jobs.daily import backfill, load_day
 from stationflow.jobs.ingest import Load, ingest, upsert_stations
 from stationflow.jobs.refresh import refresh_window
 from stationflow.operators.documents import parse_responses
 from stationflow.operators.summaries import station_inventory
+from stationflow.parallel import concurrently
 from stationflow.plans.workspace import MANUAL_REFRESH_WINDOW, new_store, seeded_store, with_station
 from stationflow.schemas import MEASURES, POINT, READING_KEY
-from stationflow.scratch import Scratch
+from stationflow.scratch import Scratch, materialize
 from stationflow.sources.inputs import Inputs
 from stationflow.sources.service import RecordedService
+from stationflow.sources.store import Store
 from stationflow.spans import Span, utc, utc_now
 
 
@@ -46,28 +50,63 @@ def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store = seeded_store(spark, inputs)
     ingest(store, inputs.responses_to_parse(), log_runs=True)
-    return store.run_log.read().drop("loaded_at")
+    return store.run_log.read().drop("id_kind", "n_hours", "loaded_at")
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: each station's readings after a load that was stopped twice and rerun.
 
-    The first attempt ends after storing stations, the second after storing the readings observed
-    before noon. Each attempt starts from the input and from what is stored, and nothing else.
+    The first attempt ends after storing stations. The second ends amid the reading write, with all
+    files finished and only every other day's published. Each attempt starts from the input and
+    from what is stored, and nothing else.
     """
     inputs = Inputs(spark, data_dir)
     store, responses = seeded_store(spark, inputs), inputs.responses_to_parse()
-    with Scratch(spark) as scratch:
+    with store.writing(), Scratch(spark) as scratch:
         Load(store, responses, scratch).store_stations()
-    with Scratch(spark) as scratch:
+    with store.writing(), Scratch(spark) as scratch:
         load = Load(store, responses, scratch)
         load.store_stations()
-        store.readings.append(load.unseen_readings().where(day_fraction("observed_at") < 0.5))
+        store.readings.publish(store.readings.stage(load.unseen_readings()).data_entries()[::2])
     ingest(store, responses)
     stations = store.stations.read().select(*POINT, "station_code", "location_id")
     return station_inventory(stations, store.scan_readings())
 
 
+def ingest_overlapping_runs(spark: SparkSession, data_dir: str, n_loads: int = 5) -> DataFrame:
+    """Each station's readings per day after several loads were started on one store at once.
+
+    The loads parse side by side and take turns to write. ``n_inserted`` sums what they report.
+    """
+    inputs = Inputs(spark, data_dir)
+    store, station_day = seeded_store(spark, inputs), ["location_id", "obs_day"]
+
+    def per_station_day(readings: DataFrame) -> DataFrame:
+        return readings.withColumn("obs_day", utc_day("observed_at")).groupBy(station_day).count()
+
+    def load(share: int) -> DataFrame:
+        responses = inputs.responses_to_parse().where(F.pmod("response_id", n_loads) == share)
+        with Scratch(spark) as scratch:
+            own_view = Store(spark, store.path, patience=DAY)
+            loaded = Load(own_view, responses, scratch).run(log_runs=True)
+            return materialize(per_station_day(loaded.added))
+
+    reports = concurrently(spark, *[partial(load, share) for share in range(n_loads)])
+    inserted = reduce(DataFrame.union, reports).groupBy(station_day).agg(F.sum("count").alias("n"))
+    days = per_station_day(store.scan_readings()).join(inserted, station_day, "left")
+    return with_station(days, store).selectExpr(
+        *POINT, "obs_day", "location_id", "count AS n_readings", "coalesce(n, 0) AS n_inserted"
+    )
+
+
+def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What catching up did for each order: its outcome, and the readings and hours it added."""
+    inputs = Inputs(spark, data_dir)
+    service = RecordedService(inputs.responses())
+    runs = backfill(seeded_store(spark, inputs), inputs.requests(), service)
+    return runs.select("request_id", "outcome", "n_inserted", "n_hours")
+
+
 def daily_scheduled_load(
     spark: SparkSession, data_dir: str, start: str = "2025-02-17T00:00:00Z"
 ) -> DataFrame:
@@ -114,7 +153,7 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading table after merging in the staged revisions, with what happened to each row."""
     inputs = Inputs(spark, data_dir)
     store = seeded_store(spark, inputs)
-    changes = staged.merge_corrections(store, inputs.staged_readings())
+    changes = staged.merge_corrections(store, inputs.staged_readings(), Scratch(spark))
     return (
         store.scan_readings()
         .join(changes.select(*READING_KEY, "merge_action"), READING_KEY, "left")

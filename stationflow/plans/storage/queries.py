@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from stationflow.operators.summaries import day_inventory, earliest, station_inv
 from stationflow.plans.workspace import new_store, seeded_store
 from stationflow.schemas import GUST
 from stationflow.scratch import materialize
-from stationflow.sources.database import embedded_database
+from stationflow.sources.database import Database, embedded_database
 from stationflow.sources.inputs import Inputs
 from stationflow.spans import Span
 
@@ -75,13 +76,19 @@ def compact_day_chunks(
 
 
 def export_to_database(
-    spark: SparkSession, data_dir: str, first_export_before: str = "2025-02-18T00:00:00Z"
+    spark: SparkSession,
+    data_dir: str,
+    first_export_before: str = "2025-02-18T00:00:00Z",
+    target: Database | None = None,
 ) -> DataFrame:
-    """Each station's readings in an embedded database, after a partial and then a full export."""
+    """Each station's readings in a database, after a partial and then a full export.
+
+    Without a ``target``, the database is an embedded one, which only a local session can reach.
+    """
     inputs = Inputs(spark, data_dir)
     stations, readings = inputs.locations(), inputs.readings()
     loaded_early = Span(end=first_export_before).contains("inserted_at")
-    with embedded_database(spark) as database:
+    with nullcontext(target) if target else embedded_database(spark) as database:
         export.export(database, stations, readings.where(loaded_early))
         export.export(database, stations, readings)
         ids = export.id_range(stations)

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.files import OwnFolder
+from stationflow.files import OwnPath
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,11 +43,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Scratch:
-    """A job's own folder for intermediate tables, removed when the ``with`` block ends."""
+    """A job's own folder for intermediate tables, removed when the ``with`` block ends.
+
+    Used without such a block, the folder stays for lazy results to read.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = OwnFolder(spark, shared_folder(spark), "scratch-")
+        self._folder = OwnPath(spark, shared_folder(spark), "scratch-")
 
     def __enter__(self) -> Scratch:
         return self

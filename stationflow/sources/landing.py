@@ -9,11 +9,20 @@ from stationflow.operators.documents import is_success
 from stationflow.schemas import BIGINT, INT, TEXT, schema
 from stationflow.sources.inputs import spread
 from stationflow.sources.tables import Table
+from stationflow.sources.turns import WriterTurn
 
 LANDED_BODIES = schema(response_id=BIGINT, http_status=INT, body=TEXT)
 FAILED_REQUESTS = schema(
     request_id=BIGINT, station_code=TEXT, start_datetime=TEXT, outcome=TEXT, http_status=INT
 )
+OUTCOMES = schema(
+    request_id=BIGINT,
+    outcome=TEXT,
+    response_id=BIGINT,
+    http_status=INT,
+    n_redirects=INT,
+    body_bytes=BIGINT,
+)
 
 
 class Landing:
@@ -22,6 +31,8 @@ class Landing:
     def __init__(self, spark: SparkSession, path: str):
         self.bodies = Table(spark, f"{path}/bodies", LANDED_BODIES, ["response_id"])
         self.failed_requests = Table(spark, f"{path}/rejects", FAILED_REQUESTS, ["request_id"])
+        self.outcomes = Table(spark, f"{path}/outcomes", OUTCOMES, ["request_id"])
+        self.writing = WriterTurn(spark, f"{path}/_writers")
 
     def land(self, responses: DataFrame) -> None:
         """Add the bodies of the successful ``responses`` that have not landed yet."""

@@ -15,10 +15,15 @@ def instant_text(clock: Column) -> Column:
     return F.concat(F.translate(clock.cast("string"), " ", "T"), F.lit("Z"))
 
 
+def ordered_start() -> Column:
+    """An order's start as a zone-less UTC timestamp; null unless it is written as it must be."""
+    text = F.col("start_datetime")
+    return F.when(text.rlike(_INSTANT), text).try_cast("timestamp_ntz")
+
+
 def build_requests(orders: DataFrame, base_url: str) -> DataFrame:
     """Add each order's ``url`` and one-day ``datetime_range``, or the ``problem`` it has."""
-    code, start_text = F.col("station_code"), F.col("start_datetime")
-    start = F.when(start_text.rlike(_INSTANT), start_text).try_cast("timestamp_ntz")
+    code, start_text, start = F.col("station_code"), F.col("start_datetime"), ordered_start()
     end_text = instant_text(start + F.expr("INTERVAL 1 DAY"))
     problem = F.when(code.isNull() | (code == ""), "no_station").when(start.isNull(), "bad_start")
     return orders.withColumns(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import pairwise
 from typing import Protocol
 from urllib.parse import urlencode
 
@@ -19,9 +21,21 @@ from stationflow.sources.http_client import MAX_REDIRECTS, REDIRECT_STATUSES, Tr
 
 ANSWERS = schema(request_id=BIGINT, response_id=BIGINT, http_status=INT, n_redirects=INT, body=TEXT)
 
+# After so many moves along the recorded redirects, only the chains that are still open go on.
+_STOPS = (0, 3, MAX_REDIRECTS + 1)
+
+
+def in_chunks(orders: DataFrame, size: int | None) -> list[DataFrame]:
+    """The orders in parts of about ``size``, or as one part if there is no size."""
+    n_chunks = round(orders.count() / size) if size else 1
+    if n_chunks <= 1:
+        return [orders]
+    return [orders.where(F.pmod(F.hash("request_id"), n_chunks) == n) for n in range(n_chunks)]
+
 
 class Service(Protocol):
     base_url: str
+    orders_per_chunk: int | None
 
     def answer(self, requests: DataFrame, scratch: Scratch) -> DataFrame:
         """The final answer to each valid request that gets one, with the columns of ``ANSWERS``.
@@ -36,58 +50,53 @@ class RecordedService:
 
     responses: DataFrame
     base_url: str = ""
+    orders_per_chunk: int | None = None
 
     def answer(self, requests: DataFrame, scratch: Scratch) -> DataFrame:
-        first_answers = (
+        """Walk from the asked requests until no chain is open. Only ids move, never a body."""
+        known = self.responses.select(F.col("response_id").alias("redirect_id"))
+        redirects = scratch.keep(
+            self.responses.where(F.col("http_status").isin(*REDIRECT_STATUSES))
+            .select("response_id", "redirect_id")
+            .join(known, "redirect_id", "left_semi")
+        )
+        chains = (
             self.responses.groupBy("request_id")
-            .agg(F.min("response_id").alias("source"))
+            .agg(F.min("response_id").alias("response_id"), F.lit(0).alias("n_redirects"))
             .join(requests, "request_id", "left_semi")
         )
-        final_answers = scratch.keep(
-            first_answers.join(self._redirect_ends(scratch), "source", "left").select(
-                "request_id",
-                F.coalesce("target", "source").alias("response_id"),
-                F.zeroifnull("moves").alias("n_redirects"),
-            )
-        )
+        ended = []
+        for n_before, n_moves in pairwise(_STOPS):
+            for _ in range(n_before, n_moves):
+                chains = chains.join(redirects, "response_id", "left").selectExpr(
+                    "request_id",
+                    "coalesce(redirect_id, response_id) AS response_id",
+                    "n_redirects + int(redirect_id IS NOT NULL) AS n_redirects",
+                )
+            walked = scratch.keep(chains)
+            ended.append(walked.where(walked.n_redirects < n_moves))
+            chains = walked.where(walked.n_redirects == n_moves)
+            if n_moves > MAX_REDIRECTS or chains.isEmpty():
+                break
+        final_answers = reduce(DataFrame.union, ended, chains)
         bodies = self.responses.drop("request_id")
         return final_answers.join(bodies, "response_id").select(ANSWERS.names)
 
-    def _redirect_ends(self, scratch: Scratch) -> DataFrame:
-        """Where each redirect ends up, and in how many moves.
-
-        Joining the jumps to themselves doubles their reach, so five joins pass the limit of 20.
-        They involve only the ids of redirecting rows, never a body.
-        """
-        known = self.responses.select(F.col("response_id").alias("target"))
-        jumps = (
-            self.responses.where(F.col("http_status").isin(*REDIRECT_STATUSES))
-            .selectExpr("response_id AS source", "redirect_id AS target", "1 AS moves")
-            .join(known, "target", "left_semi")
-        )
-        for _ in range(MAX_REDIRECTS.bit_length()):
-            jumps = scratch.keep(jumps)
-            onward = jumps.selectExpr("source AS target", "target AS beyond", "moves AS more")
-            jumps = jumps.join(onward, "target", "left").select(
-                "source",
-                F.coalesce("beyond", "target").alias("target"),
-                (F.col("moves") + F.zeroifnull("more")).alias("moves"),
-            )
-        return jumps
-
 
 @dataclass(frozen=True)
 class LiveService:
     """Answers over HTTP, with at most ``max_parallel`` calls at a time and no retries.
 
     An answer takes its request's id as ``response_id``. The key travels inside the tasks and is
-    never part of a column, a plan or a file.
+    never part of a column, a plan or a file. The answers are written down chunk by chunk, so a
+    failed task repeats only its share of one chunk's calls.
     """
 
     base_url: str
     api_key: str = field(repr=False)
     max_parallel: int = 5
     transport: Transport = http_client.send
+    orders_per_chunk: int | None = 10_000
 
     def answer(self, requests: DataFrame, scratch: Scratch) -> DataFrame:
         # Shipping the client with the tasks spares executors an installed copy of this package.
@@ -104,8 +113,9 @@ class LiveService:
                     row = (number, number, reply.status, n_redirects, reply.body)
                     yield pa.record_batch([[value] for value in row], schema=arrow_schema)
 
-        return (
-            requests.select("request_id", "url", "datetime_range")
-            .repartition(self.max_parallel)
-            .mapInArrow(call_service, ANSWERS)
-        )
+        calls = requests.select("request_id", "url", "datetime_range")
+        answers = [
+            scratch.keep(chunk.repartition(self.max_parallel).mapInArrow(call_service, ANSWERS))
+            for chunk in in_chunks(calls, self.orders_per_chunk)
+        ]
+        return reduce(DataFrame.union, answers)

@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow import schemas
 from stationflow.files import SharedPath
+from stationflow.operators.summaries import earliest
 from stationflow.schemas import BIGINT, BOOLEAN, INSTANT, INT, TEXT, schema
 from stationflow.sources.tables import DayTable, Table
+from stationflow.sources.turns import PATIENCE, WriterTurn
 from stationflow.spans import ALL_TIME, Span
 
 STATIONS = schema(schemas.LOCATIONS, first_response_id=BIGINT)
-# The row count and the latest load time of an hour tell a refresh whether it has changed since.
-STORED_HOURLY = schema(
-    schemas.HOURLY, n_readings=BIGINT, last_inserted_at=INSTANT, refreshed_at=INSTANT
-)
+# The count and the checksum of an hour's readings tell a refresh whether they have changed since.
+STORED_HOURLY = schema(schemas.HOURLY, n_readings=BIGINT, checksum=BIGINT, refreshed_at=INSTANT)
+HOURLY_CHANGES = schema(schemas.HOURLY, n_readings=BIGINT, refreshed_at=INSTANT, change_kind=TEXT)
+# A run goes by the id of its response or, if the job fetched that itself, of its request.
+_RUN = schema(id_kind=TEXT, response_id=BIGINT)
 RUN_LOG = schema(
-    response_id=BIGINT,
+    _RUN,
     outcome=TEXT,
     n_collected=BIGINT,
     n_inserted=BIGINT,
+    n_hours=BIGINT,
     new_station=BOOLEAN,
     loaded_at=INSTANT,
 )
-FAILED_RESPONSES = schema(response_id=BIGINT, fault=TEXT, http_status=INT, body=TEXT)
+FAILED_RESPONSES = schema(_RUN, fault=TEXT, http_status=INT, body=TEXT)
 INVALID_TIMES = schema(response_id=BIGINT, pos=INT, raw_time=TEXT)
 BAD_CELLS = schema(response_id=BIGINT, pos=INT, measure_name=TEXT, cell_kind=TEXT, raw_json=TEXT)
 REFUSED_ROWS = schema(schemas.STAGED_READINGS, reason=TEXT)
@@ -32,12 +40,20 @@ REFUSED_ROWS = schema(schemas.STAGED_READINGS, reason=TEXT)
 class Store:
     """The tables under one root folder.
 
-    Pass ``readings`` to keep hourly averages over a reading table that lives elsewhere.
+    Pass ``readings`` to keep hourly averages over a reading table that lives elsewhere. A job
+    waits up to ``patience`` while another is writing, and then raises ``StoreBusy``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, readings: Table | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        readings: Table | None = None,
+        patience: timedelta = PATIENCE,
+    ):
         self.spark = spark
         self.path = path
+        self._turn = WriterTurn(spark, f"{path}/_writers", patience)
         self.stations = Table(spark, f"{path}/stations", STATIONS, schemas.POINT)
         self.readings = readings or DayTable(
             spark, f"{path}/readings", schemas.READINGS, schemas.READING_KEY, "observed_at"
@@ -45,11 +61,15 @@ class Store:
         self.hourly = DayTable(
             spark, f"{path}/hourly", STORED_HOURLY, schemas.STATION_HOUR, "hour_bucket"
         )
-        self.run_log = Table(spark, f"{path}/run_log", RUN_LOG, ["loaded_at", "response_id"])
+        change_key = ["refreshed_at", *schemas.STATION_HOUR]
+        self.hourly_changes = DayTable(
+            spark, f"{path}/hourly_changes", HOURLY_CHANGES, change_key, "refreshed_at"
+        )
+        self.run_log = Table(spark, f"{path}/run_log", RUN_LOG, ["loaded_at", *_RUN.names])
 
         quarantine, position = f"{path}/quarantine", ["response_id", "pos"]
         self.failed_responses = Table(
-            spark, f"{quarantine}/responses", FAILED_RESPONSES, ["response_id"]
+            spark, f"{quarantine}/responses", FAILED_RESPONSES, _RUN.names
         )
         self.invalid_times = Table(spark, f"{quarantine}/times", INVALID_TIMES, position)
         self.bad_cells = Table(spark, f"{quarantine}/cells", BAD_CELLS, [*position, "measure_name"])
@@ -63,10 +83,27 @@ class Store:
             raise FileNotFoundError(f"there is no store at {path}")
         return cls(spark, path)
 
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Be the only writer for a ``with`` block, after finishing any rewrite that was stopped."""
+        with self._turn():
+            self.readings.recover()
+            yield
+
     def scan_readings(self, span: Span = ALL_TIME) -> DataFrame:
         """The stored readings observed inside ``span``."""
         return self.readings.read_span(span)
 
+    def preview(self, n_rows: int, span: Span = ALL_TIME) -> DataFrame:
+        """The earliest readings of ``span``. Only as many days are opened as it takes."""
+        days, n_found = [], 0
+        for day in self.readings.days(span):
+            if n_found >= n_rows:
+                break
+            days.append(day)
+            n_found += len(self._of_days([day], span).select("location_id").take(n_rows))
+        return earliest(self._of_days(days, span), n_rows)
+
     def scan_hourly(self, span: Span = ALL_TIME) -> DataFrame:
         """The hourly averages as last refreshed: none before the first refresh, stale after it."""
         return self.hourly.read_span(span).select(schemas.HOURLY.names)
@@ -77,3 +114,6 @@ class Store:
         if isinstance(stations, DataFrame):
             return hours.join(stations.select("location_id").distinct(), "location_id", "left_semi")
         return hours.where(hours.location_id.isin(stations))
+
+    def _of_days(self, days: list[str], span: Span) -> DataFrame:
+        return self.readings.read_days(days).where(span.contains("observed_at"))

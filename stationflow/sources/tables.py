@@ -1,7 +1,8 @@
 """Parquet tables with a declared schema and a key.
 
 Parquet enforces no key, so uniqueness rests on the writes offered here and on each table having
-one writer at a time.
+one writer at a time. Appends and rewrites go to a hidden folder of their own, and their finished
+files are then moved in. What a stopped write leaves there is never published by a later append.
 """
 
 from __future__ import annotations
@@ -13,19 +14,35 @@ from dataclasses import dataclass
 from datetime import date
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from stationflow import schemas
-from stationflow.files import OwnFolder, SharedPath
+from stationflow.files import OwnPath, SharedPath
 from stationflow.functions.instants import utc_day
-from stationflow.scratch import write_and_read
 from stationflow.session import apply_defaults
-from stationflow.spans import Span
+from stationflow.spans import Span, day_number
 
 Layout = Callable[[DataFrame], DataFrame]
 
+# Marks a rewrite's files as complete. Clusters often turn Spark's own ``_SUCCESS`` marker off.
+_SEAL = "_COMPLETE"
+
+
+class UnfinishedRewrite(RuntimeError):
+    """A table was read while only some of its partitions had been swapped."""
+
+
+def _rewrite_name(attempt: SharedPath) -> str:
+    return attempt.name.rpartition("@")[0]
+
+
+def _distinct_texts(rows: DataFrame, value: Column) -> list[str]:
+    values = rows.select(value.alias("value")).distinct()
+    names = values.select(values.value.cast("string")).collect()
+    return sorted(name for (name,) in names if name is not None)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -55,9 +72,42 @@ class Table:
     def read_days(self, days: Sequence[date | str]) -> DataFrame:
         return self.read().where(utc_day(self.time_column).isin(*days))
 
-    def append(self, rows: DataFrame) -> None:
-        apply_defaults(rows.sparkSession)
-        rows.select(self.schema.names).hint("rebalance").write.mode("append").parquet(self.path)
+    def day_versions(self, span: Span) -> dict[str, str]:
+        """For each day that may have rows in ``span``, a text that changes whenever its rows do."""
+        if not self.has_files():
+            return {}
+        if span.start and span.end:
+            days = map(str, span.days())
+        else:
+            days = _distinct_texts(self.read_span(span), utc_day(self.time_column))
+        return dict.fromkeys(days, self._root().version())
+
+    def recover(self) -> None:
+        """Finish a stopped rewrite. A table that is only appended to never has one."""
+
+    def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Add ``rows``. A ``layout`` decides which rows share a task, and thereby a file."""
+        staged = self.stage(rows, layout)
+        self.publish(staged.data_entries())
+        staged.remove()
+
+    def stage(self, rows: DataFrame, layout: Layout | None = None) -> OwnPath:
+        """The first half of an append: write ``rows`` where no reader sees them."""
+        staged = OwnPath(self.spark, f"{self.path}/_staging")
+        self._writer(rows, layout).parquet(staged.location)
+        return staged
+
+    def publish(self, entries: Sequence[SharedPath]) -> None:
+        """The second half: move staged files, or staged folders of partitions, into the table."""
+        self.recover()
+        root = self._root()
+        for entry in entries:
+            target = root.child(entry.name)
+            if target.exists():
+                for file in entry.data_entries():
+                    file.move_to(target.child(file.name))
+            else:
+                entry.move_to(target)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key the table does not hold now."""
@@ -68,7 +118,15 @@ class Table:
         self.append(self.unseen(rows))
 
     def has_files(self) -> bool:
-        return SharedPath(self.spark, self.path).holds_data()
+        return self._root().holds_data()
+
+    def _root(self) -> SharedPath:
+        return SharedPath(self.spark, self.path)
+
+    def _writer(self, rows: DataFrame, layout: Layout | None) -> DataFrameWriter:
+        apply_defaults(rows.sparkSession)
+        rows = rows.select(self.schema.names)
+        return (layout(rows) if layout else rows.hint("rebalance")).write
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -97,11 +155,10 @@ class PartitionedTable(Table, ABC):
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in, as text: one per folder, however many rows."""
-        values = rows.select(self.partition_value().alias("value")).distinct()
-        names = values.select(values.value.cast("string")).collect()
-        return sorted(name for (name,) in names if name is not None)
+        return _distinct_texts(rows, self.partition_value())
 
     def read(self) -> DataFrame:
+        self._require_whole()
         return super().read().drop(self.partition_column)
 
     def read_partitions(self, partitions: Sequence) -> DataFrame:
@@ -121,53 +178,54 @@ class PartitionedTable(Table, ABC):
         partitions = self.partitions_of(rows) if partitions is None else partitions
         return rows.join(self.read_partitions(partitions), list(self.key), "left_anti")
 
-    def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Add ``rows``. A ``layout`` decides which rows share a task, and thereby a file."""
-        self.recover()
-        self._write(rows, "append", layout)
-
     def replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Make ``rows`` the whole content of the partitions they fall in.
 
         Spark swaps the folders one by one, so a crash at that moment can lose a partition. Use
         ``rewrite`` for rows that cannot be computed again.
         """
-        self._write(rows, "overwrite", layout)
+        writer = self._writer(rows, layout).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
 
     def rewrite(
         self, rows: DataFrame, name: str | None = None, layout: Layout | None = None
     ) -> None:
-        """Like ``replace``, but keep a full copy of ``rows`` until every partition is swapped.
+        """Like ``replace``, but all of ``rows`` are written, once, before any folder is swapped.
 
-        After a crash, ``recover`` finishes the swap from that copy. Appends and upserts call it
-        first, and so must whoever derives ``rows`` from the table. A ``name`` lets ``has_applied``
-        spot a replay.
+        After a crash the table refuses to be read until ``recover`` has finished the swap. The
+        old folders are set aside in ``_replaced``. A ``name`` lets ``has_applied`` spot a replay.
         """
-        name = name or uuid.uuid4().hex
-        copy = OwnFolder(self.spark, f"{self.path}/_pending", f"{name}@")
-        copied = write_and_read(self.spark, rows.select(self.schema.names), copy.location)
-        self._seal(copy.location).touch()
-        self.replace(copied, layout)
-        self._receipt(name).touch()
-        copy.remove()
+        attempt = OwnPath(self.spark, f"{self.path}/_pending", f"{name or uuid.uuid4().hex}@")
+        self._writer(rows, layout).parquet(attempt.location)
+        attempt.child(_SEAL).touch()
+        self._swap_in(attempt)
+        attempt.remove()
 
     def has_applied(self, name: str) -> bool:
         return self._receipt(name).exists()
 
     def recover(self) -> None:
-        """Finish a rewrite that stopped after its copy was complete. The copy is left in place."""
-        for attempt in SharedPath(self.spark, f"{self.path}/_pending").names():
-            name, copy = attempt.rpartition("@")[0], f"{self.path}/_pending/{attempt}"
-            if self._seal(copy).exists() and not self.has_applied(name):
-                self.replace(self.spark.read.schema(self.schema).parquet(copy))
-                self._receipt(name).touch()
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, replacing the stored rows with the same key."""
+        """Finish a rewrite that stopped after all its rows were written."""
+        for attempt in self._unfinished():
+            self._swap_in(attempt)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        name: str | None = None,
+        partitions: Sequence | None = None,
+        superseded: DataFrame | None = None,
+    ) -> None:
+        """Insert ``rows`` in place of the stored rows with the same key.
+
+        With ``superseded``, the stored rows that match its columns go instead. Pass the
+        ``partitions`` that ``rows`` fall in if they are known.
+        """
         self.recover()
-        stored = self.read_partitions(self.partitions_of(rows))
-        others = stored.join(rows.select(*self.key), list(self.key), "left_anti")
-        self.rewrite(others.unionByName(rows.select(self.schema.names)))
+        stored = self.read_partitions(partitions or self.partitions_of(rows))
+        superseded = rows.select(*self.key) if superseded is None else superseded
+        others = stored.join(superseded, superseded.columns, "left_anti")
+        self.rewrite(others.unionByName(rows.select(self.schema.names)), name)
 
     def file_totals(self) -> DataFrame:
         """The number of data files and their bytes, per partition."""
@@ -184,33 +242,47 @@ class PartitionedTable(Table, ABC):
 
     def _folders(self) -> dict[str, str]:
         """The stored partitions' values, as text, and their folders."""
+        self._require_whole()
         prefix = f"{self.partition_column}="
         return {
             name.removeprefix(prefix): f"{self.path}/{name}"
-            for name in SharedPath(self.spark, self.path).names()
+            for name in self._root().names()
             if name.startswith(prefix)
         }
 
-    def _seal(self, copy: str) -> SharedPath:
-        """Marks a copy as complete. Clusters often turn Spark's own ``_SUCCESS`` marker off."""
-        return SharedPath(self.spark, f"{copy}/_COMPLETE")
+    def _unfinished(self) -> list[SharedPath]:
+        return [
+            attempt
+            for attempt in SharedPath(self.spark, f"{self.path}/_pending").data_entries()
+            if attempt.child(_SEAL).exists() and not self.has_applied(_rewrite_name(attempt))
+        ]
+
+    def _require_whole(self) -> None:
+        if self._unfinished():
+            raise UnfinishedRewrite(f"{self.path} is half rewritten; the next job finishes it")
+
+    def _swap_in(self, attempt: SharedPath) -> None:
+        """A folder that is still in ``attempt`` has not been swapped, so this can be repeated."""
+        root = self._root()
+        replaced = root.child(f"_replaced/{attempt.name}")
+        replaced.make_folder()
+        for folder in attempt.data_entries():
+            current = root.child(folder.name)
+            if current.exists():
+                current.move_to(replaced.child(folder.name))
+            folder.move_to(current)
+        self._receipt(_rewrite_name(attempt)).touch()
 
     def _receipt(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_applied/{name}")
 
-    def _write(self, rows: DataFrame, mode: str, layout: Layout | None) -> None:
+    def _writer(self, rows: DataFrame, layout: Layout | None) -> DataFrameWriter:
         apply_defaults(rows.sparkSession)
         column = self.partition_column
         rows = rows.select(*self.schema.names, self.partition_value().alias(column))
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         rows = layout(rows) if layout else rows.hint("rebalance", column)
-        (
-            rows.sortWithinPartitions(column, *self.key)
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .parquet(self.path)
-        )
+        return rows.sortWithinPartitions(column, *self.key).write.partitionBy(column)
 
 
 @dataclass(frozen=True)
@@ -223,15 +295,18 @@ class DayTable(PartitionedTable):
     def partition_value(self) -> Column:
         return utc_day(self.time_column)
 
+    def days(self, span: Span) -> list[str]:
+        """The stored days that ``span`` touches, oldest first."""
+        return sorted(filter(span.touches, self._folders()), key=day_number)
+
+    def day_versions(self, span: Span) -> dict[str, str]:
+        root = self._root()
+        folders = {day: root.child(f"{self.partition_column}={day}") for day in self.days(span)}
+        return {day: folder.version() for day, folder in folders.items()}
+
     def read_span(self, span: Span) -> DataFrame:
         """The rows inside ``span``. Days that it does not touch are not opened."""
-        # A year outside Python's range is signed or zero. The filter alone judges such days.
-        days = [
-            day
-            for day in self._folders()
-            if day < date.min.isoformat() or span.touches(date.fromisoformat(day))
-        ]
-        return self.read_partitions(days).where(span.contains(self.time_column))
+        return self.read_partitions(self.days(span)).where(span.contains(self.time_column))
 
     def read_days(self, days: Sequence[date | str]) -> DataFrame:
         return self.read_partitions(days)

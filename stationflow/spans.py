@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import calendar
 from dataclasses import dataclass
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, timezone
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stationflow.functions.instants import HOUR
+from stationflow.functions.instants import DAY, HOUR
+
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+HOURS_PER_DAY = DAY // HOUR
 
 
 def utc(instant: datetime | str) -> datetime:
@@ -32,6 +36,11 @@ def months_before(instant: datetime, months: int) -> datetime:
     return instant.replace(year=year, month=month + 1, day=min(instant.day, last_day))
 
 
+def day_number(day: date | str) -> int:
+    """The days since 1970, also for a day as Spark writes it in a year that Python lacks."""
+    return int(np.datetime64(day, "D").astype(np.int64))
+
+
 def _hour_start(instant: datetime) -> datetime:
     return instant.replace(minute=0, second=0, microsecond=0)
 
@@ -63,14 +72,23 @@ class Span:
             raise ValueError(f"[{self.start}, {self.end}) holds no whole hour")
         return Span(start, end)
 
-    def touches(self, day: date) -> bool:
-        starts_later = self.start and self.start.date() > day
-        ends_earlier = self.end and self.end <= datetime.combine(day, time.min, timezone.utc)
+    def touches(self, day: date | str) -> bool:
+        midnight = day_number(day) * DAY
+        starts_later = self.start and self.start - EPOCH >= midnight + DAY
+        ends_earlier = self.end and self.end - EPOCH <= midnight
         return not (starts_later or ends_earlier)
 
-    def cut_days(self) -> list[date]:
-        """The days that lie partly inside the span and partly outside."""
-        return [edge.date() for edge in (self.start, self.end) if edge and edge.time() != time.min]
+    def days(self) -> list[date]:
+        """The days that the span touches. It must have both bounds."""
+        first, last = self.start.date(), (self.end - datetime.resolution).date()
+        return [first + later * DAY for later in range((last - first).days + 1)]
+
+    def hours_of(self, day: date | str) -> range:
+        """Which of a day's hours, counted from 0, lie wholly inside the span."""
+        midnight = day_number(day) * DAY
+        first = -((midnight - (self.start - EPOCH)) // HOUR) if self.start else 0
+        end = (self.end - EPOCH - midnight) // HOUR if self.end else HOURS_PER_DAY
+        return range(max(first, 0), min(end, HOURS_PER_DAY))
 
 
 ALL_TIME = Span()

@@ -8,25 +8,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stationflow.functions.instants import HOUR, floor_to
+from stationflow.functions.instants import DAY, HOUR, floor_to, micros, shifted
 from stationflow.functions.limits import Limits
 from stationflow.operators.summaries import extent
 from stationflow.operators.temporal import merge_intervals
 from stationflow.schemas import BIGINT, DOUBLE, GUST, INSTANT, schema
-from stationflow.sources.tables import StationTable
-from stationflow.streaming.sinks import fold_into
+from stationflow.scratch import Scratch
+from stationflow.sources.tables import DayTable
+from stationflow.streaming.sinks import Revision, fold_into
 
 EPISODES = schema(
     location_id=BIGINT, first_at=INSTANT, last_at=INSTANT, n_readings=BIGINT, max_gust=DOUBLE
 )
+_EPISODE_KEY = ["location_id", "first_at"]
 
 
-def episode_table(spark: SparkSession, path: str) -> StationTable:
-    return StationTable(spark, path, EPISODES, ["location_id", "first_at"])
+class EpisodeTable(DayTable):
+    """An episode is stored under every day that it touches, so a day's folder has all of them."""
+
+    def read(self) -> DataFrame:
+        """Each episode once."""
+        return super().read().where(F.col("midnight") <= F.col("first_at")).drop("midnight")
+
+
+def episode_table(spark: SparkSession, path: str) -> EpisodeTable:
+    return EpisodeTable(spark, path, schema(EPISODES, midnight=INSTANT), _EPISODE_KEY, "midnight")
+
+
+def _per_day(episodes: DataFrame, reach: timedelta = timedelta(0)) -> DataFrame:
+    """Each episode with the ``midnight`` of every day that it touches or comes within reach of."""
+    first, last = floor_to(shifted("first_at", -reach), DAY), shifted("last_at", reach)
+    midnights = F.sequence(F.unix_micros(first), F.unix_micros(last), F.lit(micros(DAY)))
+    return episodes.withColumn("midnight", F.explode(F.transform(midnights, F.timestamp_micros)))
 
 
 def maintain_gust_episodes(
-    table: StationTable,
+    table: EpisodeTable,
     readings: DataFrame,
     limits: Limits,
     strong_ms: float = 20.0,
@@ -40,9 +57,15 @@ def maintain_gust_episodes(
         strongest = F.max(GUST).alias("max_gust")
         return batch.groupBy("location_id", period).agg(*extent(), strongest).drop("period")
 
-    def combine(pieces: DataFrame) -> DataFrame:
+    def revise(pieces: DataFrame, scratch: Scratch) -> Revision:
+        reached = _per_day(pieces, lull)
+        stored = table.read_days(table.partitions_of(reached))
+        nearby = stored.join(reached, ["location_id", "midnight"], "left_semi")
+        nearby = nearby.select(EPISODES.names).distinct()
         totals = F.sum("n_readings").alias("n_readings"), F.max("max_gust").alias("max_gust")
-        return merge_intervals(pieces, ["location_id"], lull, *totals)
+        merged = merge_intervals(nearby.unionByName(pieces), ["location_id"], lull, *totals)
+        rows = scratch.keep(_per_day(merged))
+        return Revision(rows, table.partitions_of(rows), nearby.select(_EPISODE_KEY))
 
     strong = readings.where(limits.are_plausible(GUST) & (F.col(GUST) >= strong_ms))
-    return fold_into(table, strong.select("location_id", "observed_at", GUST), summarise, combine)
+    return fold_into(table, strong.select("location_id", "observed_at", GUST), summarise, revise)

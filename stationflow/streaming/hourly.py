@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stationflow.operators.rollup import hourly_averages
 from stationflow.schemas import BIGINT, DOUBLE, HOURLY, MEASURES, STATION_HOUR, schema
+from stationflow.scratch import Scratch
 from stationflow.sources.tables import DayTable
-from stationflow.streaming.sinks import fold_into
+from stationflow.streaming.sinks import Revision, fold_into
 
 # Beside each mean lie its sum and count, from which later readings revise it.
 RUNNING_HOURLY = schema(
@@ -36,5 +37,11 @@ def _combine(hours: DataFrame) -> DataFrame:
 
 
 def maintain_hourly_averages(table: DayTable, readings: DataFrame) -> DataStreamWriter:
-    """Fold each batch of readings into a ``running_hourly_table``, rewriting only its days."""
-    return fold_into(table, readings, _summarise, _combine)
+    """Fold each batch into a ``running_hourly_table``. Only its own station-hours are combined."""
+
+    def revise(hours: DataFrame, _: Scratch) -> Revision:
+        days, keys = table.partitions_of(hours), hours.select(STATION_HOUR)
+        affected = table.read_days(days).join(keys, STATION_HOUR, "left_semi")
+        return Revision(_combine(affected.unionByName(hours)), days, keys)
+
+    return fold_into(table, readings, _summarise, revise)

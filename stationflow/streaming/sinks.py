@@ -7,6 +7,7 @@ copied, restored and dropped together.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,6 +16,14 @@ from stationflow.scratch import Scratch
 from stationflow.sources.tables import PartitionedTable, Table
 
 
+class Revision(NamedTuple):
+    """New rows for a table, the partitions they fall in, and the keys of the rows they replace."""
+
+    rows: DataFrame
+    partitions: list[str]
+    superseded: DataFrame
+
+
 def each_batch(
     stream: DataFrame, table: Table, job: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
@@ -37,13 +46,13 @@ def fold_into(
     table: PartitionedTable,
     stream: DataFrame,
     summarise: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
+    revise: Callable[[DataFrame, Scratch], Revision],
 ) -> DataStreamWriter:
     """Use ``table`` itself as the state of an aggregation that can never be closed.
 
-    ``summarise`` turns a batch into rows of the table, and ``combine`` merges those with the
-    stored rows of the same partitions. Each batch is one named rewrite, so a batch that comes
-    again is finished or skipped but never added twice.
+    ``summarise`` reduces a batch, and ``revise`` merges that with the stored rows that it affects.
+    Each batch is one named rewrite, so a batch that comes again is finished or skipped but never
+    added twice.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -52,8 +61,8 @@ def fold_into(
         if table.has_applied(name):
             return
         with Scratch(table.spark) as scratch:
-            summary = scratch.keep(summarise(batch))
-            stored = table.read_partitions(table.partitions_of(summary))
-            table.rewrite(combine(stored.unionByName(summary)), name)
+            rows, partitions, superseded = revise(scratch.keep(summarise(batch)), scratch)
+            if partitions:
+                table.upsert(rows, name, partitions, superseded)
 
     return each_batch(stream, table, "fold", fold)
