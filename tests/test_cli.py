@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from stationflow import schemas
 from stationflow.cli import API_KEY_VARIABLE, main
 from stationflow.jobs import export
+from stationflow.scratch import shared_folder
 from stationflow.sources.database import embedded_database
 from tests.builders import arrow_table, column, document, reading, response
 
@@ -41,17 +43,21 @@ def test_from_orders_and_staged_rows_to_a_database(spark, tmp_path):
     recorded = ["--recorded", table("responses", [response(1, document([0]), request_id=1)])]
     rows = [reading(10 * pos, batch_id=1, pos=pos, dd_10=7.0) for pos in (0, 1)]
     staged = table("staged_readings", rows)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    earlier_tables = set(shared.iterdir())
     with embedded_database(spark) as database:
         commands = [
             ["fetch", orders, landing, *recorded],
             ["stream", store, f"{landing}/bodies", "--once"],
             ["daily", store, "--start", start, "--requests", orders, *recorded],
+            ["backfill", store, orders, *recorded],
             ["insert", store, staged],
             ["merge", store, staged],
             ["export", store, database.url],
         ]
         assert [main(command, spark) for command in commands] == [0] * len(commands)
         assert column(database.read(export.READINGS, (1, 1)), "dd_10") == [7.0, 7.0]
+    assert set(shared.iterdir()) == earlier_tables
 
 
 def test_a_query_runs_by_name(spark, sample_dir, tmp_path):

@@ -6,17 +6,34 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow import schemas
+from stationflow.jobs import daily
 from stationflow.jobs.compaction import compact_days
-from stationflow.jobs.daily import load_day
+from stationflow.jobs.daily import backfill, load_day
 from stationflow.jobs.ingest import FaultyResponses, Load, ingest
 from stationflow.jobs.refresh import refresh_changed_days
+from stationflow.jobs.setup import create_store
 from stationflow.operators.constraints import constraint_violations
-from stationflow.plans.loading.queries import ingest_strict
+from stationflow.operators.rollup import hourly_averages
+from stationflow.plans.loading.queries import ingest_overlapping_runs, ingest_strict
 from stationflow.scratch import Scratch
+from stationflow.sources.inputs import Inputs
 from stationflow.sources.service import RecordedService
 from stationflow.spans import ALL_TIME, Span, utc_now
-from tests.builders import column, document, frame, minute, records, response, responses
+from tests.builders import (
+    column,
+    document,
+    frame,
+    minute,
+    reading,
+    records,
+    response,
+    responses,
+    station,
+)
 from tests.comparison import assert_same_rows, sql_result
+from tests.crashes import dying_at_move, leave_finished_task
+
+START = "2025-02-17T00:00:00Z"
 
 
 def test_strict_load_of_whole_tables(spark, data_dir):
@@ -54,7 +71,7 @@ def test_a_faulty_response_writes_nothing_and_stops_no_other(spark, store):
     assert column(store.stations.read(), "x_coordinate") == [5.18]
     assert store.scan_readings().count() == 3
     quarantined = store.failed_responses.read().collect()
-    assert quarantined == [(1, "bad_record", 200, json.dumps(bodies[0]))]
+    assert quarantined == [("response", 1, "bad_record", 200, json.dumps(bodies[0]))]
 
 
 def test_times_at_the_ends_of_the_calendar_stop_no_job(spark, store):
@@ -80,7 +97,7 @@ def test_lenient_load_quarantines_each_problem_once(spark, store):
         ingest(store, batch, lenient=True)
     assert column(store.scan_readings(), "dd_10") == [None, None]
     assert column(store.stations.read(), "station_code") == [None]
-    assert store.failed_responses.read().collect() == [(2, "not_json", 200, "not JSON")]
+    assert store.failed_responses.read().collect() == [("response", 2, "not_json", 200, "not JSON")]
     assert store.invalid_times.read().collect() == [(1, 1, "noon")]
     assert sorted(store.bad_cells.read().collect()) == [
         (1, 0, "dd_10", "string", '" 4,5"'),
@@ -120,3 +137,72 @@ def test_a_rerun_of_a_day_inserts_nothing(spark, store):
     assert load_day(store, *arguments, start).collect() == [("a", 3, 1, 6, 3)]
     assert load_day(store, *arguments, start).collect() == [("a", 3, 1, 6, 0)]
     assert column(store.scan_readings(), "dd_10") == [1, 1, 1]
+
+
+@pytest.mark.parametrize(
+    ("table", "n_published"), [("stations", 0), ("readings", 1), ("failed_responses", 0)]
+)
+def test_a_load_that_dies_amid_a_write_doubles_nothing(
+    spark, store, monkeypatch, table, n_published
+):
+    batch = responses(spark, *[document([0, 1440, 2880], x=x) for x in (1.0, 2.0)], "not JSON")
+    with dying_at_move(monkeypatch, getattr(store, table).path, n_published):
+        ingest(store, batch)
+    leave_finished_task(getattr(store, table).path)
+
+    ingest(store, batch)
+    assert column(store.stations.read(), "location_id") == [1, 2]
+    assert column(store.scan_readings(), "location_id") == [1, 1, 1, 2, 2, 2]
+    assert column(store.failed_responses.read(), "response_id") == [3]
+
+
+def test_a_setup_stores_no_reading_before_its_station(spark, store, monkeypatch):
+    stations = frame(spark, schemas.LOCATIONS, [station(1, 5.0, 52.0)])
+    with dying_at_move(monkeypatch, store.stations.path, 0):
+        create_store(spark, store.path, stations, frame(spark, schemas.READINGS, [reading(0)]))
+    assert not store.readings.has_files()
+
+
+def test_overlapping_loads_lose_and_double_nothing(spark, awkward_dir):
+    found = ingest_overlapping_runs(spark, awkward_dir).toArrow()
+    expected = sql_result("station_days_after_load", awkward_dir)
+    assert_same_rows(found.drop_columns("location_id"), expected)
+    stations = spark.createDataFrame(found).select(*schemas.POINT, "location_id")
+    stations = stations.union(Inputs(spark, awkward_dir).locations()[stations.columns]).distinct()
+    assert stations.count() == stations.select("location_id").distinct().count()
+    assert stations.count() == stations.select(schemas.POINT).distinct().count()
+
+
+def orders_for(spark, *codes):
+    rows = [{"request_id": n, "station_code": c, "start_datetime": START} for n, c in codes]
+    return frame(spark, schemas.REQUESTS, rows)
+
+
+def test_failed_runs_keep_their_reason_beside_responses_with_the_same_id(spark, store):
+    ingest(store, responses(spark, "not JSON"))
+    loop = response(7, None, 302, request_id=1, redirect_id=7)
+    answers = [loop, response(8, "", 500, request_id=3)]
+    service = RecordedService(frame(spark, schemas.RESPONSES, answers))
+    load_day(store, orders_for(spark, (1, "a"), (2, "a"), (3, "a")), service, START)
+
+    reasons = ["too_many_redirects", "no_answer", "http_error"]
+    assert column(store.run_log.read(), "outcome", "response_id") == reasons
+    quarantined = column(store.failed_responses.read(), "fault", "id_kind", "response_id")
+    assert quarantined == [*reasons, "not_json"]
+
+
+def test_a_backfill_refreshes_the_hours_of_one_that_stopped(spark, store, monkeypatch):
+    ingest(store, responses(spark, document([0], x=9.0, code="other"), document([0], value=7)))
+    whole_day = response(1, document(range(0, 1440, 10)), request_id=1)
+    service = RecordedService(frame(spark, schemas.RESPONSES, [whole_day]))
+    orders = orders_for(spark, (1, "01234"), (2, ""))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(daily, "refresh_load", None)
+        backfill(store, orders, service)
+
+    runs = backfill(store, orders, service)
+    assert column(runs, "outcome", "request_id") == ["complete", "invalid"]
+    assert column(store.failed_responses.read(), "fault") == ["invalid"]
+    gained = store.scan_readings().where("location_id = 2")
+    assert gained.count() == 144
+    assert_same_rows(store.scan_hourly(), hourly_averages(gained))

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 
 from stationflow import schemas
@@ -11,6 +14,7 @@ from stationflow.jobs.refresh import (
     replay_calls,
 )
 from stationflow.operators.rollup import hourly_averages
+from stationflow.sources.tables import DayTable
 from stationflow.spans import ALL_TIME, Span, months_before, utc
 from tests.builders import column, data_files, frame, minute, reading
 from tests.comparison import assert_same_rows
@@ -87,3 +91,46 @@ def test_replay_reports_refused_calls_and_keeps_uncovered_hours(spark, two_hours
     replay_calls(two_hours, frame(spark, schemas.REFRESH_CALLS, calls))
     assert directions(two_hours) == [180, 90, 1]
     assert column(two_hours.refused_calls.read(), "call_id") == [2]
+
+
+@pytest.mark.parametrize("refresh", [refresh_changed, refresh_changed_days])
+def test_a_correction_is_found_whatever_its_load_time(spark, store, refresh):
+    first = reading(0, dd_10=1.0, inserted_at=minute(5))
+    add(store, first, reading(10, inserted_at=minute(900)))
+    refresh_window(store, ALL_TIME)
+    store.readings.upsert(frame(spark, schemas.READINGS, [first | {"dd_10": 9.0}]))
+    assert refresh(store, ALL_TIME) == ["2025-02-17"]
+    assert directions(store) == [9]
+
+
+@pytest.mark.parametrize("publish", [False, True])
+def test_the_recurring_refresh_neither_reads_nor_rewrites_a_quiet_day(two_hours, publish):
+    add(two_hours, reading(-3000, dd_10=5.0))
+    run = partial(refresh_trailing, two_hours, publish=publish)
+    assert run(utc("2025-02-17T13:30")) == ["2025-02-14", "2025-02-17"]
+    tables = two_hours.readings, two_hours.hourly
+    quiet = {file for table in tables for file in data_files(f"{table.path}/obs_day=2025-02-14")}
+    for file in quiet:
+        file.write_bytes(b"unreadable on purpose")
+
+    assert run(utc("2025-02-17T13:40")) == []
+    assert run(utc("2025-02-17T14:00")) == ["2025-02-17"]
+    add(two_hours, reading(-1000, inserted_at=utc("2025-02-17T14:15")))
+    run(utc("2025-02-17T14:10"))
+    assert two_hours.hourly.read_days(["2025-02-16"]).isEmpty()
+    assert run(utc("2025-02-17T14:20")) == ["2025-02-16"]
+    assert run(utc("2025-02-17T14:20")) == []
+    assert len(quiet) == 2 and all(file.exists() for file in quiet)
+    assert two_hours.hourly_changes.read().count() == (4 if publish else 0)
+
+
+def test_a_lost_ledger_or_a_stopped_refresh_only_costs_work(two_hours, monkeypatch):
+    at = utc("2025-02-18")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(DayTable, "replace", None)
+        refresh_trailing(two_hours, at, publish=True)
+    assert refresh_trailing(two_hours, at, publish=True) == ["2025-02-17"]
+    Path(two_hours.hourly.path, "_ledger").write_text('{"2025-02')
+    assert refresh_trailing(two_hours, at, publish=True) == []
+    assert directions(two_hours) == [180, 90]
+    assert column(two_hours.hourly_changes.read(), "change_kind") == ["added", "added"]

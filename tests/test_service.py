@@ -46,7 +46,8 @@ def test_live_fetch_calls_once_per_valid_order_and_keeps_the_key_out_of_files(sp
 
     landing = Landing(spark, str(tmp_path / "landing"))
     codes = ["", "gone", "slow", "loop", *[f"0{n}" for n in range(20)]]
-    service = LiveService(BASE_URL, KEY, transport=transport)
+    service = LiveService(BASE_URL, KEY, transport=transport, orders_per_chunk=8)
+    fetch_and_land(orders(spark, *codes[:8]), service, landing)
     report = fetch_and_land(orders(spark, *codes), service, landing)
 
     failures = ["invalid", "http_error", "http_error", "too_many_redirects"]

@@ -7,7 +7,8 @@ import pytest
 from stationflow import schemas
 from stationflow.jobs.setup import create_store
 from stationflow.jobs.staged import insert_new_readings, merge_corrections
-from stationflow.operators.constraints import constraint_violations
+from stationflow.plans.storage.queries import audit_constraints
+from stationflow.scratch import Scratch
 from tests.builders import column, data_files, frame, minute, reading, records, station
 
 NEXT_DAY = 24 * 60
@@ -47,17 +48,18 @@ def test_merge_rewrites_only_days_that_change(spark, stocked):
     files = data_files(unchanged_day)
     rows = staged(spark, reading(0, dd_10=2.0), reading(0), reading(NEXT_DAY, dd_10=math.nan))
 
-    assert column(merge_corrections(stocked, rows, minute(5)), "merge_action") == ["updated"]
-    assert merge_corrections(stocked, rows, minute(6)).isEmpty()
+    with Scratch(spark) as scratch:
+        changes = merge_corrections(stocked, rows, scratch, minute(5))
+        assert column(changes, "merge_action") == ["updated"]
+        assert merge_corrections(stocked, rows, scratch, minute(6)).isEmpty()
     corrected = records(stocked.scan_readings(), "observed_at")[0]
     assert (corrected["dd_10"], corrected["inserted_at"]) == (None, minute(5))
     assert data_files(unchanged_day) == files
 
 
-def test_audit_counts_each_kind_of_violation(spark):
+def test_audit_counts_each_kind_of_violation(spark, tmp_path):
     stations = [station(1, 5.0, 52.0), station(1, 6.0, None), station(2, 5.0, 52.0)]
     readings = [reading(0), reading(0), reading(0, location_id=9), reading(0, observed_at=None)]
-    found = constraint_violations(
-        frame(spark, schemas.LOCATIONS, stations), frame(spark, schemas.READINGS, readings)
-    )
-    assert column(found, "n_violations") == [1] * 6
+    frame(spark, schemas.LOCATIONS, stations).write.parquet(f"{tmp_path}/locations.parquet")
+    frame(spark, schemas.READINGS, readings).write.parquet(f"{tmp_path}/readings.parquet")
+    assert column(audit_constraints(spark, str(tmp_path)), "n_violations") == [1] * 6

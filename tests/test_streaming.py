@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -14,7 +16,8 @@ from stationflow.streaming import gusts, hourly, loading, monitoring
 from stationflow.streaming.inbox import Feed, Inbox, run_stream
 from stationflow.streaming.sinks import each_batch
 from stationflow.streaming.turbine_weather import TurbineWeatherJoin
-from tests.builders import column, document, frame, minute, reading, records, responses
+from tests.builders import column, data_files, document, frame, minute, reading, records, responses
+from tests.crashes import dying_at_move, leave_finished_task
 
 
 @pytest.fixture
@@ -69,6 +72,34 @@ def test_a_late_gust_joins_two_episodes(spark, tmp_path, inbox_of):
     ]
 
 
+def test_a_gust_batch_leaves_distant_days_alone_but_extends_a_long_episode(
+    spark, tmp_path, inbox_of
+):
+    inbox, table = inbox_of(schemas.READINGS), gusts.episode_table(spark, str(tmp_path))
+    job = gusts.maintain_gust_episodes(table, inbox.stream(), Limits())
+    deliver(inbox, job, *[reading(at, fx_10m_10=21.0) for at in (-9000, *range(0, 5000, 50))])
+    distant = data_files(f"{table.path}/obs_day=2025-02-10")
+    deliver(inbox, job, reading(5000, fx_10m_10=30.0))
+    assert distant and data_files(f"{table.path}/obs_day=2025-02-10") == distant
+    deliver(inbox, job, reading(-30, fx_10m_10=22.0))
+    assert [tuple(episode.values()) for episode in records(table.read(), "first_at")] == [
+        (1, minute(-9000), minute(-9000), 1, 21.0),
+        (1, minute(-30), minute(5000), 102, 30.0),
+    ]
+
+
+def test_a_delivery_of_month_old_files_is_loaded(spark, tmp_path, inbox_of):
+    inbox, table = inbox_of(schemas.READINGS), hourly.running_hourly_table(spark, str(tmp_path))
+    job = hourly.maintain_hourly_averages(table, inbox.stream())
+    deliver(inbox, job, reading(0))
+    loaded = data_files(inbox.path)
+    inbox.deliver(frame(spark, schemas.READINGS, [reading(10)]))
+    for file in data_files(inbox.path) - loaded:
+        os.utime(file, (0, time.time() - timedelta(days=30).total_seconds()))
+    deliver(inbox, job, reading(20))
+    assert column(table.read(), "n_readings") == [3]
+
+
 def test_an_older_observation_never_replaces_a_newer_one(spark, tmp_path, inbox_of):
     inbox = inbox_of(schemas.STAGED_READINGS)
     table = monitoring.conditions_table(spark, str(tmp_path))
@@ -93,6 +124,20 @@ def test_feeds_pair_across_midnight_whichever_comes_first(spark, tmp_path, inbox
     assert pairs == [(5.0, minute(-3)), (6.0, minute(-3))]
 
 
+def test_a_batch_that_dies_amid_its_write_doubles_no_pair(spark, tmp_path, inbox_of, monkeypatch):
+    reports, weather = inbox_of(schemas.TURBINE_OUTPUT), inbox_of(schemas.READINGS)
+    turbines = frame(spark, schemas.TURBINES, [{"turbine_id": 7, "location_id": 1}])
+    join = TurbineWeatherJoin(spark, str(tmp_path))
+    job = join.maintain(reports.stream(), weather.stream(), turbines)
+    deliver(weather, job, reading(0), reading(2000))
+    rows = [{"turbine_id": 7, "measured_at": minute(at), "power_kw": 5.0} for at in (1, 2001)]
+    with dying_at_move(monkeypatch, join.pairs.path, 1):
+        deliver(reports, job, *rows)
+    leave_finished_task(join.pairs.path)
+    run_stream(job)
+    assert column(join.pairs.read(), "measured_at") == [minute(1), minute(2001)]
+
+
 def test_ingest_stores_all_readings_but_refreshes_only_the_policy_window(spark, store, inbox_of):
     inbox = inbox_of(schemas.RESPONSES)
     job = loading.ingest_responses(store, inbox.stream(), clock=lambda: minute(13 * 60))
@@ -101,7 +146,7 @@ def test_ingest_stores_all_readings_but_refreshes_only_the_policy_window(spark,
     repeat_last_batch(job, store.readings)
     assert store.scan_readings().count() == 3
     assert column(store.scan_hourly(), "hour_bucket") == [minute(0)]
-    assert store.failed_responses.read().collect() == [(2, "not_json", 200, "not JSON")]
+    assert store.failed_responses.read().collect() == [("response", 2, "not_json", 200, "not JSON")]
 
     loading.catch_up(store, inbox.stream(), clock=lambda: minute(14 * 60))
     assert column(store.scan_hourly(), "hour_bucket") == [minute(0), minute(60)]

@@ -9,14 +9,19 @@ from pathlib import Path
 import pytest
 
 from stationflow import schemas
+from stationflow.jobs import export
 from stationflow.jobs.compaction import compact_days
+from stationflow.jobs.refresh import refresh_window
+from stationflow.jobs.setup import create_store
 from stationflow.plans.storage.queries import compact_day_chunks
 from stationflow.scratch import Scratch, shared_folder
+from stationflow.sources.database import embedded_database
 from stationflow.sources.store import Store
-from stationflow.sources.tables import DayTable
+from stationflow.sources.tables import UnfinishedRewrite
 from stationflow.spans import Span
-from tests.builders import data_files, frame, minute, reading
+from tests.builders import column, data_files, frame, minute, reading, station
 from tests.comparison import assert_same_rows, sql_result
+from tests.crashes import dying_at_move
 
 DAY = 24 * 60
 
@@ -72,17 +77,43 @@ def test_a_large_day_is_compacted_into_several_files(spark, store):
 @pytest.fixture
 def rows_before_crash(fragmented, monkeypatch):
     """The rows of a table whose compaction then dies while it swaps days."""
-    before, real_replace = fragmented.read().toArrow(), DayTable.replace
+    before = fragmented.read().toArrow()
+    with dying_at_move(monkeypatch, fragmented.path, 3):
+        compact_days(fragmented, date.max)
+    assert fragmented.spark.read.parquet(fragmented.path).count() < before.num_rows
+    return before
+
+
+def test_half_a_rewrite_cannot_be_read(fragmented, rows_before_crash):
+    for read in (fragmented.read, lambda: fragmented.read_span(Span(minute(0), minute(9)))):
+        with pytest.raises(UnfinishedRewrite):
+            read()
+
+
+def test_a_refresh_finishes_a_stopped_rewrite_first(store, rows_before_crash):
+    refresh_window(store, Span())
+    assert column(store.hourly.read(), "n_readings") == [3, 3, 3]
 
-    def swap_in_part_and_die(table, rows, layout=None):
-        real_replace(table, rows.limit(1))
-        raise SystemExit
 
-    with monkeypatch.context() as patch, pytest.raises(SystemExit):
-        patch.setattr(DayTable, "replace", swap_in_part_and_die)
+def test_an_export_finishes_a_stopped_rewrite_first(spark, store, rows_before_crash):
+    create_store(spark, store.path, frame(spark, schemas.LOCATIONS, [station(1, 5.0, 52.0)]))
+    with embedded_database(spark) as database:
+        export.export_store(database, store)
+        assert database.read(export.READINGS, (1, 1)).count() == rows_before_crash.num_rows
+
+
+def test_a_rewrite_publishes_the_very_files_that_it_wrote(fragmented, monkeypatch):
+    with dying_at_move(monkeypatch, fragmented.path, 0):
         compact_days(fragmented, date.max)
-    assert fragmented.read().count() < before.num_rows
-    return before
+    written = {path.name for path in Path(fragmented.path).glob("_pending/*/*/*.parquet")}
+    fragmented.recover()
+    assert {path.name for path in data_files(fragmented.path)} == written
+
+
+def test_a_preview_opens_only_the_oldest_days(store, fragmented):
+    preview = store.preview(4)
+    assert column(preview, "observed_at") == [minute(0), minute(1), minute(2), minute(DAY)]
+    assert len({Path(name).parent for name in preview.inputFiles()}) == 2
 
 
 def test_a_restarted_compaction_loses_nothing(fragmented, rows_before_crash):
