@@ -157,7 +157,7 @@ def fit_quality_model(
     fold = F.pmod(F.hash("doc_id"), _N_FOLDS).alias("fold")
     with Scratch(docs.sparkSession) as scratch:
         labelled = labelled_texts(docs, labels, max_labelled)
-        examples = scratch.keep(labelled.select(statistics, "label", fold))
+        examples = scratch.keep(labelled.select(statistics, "label", fold).hint("rebalance"))
         if examples.isEmpty():
             return None
         (spread,) = examples.agg(Summarizer.std(array_to_vector(examples.statistics))).first()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +25,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 N_SHARDS = 24
 
 # The same results stated plainly, for DuckDB over a view named ``documents``.
-HOST_RULE_VERDICTS_SQL = Path(__file__).with_name("host_rule_verdicts.sql").read_text()
-NEAR_DUPLICATE_GROUPS_SQL = Path(__file__).with_name("near_duplicate_groups.sql").read_text()
+HOST_RULE_VERDICTS_SQL = (files(__package__) / "host_rule_verdicts.sql").read_text()
+NEAR_DUPLICATE_GROUPS_SQL = (files(__package__) / "near_duplicate_groups.sql").read_text()
 
 
 def _byte_vocabulary(tokenizer_dir: str | None) -> ByteBpe:

@@ -148,7 +148,7 @@ def fit_toxicity_model(
     spark = docs.sparkSession
     ship_library(spark)
     with Scratch(spark) as scratch:
-        labelled = labelled_texts(docs, labels, max_labelled)
+        labelled = labelled_texts(docs, labels, max_labelled).hint("rebalance")
         examples = scratch.keep(labelled.select(utf8("text").alias("text"), "label"))
         n_clean, n_toxic = examples.agg(*(F.count_if(examples.label == k) for k in (0, 1))).first()
         counts = scratch.keep(
