@@ -1,4 +1,4 @@
-"""b-bit MinHash sketches of word shingles (Li and König, WWW 2010), and a pair's exact test."""
+"""b-bit MinHash sketches of word shingles (Li and König, WWW 2010), and exact tests of links."""
 
 from __future__ import annotations
 
@@ -22,6 +22,7 @@ from stationflow.llm.words import Words
 SKETCH = "n_shingles long, set_key binary, bands array<long>, signature array<long>"
 
 _SHINGLE_BASE = np.uint64(0x9E3779B97F4A7C15)
+_FLAGS_PER_PRODUCT = 4096
 
 
 @dataclass(frozen=True)
@@ -113,10 +114,53 @@ class BbitMinHash:
     def are_linked(self, firsts: pa.BinaryArray, seconds: pa.BinaryArray) -> pa.BooleanArray:
         """Whether each pair of texts reaches the limit, judged on the words and not on hashes."""
         shingles = lru_cache(maxsize=4)(self.shingles)
+        pairs = ((shingles(a.as_py()), shingles(b.as_py())) for a, b in zip(firsts, seconds))
+        return pa.array([self._reaches(len(a & b), len(a) + len(b)) for a, b in pairs], pa.bool_())
 
-        def is_linked(first: set, second: set) -> bool:
-            n_common = len(first & second)
-            return 100 * n_common >= self.min_percent * (len(first) + len(second) - n_common) > 0
+    def merging_links(self, tile: pa.Table) -> pa.Table:
+        """Links between components, enough to join all that a left and a right text connect.
 
-        pairs = ((shingles(a.as_py()), shingles(b.as_py())) for a, b in zip(firsts, seconds))
-        return pa.array([is_linked(*pair) for pair in pairs], pa.bool_())
+        ``tile`` has ``text``, ``component`` and ``is_left``.
+        """
+        texts = tile["text"].combine_chunks().cast(pa.binary())
+        components, is_left = tile["component"].to_numpy(), tile["is_left"].to_numpy()
+        lefts, rights = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+        sets = self.shingle_hashes(texts)
+        sizes = sets.value_lengths().to_numpy().astype(np.int64)
+        n_common = _overlaps(sets, components, lefts, rights)
+
+        merged, links = components.copy(), []
+        for row, column in np.argwhere(self._reaches(n_common, sizes[lefts, None] + sizes[rights])):
+            pair = lefts[row], rights[column]
+            one, other = merged[list(pair)]
+            if one != other and self.are_linked(*(texts[at : at + 1] for at in pair))[0].as_py():
+                merged[merged == one] = other
+                links.append((one, other))
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "partner"])
+
+    def _reaches(self, n_common, n_both):
+        """Whether sets with ``n_both`` members in all, ``n_common`` of them twice, are linked."""
+        return (100 * n_common >= self.min_percent * (n_both - n_common)) & (n_common > 0)
+
+
+def _overlaps(
+    sets: pa.ListArray, components: np.ndarray, lefts: np.ndarray, rights: np.ndarray
+) -> np.ndarray:
+    """How many members each left set shares with each right set of another component.
+
+    These are products of rows of flags, with a column for each member that spans components.
+    """
+    order = np.argsort(sets.values.to_numpy())
+    hashes, rows = sets.values.to_numpy()[order], ragged.row_numbers(sets.offsets.to_numpy())[order]
+    _, starts, n_uses = np.unique(hashes, return_index=True, return_counts=True)
+    owners = components[rows]
+    spans = np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts)
+    rows, offsets = rows[np.repeat(spans, n_uses)], ragged.offsets_for(n_uses[spans])
+
+    n_common = np.zeros((len(lefts), len(rights)), np.int64)
+    for first in range(0, len(offsets) - 1, _FLAGS_PER_PRODUCT):
+        part = offsets[first : first + _FLAGS_PER_PRODUCT + 1]
+        flags = np.zeros((len(sets), len(part) - 1), np.float32)
+        flags[rows[part[0] : part[-1]], ragged.row_numbers(part)] = 1
+        n_common += (flags[lefts] @ flags[rights].T).astype(np.int64)
+    return n_common

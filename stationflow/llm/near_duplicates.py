@@ -1,15 +1,14 @@
 """Groups of near-duplicate documents, found by b-bit MinHash and confirmed on the full texts.
 
 Documents with equal shingle sets are first reduced to one. Those that share a band then meet in a
-*bucket*, and only pairs that could still join two groups are looked at:
+*bucket*. The pairs of a bucket are never listed:
 
-1. Every member is paired with the bucket's lowest id. That settles a bucket of near copies, of any
-   size, with one pair per member.
-2. Where a bucket still holds several groups, each member outside the largest is paired with its
-   most promising partner in another group.
-3. Whatever pairs of different groups then remain are all examined, so no link is lost to a cap.
+1. Every member is paired with the bucket's most central one. That settles a bucket of near copies,
+   of any size, with one pair per member.
+2. Where a bucket still holds several groups, the members that might join another group are compared
+   block against block. That covers every remaining pair, and yields only links that merge groups.
 
-A pair's packed signatures decide whether its texts are worth fetching. The texts decide the link.
+In both steps the packed signatures decide which texts are fetched, and the texts decide the link.
 """
 
 from __future__ import annotations
@@ -28,8 +27,11 @@ from stationflow.operators.ordered import first_per_key
 from stationflow.operators.skew import salted_join
 from stationflow.scratch import Scratch, materialize
 
-# One task compares about this many signatures of a bucket with as many others.
-TILE = 1024
+# One task compares about this many documents with as many others, or fewer if they are long.
+BLOCK = 256
+_SHINGLES_PER_BLOCK = 500_000
+# Beyond so many blocks, comparing a member's signatures costs more than counting its shingles.
+_BLOCKS_IN_A_CROWD = 4
 
 
 def _as_partner(rows: DataFrame, column: str) -> DataFrame:
@@ -41,34 +43,43 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
 
 
+def _in_tiles(
+    left: DataFrame, n_left: Column, right: DataFrame, n_right: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Deal both sides into blocks, and copy each so that any two meet in one ``row, column``."""
+
+    def copies(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
+        dealt = rows.withColumn(own, F.pmod(F.xxhash64("doc_id"), n_own))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+
+    return (
+        copies(left, "row", n_left, "column", n_right),
+        copies(right, "column", n_right, "row", n_left),
+    )
+
+
 @dataclass(frozen=True)
 class _LinkSearch:
     """The search among distinct ``sets``, with the ``texts`` of all that share a bucket."""
 
     minhash: BbitMinHash
-    tile: int
+    block: int
     scratch: Scratch
     sets: DataFrame
     texts: DataFrame
 
     def roots(self, members: DataFrame, known_links: DataFrame) -> DataFrame:
         """Each linked ``node`` with the lowest id that it reaches, as ``root``."""
-        to_lowest = self._promising(members.select("doc_id", "partner").distinct())
-        roots = lowest_connected(self._confirmed(to_lowest).union(known_links))
-        members = members.where("n_members > 2")
-        for best_only in (True, False):
-            members = self._in_mixed_buckets(members.select("bucket", "doc_id"), roots)
-            pairs = self._pairs_across_groups(self._with_shared_count(members))
-            if best_only:
-                best = F.max_by("partner", "estimate").alias("partner")
-                pairs = pairs.groupBy("doc_id").agg(best)
-            pairs = self.scratch.keep(pairs.select("doc_id", "partner").distinct())
-            if pairs.isEmpty():
-                break
-            links = self.scratch.keep(self._confirmed(pairs))
-            if not links.isEmpty():
-                roots = lowest_connected(links.union(roots))
-        return roots
+        to_centres = self._promising(members.select("doc_id", "partner").distinct())
+        roots = lowest_connected(self._confirmed(to_centres).union(known_links))
+
+        beyond_pairs = members.where("n_members > 2").select("bucket", "doc_id")
+        unsettled = self._with_shared_count(self._in_mixed_buckets(beyond_pairs, roots))
+        suspects = self.scratch.keep(self._suspects(unsettled))
+        if suspects.isEmpty():
+            return roots
+        links = self.scratch.keep(self._merging_links(suspects))
+        return roots if links.isEmpty() else lowest_connected(links.union(roots))
 
     def _promising(self, pairs: DataFrame) -> DataFrame:
         signatures = self.sets.select("doc_id", "signature")
@@ -82,7 +93,7 @@ class _LinkSearch:
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         return (
-            salted_join(pairs, _as_partner(self.texts, "text"), "partner")
+            salted_join(pairs, _as_partner(self.texts, "text"), "partner", self.block)
             .join(self.texts, "doc_id")
             .where(batch_function(self.minhash.are_linked, "boolean")("text", "partner_text"))
             .select("doc_id", "partner")
@@ -96,7 +107,7 @@ class _LinkSearch:
             .count()
             .groupBy("bucket")
             .agg(
-                F.max_by("component", "count").alias("main"),
+                F.max_by("component", F.struct("count", "component")).alias("main"),
                 F.sum("count").alias("n_members"),
                 (F.sum("count") - F.max("count")).alias("n_others"),
             )
@@ -111,9 +122,10 @@ class _LinkSearch:
 
         A passage that many unrelated texts quote fills buckets with pairs that are no links. For
         the members of such crowded buckets the shared shingles are counted, which takes linear
-        time, and those with too few for any link leave before pairs are formed.
+        time, and those with too few for any link leave before anything is compared.
         """
-        crowded, n_shingles = F.col("n_others") > self.tile, F.col("n_shingles")
+        crowded = F.col("n_others") > _BLOCKS_IN_A_CROWD * self.block
+        n_shingles = F.col("n_shingles")
         if members.where(crowded).isEmpty():
             return members.withColumn("n_shared", n_shingles)
         hashes = map_texts(self.minhash.shingle_hashes, "array<long>", "text")
@@ -139,38 +151,64 @@ class _LinkSearch:
             .where(100 * n_shared >= self.minhash.min_percent * n_shingles)
         )
 
-    def _pairs_across_groups(self, members: DataFrame) -> DataFrame:
-        """The pairs of different groups in a bucket whose sizes and signatures allow a link.
+    def _suspects(self, members: DataFrame) -> DataFrame:
+        """The members whose size and signature allow a link with another group in a bucket.
 
-        Members of the largest group are never set against each other, and a large bucket is cut
-        into tiles that go to different tasks.
+        Members of the main group are never set against each other, and the first possible partner
+        ends the search in a tile.
         """
-        n_rows, n_columns = (F.ceil(F.col(n) / self.tile) for n in ("n_others", "n_members"))
-        member = F.struct("doc_id", "component", "n_shingles", "n_shared", "signature")
+        own, other, percent = F.col("own"), F.col("other"), self.minhash.min_percent
+        most_common = F.least(own.n_shared, other.n_shared)
+        may_link = (
+            (own.component != other.component)
+            & ((100 + percent) * most_common >= percent * (own.n_shingles + other.n_shingles))
+            & (self.minhash.estimate(own.signature, other.signature) >= self.minhash.least_estimate)
+        )
+        member = F.struct("main", "doc_id", "component", "n_shingles", "n_shared", "signature")
+        tile = ["bucket", "row", "column"]
+
+        def with_partner(rows: DataFrame, n_rows: str, among: DataFrame, n_among: str) -> DataFrame:
+            n_left, n_right = (F.ceil(F.col(n) / self.block) for n in (n_rows, n_among))
+            left, right = (
+                side.select(*tile, member.alias(role)).repartition(*tile)
+                for side, role in zip(_in_tiles(rows, n_left, among, n_right), ("own", "other"))
+            )
+            same_tile = [F.expr(f"l.{name} = r.{name}") for name in tile]
+            return left.alias("l").join(right.alias("r"), [*same_tile, may_link], "left_semi")
 
-        def one_of(n_tiles: Column) -> Column:
-            return F.pmod(F.xxhash64("doc_id"), n_tiles)
+        others, mains = members.where("component <> main"), members.where("component = main")
+        return (
+            with_partner(others, "n_others", members, "n_members")
+            .union(with_partner(mains, "n_members", others, "n_others"))
+            .select("own.main", "own.doc_id", "own.component", "own.n_shingles")
+            .distinct()
+        )
 
-        def each_of(n_tiles: Column) -> Column:
-            return F.explode(F.sequence(F.lit(0), n_tiles - 1))
+    def _merging_links(self, suspects: DataFrame) -> DataFrame:
+        """Compare the texts of the suspects around each main group, once for all its buckets."""
 
-        tile = ["bucket", "row", "column"]
-        others = members.where("component <> main")
-        others = others.select("bucket", one_of(n_rows), each_of(n_columns), member, "main")
-        everyone = members.select("bucket", each_of(n_rows), one_of(n_columns), member)
-        others, everyone = others.toDF(*tile, "own", "main"), everyone.toDF(*tile, "other")
+        def n_blocks(counted: Column) -> Column:
+            n_shingles = F.sum(F.when(counted, F.col("n_shingles")))
+            n_docs = F.count_if(counted)
+            wanted = F.greatest(n_docs / self.block, n_shingles / _SHINGLES_PER_BLOCK)
+            return F.least(F.ceil(wanted), n_docs)
 
-        own, other, percent = F.col("own"), F.col("other"), self.minhash.min_percent
-        most_common = F.least(own.n_shared, other.n_shared)
-        estimate = self.minhash.estimate(own.signature, other.signature)
+        is_other = F.col("component") != F.col("main")
+        sizes = suspects.groupBy("main").agg(
+            F.count("*").alias("n_suspects"),
+            n_blocks(is_other).alias("n_left"),
+            n_blocks(F.lit(True)).alias("n_right"),
+        )
+        sized = salted_lookup(suspects, self.scratch.keep(sizes), "main", "n_suspects", "doc_id")
+        rows = sized.join(self.texts, "doc_id")
+        left, right = _in_tiles(rows.where(is_other), F.col("n_left"), rows, F.col("n_right"))
+        minhash = self.minhash
         return (
-            others.repartition(*tile)
-            .join(everyone.repartition(*tile), tile)
-            .where((other.component == F.col("main")) | (other.component > own.component))
-            .where((100 + percent) * most_common >= percent * (own.n_shingles + other.n_shingles))
-            .where(estimate >= self.minhash.least_estimate)
-            .select(own.doc_id, other.doc_id, estimate)
-            .toDF("doc_id", "partner", "estimate")
+            left.withColumn("is_left", F.lit(True))
+            .unionByName(right.withColumn("is_left", F.lit(False)))
+            .select("main", "row", "column", "is_left", "component", "text")
+            .groupBy("main", "row", "column")
+            .applyInArrow(lambda tile: minhash.merging_links(tile), "doc_id long, partner long")
         )
 
 
@@ -192,15 +230,24 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _bucket_members(sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``doc_id`` in a ``bucket`` of ``n_members``, except the lowest, which is ``partner``."""
+    """Each ``doc_id`` in each ``bucket`` that it shares, with the bucket's ``n_members``."""
     banded = sets.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = scratch.keep(
-        banded.groupBy("bucket")
-        .agg(F.min("doc_id").alias("partner"), F.count("*").alias("n_members"))
-        .where("n_members > 1")
-    )
-    members = salted_lookup(banded, shared, "bucket", "n_members", deal_by="doc_id", how="inner")
-    return scratch.keep(members.where("doc_id <> partner"))
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("n_members"))
+    shared = scratch.keep(sizes.where("n_members > 1"))
+    return scratch.keep(salted_lookup(banded, shared, "bucket", "n_members", "doc_id", "inner"))
+
+
+def _with_centre(members: DataFrame, company: DataFrame, scratch: Scratch) -> DataFrame:
+    """All members but each bucket's centre, which is their ``partner``.
+
+    The centre has the most ``company`` over all its buckets. Among edited copies that is the least
+    edited one, to which the others are most similar.
+    """
+    centre = F.max_by("doc_id", F.struct("company", "doc_id")).alias("partner")
+    buckets = members.join(company, "doc_id").groupBy("bucket", "n_members").agg(centre)
+    rows = members.select("bucket", "doc_id")
+    found = salted_lookup(rows, scratch.keep(buckets), "bucket", "n_members", "doc_id", "inner")
+    return scratch.keep(found.where("doc_id <> partner"))
 
 
 def _links_by_id(sketches: DataFrame, sets: DataFrame) -> DataFrame:
@@ -213,7 +260,7 @@ def _links_by_id(sketches: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def find_near_duplicates(
-    docs: DataFrame, minhash: BbitMinHash = BbitMinHash(), tile: int = TILE
+    docs: DataFrame, minhash: BbitMinHash = BbitMinHash(), block: int = BLOCK
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -221,18 +268,18 @@ def find_near_duplicates(
     kept. Words are runs of characters other than ASCII white space, with A to Z in lower case. A
     null, empty or blank text has no shingles and no links. Nor has a row without an id, which is
     kept with a null component. Rows with the same id are one document, linked through any of its
-    texts. Other columns are ignored, and ``tile`` changes only the plan.
+    texts. Other columns are ignored, and ``block`` changes only the plan.
     """
     with Scratch(docs.sparkSession) as scratch:
         sketches = scratch.keep(_sketches(docs, minhash))
         sets = scratch.keep(_distinct_sets(sketches))
         members = _bucket_members(sets, scratch)
-        wanted = members.select(F.explode(F.array("doc_id", "partner")).alias("doc_id")).distinct()
+        company = scratch.keep(members.groupBy("doc_id").agg(F.sum("n_members").alias("company")))
         texts = docs.select("doc_id", utf8("text").alias("text"))
-        texts = scratch.keep(texts.join(scratch.keep(wanted), "doc_id", "left_semi").distinct())
+        texts = scratch.keep(texts.join(company, "doc_id", "left_semi").distinct())
 
-        search = _LinkSearch(minhash, tile, scratch, sets, texts)
-        roots = search.roots(members, _links_by_id(sketches, sets))
+        search = _LinkSearch(minhash, block, scratch, sets, texts)
+        roots = search.roots(_with_centre(members, company, scratch), _links_by_id(sketches, sets))
         groups = scratch.keep(_with_component(sets, roots)["set_key", "n_copies", "component"])
         rows = salted_lookup(sketches, groups, "set_key", "n_copies", deal_by="doc_id")
         component = F.coalesce("component", "doc_id")

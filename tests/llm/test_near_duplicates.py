@@ -48,15 +48,20 @@ def sketched(texts: list[str], field: str, bits: int = 2) -> list:
 
 
 @pytest.fixture
-def pairs_read(monkeypatch) -> list[int]:
-    """Collects how many pairs each step confirms on their texts."""
-    counts, confirmed = [], near_duplicates._LinkSearch._confirmed
+def texts_read(monkeypatch) -> Counter:
+    """Collects for how many pairs or suspects each step fetches texts."""
+    counts = Counter()
 
-    def counting(search, pairs):
-        counts.append(pairs.count())
-        return confirmed(search, pairs)
+    def counted(step):
+        def counting(search, rows):
+            counts[step.__name__] += rows.count()
+            return step(search, rows)
 
-    monkeypatch.setattr(near_duplicates._LinkSearch, "_confirmed", counting)
+        return counting
+
+    search = near_duplicates._LinkSearch
+    for step in (search._confirmed, search._merging_links):
+        monkeypatch.setattr(search, step.__name__, counted(step))
     return counts
 
 
@@ -98,8 +103,8 @@ def test_query_equals_its_sql(spark, sample_dir):
     assert_same_rows(queries.near_duplicate_groups(spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize("tile", [4, 1024])
-def test_chains_limits_and_crowds_near_the_limit_equal_brute_force(spark, tile):
+@pytest.mark.parametrize("block", [4, 256])
+def test_chains_limits_and_crowds_near_the_limit_equal_brute_force(spark, block):
     draw, base, passage = random.Random(0), prose(150, 1), prose(90, 2)
     texts = [
         *(numbered(10 * step, 10 * step + 100) for step in range(30)),
@@ -109,18 +114,19 @@ def test_chains_limits_and_crowds_near_the_limit_equal_brute_force(spark, tile):
         *["Two words", "two\tWORDS", "two words more", "É", "é"],
     ]
     draw.shuffle(texts)
-    found = find_near_duplicates(corpus(spark, texts), tile=tile)
+    found = find_near_duplicates(corpus(spark, texts), block=block)
     assert sorted(found.collect()) == plain_groups(texts)
 
 
-def test_large_groups_and_a_common_passage_cost_few_pairs(spark, pairs_read):
+def test_large_groups_and_a_common_passage_cost_little(spark, texts_read):
     base, passage = prose(200, 1), prose(120, 2)
     near = [reworded(base, [k % 200], k) for k in range(1500)]
     quoting = [f"{passage} {numbered(100 * k, 100 * k + 30)}" for k in range(600)]
     docs = corpus(spark, [*near, *[prose(60, 3)] * 1500, *quoting])
-    sizes = find_near_duplicates(docs, tile=32).groupBy("component_id").count().collect()
+    sizes = find_near_duplicates(docs, block=8).groupBy("component_id").count().collect()
     assert dict(sizes) == {0: 1500, 1500: 1500} | dict.fromkeys(range(3000, 3600), 1)
-    assert sum(pairs_read) < 4 * docs.count()
+    assert texts_read.total() < 4 * docs.count()
+    assert texts_read["_merging_links"] < 100
 
 
 def test_odd_rows(spark, odd_docs):
