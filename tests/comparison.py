@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationflow.plans.catalog import sql_statement
 
+# The promised columns and key of each query, stated apart from both its code and its SQL.
+LAYOUTS = json.loads(Path(__file__).with_name("result_layouts.json").read_text())
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -30,6 +35,15 @@ def sql_groups(name: str, data_dir: str) -> dict:
     return dict(zip(*sql_result(name, data_dir).to_pydict().values()))
 
 
+def assert_promised_layout(name: str, result: pa.Table) -> None:
+    if name in LAYOUTS:
+        fields = from_arrow_schema(result.schema)
+        columns = [f"{field.name} {field.dataType.simpleString()}" for field in fields]
+        assert ", ".join(columns) == LAYOUTS[name]["columns"]
+        keys = result.group_by(LAYOUTS[name]["key"].split(", ")).aggregate([])
+        assert keys.num_rows == result.num_rows
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     """Sort by exact columns first, so that noise in computed doubles cannot reorder rows."""
     is_computed = {

@@ -188,14 +188,15 @@ def test_anomaly_scores_single_out_planted_faults(spark):
     wave = np.sin(np.arange(n_slots) / 20)
     wind = 8 + 2 * wave + rng.normal(0, 0.8, (n_stations, n_slots))
     temperature = 5 + 3 * wave + rng.normal(0, 0.15, (n_stations, n_slots))
-    # Made-up faults, all within any fixed range: a spike, a bias, a frozen vane and a low gust.
+    # Made-up faults, all within any fixed range: a spike, a bias, two frozen sensors, a low gust.
     temperature[0, 50] += 3
     temperature[1] += 4
     wind[2, 55:95] = 8.0
+    temperature[4, 18:42] = temperature[4, 18]
     gust = 1.5 * wind
     gust[3, 70] = 0.5
     faulty = np.zeros(wind.shape, bool)
-    faulty[0, 50] = faulty[1] = faulty[2, 60:90] = faulty[3, 70] = True
+    faulty[0, 50] = faulty[1] = faulty[2, 60:90] = faulty[3, 70] = faulty[4, 18:42] = True
 
     rows = [
         reading(10 * t, s, **{WIND: wind[s, t], GUST: gust[s, t], TEMPERATURE: temperature[s, t]})

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from stationflow.plans.catalog import all_queries, sql_statement
-from tests.comparison import assert_same_rows, sql_result
+from tests.comparison import assert_promised_layout, assert_same_rows, sql_result
 
 QUERIES = all_queries()
 
@@ -31,4 +31,6 @@ def results(request, spark, sample_dir, awkward_dir):
 def test_query_matches_its_sql(results, data_dir, name):
     expected = sql_result(name, data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(results[name, data_dir].result(), expected)
+    found = results[name, data_dir].result()
+    assert_promised_layout(name, found)
+    assert_same_rows(found, expected)
