@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.geo import distance_km
 from stationflow.functions.instants import DAY, HOUR, elapsed, floor_to
 from stationflow.functions.limits import Limits
 from stationflow.functions.numbers import middle
@@ -21,6 +20,7 @@ from stationflow.operators.spatial import (
     as_points,
     meeting_tiles,
     nearest,
+    source_distance_km,
     source_is_within,
     spanning_links,
 )
@@ -75,8 +75,7 @@ def weather_at_turbines(
     offered = hourly.join(sources.withColumnRenamed("id", "location_id"), "location_id")
     wanted = offered.select(*TILE, "hour_bucket").distinct().join(places, TILE)
 
-    ends = [F.col(f"{role}.{part}") for role in ("seeker", "source") for part in ("lon", "lat")]
-    weight = F.pow(F.greatest(distance_km(*ends), F.lit(_NEAREST_WEIGHED_KM)), -2)
+    weight = F.pow(F.greatest(source_distance_km(), F.lit(_NEAREST_WEIGHED_KM)), -2)
     weighted = [F.expr(f"sum(weight * {name}) / sum(weight) AS {name}") for name in CONDITIONS]
     return (
         _meet(wanted, offered, "hour_bucket", radius_km)

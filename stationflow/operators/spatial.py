@@ -134,10 +134,20 @@ def meeting_tiles(
     return tiled(seekers, "seeker", one_share), tiled(reaching, "source", each_share)
 
 
+def _source_chord() -> Column:
+    gaps = [F.col(f"seeker.{axis}") - F.col(f"source.{axis}") for axis in _AXES]
+    return F.sqrt(reduce(add, [gap * gap for gap in gaps]))
+
+
+def source_distance_km() -> Column:
+    """The great-circle distance from ``seeker`` to ``source``, from their positions in space."""
+    diameter = 2 * EARTH_RADIUS_KM
+    return diameter * F.asin(F.least(_source_chord() / diameter, F.lit(1.0)))
+
+
 def source_is_within(radius_km: float) -> Column:
     """Whether ``source`` is that near ``seeker``. Only a borderline case needs trigonometry."""
-    gaps = [F.col(f"seeker.{axis}") - F.col(f"source.{axis}") for axis in _AXES]
-    margin = F.sqrt(reduce(add, [gap * gap for gap in gaps])) - _chord(radius_km)
+    margin = _source_chord() - _chord(radius_km)
     exactly = _distance("seeker", "source") <= radius_km
     return F.when(F.abs(margin) > _SLACK_KM, margin < 0).otherwise(exactly)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.instants import hour_bucket, utc_day
+from stationflow.functions.instants import hour_bucket, slot_start, utc_day
 from stationflow.functions.limits import Limits
 from stationflow.functions.numbers import is_finite, middle
 from stationflow.functions.reshape import stacked
@@ -53,11 +53,13 @@ def hourly_statistics(readings: DataFrame, largest_gathered: int = LARGEST_GATHE
     """Count, extremes, exact median, spread, first and last finite value per hour and measure.
 
     An ordinary station-hour is gathered into one sorted array. A crowded one is summarised by
-    partial aggregates and a distributed median.
+    partial aggregates and a distributed median. An hour has only six instants on the ten-minute
+    grid, so only the rare readings off it are counted to tell the two apart.
     """
     rows = readings.select("location_id", hour_bucket(), "observed_at", *MEASURES)
     ways = _statistics_from_arrays, _statistics_from_aggregates
-    return by_group_size(rows, rows.select(STATION_HOUR), *ways, largest_gathered)
+    off_grid = rows.where(rows.observed_at != slot_start("observed_at"))
+    return by_group_size(rows, off_grid.select(STATION_HOUR), *ways, largest_gathered)
 
 
 def _statistics_from_arrays(rows: DataFrame) -> DataFrame:

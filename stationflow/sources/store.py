@@ -54,27 +54,27 @@ class Store:
         self.spark = spark
         self.path = path
         self._turn = WriterTurn(spark, f"{path}/_writers", patience)
-        self.stations = Table(spark, f"{path}/stations", STATIONS, schemas.POINT)
-        self.readings = readings or DayTable(
-            spark, f"{path}/readings", schemas.READINGS, schemas.READING_KEY, "observed_at"
-        )
-        self.hourly = DayTable(
-            spark, f"{path}/hourly", STORED_HOURLY, schemas.STATION_HOUR, "hour_bucket"
-        )
+
+        def table(name: str, *definition) -> Table:
+            return Table(spark, f"{path}/{name}", *definition, fence=self._turn.fence)
+
+        def by_day(name: str, *definition) -> DayTable:
+            return DayTable(spark, f"{path}/{name}", *definition, fence=self._turn.fence)
+
+        self.stations = table("stations", STATIONS, schemas.POINT)
+        own_readings = by_day("readings", schemas.READINGS, schemas.READING_KEY, "observed_at")
+        self.readings = readings or own_readings
+        self.hourly = by_day("hourly", STORED_HOURLY, schemas.STATION_HOUR, "hour_bucket")
         change_key = ["refreshed_at", *schemas.STATION_HOUR]
-        self.hourly_changes = DayTable(
-            spark, f"{path}/hourly_changes", HOURLY_CHANGES, change_key, "refreshed_at"
-        )
-        self.run_log = Table(spark, f"{path}/run_log", RUN_LOG, ["loaded_at", *_RUN.names])
-
-        quarantine, position = f"{path}/quarantine", ["response_id", "pos"]
-        self.failed_responses = Table(
-            spark, f"{quarantine}/responses", FAILED_RESPONSES, _RUN.names
-        )
-        self.invalid_times = Table(spark, f"{quarantine}/times", INVALID_TIMES, position)
-        self.bad_cells = Table(spark, f"{quarantine}/cells", BAD_CELLS, [*position, "measure_name"])
-        self.refused_rows = Table(spark, f"{quarantine}/rows", REFUSED_ROWS, schemas.ARRIVAL_ORDER)
-        self.refused_calls = Table(spark, f"{quarantine}/calls", schemas.REFRESH_CALLS, ["call_id"])
+        self.hourly_changes = by_day("hourly_changes", HOURLY_CHANGES, change_key, "refreshed_at")
+        self.run_log = table("run_log", RUN_LOG, ["loaded_at", *_RUN.names])
+
+        position = ["response_id", "pos"]
+        self.failed_responses = table("quarantine/responses", FAILED_RESPONSES, _RUN.names)
+        self.invalid_times = table("quarantine/times", INVALID_TIMES, position)
+        self.bad_cells = table("quarantine/cells", BAD_CELLS, [*position, "measure_name"])
+        self.refused_rows = table("quarantine/rows", REFUSED_ROWS, schemas.ARRIVAL_ORDER)
+        self.refused_calls = table("quarantine/calls", schemas.REFRESH_CALLS, ["call_id"])
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Store:

@@ -20,7 +20,7 @@ from pyspark.sql.types import DataType, StructType
 
 from stationflow import schemas
 from stationflow.files import OwnPath, SharedPath
-from stationflow.functions.instants import utc_day
+from stationflow.functions.instants import DAY, micros, utc_day
 from stationflow.session import apply_defaults
 from stationflow.spans import Span, day_number
 
@@ -46,13 +46,17 @@ def _distinct_texts(rows: DataFrame, value: Column) -> list[str]:
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files. One that does not exist yet reads as empty."""
+    """A folder of Parquet files. One that does not exist yet reads as empty.
+
+    ``fence`` is called before a write changes what readers see, and may raise to prevent that.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str] = ()
     time_column: str | None = None
+    fence: Callable[[], None] = lambda: None
 
     def create(self) -> None:
         """Create the table if it is absent. Raises ``ValueError`` if it has other columns."""
@@ -70,7 +74,11 @@ class Table:
         return self.read().where(span.contains(self.time_column))
 
     def read_days(self, days: Sequence[date | str]) -> DataFrame:
-        return self.read().where(utc_day(self.time_column).isin(*days))
+        # Only the plain bounds reach the scan, where they skip row groups.
+        numbers = [day_number(day) for day in days] or [0]
+        start, end = (F.lit(n * micros(DAY)) for n in (min(numbers), max(numbers) + 1))
+        around = F.col(self.time_column).between(F.timestamp_micros(start), F.timestamp_micros(end))
+        return self.read().where(around & utc_day(self.time_column).isin(*days))
 
     def day_versions(self, span: Span) -> dict[str, str]:
         """For each day that may have rows in ``span``, a text that changes whenever its rows do."""
@@ -100,6 +108,7 @@ class Table:
     def publish(self, entries: Sequence[SharedPath]) -> None:
         """The second half: move staged files, or staged folders of partitions, into the table."""
         self.recover()
+        self.fence()
         root = self._root()
         for entry in entries:
             target = root.child(entry.name)
@@ -184,6 +193,7 @@ class PartitionedTable(Table, ABC):
         Spark swaps the folders one by one, so a crash at that moment can lose a partition. Use
         ``rewrite`` for rows that cannot be computed again.
         """
+        self.fence()
         writer = self._writer(rows, layout).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
@@ -197,6 +207,7 @@ class PartitionedTable(Table, ABC):
         """
         attempt = OwnPath(self.spark, f"{self.path}/_pending", f"{name or uuid.uuid4().hex}@")
         self._writer(rows, layout).parquet(attempt.location)
+        self.fence()
         attempt.child(_SEAL).touch()
         self._swap_in(attempt)
         attempt.remove()

@@ -18,20 +18,21 @@ from stationflow.files import OwnPath, SharedPath
 logger = logging.getLogger(__name__)
 
 PATIENCE = timedelta(minutes=10)
-LEASE = timedelta(minutes=5)
+LEASE = timedelta(minutes=1)
 _RENEWALS_PER_LEASE = 10
 _LONGEST_PAUSE_SECONDS = 1.0
 
 
 class StoreBusy(RuntimeError):
-    """A job was refused, before it wrote anything, because another one is writing."""
+    """A write was refused because another job has, or may have, the turn."""
 
 
 class WriterTurn:
     """A job leaves a claim in the folder and goes ahead if it then finds no other live one.
 
     Of two jobs, at least one sees the other's claim and withdraws, so the file system need offer
-    no lock. The holder renews its claim. That of a job which died lapses after ``lease``.
+    no lock. The holder renews its claim. That of a job which died lapses after ``lease``, and
+    ``fence`` stops a job that was only frozen for that long.
     """
 
     def __init__(
@@ -46,6 +47,7 @@ class WriterTurn:
         self._patience = patience.total_seconds()
         self._lease = lease.total_seconds()
         self._holder: threading.Thread | None = None
+        self._lapses_at = 0.0
 
     @contextmanager
     def __call__(self) -> Iterator[None]:
@@ -65,14 +67,20 @@ class WriterTurn:
             renewing.join()
             claim.remove()
 
+    def fence(self) -> None:
+        """Raise if the turn was taken but its claim has lapsed."""
+        if self._holder and time.time() > self._lapses_at:
+            raise StoreBusy(f"this job's claim in {self._folder} has lapsed; run it again")
+
     def _claim(self) -> OwnPath:
         deadline = time.monotonic() + self._patience
         while True:
-            claim = OwnPath(self._spark, self._folder)
+            claim, claimed_at = OwnPath(self._spark, self._folder), time.time()
             claim.touch()
             times = SharedPath(self._spark, self._folder).write_times()
             now = times.pop(claim.name)
             if all(now - renewed > self._lease for renewed in times.values()):
+                self._lapses_at = claimed_at + self._lease
                 return claim
             claim.remove()
             if time.monotonic() >= deadline:
@@ -81,7 +89,12 @@ class WriterTurn:
 
     def _renew(self, claim: OwnPath, finished: threading.Event) -> None:
         while not finished.wait(self._lease / _RENEWALS_PER_LEASE):
+            renewed_at = time.time()
             try:
                 claim.touch()
             except Py4JJavaError:
                 logger.warning("Could not renew %s; trying again", claim.location)
+                continue
+            if time.time() > self._lapses_at:
+                return
+            self._lapses_at = renewed_at + self._lease

@@ -110,7 +110,8 @@ def test_ordered_queries_carry_across_blocks(spark, awkward_dir, many_blocks, na
 
 
 def test_crowded_hours_get_the_same_statistics(spark, awkward_dir, many_blocks):
-    found = hourly_statistics(Inputs(spark, awkward_dir).readings(), largest_gathered=6)
+    found = hourly_statistics(Inputs(spark, awkward_dir).readings(), largest_gathered=1)
+    assert "Union" in found._jdf.queryExecution().toString()
     assert_same_rows(found, sql_result("hourly_statistics", awkward_dir))
 
 

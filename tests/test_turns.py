@@ -10,6 +10,7 @@ import pytest
 from stationflow.jobs.ingest import ingest
 from stationflow.jobs.refresh import refresh_window
 from stationflow.sources.store import Store
+from stationflow.sources.tables import Table
 from stationflow.sources.turns import StoreBusy, WriterTurn
 from stationflow.spans import ALL_TIME
 from tests.builders import data_files, document, responses
@@ -49,3 +50,12 @@ def test_a_claim_lapses_only_when_it_is_no_longer_renewed(spark, tmp_path):
         time.sleep(1.5)
         with pytest.raises(StoreBusy), second():
             pass
+
+
+def test_a_job_whose_claim_has_lapsed_publishes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(WriterTurn, "_renew", lambda *_: None)
+    turn = WriterTurn(spark, f"{tmp_path}/claims", NO_WAIT, timedelta(milliseconds=1))
+    table = Table(spark, f"{tmp_path}/table", spark.range(1).schema, fence=turn.fence)
+    with turn(), pytest.raises(StoreBusy, match="lapsed"):
+        table.append(spark.range(1))
+    assert not table.has_files()
