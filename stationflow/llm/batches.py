@@ -21,12 +21,17 @@ from stationflow.scratch import new_folder
 
 # Working memory is a small multiple of this, or of one text where that is longer.
 SLICE_BYTES = 1 << 20
+# Spark's default of 64 MB would let each Python worker hold several hundred.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped_to = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the session's Python workers, wherever they run."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in all Python workers, and keep their batches small."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     package = Path(stationflow.__file__).parent
     if spark.sparkContext in _shipped_to or not package.is_dir():
         return
@@ -56,7 +61,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.BinaryA
 
 def batch_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """Turn a function of Arrow arrays into a function of columns."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def on_batch(*columns):
         return compute(*columns)

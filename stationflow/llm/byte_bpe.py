@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 
 from stationflow.llm import ragged
-from stationflow.llm.batches import map_texts
+from stationflow.llm.batches import BATCH_BYTES, map_texts
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -36,8 +36,6 @@ _MAY_START_SPACE = np.isin(np.arange(256), [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0
 
 # A matrix takes as many steps as it is wide, so still longer pieces are merged with a heap.
 _MATRIX_WIDTHS = (0, 4, 8, 12, 16, 24, 32, 64, 128, 256, 512)
-# Larger slices have fewer distinct pieces per byte.
-_SLICE_BYTES = 6 << 20
 # Pads the matrices, and is the rank of a pair that cannot merge.
 _NOTHING = np.iinfo(np.int32).max
 
@@ -215,7 +213,7 @@ def with_token_ids(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     A null or empty text has none. Of pairs with equal rank the leftmost merges first. The name of
     a special token is ordinary text. Each row is encoded on its own, also a repeated one.
     """
-    return docs.withColumn("ids", map_texts(vocabulary.encode, "binary", "text", _SLICE_BYTES))
+    return docs.withColumn("ids", map_texts(vocabulary.encode, "binary", "text", BATCH_BYTES))
 
 
 def with_decoded(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
@@ -225,4 +223,4 @@ def with_decoded(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
 def token_count(vocabulary: ByteBpe, text: Column | str = "text") -> Column:
     """The exact number of tokens of a text, 0 for null. The ids never leave the Python worker."""
-    return map_texts(vocabulary.count_tokens, "long", text, _SLICE_BYTES)
+    return map_texts(vocabulary.count_tokens, "long", text, BATCH_BYTES)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm import ragged
-from stationflow.llm.batches import map_texts, ship_library
+from stationflow.llm.batches import BATCH_BYTES, map_texts, prepare_workers
 from stationflow.llm.byte_bpe import TOKEN_ID
 from stationflow.llm.carried import stow, unstow
 from stationflow.schemas import BIGINT, schema
@@ -28,7 +28,6 @@ WINDOW = 2048
 END_ID = 1
 # A lane leaves about one sequence half empty, so this many documents keep the loss near 0.1%.
 DOCS_PER_LANE = 2048
-_SLICE_BYTES = 4 << 20
 
 
 class Encoder(Protocol):
@@ -106,7 +105,7 @@ def cut_documents(
     repeated one or one without an id. Other columns are left behind.
     """
     compute = partial(_token_pieces, encoder=encoder, window=window, end_id=end_id)
-    cut = map_texts(compute, "doc_tokens long, pieces array<binary>", "text", _SLICE_BYTES)
+    cut = map_texts(compute, "doc_tokens long, pieces array<binary>", "text", BATCH_BYTES)
     # No list is empty. Without "outer", Spark filters for that and encodes all texts twice.
     each_piece = F.posexplode_outer("cut.pieces").alias("position", "ids")
     pieces = docs.select("doc_id", cut.alias("cut")).select("doc_id", "cut.doc_tokens", each_piece)
@@ -147,7 +146,7 @@ def pack_pieces(pieces: DataFrame, n_lanes: int, window: int = WINDOW) -> DataFr
     of equal length are placed by ``doc_id`` and ``start``, each in the latest of the equally tight
     sequences. The layout therefore does not depend on the partitioning or on repeated tasks.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     lane = F.pmod(F.xxhash64("doc_id", "start"), n_lanes).alias("lane")
     in_order = (
         stow(pieces, lane, "length", "doc_id", "start")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.batches import ship_library, utf8
+from stationflow.llm.batches import prepare_workers, utf8
 from stationflow.llm.carried import stow, unstow
 from stationflow.llm.lookup import salted_lookup
 from stationflow.operators.ordered import TOTAL, in_blocks, with_preceding
@@ -129,7 +129,7 @@ def assign_shards(loaded: DataFrame, n_shards: int) -> DataFrame:
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    ship_library(loaded.sparkSession)
+    prepare_workers(loaded.sparkSession)
     measured = [F.zeroifnull(name).cast("long").alias(name) for name in ("group", *_LOADS[:2])]
     with Scratch(loaded.sparkSession) as scratch:
         rows = scratch.keep(stow(loaded, "doc_id", *measured, F.lit(1).alias("n_rows")))

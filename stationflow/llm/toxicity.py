@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm import ragged
-from stationflow.llm.batches import map_texts, ship_library, slices, utf8
+from stationflow.llm.batches import map_texts, prepare_workers, slices, utf8
 from stationflow.llm.corpus import MAX_LABELLED, labelled_texts
 from stationflow.llm.words import Words
 from stationflow.scratch import Scratch
@@ -146,7 +146,7 @@ def fit_toxicity_model(
     n-grams, as with one class or no labels, every text gets the smoothed share of toxic labels.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     with Scratch(spark) as scratch:
         labelled = labelled_texts(docs, labels, max_labelled).hint("rebalance")
         examples = scratch.keep(labelled.select(utf8("text").alias("text"), "label"))
