@@ -3,40 +3,69 @@
 from __future__ import annotations
 
 import os
-import struct
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stationflow.llm import ragged
 from stationflow.llm.words import Words
 
-# A Python worker remembers the first so many words that it meets, in about 100 MB.
-_MOST_REMEMBERED = 690_000
-_LONGEST_REMEMBERED = 32
+# A Python worker remembers the first words that it meets, and their ids, up to so many bytes.
+_REMEMBERED_BYTES = 24 << 20
 _TEXTS_PER_CALL = 1_000
 _PROBE = " It's 12  o'clock,\tisn't it?\r\n\nCafé (open)\v- yes\f. "
 
 
-@lru_cache(maxsize=1)
-def _worker_state(definition: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer, {}
+class _WorkerState:
+    """The loaded tokenizer and the remembered words, which outlive a task."""
 
+    def __init__(self, definition: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._remembered: list[tuple[pa.BinaryArray, pa.BinaryArray]] = []
+        self._room = _REMEMBERED_BYTES
 
-def _encode_each(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
-    encoded = []
-    for first in range(0, len(texts), _TEXTS_PER_CALL):
-        batch = [text.decode(errors="replace") for text in texts[first : first + _TEXTS_PER_CALL]]
-        for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-            encoded.append(struct.pack(f"<{len(encoding)}I", *encoding.ids))
-    return encoded
+    def encode_texts(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        ids, ends = array("I"), array("q", [0])
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            raw = texts[first : first + _TEXTS_PER_CALL].to_pylist()
+            decoded = [text.decode(errors="replace") for text in raw]
+            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                ends.append(len(ids))
+        return ragged.binary_rows(np.asarray(ids, "<u4"), ends)
+
+    def encode_distinct_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        known = pa.chunked_array([earlier for earlier, _ in self._remembered], pa.binary())
+        found_at = pc.index_in(known, words).fill_null(-1).to_numpy()
+        is_new = np.ones(len(words), bool)
+        is_new[found_at[found_at >= 0]] = False
+
+        parts = np.split(found_at >= 0, np.cumsum([len(ids) for _, ids in self._remembered]))
+        recalled = [ids.filter(found) for (_, ids), found in zip(self._remembered, parts)]
+        new_words = words.filter(is_new)
+        new_ids = self.encode_texts(new_words)
+        self._remember(new_words, new_ids)
+        positions = np.concatenate([found_at[found_at >= 0], np.flatnonzero(is_new)])
+        return pa.concat_arrays([*recalled, new_ids]).take(np.argsort(positions))
+
+    def _remember(self, words: pa.BinaryArray, ids: pa.BinaryArray) -> None:
+        # A least charge keeps the list of parts short.
+        n_bytes = max(words.nbytes + ids.nbytes, _REMEMBERED_BYTES // 256)
+        if len(words) and n_bytes <= self._room:
+            self._remembered.append((words, ids))
+            self._room -= n_bytes
+
+
+_worker_state = lru_cache(maxsize=1)(_WorkerState)
 
 
 class CachedTokenizer:
@@ -48,22 +77,15 @@ class CachedTokenizer:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        probe = _PROBE.encode()
-        whole, *words = _encode_each(_worker_state(self._definition)[0], [probe, *probe.split()])
+        probes = pa.array([_PROBE.encode(), *_PROBE.encode().split()])
+        whole, *words = _WorkerState(self._definition).encode_texts(probes).to_pylist()
         self._by_word = whole == b"".join(words)
 
     def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        tokenizer, remembered = _worker_state(self._definition)
+        state = _worker_state(self._definition)
         if not self._by_word:
-            return pa.array(_encode_each(tokenizer, texts.to_pylist()), pa.binary())
-
+            return state.encode_texts(texts)
         words = Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        per_entry = list(map(remembered.get, vocabulary))
-        new = [entry for entry, ids in enumerate(per_entry) if ids is None]
-        for entry, ids in zip(new, _encode_each(tokenizer, [vocabulary[entry] for entry in new])):
-            per_entry[entry], word = ids, vocabulary[entry]
-            if len(remembered) < _MOST_REMEMBERED and len(word) <= _LONGEST_REMEMBERED:
-                remembered[word] = ids
-        return ragged.joined(pa.array(per_entry, pa.binary()).take(words.codes), words.offsets)
+        per_entry = state.encode_distinct_words(words.vocabulary)
+        return ragged.joined(per_entry.take(words.codes), words.offsets)
