@@ -84,7 +84,8 @@ class SharedPath:
 
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            reading = getattr(self._spark._jvm, "org.apache.commons.io.IOUtils")
+            return reading.toString(stream, "UTF-8")
 
     def move_to(self, target: SharedPath) -> None:
         if not self._system.rename(self._path, target._path):

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators.documents import is_success
-from stationflow.parallel import concurrently
 from stationflow.scratch import Scratch
 from stationflow.sources.http_client import MAX_REDIRECTS
 from stationflow.sources.landing import Landing
 from stationflow.sources.requests import build_requests
 from stationflow.sources.service import Service, in_chunks
+from stationflow.sources.tables import append_in_order
 
 
 def fetch(orders: DataFrame, service: Service, scratch: Scratch) -> DataFrame:
@@ -50,15 +48,16 @@ def fetch_and_land(orders: DataFrame, service: Service, landing: Landing) -> Dat
     Orders are fetched and landed chunk by chunk, and their outcomes recorded last. A rerun skips
     those that have one, so a failed order is tried again only if it is placed anew.
     """
-    spark, is_ok = orders.sparkSession, F.col("outcome") == "ok"
+    spark, rejects, is_ok = orders.sparkSession, landing.failed_requests, F.col("outcome") == "ok"
     with landing.writing():
         for chunk in in_chunks(landing.outcomes.unseen(orders), service.orders_per_chunk):
             with Scratch(spark) as scratch:
                 fetched = fetch(chunk, service, scratch)
-                concurrently(
+                bodies = fetched.where(is_ok).dropDuplicates(["response_id"])
+                append_in_order(
                     spark,
-                    partial(landing.land, fetched.where(is_ok).dropDuplicates(["response_id"])),
-                    partial(landing.failed_requests.append_unseen, fetched.where(~is_ok)),
+                    (landing.bodies, landing.unlanded(bodies)),
+                    (rejects, rejects.unseen(fetched.where(~is_ok))),
+                    (landing.outcomes, fetched),
                 )
-                landing.outcomes.append(fetched)
     return landing.outcomes.read().join(orders, "request_id", "left_semi")

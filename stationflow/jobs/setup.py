@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.sources.store import Store
+from stationflow.sources.tables import append_in_order
 
 
 def create_store(
@@ -23,9 +24,11 @@ def create_store(
     with store.writing():
         for table in (store.stations, store.readings, store.hourly):
             table.create()
+        additions = []
         if locations is not None:
             stations = locations.withColumn("first_response_id", F.lit(None).cast("long"))
-            store.stations.append_unseen(stations)
+            additions.append((store.stations, store.stations.unseen(stations)))
         if readings is not None:
-            store.readings.append_unseen(readings)
+            additions.append((store.readings, store.readings.unseen(readings)))
+        append_in_order(spark, *additions)
     return store

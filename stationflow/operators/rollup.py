@@ -35,7 +35,8 @@ def hourly_averages(
 def change_marks() -> list[Column]:
     """Aggregates that change when a reading is added or corrected, whatever its load time."""
     # The hash skips nulls, so it is told where they are.
-    row_hash = F.xxhash64("observed_at", "inserted_at", *MEASURES, *map(F.isnull, MEASURES))
+    cells = ", ".join(f"{name}, isnull({name})" for name in MEASURES)
+    row_hash = F.expr(f"xxhash64(observed_at, inserted_at, {cells})")
     return [F.count("*").alias("n_readings"), F.bit_xor(row_hash).alias("checksum")]
 
 

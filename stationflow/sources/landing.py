@@ -34,9 +34,12 @@ class Landing:
         self.outcomes = Table(spark, f"{path}/outcomes", OUTCOMES, ["request_id"])
         self.writing = WriterTurn(spark, f"{path}/_writers")
 
+    def unlanded(self, responses: DataFrame) -> DataFrame:
+        """The successful ``responses`` whose body has not landed yet."""
+        return self.bodies.unseen(responses.where(is_success() & F.isnotnull("body")))
+
     def land(self, responses: DataFrame) -> None:
-        """Add the bodies of the successful ``responses`` that have not landed yet."""
-        self.bodies.append_unseen(responses.where(is_success() & F.isnotnull("body")))
+        self.bodies.append(self.unlanded(responses))
 
     def responses(self) -> DataFrame:
         return spread(self.bodies.read())

@@ -12,6 +12,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql.types import DataType, StructType
 from stationflow import schemas
 from stationflow.files import OwnPath, SharedPath
 from stationflow.functions.instants import DAY, micros, utc_day
+from stationflow.parallel import concurrently
 from stationflow.session import apply_defaults
 from stationflow.spans import Span, day_number
 
@@ -147,6 +149,14 @@ class Table:
         return self.spark.range(1).selectExpr(*columns).limit(0)
 
 
+def append_in_order(spark: SparkSession, *additions: tuple[Table, DataFrame]) -> None:
+    """Write rows for several tables side by side, and publish them in the given order."""
+    staged = concurrently(spark, *[partial(table.stage, rows) for table, rows in additions])
+    for (table, _), folder in zip(additions, staged):
+        table.publish(folder.data_entries())
+        folder.remove()
+
+
 @dataclass(frozen=True)
 class PartitionedTable(Table, ABC):
     """A table with one sub-folder per partition and files sorted by key.
