@@ -93,7 +93,7 @@ def _matrix(rows: pa.ListArray) -> np.ndarray:
 def _partition_moments(
     batches: Iterator[pa.RecordBatch], features: FourierFeatures
 ) -> Iterator[pa.RecordBatch]:
-    """Per fold, the flattened ``Z'[Z y]`` of the partition's features ``Z`` and labels ``y``."""
+    """Fold after fold, the rows of ``Z'[Z y]`` for a partition's features and labels."""
     width = len(features.phases) + 1
     moments = np.zeros((_N_FOLDS, width, width + 1))
     for batch in batches:
@@ -102,20 +102,19 @@ def _partition_moments(
         for fold in range(_N_FOLDS):
             own = rows[folds == fold]
             moments[fold] += own[:, :-1].T @ own
-    flattened = ragged.matrix_rows(moments.reshape(_N_FOLDS, -1))
-    yield pa.record_batch([np.arange(_N_FOLDS), flattened], ["fold", "moments"])
+    equations = ragged.matrix_rows(moments.reshape(-1, width + 1))
+    yield pa.record_batch([np.arange(len(equations)), equations], ["row", "moments"])
 
 
 def _fold_moments(examples: DataFrame, features: FourierFeatures) -> np.ndarray:
     summed = (
         examples.mapInArrow(
-            partial(_partition_moments, features=features), "fold long, moments array<double>"
+            partial(_partition_moments, features=features), "row long, moments array<double>"
         )
-        .groupBy("fold")
+        .groupBy("row")
         .agg(Summarizer.sum(array_to_vector(F.col("moments"))))
     )
-    by_fold = dict(summed.collect())
-    moments = np.stack([by_fold[fold].toArray() for fold in range(_N_FOLDS)])
+    moments = np.stack([equation.toArray() for _, equation in sorted(summed.collect())])
     return moments.reshape(_N_FOLDS, len(features.phases) + 1, -1)
 
 
