@@ -114,6 +114,10 @@ class ByteBpe:
         tokens = self._tokens.take(ragged.flat_bytes(ids).view(TOKEN_ID))
         return ragged.joined(tokens, ragged.offsets(ids) // TOKEN_ID.itemsize)
 
+    def round_trip(self, texts: pa.BinaryArray) -> pa.StructArray:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
         """Each piece gets one cell per byte. Its ids end up in the first of these cells."""
         offsets = ragged.offsets(pieces)
@@ -221,6 +225,12 @@ def with_decoded(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     return encoded.withColumn("decoded", map_texts(vocabulary.decode, "binary", "ids"))
 
 
+def with_round_trip(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """``with_token_ids`` and then ``with_decoded``, with one Python worker per task, not two."""
+    both = map_texts(vocabulary.round_trip, "ids binary, decoded binary", "text", BATCH_BYTES)
+    return docs.withColumns({name: both[name] for name in ("ids", "decoded")})
+
+
 def token_count(vocabulary: ByteBpe, text: Column | str = "text") -> Column:
     """The exact number of tokens of a text, 0 for null. The ids never leave the Python worker."""
     return map_texts(vocabulary.count_tokens, "long", text, BATCH_BYTES)

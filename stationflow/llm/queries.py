@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm.batches import utf8
-from stationflow.llm.byte_bpe import TOKEN_ID, ByteBpe, token_count, with_decoded, with_token_ids
+from stationflow.llm.byte_bpe import TOKEN_ID, ByteBpe, token_count, with_round_trip
 from stationflow.llm.cached_tokenizer import CachedTokenizer
 from stationflow.llm.corpus import is_held_out, read_documents, read_training_labels, tokenizer_file
 from stationflow.llm.host_rules import with_host_verdicts, with_rule_counts
@@ -107,9 +107,7 @@ def encoding_round_trip(
     spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes that they decode to."""
-    vocabulary = _byte_vocabulary(tokenizer_dir)
-    encoded = with_token_ids(read_documents(spark, sf_dir), vocabulary).select("doc_id", "ids")
-    return with_decoded(encoded, vocabulary).select(
+    return with_round_trip(read_documents(spark, sf_dir), _byte_vocabulary(tokenizer_dir)).select(
         "doc_id",
         (F.length("ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
