@@ -64,12 +64,14 @@ def with_fingerprints(rows: DataFrame, n_minima: int = N_MINIMA, **texts: str) -
 
 def likeness(first: Column | str, second: Column | str) -> Column:
     """The share of equal minima in two fingerprints, from 0 to 1; null if either is null."""
-    first, second = (F.to_binary(column, F.lit("utf-8")) for column in (first, second))
-    width = _DIGITS_PER_MINIMUM
-    starts = F.sequence(F.lit(1), F.length(first), F.lit(width))
+    width = F.lit(_DIGITS_PER_MINIMUM)
 
-    def count_if_equal(count: Column, start: Column) -> Column:
-        equal = first.substr(start, F.lit(width)) == second.substr(start, F.lit(width))
-        return count + equal.cast("int")
+    def equal_share(pair: Column) -> Column:
+        one, other = pair[0], pair[1]
+        starts = F.sequence(F.lit(1), F.length(one), width)
+        equal = F.transform(starts, lambda at: one.substr(at, width) == other.substr(at, width))
+        return F.aggregate(equal, F.lit(0), lambda n, same: n + same.cast("int")) / F.size(starts)
 
-    return F.aggregate(starts, F.lit(0), count_if_equal) / F.size(starts)
+    # As the element of an array, the pair is converted to bytes once and not for every minimum.
+    as_bytes = F.array(*[F.to_binary(column, F.lit("utf-8")) for column in (first, second)])
+    return F.transform(F.array(as_bytes), equal_share)[0]
