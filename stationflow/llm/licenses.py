@@ -1,8 +1,8 @@
 """License scans by patience alignment of texts with license templates.
 
 An alignment cannot match more words than text and template have in common. That bound is taken
-first for whole texts, in NumPy, and then for each window, so only passages that might reach the
-required coverage are aligned. Nothing is shuffled.
+first for whole texts, in NumPy, then for each window, and last with regard to order. So only
+passages that might reach the required coverage are aligned. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stationflow.llm import ragged
 from stationflow.llm.batches import map_texts
 from stationflow.llm.license_templates import TEMPLATES
-from stationflow.llm.patience import align
+from stationflow.llm.patience import align, common_length
 from stationflow.llm.words import Words
 
 _WORD = re.compile("[A-Za-z0-9]+")
@@ -65,18 +65,24 @@ class Passage(NamedTuple):
 
 
 def _window_bounds(codes: np.ndarray, template: Template) -> Iterator[tuple[int, int]]:
-    """The count of common words, and the start, of each window that has enough of them."""
+    """The most words that can align, and the start, of each window where those are enough."""
     unmatched = Counter(template.codes)
     positions = np.flatnonzero(np.isin(codes, template.codes)).tolist()
     hits = codes[positions].tolist()
-    n_common = ahead = 0
-    for start, code in zip(positions, hits):
+    n_common, ahead, short_until, enough_until = 0, 0, 0, -1
+    for first, (start, code) in enumerate(zip(positions, hits)):
         while ahead < len(positions) and positions[ahead] < start + template.window:
             n_common += unmatched[hits[ahead]] > 0
             unmatched[hits[ahead]] -= 1
             ahead += 1
-        if n_common >= template.needed:
-            yield n_common, start
+        # A word that enters or leaves changes the ordered count by one at most, so that count is
+        # taken again only where it may have crossed what is needed.
+        if n_common >= template.needed and ahead >= short_until:
+            if first > enough_until:
+                spare = common_length(hits[first:ahead], template.codes) - template.needed
+                short_until, enough_until = ahead - spare, first + spare
+            if first <= enough_until:
+                yield n_common, start
         unmatched[code] += 1
         n_common -= unmatched[code] > 0
 

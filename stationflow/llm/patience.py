@@ -25,6 +25,18 @@ def longest_increasing(pairs: Sequence[Pair]) -> list[Pair]:
     return backwards[::-1]
 
 
+def common_length(left: Iterable[Hashable], right: Sequence[Hashable]) -> int:
+    """The length of a longest common subsequence, which no alignment exceeds (Hyyrö, 2004)."""
+    places: dict[Hashable, int] = defaultdict(int)
+    for position, item in enumerate(right):
+        places[item] |= 1 << position
+    unused = everywhere = (1 << len(right)) - 1
+    for item in left:
+        matching = unused & places[item]
+        unused = ((unused + matching) | (unused - matching)) & everywhere
+    return len(right) - unused.bit_count()
+
+
 def _positions(items: Sequence[Hashable], span: range) -> dict[Hashable, list[int]]:
     found = defaultdict(list)
     for position in span:

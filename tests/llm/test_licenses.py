@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stationflow.llm import queries
 from stationflow.llm.license_templates import STANDARD_TEXTS, TEMPLATES
 from stationflow.llm.licenses import LicenseScanner, with_licenses
-from stationflow.llm.patience import align, longest_increasing
+from stationflow.llm.patience import align, common_length, longest_increasing
 from tests.llm.corpora import LONG_TEXT, batch, plan_of, prose
 
 MIT = STANDARD_TEXTS["MIT"]
@@ -45,6 +45,7 @@ def test_increasing_subsequence_is_as_long_as_any(values):
 def test_alignment_is_ordered_and_leaves_nothing_common_in_a_gap(left, right):
     pairs = align(left, right)
     assert all(left[i] == right[j] for i, j in pairs)
+    assert len(pairs) <= common_length(left, right) == longest_common_length(left, right)
     for (i, j), (next_i, next_j) in pairwise([(-1, -1), *pairs, (len(left), len(right))]):
         assert i < next_i and j < next_j
         assert not set(left[i + 1 : next_i]) & set(right[j + 1 : next_j])
