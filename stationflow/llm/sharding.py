@@ -28,7 +28,7 @@ ID_BYTES = 8
 
 _LOADS = ("size", "n_tokens", "n_rows")
 # Where the three loads cannot all be even, the bytes come first.
-_IMPORTANCE = np.array([16.0, 4.0, 1.0])
+_IMPORTANCE = np.array([256.0, 16.0, 1.0])
 _GROUPS_PER_SLICE = 128
 _PARTS_PER_SHARD = 16
 _MOST_HEAVY_GROUPS = 100_000
