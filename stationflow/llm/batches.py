@@ -79,7 +79,11 @@ def map_texts(
     """The column that ``compute`` derives from slices of UTF-8 texts, one value for each text."""
 
     def on_batch(texts):
-        return pa.concat_arrays([compute(part) for part in slices(texts, max_bytes)])
+        results = pa.concat_arrays([compute(part) for part in slices(texts, max_bytes)])
+        # Workers are reused, and their allocators would keep the peaks of all earlier stages.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return results
 
     on_batch.__name__ = getattr(compute, "func", compute).__name__
     return batch_function(on_batch, result_type)(utf8(text))
