@@ -23,14 +23,10 @@ from pyspark.sql import Column, DataFrame
 
 from stationflow.llm import ragged
 from stationflow.llm.batches import BATCH_BYTES, map_texts
+from stationflow.llm.split_pattern import compatible_pattern
 
 TOKEN_ID = np.dtype("<u4")
 
-# The split pattern of the byte-level rank files. No token spans two of its matches. Which of the
-# most recently encoded characters are letters depends on the Unicode version of ``regex``.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_find_pieces = regex.compile(SPLIT_PATTERN).findall
-
 # The first UTF-8 bytes of all white-space characters.
 _MAY_START_SPACE = np.isin(np.arange(256), [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -77,6 +73,7 @@ class ByteBpe:
         self._ids = ids = {token: rank for rank, token in enumerate(tokens)}
         if missing := [byte for byte in range(256) if bytes([byte]) not in ids]:
             raise ValueError(f"the vocabulary has no token for the bytes {missing}")
+        self._pattern = compatible_pattern()
         self._tokens = pa.array(tokens, pa.binary())
         self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
         self._pairs = PairTable(
@@ -100,7 +97,7 @@ class ByteBpe:
     def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         stretches, first_stretches = _stretches(texts)
         stretches = stretches.dictionary_encode()
-        pieces, first_pieces = _pieces(stretches.dictionary)
+        pieces, first_pieces = _pieces(stretches.dictionary, self._pattern)
         pieces = pieces.dictionary_encode()
         per_piece = self._encode_pieces(pieces.dictionary)
         per_stretch = ragged.joined(per_piece.take(pieces.indices), first_pieces)
@@ -202,10 +199,10 @@ def _stretches(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
     return ragged.binary_rows(data, cuts), np.searchsorted(cuts, offsets)
 
 
-def _pieces(stretches: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
+def _pieces(stretches: pa.BinaryArray, pattern: str) -> tuple[pa.BinaryArray, np.ndarray]:
     """The matches of the split pattern, and at which of them each stretch starts."""
     decoded = (stretch.decode(errors="surrogateescape") for stretch in stretches.to_pylist())
-    matches = chain.from_iterable(map(_find_pieces, decoded))
+    matches = chain.from_iterable(map(regex.compile(pattern).findall, decoded))
     cuts = ragged.offsets_for([len(match.encode(errors="surrogateescape")) for match in matches])
     pieces = ragged.binary_rows(ragged.flat_bytes(stretches), cuts)
     return pieces, np.searchsorted(cuts, ragged.offsets(stretches))

@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 import tiktoken
 
-from stationflow.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
+from stationflow.llm.byte_bpe import ByteBpe
 from stationflow.llm.corpus import read_documents, tokenizer_file
 from stationflow.llm.queries import BYTE_RANKS
+from stationflow.llm.split_pattern import SPLIT_PATTERN
 from tests.llm.corpora import corpus, odd_corpus
 
 

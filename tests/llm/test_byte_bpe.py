@@ -14,11 +14,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stationflow.llm import queries
-from stationflow.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, with_decoded, with_token_ids
+from stationflow.llm.byte_bpe import ByteBpe, with_decoded, with_token_ids
+from stationflow.llm.split_pattern import SPLIT_PATTERN
 from tests.llm.corpora import batch, id_list, plan_of
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 TRICKY = st.text("aé's1.“あ \n\t\x1c\x85   　")
+EUROPEAN = st.text(st.characters(max_codepoint=0x52F))
 
 
 def encoded(vocabulary: ByteBpe, texts) -> list[list[int]]:
@@ -26,14 +28,14 @@ def encoded(vocabulary: ByteBpe, texts) -> list[list[int]]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(TRICKY | st.text(st.characters(max_codepoint=0x52F)), min_size=1, max_size=5))
+@given(st.lists(TRICKY | EUROPEAN | st.text(), min_size=1, max_size=5))
 def test_ids_equal_those_of_tiktoken(vocabulary, tiktoken_ids, texts):
     assert encoded(vocabulary, texts) == list(map(tiktoken_ids, texts))
 
 
-def test_every_assigned_character_is_split_as_tiktoken_splits_it(vocabulary, tiktoken_ids):
+def test_every_code_point_is_split_as_tiktoken_splits_it(vocabulary, tiktoken_ids):
     characters = map(chr, range(sys.maxunicode + 1))
-    texts = [f"{c}'s {c}" for c in characters if unicodedata.category(c) not in ("Cn", "Cs", "Co")]
+    texts = [f"{c}'s {c}" for c in characters if unicodedata.category(c) != "Cs"]
     found = zip(texts, encoded(vocabulary, texts))
     assert [text for text, ids in found if ids != tiktoken_ids(text)] == []
 
