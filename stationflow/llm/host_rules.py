@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm.batches import map_texts
-from stationflow.llm.carried import stow, unstow
+from stationflow.llm.carried import CARRIED, stow, unstow
 from stationflow.llm.lookup import salted_lookup
 from stationflow.llm.text_statistics import RULE_COUNTS, rule_counts
 from stationflow.scratch import materialize
 
 # The prior counts as at least and at most so many documents, whatever the hosts' spread suggests.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1_000.0
+MAX_BROADCAST_HOSTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -119,3 +120,39 @@ def with_host_verdicts(counted: DataFrame, rules: Rules = Rules()) -> DataFrame:
     kept = ~judged.base_failed & ~rejected
     judged = judged.withColumns({"host_rejected": rejected, "kept": kept})
     return unstow(judged, "base_failed", "kept", "host", "host_rate", "host_rejected")
+
+
+def _on_accepted_hosts(rows: DataFrame, verdicts: DataFrame, max_broadcast: int) -> DataFrame:
+    """The rows whose host is not rejected, with at most one shuffle and no hot key in it.
+
+    Fewer than ``max_broadcast`` hosts can each have more than that fraction of the rows. Their
+    verdicts are broadcast, and their rows then go through the join with all others by id.
+    """
+    n_docs, n_rejected = verdicts.agg(F.sum("n_docs"), F.count_if("host_rejected")).first()
+    if not n_rejected:
+        return rows
+    is_large = verdicts.n_docs > n_docs / max_broadcast
+    large = verdicts.where(is_large).select("host", "host_rejected")
+    rejected = verdicts.where(~is_large & verdicts.host_rejected).selectExpr("host", "0 AS salt")
+    is_settled = F.isnull("host") | F.isnotnull("host_rejected")
+    return (
+        rows.join(F.broadcast(large), "host", "left")
+        .where("host_rejected IS NOT TRUE")
+        .withColumn("salt", F.when(is_settled, F.hash("doc_id")).otherwise(0))
+        .join(materialize(rejected), ["host", "salt"], "left_anti")
+    )
+
+
+def drop_failing(
+    docs: DataFrame, rules: Rules = Rules(), max_broadcast: int = MAX_BROADCAST_HOSTS
+) -> DataFrame:
+    """The rows that ``with_host_verdicts`` keeps, with their own columns and no others.
+
+    The texts are read twice, to rate the hosts and to filter, and are not written down. They are
+    shuffled only if the rejected hosts are too many to broadcast. ``max_broadcast`` changes only
+    the plan.
+    """
+    counted = with_rule_counts(stow(docs, "doc_id", host_of("source").alias("host"), "text"))
+    outcomes = counted.select("host", rules.counts_against_host().alias("failed"))
+    passing = counted.where(~rules.base_failed()).select(CARRIED, "doc_id", "host")
+    return unstow(_on_accepted_hosts(passing, host_verdicts(outcomes, rules), max_broadcast))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stationflow.llm import queries
 from stationflow.llm.host_rules import (
+    drop_failing,
     fit_beta_prior,
     host_of,
     with_host_verdicts,
@@ -18,7 +19,7 @@ from stationflow.llm.host_rules import (
 )
 from stationflow.llm.text_statistics import RULE_COUNTS, rule_counts
 from tests.comparison import assert_same_rows, run_sql
-from tests.llm.corpora import batch, corpus, prose
+from tests.llm.corpora import batch, corpus, plan_of, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -103,5 +104,44 @@ def test_odd_rows_are_judged_on_their_own_text(odd_docs):
         assert row.salt == row.given == row.failed == row["dotted.name"] == "mine"
 
 
+@pytest.fixture(scope="module")
+def mixed_hosts(spark):
+    failures_and_sizes = {f"site{k}": (k % 3, 10) for k in range(20)}
+    failures_and_sizes |= {"hub": (30, 600), "farm": (250, 300), "stubs": (18, 20), None: (5, 300)}
+    pages = [
+        (host, "too short" if page < n_failed else prose(60, page))
+        for host, (n_failed, n_pages) in failures_and_sizes.items()
+        for page in range(n_pages)
+    ]
+    sources, texts = zip(*pages)
+    return corpus(spark, texts, sources=sources)
+
+
+@pytest.mark.parametrize("max_broadcast", [1, 10, 1000])
+def test_the_filter_keeps_what_the_verdicts_keep(mixed_hosts, max_broadcast):
+    kept = drop_failing(mixed_hosts, max_broadcast=max_broadcast)
+    expected = judged(mixed_hosts).where("kept").select(mixed_hosts.columns).collect()
+    assert sorted(kept.collect()) == sorted(expected)
+    assert {"hub", "farm", "stubs", None} & {row.source for row in expected} == {"hub", None}
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+
+
+def test_the_filter_spreads_a_hot_host_where_it_must_shuffle(spark, mixed_hosts):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        kept = drop_failing(mixed_hosts, max_broadcast=10)
+        per_task = Counter(kept.select(F.spark_partition_id()).collect())
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert len(per_task) == 8
+    assert max(per_task.values()) < per_task.total() / 5
+
+
 def test_no_documents(no_docs):
-    assert judged(no_docs).collect() == []
+    assert judged(no_docs).collect() == drop_failing(no_docs).collect() == []
