@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.scratch import materialize
+from stationflow.scratch import Keep, Scratch, materialize
 
 
 def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
@@ -15,31 +15,32 @@ def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
     return followed.select(rows.columns)
 
 
-def _flattened(pointers: DataFrame) -> DataFrame:
+def _flattened(pointers: DataFrame, scratch: Scratch) -> DataFrame:
     """Make every node point straight at the end of its chain, halving chains in each pass."""
-    pointers = materialize(pointers)
+    pointers = scratch.keep(pointers)
     while not pointers.join(pointers.selectExpr("node AS root"), "root", "left_semi").isEmpty():
-        pointers = materialize(_follow(pointers, "root", pointers))
+        pointers = scratch.keep(_follow(pointers, "root", pointers))
     return pointers
 
 
 def _downhill(links: DataFrame) -> DataFrame:
     """The distinct links, each from its higher ``node`` to its lower ``root``."""
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
-    return materialize(links.select(*ends).where("node <> root").distinct())
+    return links.select(*ends).where("node <> root").distinct()
 
 
-def lowest_connected(links: DataFrame) -> DataFrame:
+def lowest_connected(links: DataFrame, keep: Keep = materialize) -> DataFrame:
     """Each ``node`` that is connected to a lower id, with the lowest such id as ``root``.
 
     ``links`` has two id columns. In every pass, nodes merge into their lowest neighbour and links
     move to the merged nodes. The linked nodes at least halve every two passes, however long the
-    chains are, and no component is ever gathered in one place.
+    chains are, and no component is ever gathered in one place. Only the result outlives the call.
     """
-    links = _downhill(links)
-    roots = links.limit(0)
-    while not links.isEmpty():
-        merged = _flattened(links.groupBy("node").agg(F.min("root").alias("root")))
-        roots = _follow(roots, "root", merged).unionByName(merged)
-        links = _downhill(_follow(_follow(links, "node", merged), "root", merged))
-    return roots
+    with Scratch(links.sparkSession) as scratch:
+        links = scratch.keep(_downhill(links))
+        roots = links.limit(0)
+        while not links.isEmpty():
+            merged = _flattened(links.groupBy("node").agg(F.min("root").alias("root")), scratch)
+            roots = _follow(roots, "root", merged).unionByName(merged)
+            links = scratch.keep(_downhill(_follow(_follow(links, "node", merged), "root", merged)))
+        return keep(roots)

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.scratch import materialize
+from stationflow.scratch import Keep, materialize
 
 # No group with more members than this is gathered into one array.
 LARGEST_GATHERED = 10_000
@@ -54,6 +54,7 @@ def salted_join(
     key: str,
     rows_per_salt: int = ROWS_PER_SALT,
     how: str = "inner",
+    keep: Keep = materialize,
 ) -> DataFrame:
     """The inner or left join on ``key``, with the left rows of every hot key dealt into groups.
 
@@ -62,7 +63,7 @@ def salted_join(
     """
     counts = left.where(F.isnotnull(key)).groupBy(key).count()
     salts = counts.select(key, F.ceil(F.col("count") / rows_per_salt).alias("n_salts"))
-    hot = materialize(salts.where("n_salts > 1"))
+    hot = keep(salts.where("n_salts > 1"))
     if hot.isEmpty():
         return left.join(right, key, how)
 
