@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators.skew import ROWS_PER_SALT
-from stationflow.scratch import materialize
+from stationflow.scratch import Keep, materialize
 
 
 def salted_lookup(
-    rows: DataFrame, groups: DataFrame, key: str, n_rows: str, deal_by: str, how: str = "left"
+    rows: DataFrame,
+    groups: DataFrame,
+    key: str,
+    n_rows: str,
+    deal_by: str,
+    how: str = "left",
+    keep: Keep = materialize,
 ) -> DataFrame:
     """Join ``rows`` to ``groups``, which has one row per ``key`` and its size in ``n_rows``.
 
@@ -18,7 +24,7 @@ def salted_lookup(
     and the group's own row is copied to each. Rows with a null key are spread as well.
     """
     n_salts = F.ceil(F.col(n_rows) / ROWS_PER_SALT).cast("int")
-    hot = materialize(groups.where(n_salts > 1).select(key, n_salts.alias("n_salts")))
+    hot = keep(groups.where(n_salts > 1).select(key, n_salts.alias("n_salts")))
     draw = F.hash(deal_by)
     salt = F.when(F.isnull(key), draw).otherwise(F.pmod(draw, F.coalesce("n_salts", F.lit(1))))
     dealt = rows.join(hot, key, "left").withColumn("salt", salt).drop("n_salts")

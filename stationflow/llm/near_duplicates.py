@@ -43,6 +43,13 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
 
 
+def _lookup(
+    rows: DataFrame, groups: DataFrame, key: str, n_rows: str, scratch: Scratch, how: str = "inner"
+) -> DataFrame:
+    """Compute ``groups`` once, and join them to their documents."""
+    return salted_lookup(rows, scratch.keep(groups), key, n_rows, "doc_id", how, scratch.keep)
+
+
 def _in_tiles(
     left: DataFrame, n_left: Column, right: DataFrame, n_right: Column
 ) -> tuple[DataFrame, DataFrame]:
@@ -70,30 +77,32 @@ class _LinkSearch:
 
     def roots(self, members: DataFrame, known_links: DataFrame) -> DataFrame:
         """Each linked ``node`` with the lowest id that it reaches, as ``root``."""
+        keep = self.scratch.keep
         to_centres = self._promising(members.select("doc_id", "partner").distinct())
-        roots = lowest_connected(self._confirmed(to_centres).union(known_links))
+        roots = lowest_connected(self._confirmed(to_centres).union(known_links), keep)
 
         beyond_pairs = members.where("n_members > 2").select("bucket", "doc_id")
         unsettled = self._with_shared_count(self._in_mixed_buckets(beyond_pairs, roots))
-        suspects = self.scratch.keep(self._suspects(unsettled))
+        suspects = keep(self._suspects(unsettled))
         if suspects.isEmpty():
             return roots
-        links = self.scratch.keep(self._merging_links(suspects))
-        return roots if links.isEmpty() else lowest_connected(links.union(roots))
+        links = keep(self._merging_links(suspects))
+        return roots if links.isEmpty() else lowest_connected(links.union(roots), keep)
 
     def _promising(self, pairs: DataFrame) -> DataFrame:
-        signatures = self.sets.select("doc_id", "signature")
+        keep, signatures = self.scratch.keep, self.sets.select("doc_id", "signature")
         estimate = self.minhash.estimate(F.col("signature"), F.col("partner_signature"))
-        return self.scratch.keep(
-            salted_join(self.scratch.keep(pairs), _as_partner(signatures, "signature"), "partner")
+        return keep(
+            salted_join(keep(pairs), _as_partner(signatures, "signature"), "partner", keep=keep)
             .join(signatures, "doc_id")
             .where(estimate >= self.minhash.least_estimate)
             .select("doc_id", "partner")
         )
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
+        partners = _as_partner(self.texts, "text")
         return (
-            salted_join(pairs, _as_partner(self.texts, "text"), "partner", self.block)
+            salted_join(pairs, partners, "partner", self.block, keep=self.scratch.keep)
             .join(self.texts, "doc_id")
             .where(batch_function(self.minhash.are_linked, "boolean")("text", "partner_text"))
             .select("doc_id", "partner")
@@ -102,7 +111,7 @@ class _LinkSearch:
     def _in_mixed_buckets(self, members: DataFrame, roots: DataFrame) -> DataFrame:
         """The members of buckets with several groups, of which ``main`` is the largest."""
         members = self.scratch.keep(_with_component(members, roots))
-        mixed = self.scratch.keep(
+        mixed = (
             members.groupBy("bucket", "component")
             .count()
             .groupBy("bucket")
@@ -113,7 +122,7 @@ class _LinkSearch:
             )
             .where("n_others > 0")
         )
-        found = salted_lookup(members, mixed, "bucket", "n_members", deal_by="doc_id", how="inner")
+        found = _lookup(members, mixed, "bucket", "n_members", self.scratch)
         sketches = self.sets.select("doc_id", "n_shingles", "signature")
         return self.scratch.keep(found.join(sketches, "doc_id"))
 
@@ -138,12 +147,8 @@ class _LinkSearch:
         )
         spans_groups = (F.min("component") < F.max("component")).alias("spans_groups")
         uses = shingles.groupBy("shingle").agg(spans_groups, F.count("*").alias("n_uses"))
-        shared = self.scratch.keep(uses.where("spans_groups"))
-        counts = (
-            salted_lookup(shingles, shared, "shingle", "n_uses", deal_by="doc_id", how="inner")
-            .groupBy("doc_id")
-            .count()
-        )
+        shared = _lookup(shingles, uses.where("spans_groups"), "shingle", "n_uses", self.scratch)
+        counts = shared.groupBy("doc_id").count()
         n_shared = F.when(crowded, F.zeroifnull("count")).otherwise(n_shingles)
         return self.scratch.keep(
             members.join(counts, "doc_id", "left")
@@ -233,8 +238,8 @@ def _bucket_members(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``doc_id`` in each ``bucket`` that it shares, with the bucket's ``n_members``."""
     banded = sets.select("doc_id", F.explode("bands").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("n_members"))
-    shared = scratch.keep(sizes.where("n_members > 1"))
-    return scratch.keep(salted_lookup(banded, shared, "bucket", "n_members", "doc_id", "inner"))
+    shared = sizes.where("n_members > 1")
+    return scratch.keep(_lookup(banded, shared, "bucket", "n_members", scratch))
 
 
 def _with_centre(members: DataFrame, company: DataFrame, scratch: Scratch) -> DataFrame:
@@ -245,8 +250,7 @@ def _with_centre(members: DataFrame, company: DataFrame, scratch: Scratch) -> Da
     """
     centre = F.max_by("doc_id", F.struct("company", "doc_id")).alias("partner")
     buckets = members.join(company, "doc_id").groupBy("bucket", "n_members").agg(centre)
-    rows = members.select("bucket", "doc_id")
-    found = salted_lookup(rows, scratch.keep(buckets), "bucket", "n_members", "doc_id", "inner")
+    found = _lookup(members.select("bucket", "doc_id"), buckets, "bucket", "n_members", scratch)
     return scratch.keep(found.where("doc_id <> partner"))
 
 
@@ -280,8 +284,8 @@ def find_near_duplicates(
 
         search = _LinkSearch(minhash, block, scratch, sets, texts)
         roots = search.roots(_with_centre(members, company, scratch), _links_by_id(sketches, sets))
-        groups = scratch.keep(_with_component(sets, roots)["set_key", "n_copies", "component"])
-        rows = salted_lookup(sketches, groups, "set_key", "n_copies", deal_by="doc_id")
+        groups = _with_component(sets, roots).select("set_key", "n_copies", "component")
+        rows = _lookup(sketches, groups, "set_key", "n_copies", scratch, "left")
         component = F.coalesce("component", "doc_id")
         kept = component.eqNullSafe(F.col("doc_id"))
         return materialize(
