@@ -53,15 +53,22 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge ``weights`` over ``features``, and the curve from their score to a chance."""
+    """Ridge ``weights`` over ``features``, and the curve from their score to a chance.
 
+    Statistics are held between the ``lowest`` and ``highest`` of the labelled texts. Beyond those
+    the kernel fades to noise, and a book would be judged by chance for its length alone.
+    """
+
+    lowest: np.ndarray
+    highest: np.ndarray
     features: FourierFeatures
     weights: np.ndarray
     knots: np.ndarray
     chances: np.ndarray
 
     def quality_scores(self, texts: pa.BinaryArray) -> pa.DoubleArray:
-        ridge_scores = self.features(style_statistics(texts)) @ self.weights
+        statistics = style_statistics(texts).clip(self.lowest, self.highest)
+        ridge_scores = self.features(statistics) @ self.weights
         # Rounding hides the last bits, in which a matrix product depends on a row's position.
         return pa.array(np.interp(ridge_scores, self.knots, self.chances).round(9))
 
@@ -159,22 +166,25 @@ def fit_quality_model(
         examples = scratch.keep(labelled.select(statistics, "label", fold).hint("rebalance"))
         if examples.isEmpty():
             return None
-        (spread,) = examples.agg(Summarizer.std(array_to_vector(examples.statistics))).first()
-        bandwidths = np.maximum(spread.toArray(), _LEAST_SPREAD) * np.sqrt(len(spread))
+        summary = Summarizer.metrics("min", "max", "std").summary
+        (extent,) = examples.agg(summary(array_to_vector(examples.statistics))).first()
+        lowest, highest, spread = (vector.toArray() for vector in extent)
+        bandwidths = np.maximum(spread, _LEAST_SPREAD) * np.sqrt(len(spread))
         features = FourierFeatures.draw(bandwidths, n_features, seed)
 
         by_fold = _fold_moments(examples, features)
         moments = by_fold.sum(axis=0)
         without_fold = np.stack([_ridge_weights(moments - own, penalty) for own in by_fold])
         curve = _calibration(examples, features, without_fold)
-    return QualityModel(features, _ridge_weights(moments, penalty), *curve)
+    return QualityModel(lowest, highest, features, _ridge_weights(moments, penalty), *curve)
 
 
 def with_quality(docs: DataFrame, model: QualityModel | None, threshold: float = 0.5) -> DataFrame:
     """Add ``score``, the chance that the text is good, and ``predicted``: 1 from ``threshold`` on.
 
     The score depends on the text alone, so repeated rows score alike, and a null text scores as
-    the empty one. Without a model every text scores 0.5. Nothing is shuffled.
+    the empty one. A text longer than all labelled ones is measured whole, and its length counts as
+    that of the longest. Without a model every text scores 0.5. Nothing is shuffled.
     """
     score = map_texts(model.quality_scores, "double", "text") if model else F.lit(0.5)
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})

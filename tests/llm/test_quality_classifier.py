@@ -64,6 +64,12 @@ def test_unseen_junk_is_told_from_unseen_prose(spark, model):
     assert [row.predicted for row in with_quality(unseen, model).collect()] == [1] * 30 + [0] * 30
 
 
+def test_texts_far_longer_than_all_labelled_ones_are_judged_by_their_style(model):
+    book = prose(30_000, 0)
+    scores = model.quality_scores(batch([book, "### ".join(book.split())])).to_pylist()
+    assert scores == pytest.approx([1, 0], abs=0.3)
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     found = queries.quality_scores(spark, sample_dir).where("held_out").join(labels, "doc_id")
