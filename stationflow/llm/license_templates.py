@@ -108,4 +108,5 @@ STANDARD_TEXTS = {
 TEMPLATES = (
     *STANDARD_TEXTS.items(),
     *((spdx, f"under {name}") for spdx, names in (_NAMES | _CC_NAMES).items() for name in names),
+    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in (*_NAMES, *_CC_NAMES, "Unlicense")),
 )

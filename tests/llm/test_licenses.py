@@ -89,6 +89,11 @@ def test_each_of_several_licenses_is_found_even_twice_in_a_row_after_a_long_text
     assert [(match["license"], match["coverage"]) for match in found] == [(n, 1.0) for n in names]
 
 
+def test_the_tag_of_a_source_file_names_its_license():
+    (match,) = scan("// SPDX-License-Identifier: LGPL-2.1-or-later\nint main() { return 0; }")
+    assert (match["license"], match["start"]) == ("LGPL-2.1", 3)
+
+
 def test_own_templates_and_their_ties():
     (match,) = scan("do share", [("B", "do share"), ("A", "Do, share")])
     assert match["license"] == "A"
