@@ -5,8 +5,6 @@ import re
 import string
 from collections import Counter
 from itertools import combinations
-from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -17,7 +15,6 @@ from pyspark.sql import functions as F
 from stationflow.llm import near_duplicates, queries
 from stationflow.llm.bbit_minhash import BbitMinHash
 from stationflow.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from stationflow.scratch import shared_folder
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import LONG_TEXT, batch, corpus, prose, reworded
 
@@ -153,11 +150,9 @@ def test_no_documents(no_docs):
     assert drop_near_duplicates(no_docs).collect() == []
 
 
-def test_the_search_leaves_only_its_result_in_the_shared_folder(spark):
-    def tables() -> set[Path]:
-        return set(Path(urlparse(shared_folder(spark)).path).glob("*/"))
-
-    before, text = tables(), prose(100, 0)
+def test_the_search_leaves_only_its_result_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stationflow.scratch.shared_folder", lambda _: str(tmp_path))
+    text = prose(100, 0)
     found = find_near_duplicates(corpus(spark, [text, reworded(text, [50], 0)]))
-    assert len(tables() - before) == 1
+    assert len(list(tmp_path.glob("*/"))) == 1
     assert [row.component_id for row in found.collect()] == [0, 0]
