@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stationflow.llm.cached_tokenizer import CachedTokenizer
 from stationflow.llm.carried import stow, unstow
 from stationflow.llm.corpus import read_documents, read_training_labels, tokenizer_file
-from stationflow.llm.host_rules import with_host_verdicts, with_rule_counts
+from stationflow.llm.host_rules import drop_failing
 from stationflow.llm.near_duplicates import drop_near_duplicates
 from stationflow.llm.packing import cut_documents, lanes_for, pack_pieces
 from stationflow.llm.quality_classifier import fit_quality_model, with_quality
@@ -36,8 +36,7 @@ def keep_passing_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null and empty texts are too short. A row without a source is judged on its text alone, and
     repeated rows alike.
     """
-    counted = with_rule_counts(stow(docs, "doc_id", "source", "text")).drop("text")
-    return unstow(with_host_verdicts(counted).where("kept"))
+    return drop_failing(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
