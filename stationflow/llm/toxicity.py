@@ -16,15 +16,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from stationflow.llm import ragged
 from stationflow.llm.batches import map_texts, prepare_workers, slices, utf8
 from stationflow.llm.corpus import MAX_LABELLED, labelled_texts
 from stationflow.llm.words import Words
+from stationflow.schemas import INT, schema
 from stationflow.scratch import Scratch
 
 # The longer sizes tell a slur from harmless words that are made of the same syllables.
@@ -120,35 +121,45 @@ def log_count_ratios(counts: DataFrame) -> DataFrame:
 
 
 def _scaled_features(present: DataFrame, ngrams: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """Add ``features``, the sparse vector of the ratios of those ``ngrams`` that a row has."""
-    names = [str(ngram) for ngram in ngrams]
-    flags = CountVectorizerModel.from_vocabulary(names, inputCol="ngrams", outputCol="flags")
-    scaling = ElementwiseProduct(
-        scalingVec=Vectors.dense(ratios), inputCol="flags", outputCol="features"
-    )
-    named = present.withColumn("ngrams", present.ngrams.cast("array<string>"))
-    return scaling.transform(flags.transform(named))
+    """``features``, the sparse vector of the ratios of a row's ``ngrams``, and its ``label``."""
+    fields = list(to_arrow_type(VectorUDT.sqlType()))
+
+    def as_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets = ragged.offsets_for(batch["ngrams"].value_lengths().to_numpy())
+            places = np.searchsorted(ngrams, batch["ngrams"].flatten().to_numpy()).astype(np.int32)
+            # Spark stores a vector as its kind (0 is sparse), size, indices and values.
+            parts = [
+                np.zeros(len(batch), np.int8),
+                np.full(len(batch), len(ngrams), np.int32),
+                ragged.list_rows(places, offsets),
+                ragged.list_rows(ratios[places], offsets),
+            ]
+            typed = [pa.array(part).cast(field.type) for part, field in zip(parts, fields)]
+            features = pa.StructArray.from_arrays(typed, fields=fields)
+            yield pa.record_batch([features, batch["label"]], ["features", "label"])
+
+    return present.mapInArrow(as_vectors, schema(features=VectorUDT(), label=INT))
 
 
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_features: int = 20_000,
     min_evidence: float = 20.0,
     penalty: float = 0.1,
     max_labelled: int = MAX_LABELLED,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_labelled`` ids of ``labels`` (``doc_id``, ``label``).
 
-    Label 1 is toxic. The features are the ``max_features`` n-grams that are most clearly tied to
-    the label, ties going to the lower hash. Each needs a likelihood-ratio statistic of
-    ``min_evidence``; chance alone reaches the default once in 100,000 n-grams. Without such
-    n-grams, as with one class or no labels, every text gets the smoothed share of toxic labels.
+    Label 1 is toxic. Equal texts with the same label count once, as a copy is no new evidence.
+    The features are all n-grams with a likelihood-ratio statistic of ``min_evidence``, so only the
+    hash space bounds them; chance alone reaches the default once in 100,000 n-grams. Without such
+    n-grams, as with one class or no labels, every text gets the smoothed share of toxic texts.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
     with Scratch(spark) as scratch:
-        labelled = labelled_texts(docs, labels, max_labelled).hint("rebalance")
+        labelled = labelled_texts(docs, labels, max_labelled).select("text", "label").distinct()
         examples = scratch.keep(labelled.select(utf8("text").alias("text"), "label"))
         n_clean, n_toxic = examples.agg(*(F.count_if(examples.label == k) for k in (0, 1))).first()
         counts = scratch.keep(
@@ -158,10 +169,9 @@ def fit_toxicity_model(
         )
         evidence = _evidence(n_clean, n_toxic)
         telling = log_count_ratios(counts).where(evidence >= min_evidence)
-        chosen = sorted(telling.orderBy(evidence.desc(), "ngram").take(max_features))
-        ngrams = np.array([row.ngram for row in chosen], np.int32)
-        ratios = np.array([row.ratio for row in chosen], np.float64)
-        if not chosen:
+        chosen = telling.select("ngram", "ratio").toArrow().sort_by("ngram")
+        ngrams, ratios = chosen["ngram"].to_numpy().astype(np.int32), chosen["ratio"].to_numpy()
+        if not chosen.num_rows:
             return ToxicityModel(ngrams, ratios, math.log((n_toxic + 1) / (n_clean + 1)))
 
         found = map_texts(partial(present_ngrams, among=ngrams), "array<int>", "text")

@@ -15,7 +15,16 @@ from stationflow.llm.toxicity import (
     present_ngrams,
     with_toxicity,
 )
-from tests.llm.corpora import LONG_TEXT, batch, corpus, follows_from_text, labels_of, plan_of, prose
+from tests.llm.corpora import (
+    LONG_TEXT,
+    batch,
+    corpus,
+    follows_from_text,
+    labels_of,
+    plan_of,
+    prose,
+    reworded,
+)
 
 # These insults are made up for the test.
 INSULTS = ["zhwyxqa", "jyxxwoch"]
@@ -57,6 +66,36 @@ def test_an_insult_is_found_in_new_forms_and_at_the_end_of_a_long_text(spark, mo
     assert [row.predicted for row in found] == [0, 0, 0, 1, 1, 1]
 
 
+def fit_with(spark, texts: list[str], label: int):
+    labels = labels_of(spark, LABELS + [label] * len(texts))
+    return fit_toxicity_model(corpus(spark, TEXTS + texts), labels)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_copies_of_a_long_text_in_a_third_of_the_rows_count_once(spark, label):
+    long_text = prose(15_000, 2000)
+    copied = fit_with(spark, [long_text] * (len(TEXTS) // 2), label)
+    expected = [0, 1] * 20
+    unseen = [f"{prose(60, 3000 + n)} {INSULTS[n // 20] * bad}" for n, bad in enumerate(expected)]
+    found = with_toxicity(corpus(spark, unseen), copied).select("predicted").collect()
+    assert [row.predicted for row in found] == expected
+
+    single = fit_with(spark, [long_text], label)
+    assert copied.ngrams.tolist() == single.ngrams.tolist()
+    assert [copied.bias, *copied.weights] == pytest.approx([single.bias, *single.weights])
+
+
+def test_no_telling_ngram_is_pushed_out_by_those_of_edited_copies(spark):
+    long_text = prose(15_000, 2000)
+    edited = [reworded(long_text, [n], n) for n in range(len(TEXTS) // 2)]
+    learnt = set(fit_with(spark, edited, 1).ngrams.tolist())
+    assert set(present_ngrams(batch(INSULTS)).flatten().to_pylist()) <= learnt
+
+    own, *others = present_ngrams(batch([long_text, *TEXTS])).to_pylist()
+    telling = set(own).difference(*others)
+    assert len(telling) > 20_000 and telling <= learnt
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     found = queries.toxicity_scores(spark, sample_dir).where("held_out").join(labels, "doc_id")
