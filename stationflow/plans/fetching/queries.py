@@ -11,7 +11,7 @@ from stationflow.scratch import new_folder
 from stationflow.sources import requests
 from stationflow.sources.inputs import Inputs
 from stationflow.sources.landing import Landing
-from stationflow.sources.service import RecordedService
+from stationflow.sources.service import LiveService, RecordedService
 
 
 def build_requests(
@@ -28,6 +28,19 @@ def fetch_coverages(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_and_land(inputs.requests(), RecordedService(inputs.responses()), landing)
 
 
+def fetch_live_service(
+    spark: SparkSession, data_dir: str, service: LiveService | None = None
+) -> DataFrame:
+    """The outcome of fetching each order from a live ``service``, after landing the bodies.
+
+    Without one, no call is made: the orders are joined to the recorded responses.
+    """
+    if service is None:
+        return fetch_coverages(spark, data_dir)
+    landing = Landing(spark, new_folder(spark, "landing"))
+    return fetch_and_land(Inputs(spark, data_dir).requests(), service, landing)
+
+
 def read_coverage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station and size of each successful body, landed as files and read back."""
     landing = Landing(spark, new_folder(spark, "landing"))
