@@ -72,6 +72,14 @@ class SharedPath:
         with closing(self._system.create(self._path, True)) as stream:
             stream.write(bytearray(text.encode()))
 
+    def overwrite_with(self, source: SharedPath) -> None:
+        """Copy a small file over this one. A crash can leave it cut short."""
+        with (
+            closing(source._system.open(source._path)) as content,
+            closing(self._system.create(self._path, True)) as stream,
+        ):
+            content.transferTo(stream)
+
     def write_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}")

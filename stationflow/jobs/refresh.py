@@ -67,7 +67,7 @@ def _refresh(
     stamp = utc(refreshed_at or as_of or utc_now())
     with store.writing():
         ledger, versions = RefreshLedger(store.hourly), store.readings.day_versions(hours)
-        written = []
+        written, next_loads = [], {}
         if due := list(versions) if forced else ledger.due(versions, hours, as_of):
             ledger.forget(due)
             readings = store.readings.read_days(due).where(hours.contains("observed_at"))
@@ -77,11 +77,7 @@ def _refresh(
                 lambda: update(store, seen, due, hours, F.lit(stamp)),
                 lambda: _next_loads(readings, as_of),
             )
-            for day in due:
-                ledger.note_current(day, versions[day], hours, as_of, next_loads.get(day))
-        for day in versions:
-            ledger.note_covered(day, hours, stamp)
-        ledger.save()
+        ledger.note_refresh(versions, hours, as_of, {d: next_loads.get(d) for d in due}, stamp)
     return written
 
 

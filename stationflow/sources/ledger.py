@@ -2,99 +2,113 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from urllib.parse import unquote
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from stationflow.files import SharedPath
 from stationflow.functions.instants import DAY, HOUR, micros
+from stationflow.schemas import INSTANT, TEXT, schema
+from stationflow.scratch import Scratch, materialize
 from stationflow.sources.tables import Table
-from stationflow.spans import EPOCH, HOURS_PER_DAY, Span, day_number, utc_now
+from stationflow.spans import Span, day_number, utc_now
 
-
-@dataclass
-class _Day:
-    """``current`` lists the hours that match ``version`` of the day's reading files.
-
-    They hold the readings loaded by ``seen_until``. The earliest of the others was loaded at
-    ``next_load``. ``covered_at`` has each hour's last refresh. Instants are microseconds.
-    """
-
-    version: str | None = None
-    current: list[int] = field(default_factory=list)
-    seen_until: int = 0
-    next_load: int | None = None
-    covered_at: list[int | None] = field(default_factory=lambda: [None] * HOURS_PER_DAY)
-
-    def holds_for(self, version: str, hours: range, as_of: int | None) -> bool:
-        misses_loads = self.next_load is not None and (as_of is None or self.next_load <= as_of)
-        is_ahead = as_of is not None and as_of < self.seen_until
-        has_hours = version == self.version and set(hours) <= set(self.current)
-        return has_hours and not (misses_loads or is_ahead)
-
-
-def _since_epoch(instant: datetime | None) -> int | None:
-    return None if instant is None else micros(instant - EPOCH)
+# An hour with a ``version`` matches that version of its day's reading files. It holds the readings
+# loaded by ``seen_until``; the earliest of the day's others was loaded at ``next_load``.
+ENTRIES = schema(
+    day=TEXT,
+    hour_bucket=INSTANT,
+    version=TEXT,
+    seen_until=INSTANT,
+    next_load=INSTANT,
+    refreshed_at=INSTANT,
+)
 
 
 class RefreshLedger:
-    """One small file in the hourly table's folder. Without it, every day is simply due."""
+    """A small Parquet table in the hourly table's folder. Without it, every day is simply due."""
 
     def __init__(self, hourly: Table):
         self._spark = hourly.spark
-        self._file = SharedPath(hourly.spark, f"{hourly.path}/_ledger")
-        try:
-            entries = json.loads(self._file.read_text()) if self._file.exists() else {}
-        except (ValueError, Py4JJavaError):
-            entries = {}
-        self._days = {day: _Day(**entry) for day, entry in entries.items()}
+        self._fence = hourly.fence
+        self._file = SharedPath(hourly.spark, f"{hourly.path}/_refreshes/ledger.parquet")
 
     def due(self, versions: Mapping[str, str], hours: Span, as_of: datetime | None) -> list[str]:
         """The days whose stored ``hours`` are not known to match their readings at ``as_of``."""
-        instant = _since_epoch(as_of)
-        return [
-            day
-            for day, version in versions.items()
-            if not self._day(day).holds_for(version, hours.hours_of(day), instant)
-        ]
-
-    def forget(self, days: Iterable[str]) -> None:
+        if not (versions and self._file.exists()):
+            return list(versions)
+        holds = F.isnull("next_load")
+        if as_of:
+            holds = (holds | (F.col("next_load") > as_of)) & (F.col("seen_until") <= as_of)
+        wanted, current = self._entries(versions, hours, {}), self._read().where(holds)
+        unmatched = wanted.join(current, ["hour_bucket", "version"], "left_anti")
+        days = {row.day for row in unmatched.select("day").distinct().collect()}
+        return [day for day in versions if day in days]
+
+    def forget(self, days: Sequence[str]) -> None:
         """Make ``days`` due. Call this before changing their hours, in case that is cut off."""
-        if known := [day for day in days if self._day(day).version]:
-            for day in known:
-                self._day(day).version = None
-            self.save()
-
-    def note_current(
-        self, day: str, version: str, hours: Span, as_of: datetime | None, next_load: int | None
+        if not self._file.exists():
+            return
+        stored, is_affected = self._read(), F.col("day").isin(*days)
+        if not stored.where(is_affected & F.isnotnull("version")).isEmpty():
+            self._write(stored.withColumn("version", F.when(~is_affected, F.col("version"))))
+
+    def note_refresh(
+        self,
+        versions: Mapping[str, str],
+        hours: Span,
+        as_of: datetime | None,
+        next_loads: Mapping[str, int | None],
+        at: datetime,
     ) -> None:
-        seen = version, list(hours.hours_of(day)), _since_epoch(as_of or utc_now()), next_load
-        self._days[day] = _Day(*seen, self._day(day).covered_at)
-
-    def note_covered(self, day: str, hours: Span, at: datetime) -> None:
-        for hour in hours.hours_of(day):
-            self._day(day).covered_at[hour] = _since_epoch(at)
-
-    def save(self) -> None:
-        entries = {day: asdict(entry) for day, entry in self._days.items()}
-        self._file.overwrite_text(json.dumps(entries))
+        """Note that a refresh covered ``hours`` of the days in ``versions``.
+
+        ``next_loads`` names the days that it opened, each with its next load in microseconds.
+        """
+        if not versions:
+            return
+        opened, inside = {day: versions[day] for day in next_loads}, hours.contains("hour_bucket")
+        fresh = self._entries(opened, hours, next_loads)
+        others = self._read().where(~(inside & F.col("day").isin(*opened)))
+        entries = others.union(fresh.withColumn("seen_until", F.lit(as_of or utc_now())))
+        stamp = F.when(inside & F.col("day").isin(*versions), at).otherwise(F.col("refreshed_at"))
+        self._write(entries.withColumn("refreshed_at", stamp))
 
     def last_refreshes(self) -> DataFrame:
         """Each ``hour_bucket`` with the last refresh that covered it, as ``refreshed_at``."""
-        covered = {
-            micros(day_number(day) * DAY + hour * HOUR): at
-            for day, entry in self._days.items()
-            for hour, at in enumerate(entry.covered_at)
-            if at is not None
-        }
-        instant = pa.timestamp("us", "UTC")
-        columns = pa.array(list(covered), instant), pa.array(list(covered.values()), instant)
-        return self._spark.createDataFrame(pa.table(columns, ["hour_bucket", "refreshed_at"]))
-
-    def _day(self, day: str) -> _Day:
-        return self._days.setdefault(day, _Day())
+        # A copy stays readable when the next refresh writes the ledger again.
+        return materialize(self._read().select("hour_bucket", "refreshed_at"))
+
+    def _entries(
+        self, versions: Mapping[str, str], hours: Span, next_loads: Mapping[str, int | None]
+    ) -> DataFrame:
+        rows = [
+            {
+                "day": day,
+                "hour_bucket": micros(day_number(day) * DAY + hour * HOUR),
+                "version": version,
+                "next_load": next_loads.get(day),
+            }
+            for day, version in versions.items()
+            for hour in hours.hours_of(day)
+        ]
+        return self._spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(ENTRIES)))
+
+    def _read(self) -> DataFrame:
+        """The stored entries; none if the file is absent, or a crash has cut it short."""
+        if not self._file.exists():
+            return self._entries({}, Span(), {})
+        reader = self._spark.read.schema(ENTRIES).option("ignoreCorruptFiles", True)
+        return reader.parquet(self._file.location)
+
+    def _write(self, entries: DataFrame) -> None:
+        """One file, written in place, so that frequent refreshes leave no old versions behind."""
+        with Scratch(self._spark) as scratch:
+            (written,) = scratch.keep(entries.coalesce(1)).inputFiles()
+            self._fence()
+            self._file.overwrite_with(SharedPath(self._spark, unquote(written)))

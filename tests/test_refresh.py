@@ -14,6 +14,7 @@ from stationflow.jobs.refresh import (
     replay_calls,
 )
 from stationflow.operators.rollup import hourly_averages
+from stationflow.sources.ledger import RefreshLedger
 from stationflow.sources.tables import DayTable
 from stationflow.spans import ALL_TIME, Span, months_before, utc
 from tests.builders import column, data_files, frame, minute, reading
@@ -28,6 +29,10 @@ def directions(store):
     return column(store.scan_hourly(), "dd_10", "hour_bucket")
 
 
+def ledger_file(store):
+    return Path(store.hourly.path, "_refreshes", "ledger.parquet")
+
+
 @pytest.fixture
 def two_hours(store):
     add(store, reading(0, dd_10=350.0), reading(50, dd_10=10.0), reading(60, dd_10=90.0))
@@ -124,13 +129,29 @@ def test_the_recurring_refresh_neither_reads_nor_rewrites_a_quiet_day(two_hours,
     assert two_hours.hourly_changes.read().count() == (4 if publish else 0)
 
 
+def test_the_ledger_is_a_table_and_days_without_a_match_in_it_are_due(spark, two_hours):
+    add(two_hours, reading(24 * 60, dd_10=5.0))
+    refresh_window(two_hours, ALL_TIME)
+    ledger, versions = RefreshLedger(two_hours.hourly), two_hours.readings.day_versions(ALL_TIME)
+    stored = spark.read.parquet(str(ledger_file(two_hours)))
+    assert dict(stored.select("day", "version").collect()) == versions
+    assert ledger.due(versions | {"2025-02-18": "other"}, ALL_TIME, None) == ["2025-02-18"]
+
+    refreshes = ledger.last_refreshes()
+    ledger.forget(["2025-02-17"])
+    assert ledger.due(versions, ALL_TIME, None) == ["2025-02-17"]
+    assert refreshes.count() == ledger.last_refreshes().count() == 48
+
+
 def test_a_lost_ledger_or_a_stopped_refresh_only_costs_work(two_hours, monkeypatch):
     at = utc("2025-02-18")
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(DayTable, "replace", None)
         refresh_trailing(two_hours, at, publish=True)
     assert refresh_trailing(two_hours, at, publish=True) == ["2025-02-17"]
-    Path(two_hours.hourly.path, "_ledger").write_text('{"2025-02')
+    # The damage is made up for the test: a write that stopped halfway.
+    ledger = ledger_file(two_hours)
+    ledger.write_bytes(ledger.read_bytes()[: ledger.stat().st_size // 2])
     assert refresh_trailing(two_hours, at, publish=True) == []
     assert directions(two_hours) == [180, 90]
     assert column(two_hours.hourly_changes.read(), "change_kind") == ["added", "added"]
