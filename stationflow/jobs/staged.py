@@ -1,25 +1,32 @@
 """Bringing flat, staged rows into the reading table.
 
-Both jobs reduce the rows to one per key before they look up stations. After a join by station,
-Spark would reuse that partitioning and skip the map-side step that tames a much-repeated key.
+Both jobs reduce a much-repeated key to one row before they look up stations. After a join by
+station, Spark would reuse that partitioning and skip the map-side step that tames such a key.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.functions.instants import utc_day
 from stationflow.operators.arrivals import with_key
 from stationflow.operators.constraints import of_known_stations, with_refusal_reason
 from stationflow.operators.ordered import first_per_key
+from stationflow.operators.skew import LARGEST_GATHERED
 from stationflow.parallel import concurrently
 from stationflow.schemas import ARRIVAL_ORDER, MEASURES, READING_KEY
 from stationflow.scratch import Scratch
 from stationflow.sources.store import Store
 from stationflow.spans import utc, utc_now
 
+_STATION_DAY = ["day", "location_id"]
+# A task of a merge gets enough rows to be worth a file, and no more than it can sort in memory.
+_FEWEST_ROWS_PER_TASK = 50_000
+_MOST_ROWS_PER_TASK = 1_000_000
+
 
 def _load_time(loaded_at: Column | datetime | None) -> Column:
     return loaded_at if isinstance(loaded_at, Column) else F.lit(utc(loaded_at or utc_now()))
@@ -48,6 +55,68 @@ def insert_new_readings(
         concurrently(store.spark, quarantine, insert)
 
 
+def _latest_first() -> list[Column]:
+    return [F.desc(name) for name in ARRIVAL_ORDER]
+
+
+def _candidates(staged: DataFrame, stations: DataFrame, scratch: Scratch) -> DataFrame:
+    """The staged rows of known stations, with their ``day`` and no key very many times.
+
+    Only the rows of crowded station-days are shuffled for that. Both joins are with the
+    exceptions, which are few enough to broadcast long after the station table is not.
+    """
+    rows = with_key(staged).withColumn("day", utc_day("observed_at"))
+    sizes = scratch.keep(rows.groupBy(_STATION_DAY).count())
+    crowded = sizes.where(F.col("count") > LARGEST_GATHERED)
+    if not crowded.isEmpty():
+        crowded = scratch.keep(crowded)
+        few, many = (rows.join(crowded, _STATION_DAY, how) for how in ("left_anti", "left_semi"))
+        rows = few.unionByName(first_per_key(many, READING_KEY, _latest_first()))
+    unknown = sizes.select("location_id").distinct().join(stations, "location_id", "left_anti")
+    return rows.join(scratch.keep(unknown), "location_id", "left_anti")
+
+
+def _merged(stored: DataFrame, candidates: DataFrame, load_time: Column, n_tasks: int) -> DataFrame:
+    """The stored rows after the merge, with ``day`` and ``merge_action``.
+
+    One shuffle brings together the versions of each key and also leaves the rows as the table's
+    files hold them: in even ranges of day, station and time.
+    """
+    key, is_stored, latest = ["day", *READING_KEY], F.col("is_stored"), F.col("latest")
+    old = stored.withColumns({"day": utc_day("observed_at"), "is_stored": F.lit(True)})
+    new = candidates.select(*key, *ARRIVAL_ORDER, *MEASURES, F.lit(False).alias("is_stored"))
+    in_order = Window.partitionBy(*key).orderBy(is_stored, *_latest_first())
+    versions = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    of_key = {
+        "latest": F.array(*[F.first(name).over(versions) for name in MEASURES]),
+        "was_staged": ~F.first(is_stored).over(versions),
+        "was_stored": F.last(is_stored).over(versions),
+        "rank": F.row_number().over(in_order),
+    }
+    action = (
+        F.when(~is_stored, "inserted")
+        .when(F.col("was_staged") & ~latest.eqNullSafe(F.array(*MEASURES)), "updated")
+        .otherwise("kept")
+    )
+
+    def unless_kept(name: str, value: Column) -> Column:
+        return F.when(F.col("merge_action") == "kept", F.col(name)).otherwise(value).alias(name)
+
+    return (
+        old.unionByName(new, allowMissingColumns=True)
+        .repartitionByRange(n_tasks, *key)
+        .withColumns(of_key)
+        .where("is_stored OR (rank = 1 AND NOT was_stored)")
+        .withColumn("merge_action", action)
+        .select(
+            *key,
+            *[unless_kept(name, latest[index]) for index, name in enumerate(MEASURES)],
+            unless_kept("inserted_at", load_time),
+            "merge_action",
+        )
+    )
+
+
 def merge_corrections(
     store: Store, staged: DataFrame, scratch: Scratch, loaded_at: datetime | None = None
 ) -> DataFrame:
@@ -56,17 +125,15 @@ def merge_corrections(
     Only days with a real change are rewritten. Returns the changed rows, kept in ``scratch``, with
     their ``merge_action``: ``inserted`` or ``updated``.
     """
-    table, values = store.readings, F.array(*MEASURES)
-    latest_first = [F.desc(name) for name in ARRIVAL_ORDER]
-    latest = first_per_key(with_key(staged), READING_KEY, latest_first)
-    action = F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("merge_action")
+    table, cores = store.readings, store.spark.sparkContext.defaultParallelism
     with store.writing():
         stored = table.read_partitions(table.partitions_of(staged))
-        changes = scratch.keep(
-            latest.join(stored.select(*READING_KEY, values.alias("stored")), READING_KEY, "left")
-            .where(~values.eqNullSafe(F.col("stored")))
-            .transform(of_known_stations, store.stations.read())
-            .select(*READING_KEY, *MEASURES, _load_time(loaded_at).alias("inserted_at"), action)
-        )
-        table.upsert(changes)
+        candidates = _candidates(staged, store.stations.read(), scratch)
+        n_rows = stored.count() + staged.count()
+        rows_per_task = min(max(n_rows // cores + 1, _FEWEST_ROWS_PER_TASK), _MOST_ROWS_PER_TASK)
+        n_tasks = n_rows // rows_per_task + 1
+        merged = scratch.keep(_merged(stored, candidates, _load_time(loaded_at), n_tasks))
+        changes = merged.where(F.col("merge_action") != "kept").drop("day")
+        if changed_days := table.partitions_of(changes):
+            table.rewrite(merged.where(F.col("day").isin(changed_days)), layout=lambda rows: rows)
     return changes

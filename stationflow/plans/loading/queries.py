@@ -151,12 +151,15 @@ def insert_new_readings(
 
 def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading table after merging in the staged revisions, with what happened to each row."""
-    inputs = Inputs(spark, data_dir)
+    inputs, loaded_at = Inputs(spark, data_dir), utc_now()
     store = seeded_store(spark, inputs)
-    changes = staged.merge_corrections(store, inputs.staged_readings(), Scratch(spark))
+    changes = staged.merge_corrections(store, inputs.staged_readings(), Scratch(spark), loaded_at)
+    # Every changed row carries the load time, so all others can stay out of the join.
+    stored, is_stamped = store.scan_readings(), F.col("inserted_at").eqNullSafe(loaded_at)
     return (
-        store.scan_readings()
+        stored.where(is_stamped)
         .join(changes.select(*READING_KEY, "merge_action"), READING_KEY, "left")
+        .unionByName(stored.where(~is_stamped), allowMissingColumns=True)
         .fillna({"merge_action": "kept"})
         .select("observed_at", "location_id", *MEASURES, "merge_action")
     )

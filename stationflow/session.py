@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,10 @@ STARTUP_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# Readings take about twenty times as much room in a sort as they do in Parquet.
+_SORTABLE_SPLIT_BYTES = 16 * 2**20
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give ``spark`` those of ``RUNTIME_DEFAULTS`` that its owner has not set."""
@@ -36,6 +41,24 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """For a ``with`` block, give no task more of a file scan than it can sort in memory."""
+    own_value = spark.conf.get(_SPLIT_SETTING, None)
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    if own_value and in_bytes(own_value) <= _SORTABLE_SPLIT_BYTES:
+        yield
+        return
+    spark.conf.set(_SPLIT_SETTING, _SORTABLE_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        if own_value:
+            spark.conf.set(_SPLIT_SETTING, own_value)
+        else:
+            spark.conf.unset(_SPLIT_SETTING)
+
+
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or get a session, with ``settings`` laid over the library's defaults."""
     options = {**STARTUP_DEFAULTS, **(settings or {})}

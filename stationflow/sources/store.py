@@ -12,6 +12,7 @@ from stationflow import schemas
 from stationflow.files import SharedPath
 from stationflow.operators.summaries import earliest
 from stationflow.schemas import BIGINT, BOOLEAN, INSTANT, INT, TEXT, schema
+from stationflow.session import sortable_splits
 from stationflow.sources.tables import DayTable, Table
 from stationflow.sources.turns import PATIENCE, WriterTurn
 from stationflow.spans import ALL_TIME, Span
@@ -86,7 +87,7 @@ class Store:
     @contextmanager
     def writing(self) -> Iterator[None]:
         """Be the only writer for a ``with`` block, after finishing any rewrite that was stopped."""
-        with self._turn():
+        with self._turn(), sortable_splits(self.spark):
             self.readings.recover()
             yield
 

@@ -7,9 +7,13 @@ import pytest
 from stationflow import schemas
 from stationflow.jobs.setup import create_store
 from stationflow.jobs.staged import insert_new_readings, merge_corrections
+from stationflow.operators.skew import LARGEST_GATHERED
+from stationflow.plans.loading import queries as loading
 from stationflow.plans.storage.queries import audit_constraints
 from stationflow.scratch import Scratch
 from tests.builders import column, data_files, frame, minute, reading, records, station
+from tests.comparison import assert_same_rows, sql_result
+from tests.shuffles import planned_shuffles, setting
 
 NEXT_DAY = 24 * 60
 
@@ -57,6 +61,40 @@ def test_merge_rewrites_only_days_that_change(spark, stocked):
     assert data_files(unchanged_day) == files
 
 
+def test_merge_shuffles_the_measures_once(spark, stocked):
+    rows = staged(spark, reading(0, dd_10=2.0), reading(10, dd_10=3.0), reading(0, 99, dd_10=4.0))
+    with Scratch(spark) as scratch, planned_shuffles(spark, broadcast_up_to="1m") as shuffles:
+        changes = merge_corrections(stocked, rows, scratch)
+        assert column(changes, "merge_action", "observed_at") == ["updated", "inserted"]
+    assert sum("dd_10" in columns for columns in shuffles) == 1
+    assert column(stocked.readings.read_days(["2025-02-17"]), "dd_10") == [2, 3]
+
+
+def test_the_last_of_very_many_revisions_wins(spark, stocked):
+    revisions = [reading(0, dd_10=float(n)) for n in range(LARGEST_GATHERED + 1)]
+    rows = staged(spark, *revisions, reading(10, dd_10=5.0), reading(NEXT_DAY, dd_10=6.0))
+    with Scratch(spark) as scratch:
+        changes = merge_corrections(stocked, rows, scratch)
+        assert column(changes, "merge_action", "observed_at") == ["updated", "inserted", "updated"]
+    assert column(stocked.scan_readings(), "dd_10", "observed_at") == [LARGEST_GATHERED, 5, 6]
+
+
+def test_a_merge_in_many_ranges_gives_the_same_rows(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("stationflow.jobs.staged._MOST_ROWS_PER_TASK", 200)
+    found = loading.merge_corrections(spark, awkward_dir)
+    assert_same_rows(found, sql_result("merge_corrections", awkward_dir))
+
+
+@pytest.mark.parametrize(("own", "while_writing"), [("1g", str(16 * 2**20)), ("1m", "1m")])
+def test_scans_are_cut_small_only_while_a_job_writes(spark, store, own, while_writing):
+    key = "spark.sql.files.maxPartitionBytes"
+    assert spark.conf.get(key, None) is None
+    with setting(spark, key, own):
+        with store.writing():
+            assert spark.conf.get(key) == while_writing
+        assert spark.conf.get(key) == own
+
+
 def test_audit_counts_each_kind_of_violation(spark, tmp_path):
     stations = [station(1, 5.0, 52.0), station(1, 6.0, None), station(2, 5.0, 52.0)]
     readings = [reading(0), reading(0), reading(0, location_id=9), reading(0, observed_at=None)]
