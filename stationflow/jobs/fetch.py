@@ -22,7 +22,10 @@ def fetch(orders: DataFrame, service: Service, scratch: Scratch) -> DataFrame:
     single time however often the result is used.
     """
     requests = build_requests(orders, service.base_url)
-    answers = service.answer(requests.where(F.isnull("problem")), scratch)
+    sent, unsent = requests.where(F.isnull("problem")), requests.where(F.isnotnull("problem"))
+    answered = service.answer(sent, scratch)
+    # An outer join would shuffle every body again just to find these.
+    unanswered = sent.join(answered.select("request_id"), "request_id", "left_anti")
     arrived = F.col("n_redirects") <= MAX_REDIRECTS
     outcome = (
         F.when(F.isnotnull("problem"), "invalid")
@@ -33,7 +36,7 @@ def fetch(orders: DataFrame, service: Service, scratch: Scratch) -> DataFrame:
     )
     answer_columns = ("response_id", "http_status", "n_redirects", "body")
     return scratch.keep(
-        requests.join(answers, "request_id", "left").select(
+        answered.unionByName(unanswered.unionByName(unsent), allowMissingColumns=True).select(
             *orders.columns,
             outcome.alias("outcome"),
             *[F.when(arrived, F.col(name)).alias(name) for name in answer_columns],

@@ -39,10 +39,13 @@ class RefreshPolicy:
 
 DEFAULT_POLICY = RefreshPolicy()
 
+# So many station-hours are cheap to broadcast, which picks out their readings within the scan.
+_FEW_HOURS = 100_000
 
-def _stored_form(readings: DataFrame, refreshed_at: Column, *extra: Column) -> DataFrame:
+
+def _stored_form(readings: DataFrame, refreshed_at: Column) -> DataFrame:
     marks = [*rollup.change_marks(), refreshed_at.alias("refreshed_at")]
-    return rollup.hourly_averages(readings, *marks, *extra)
+    return rollup.hourly_averages(readings, *marks)
 
 
 def _next_loads(readings: DataFrame, as_of: datetime | None) -> dict[str, int]:
@@ -98,14 +101,24 @@ def _recompute_stale_hours(
     hours: Span,
     stamp: Column,
     publish: bool = False,
+    among: DataFrame | None = None,
 ) -> list[str]:
+    """Store the stale station-hours anew, or just those of them that are ``among`` the given.
+
+    Where they are too many to broadcast, readings are summed up per hour within the scan and the
+    sums are picked out instead, so that no single readings are shuffled.
+    """
     stored = store.hourly.read_days(days).where(hours.contains("hour_bucket"))
     with Scratch(store.spark) as scratch:
-        stale = scratch.keep(rollup.stale_hours(readings, stored))
+        stale = rollup.stale_hours(readings, stored)
+        stale = scratch.keep(stale if among is None else stale.join(among, STATION_HOUR))
         if changed_days := store.hourly.partitions_of(stale):
-            changed = readings.select("*", hour_bucket()).join(stale, STATION_HOUR)
-            kind = F.when(F.every("was_stored"), "revised").otherwise("added").alias("change_kind")
-            revised = _stored_form(changed, stamp, kind)
+            changed = readings.where(utc_day("observed_at").isin(changed_days))
+            if stale.count() <= _FEW_HOURS:
+                changed = changed.select("*", hour_bucket()).join(stale, STATION_HOUR, "left_semi")
+            kind = F.when(F.col("was_stored"), "revised").otherwise("added").alias("change_kind")
+            kinds = stale.select(*STATION_HOUR, kind)
+            revised = _stored_form(changed, stamp).join(kinds, STATION_HOUR)
             if publish:
                 # The feed comes first, so that a stop can repeat a change but never lose one.
                 revised = scratch.keep(revised)
@@ -164,9 +177,8 @@ def refresh_load(store: Store, loaded_at: datetime, days: list[str]) -> None:
         readings = store.readings.read_days(days)
         added = readings.where(readings.inserted_at == loaded_at)
         gained = added.select("location_id", hour_bucket()).distinct()
-        affected = readings.select("*", hour_bucket()).join(gained, STATION_HOUR, "left_semi")
         RefreshLedger(store.hourly).forget(days)
-        _recompute_stale_hours(store, affected[readings.columns], days, Span(), F.lit(utc_now()))
+        _recompute_stale_hours(store, readings, days, Span(), F.lit(utc_now()), among=gained)
 
 
 def with_last_refresh(store: Store) -> DataFrame:

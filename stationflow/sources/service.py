@@ -38,7 +38,7 @@ class Service(Protocol):
     orders_per_chunk: int | None
 
     def answer(self, requests: DataFrame, scratch: Scratch) -> DataFrame:
-        """The final answer to each valid request that gets one, with the columns of ``ANSWERS``.
+        """Each valid request that gets a final answer, with the columns of ``ANSWERS`` added.
 
         ``n_redirects`` exceeds ``MAX_REDIRECTS`` where the redirects do not end in time.
         """
@@ -53,7 +53,10 @@ class RecordedService:
     orders_per_chunk: int | None = None
 
     def answer(self, requests: DataFrame, scratch: Scratch) -> DataFrame:
-        """Walk from the asked requests until no chain is open. Only ids move, never a body."""
+        """Walk from the asked requests until no chain is open.
+
+        Only ids move along the way. The bodies are joined last, and so shuffled at most once.
+        """
         known = self.responses.select(F.col("response_id").alias("redirect_id"))
         redirects = scratch.keep(
             self.responses.where(F.col("http_status").isin(*REDIRECT_STATUSES))
@@ -79,8 +82,8 @@ class RecordedService:
             if n_moves > MAX_REDIRECTS or chains.isEmpty():
                 break
         final_answers = reduce(DataFrame.union, ended, chains)
-        bodies = self.responses.drop("request_id")
-        return final_answers.join(bodies, "response_id").select(ANSWERS.names)
+        bodies = self.responses.select("response_id", "http_status", "body")
+        return scratch.keep(requests.join(final_answers, "request_id")).join(bodies, "response_id")
 
 
 @dataclass(frozen=True)
@@ -118,4 +121,4 @@ class LiveService:
             scratch.keep(chunk.repartition(self.max_parallel).mapInArrow(call_service, ANSWERS))
             for chunk in in_chunks(calls, self.orders_per_chunk)
         ]
-        return reduce(DataFrame.union, answers)
+        return requests.join(reduce(DataFrame.union, answers), "request_id")

@@ -9,6 +9,7 @@ from stationflow import schemas
 from stationflow.jobs.refresh import (
     refresh_changed,
     refresh_changed_days,
+    refresh_load,
     refresh_trailing,
     refresh_window,
     replay_calls,
@@ -19,6 +20,7 @@ from stationflow.sources.tables import DayTable
 from stationflow.spans import ALL_TIME, Span, months_before, utc
 from tests.builders import column, data_files, frame, minute, reading
 from tests.comparison import assert_same_rows
+from tests.shuffles import planned_shuffles
 
 
 def add(store, *rows):
@@ -155,3 +157,27 @@ def test_a_lost_ledger_or_a_stopped_refresh_only_costs_work(two_hours, monkeypat
     assert refresh_trailing(two_hours, at, publish=True) == []
     assert directions(two_hours) == [180, 90]
     assert column(two_hours.hourly_changes.read(), "change_kind") == ["added", "added"]
+
+
+@pytest.fixture
+def too_many_to_broadcast(monkeypatch):
+    monkeypatch.setattr("stationflow.jobs.refresh._FEW_HOURS", 0, raising=False)
+
+
+def test_a_large_load_is_refreshed_without_shuffling_readings(two_hours, too_many_to_broadcast):
+    add(two_hours, reading(20, dd_10=30.0, inserted_at=minute(500)), reading(20, 2, dd_10=1.0))
+    with planned_shuffles(two_hours.spark) as shuffles:
+        refresh_load(two_hours, minute(500), ["2025-02-17"])
+    assert directions(two_hours) == [130]
+    assert shuffles and not any("observed_at" in columns for columns in shuffles)
+
+
+def test_many_changes_are_published_without_shuffling_readings(two_hours, too_many_to_broadcast):
+    refresh_window(two_hours, ALL_TIME)
+    add(two_hours, reading(20, dd_10=30.0), reading(120, dd_10=5.0))
+    with planned_shuffles(two_hours.spark) as shuffles:
+        refresh_changed(two_hours, ALL_TIME, publish=True)
+    assert directions(two_hours) == [130, 90, 5]
+    feed = two_hours.hourly_changes.read()
+    assert column(feed, "change_kind", "hour_bucket") == ["revised", "added"]
+    assert shuffles and not any("observed_at" in columns for columns in shuffles)

@@ -13,12 +13,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from stationflow import schemas
-from stationflow.jobs.fetch import fetch_and_land
+from stationflow.jobs.fetch import fetch, fetch_and_land
+from stationflow.scratch import Scratch
 from stationflow.sources import http_client
 from stationflow.sources.http_client import MAX_REDIRECTS, Reply
 from stationflow.sources.landing import Landing, read_json_files
 from stationflow.sources.service import LiveService, RecordedService
 from tests.builders import column, frame, response
+from tests.shuffles import planned_shuffles
 
 BASE_URL = "https://weather.example/locations/"
 KEY = "made-up-key"
@@ -122,3 +124,13 @@ def test_json_files_are_read_whole_under_their_number(spark, tmp_path):
     (tmp_path / "7.json").write_text('{\n"a": 1\n}\n')
     (tmp_path / "notes.txt").write_text("no document")
     assert read_json_files(spark, str(tmp_path)).collect() == [(7, 200, '{\n"a": 1\n}\n')]
+
+
+def test_recorded_bodies_are_shuffled_once(spark):
+    recorded = [response(1, None, 302, request_id=0, redirect_id=2), response(2, "{}")]
+    service = RecordedService(frame(spark, schemas.RESPONSES, recorded))
+    with Scratch(spark) as scratch, planned_shuffles(spark) as shuffles:
+        fetched = fetch(orders(spark, "01", "02", ""), service, scratch)
+        assert column(fetched, "outcome", "request_id") == ["ok", "no_answer", "invalid"]
+        assert column(fetched, "body", "request_id") == ["{}", None, None]
+    assert sum("body" in columns for columns in shuffles) == 1
