hourly_change_feed: read a due day's readings once per refresh

Symptom: Every refresh read the readings of its due days twice, and publishing read everything that earlier runs had put in the feed that day.
Evidence: For 3,956,235 readings, the eight runs read 39,512,453 rows in 143 scans and 221 stages; one pass found the stale hours and a second one averaged them.
Fix: One aggregation now gives checksums and means, and its stale rows serve both the feed and the hourly table; the feed is searched only for this run's stamp.
Effect: at 1 GB of input CPU 1215 -> 1189 s, shuffle 4.11 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.04 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5469 -> 4220 s, shuffle 38.19 -> 33.88 GB, spill 0.00 -> 0.00 GB, read 32.34 -> 21.90 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 1281 -> 1085 s, shuffle 4.11 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.04 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -39,9 +39,6 @@ class RefreshPolicy:
 
 DEFAULT_POLICY = RefreshPolicy()
 
-# So many station-hours are cheap to broadcast, which picks out their readings within the scan.
-_FEW_HOURS = 100_000
-
 
 def _stored_form(readings: DataFrame, refreshed_at: Column) -> DataFrame:
     marks = [*rollup.change_marks(), refreshed_at.alias("refreshed_at")]
@@ -105,26 +102,24 @@ def _recompute_stale_hours(
 ) -> list[str]:
     """Store the stale station-hours anew, or just those of them that are ``among`` the given.
 
-    Where they are too many to broadcast, readings are summed up per hour within the scan and the
-    sums are picked out instead, so that no single readings are shuffled.
+    One scan sums the readings up per hour, which both finds the stale hours and gives their new
+    means. No single readings are shuffled.
     """
     stored = store.hourly.read_days(days).where(hours.contains("hour_bucket"))
     with Scratch(store.spark) as scratch:
-        stale = rollup.stale_hours(readings, stored)
+        stale = rollup.stale_hours(readings, stored, partial(_stored_form, refreshed_at=stamp))
         stale = scratch.keep(stale if among is None else stale.join(among, STATION_HOUR))
         if changed_days := store.hourly.partitions_of(stale):
-            changed = readings.where(utc_day("observed_at").isin(changed_days))
-            if stale.count() <= _FEW_HOURS:
-                changed = changed.select("*", hour_bucket()).join(stale, STATION_HOUR, "left_semi")
-            kind = F.when(F.col("was_stored"), "revised").otherwise("added").alias("change_kind")
-            kinds = stale.select(*STATION_HOUR, kind)
-            revised = _stored_form(changed, stamp).join(kinds, STATION_HOUR)
+            # An hour without a station matches no key, so it could never be replaced again.
+            revised = stale.where(F.isnotnull("location_id"))
             if publish:
+                kind = F.when(F.col("was_stored"), "revised").otherwise("added")
+                # As a constant, the stamp reaches the feed's scan, which then skips other runs.
+                changes = revised.withColumns({"change_kind": kind, "refreshed_at": stamp})
                 # The feed comes first, so that a stop can repeat a change but never lose one.
-                revised = scratch.keep(revised)
-                store.hourly_changes.append_unseen(revised)
+                store.hourly_changes.append_unseen(changes)
             others = store.hourly.read_days(changed_days).join(stale, STATION_HOUR, "left_anti")
-            store.hourly.replace(others.unionByName(revised.drop("change_kind")))
+            store.hourly.replace(others.unionByName(revised.drop("was_stored")))
     return changed_days
 
 

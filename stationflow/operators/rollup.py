@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -45,15 +45,27 @@ def loaded_by(instant: Column | datetime) -> Column:
     return F.isnull("inserted_at") | (F.col("inserted_at") <= instant)
 
 
-def stale_hours(readings: DataFrame, stored_hours: DataFrame) -> DataFrame:
-    """The station-hours whose stored row is absent or, if ``was_stored``, out of date."""
-    marks = F.struct("n_readings", "checksum").alias("marks")
-    current = hourly_averages(readings, *change_marks(), measures=()).select(*STATION_HOUR, marks)
+def _marks_per_hour(readings: DataFrame) -> DataFrame:
+    return hourly_averages(readings, *change_marks(), measures=())
+
+
+def stale_hours(
+    readings: DataFrame,
+    stored_hours: DataFrame,
+    roll_up: Callable[[DataFrame], DataFrame] = _marks_per_hour,
+) -> DataFrame:
+    """The station-hours whose stored row is absent or, if ``was_stored``, out of date.
+
+    They come with all that ``roll_up`` computes per hour, which must include the ``change_marks``.
+    """
+    marks = F.struct("n_readings", "checksum")
     stored = stored_hours.select(*STATION_HOUR, marks.alias("stored_marks"))
     return (
-        current.join(stored, STATION_HOUR, "left")
-        .where(~F.col("marks").eqNullSafe(F.col("stored_marks")))
-        .select(*STATION_HOUR, F.isnotnull("stored_marks").alias("was_stored"))
+        roll_up(readings)
+        .join(stored, STATION_HOUR, "left")
+        .where(~marks.eqNullSafe(F.col("stored_marks")))
+        .withColumn("was_stored", F.isnotnull("stored_marks"))
+        .drop("stored_marks")
     )
 
 

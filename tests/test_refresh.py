@@ -20,6 +20,7 @@ from stationflow.sources.tables import DayTable
 from stationflow.spans import ALL_TIME, Span, months_before, utc
 from tests.builders import column, data_files, frame, minute, reading
 from tests.comparison import assert_same_rows
+from tests.scans import rows_read
 from tests.shuffles import planned_shuffles
 
 
@@ -159,12 +160,7 @@ def test_a_lost_ledger_or_a_stopped_refresh_only_costs_work(two_hours, monkeypat
     assert column(two_hours.hourly_changes.read(), "change_kind") == ["added", "added"]
 
 
-@pytest.fixture
-def too_many_to_broadcast(monkeypatch):
-    monkeypatch.setattr("stationflow.jobs.refresh._FEW_HOURS", 0, raising=False)
-
-
-def test_a_large_load_is_refreshed_without_shuffling_readings(two_hours, too_many_to_broadcast):
+def test_a_large_load_is_refreshed_without_shuffling_readings(two_hours):
     add(two_hours, reading(20, dd_10=30.0, inserted_at=minute(500)), reading(20, 2, dd_10=1.0))
     with planned_shuffles(two_hours.spark) as shuffles:
         refresh_load(two_hours, minute(500), ["2025-02-17"])
@@ -172,7 +168,7 @@ def test_a_large_load_is_refreshed_without_shuffling_readings(two_hours, too_man
     assert shuffles and not any("observed_at" in columns for columns in shuffles)
 
 
-def test_many_changes_are_published_without_shuffling_readings(two_hours, too_many_to_broadcast):
+def test_many_changes_are_published_without_shuffling_readings(two_hours):
     refresh_window(two_hours, ALL_TIME)
     add(two_hours, reading(20, dd_10=30.0), reading(120, dd_10=5.0))
     with planned_shuffles(two_hours.spark) as shuffles:
@@ -181,3 +177,36 @@ def test_many_changes_are_published_without_shuffling_readings(two_hours, too_ma
     feed = two_hours.hourly_changes.read()
     assert column(feed, "change_kind", "hour_bucket") == ["revised", "added"]
     assert shuffles and not any("observed_at" in columns for columns in shuffles)
+
+
+def test_a_refresh_scans_the_readings_of_a_due_day_once(spark, store):
+    n_readings = 3000
+    add(store, *[reading(n / 100, dd_10=1.0) for n in range(n_readings)])
+    run = partial(refresh_changed, store, ALL_TIME, publish=True)
+    assert n_readings <= rows_read(spark, run) < 2 * n_readings
+    add(store, reading(59))
+    assert n_readings <= rows_read(spark, run) < 2 * n_readings
+    assert column(store.hourly_changes.read(), "n_readings") == [n_readings, n_readings + 1]
+
+
+def test_publishing_does_not_read_what_other_runs_published(spark, store):
+    n_stations = 3000
+    add(store, *[reading(0, location_id) for location_id in range(n_stations)])
+    refresh_changed(store, ALL_TIME, minute(3000), publish=True)
+    add(store, reading(24 * 60))
+    run = partial(refresh_changed, store, ALL_TIME, minute(3010), publish=True)
+    assert 0 < rows_read(spark, run) < n_stations
+    assert store.hourly_changes.read().count() == n_stations + 1
+
+
+def test_repeated_empty_and_stationless_readings_are_published(store):
+    add(store, reading(0, dd_10=4.0), reading(0, dd_10=4.0), reading(0, None, dd_10=7.0))
+    refresh_changed(store, ALL_TIME, minute(900), publish=True)
+    add(store, reading(10))
+    refresh_changed(store, ALL_TIME, minute(910), publish=True)
+    feed = store.hourly_changes.read().orderBy("refreshed_at", "location_id")
+    assert feed.select("location_id", "change_kind", "n_readings", "dd_10").collect() == [
+        (1, "added", 2, 4.0),
+        (1, "revised", 3, 4.0),
+    ]
+    assert directions(store) == [4]
