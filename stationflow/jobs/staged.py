@@ -6,12 +6,15 @@ station, Spark would reuse that partitioning and skip the map-side step that tam
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.instants import utc_day
+from stationflow.functions.instants import hour_start, utc_day
 from stationflow.operators.arrivals import with_key
 from stationflow.operators.constraints import of_known_stations, with_refusal_reason
 from stationflow.operators.ordered import first_per_key
@@ -59,14 +62,14 @@ def _latest_first() -> list[Column]:
     return [F.desc(name) for name in ARRIVAL_ORDER]
 
 
-def _candidates(staged: DataFrame, stations: DataFrame, scratch: Scratch) -> DataFrame:
-    """The staged rows of known stations, with their ``day`` and no key very many times.
+def _candidates(
+    rows: DataFrame, sizes: DataFrame, stations: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The staged rows of known stations, with no key very many times.
 
     Only the rows of crowded station-days are shuffled for that. Both joins are with the
     exceptions, which are few enough to broadcast long after the station table is not.
     """
-    rows = with_key(staged).withColumn("day", utc_day("observed_at"))
-    sizes = scratch.keep(rows.groupBy(_STATION_DAY).count())
     crowded = sizes.where(F.col("count") > LARGEST_GATHERED)
     if not crowded.isEmpty():
         crowded = scratch.keep(crowded)
@@ -76,16 +79,47 @@ def _candidates(staged: DataFrame, stations: DataFrame, scratch: Scratch) -> Dat
     return rows.join(scratch.keep(unknown), "location_id", "left_anti")
 
 
-def _merged(stored: DataFrame, candidates: DataFrame, load_time: Column, n_tasks: int) -> DataFrame:
+def _rows_per_day(stored: DataFrame, sizes: DataFrame) -> dict[int, int]:
+    """The number of stored and staged rows, by days since 1970 and in their order."""
+    old = stored.select(utc_day("observed_at").alias("day"), F.lit(1).alias("count"))
+    both = old.union(sizes.select("day", "count"))
+    return dict(sorted(both.groupBy(F.unix_date("day")).sum("count").collect()))
+
+
+def _in_even_tasks(rows: DataFrame, per_day: Mapping[int, int]) -> DataFrame:
+    """Shuffle ``rows`` by an added ``task``: their days are laid end to end and cut evenly.
+
+    Small days share a task and large ones are split by station-hour. Ranges would do as much,
+    but Spark finds their bounds by reading all rows once more.
+    """
+    spark, sizes = rows.sparkSession, list(per_day.values())
+    n_rows, cores = sum(sizes), spark.sparkContext.defaultParallelism
+    rows_per_task = min(max(n_rows // cores + 1, _FEWEST_ROWS_PER_TASK), _MOST_ROWS_PER_TASK)
+    n_tasks = n_rows // rows_per_task + 1
+    calendar = pa.table({"day": list(per_day), "size": sizes, "end": list(accumulate(sizes))})
+    days = spark.createDataFrame(calendar, "day int, size bigint, end bigint")
+    place = days.end - 1 - F.pmod(F.xxhash64("location_id", hour_start("observed_at")), days.size)
+    task = F.floor(place / (n_rows // n_tasks + 1)).cast("int").alias("task")
+    return (
+        rows.join(F.broadcast(days), F.unix_date(utc_day("observed_at")) == days.day, "left")
+        .select(*rows.columns, task)
+        .repartitionById(n_tasks, "task")
+    )
+
+
+def _merged(
+    stored: DataFrame, candidates: DataFrame, load_time: Column, per_day: Mapping[int, int]
+) -> DataFrame:
     """The stored rows after the merge, with ``day`` and ``merge_action``.
 
     One shuffle brings together the versions of each key and also leaves the rows as the table's
-    files hold them: in even ranges of day, station and time.
+    files hold them: in even shares of consecutive days.
     """
-    key, is_stored, latest = ["day", *READING_KEY], F.col("is_stored"), F.col("latest")
-    old = stored.withColumns({"day": utc_day("observed_at"), "is_stored": F.lit(True)})
-    new = candidates.select(*key, *ARRIVAL_ORDER, *MEASURES, F.lit(False).alias("is_stored"))
-    in_order = Window.partitionBy(*key).orderBy(is_stored, *_latest_first())
+    is_stored, latest = F.col("is_stored"), F.col("latest")
+    old = stored.withColumn("is_stored", F.lit(True))
+    new = candidates.select(*READING_KEY, *ARRIVAL_ORDER, *MEASURES)
+    new = new.withColumn("is_stored", F.lit(False))
+    in_order = Window.partitionBy(*READING_KEY, "task").orderBy(is_stored, *_latest_first())
     versions = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     of_key = {
         "latest": F.array(*[F.first(name).over(versions) for name in MEASURES]),
@@ -103,13 +137,13 @@ def _merged(stored: DataFrame, candidates: DataFrame, load_time: Column, n_tasks
         return F.when(F.col("merge_action") == "kept", F.col(name)).otherwise(value).alias(name)
 
     return (
-        old.unionByName(new, allowMissingColumns=True)
-        .repartitionByRange(n_tasks, *key)
+        _in_even_tasks(old.unionByName(new, allowMissingColumns=True), per_day)
         .withColumns(of_key)
         .where("is_stored OR (rank = 1 AND NOT was_stored)")
         .withColumn("merge_action", action)
         .select(
-            *key,
+            utc_day("observed_at").alias("day"),
+            *READING_KEY,
             *[unless_kept(name, latest[index]) for index, name in enumerate(MEASURES)],
             unless_kept("inserted_at", load_time),
             "merge_action",
@@ -125,14 +159,15 @@ def merge_corrections(
     Only days with a real change are rewritten. Returns the changed rows, kept in ``scratch``, with
     their ``merge_action``: ``inserted`` or ``updated``.
     """
-    table, cores = store.readings, store.spark.sparkContext.defaultParallelism
+    table, rows = store.readings, with_key(staged).withColumn("day", utc_day("observed_at"))
+    summary = F.count("*").alias("count"), F.min("observed_at").alias("observed_at")
     with store.writing():
-        stored = table.read_partitions(table.partitions_of(staged))
-        candidates = _candidates(staged, store.stations.read(), scratch)
-        n_rows = stored.count() + staged.count()
-        rows_per_task = min(max(n_rows // cores + 1, _FEWEST_ROWS_PER_TASK), _MOST_ROWS_PER_TASK)
-        n_tasks = n_rows // rows_per_task + 1
-        merged = scratch.keep(_merged(stored, candidates, _load_time(loaded_at), n_tasks))
+        # All that must be known of the staged rows before they are merged comes from this pass.
+        sizes = scratch.keep(rows.groupBy(_STATION_DAY).agg(*summary))
+        stored = table.read_partitions(table.partitions_of(sizes))
+        candidates = _candidates(rows, sizes, store.stations.read(), scratch)
+        per_day = _rows_per_day(stored, sizes)
+        merged = scratch.keep(_merged(stored, candidates, _load_time(loaded_at), per_day))
         changes = merged.where(F.col("merge_action") != "kept").drop("day")
         if changed_days := table.partitions_of(changes):
             table.rewrite(merged.where(F.col("day").isin(changed_days)), layout=lambda rows: rows)

@@ -153,13 +153,15 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading table after merging in the staged revisions, with what happened to each row."""
     inputs, loaded_at = Inputs(spark, data_dir), utc_now()
     store = seeded_store(spark, inputs)
+    # The load time marks the changed rows, so no stored row may have it yet. File statistics
+    # answer this without a scan of the rows.
+    while store.scan_readings().where(F.col("inserted_at") == loaded_at).count():
+        loaded_at += loaded_at.resolution
     changes = staged.merge_corrections(store, inputs.staged_readings(), Scratch(spark), loaded_at)
-    # Every changed row carries the load time, so all others can stay out of the join.
-    stored, is_stamped = store.scan_readings(), F.col("inserted_at").eqNullSafe(loaded_at)
     return (
-        stored.where(is_stamped)
-        .join(changes.select(*READING_KEY, "merge_action"), READING_KEY, "left")
-        .unionByName(stored.where(~is_stamped), allowMissingColumns=True)
-        .fillna({"merge_action": "kept"})
+        store.scan_readings()
+        .where(~F.col("inserted_at").eqNullSafe(loaded_at))
+        .withColumn("merge_action", F.lit("kept"))
+        .unionByName(changes)
         .select("observed_at", "location_id", *MEASURES, "merge_action")
     )

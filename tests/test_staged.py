@@ -13,6 +13,7 @@ from stationflow.plans.storage.queries import audit_constraints
 from stationflow.scratch import Scratch
 from tests.builders import column, data_files, frame, minute, reading, records, station
 from tests.comparison import assert_same_rows, sql_result
+from tests.scans import rows_read
 from tests.shuffles import planned_shuffles, setting
 
 NEXT_DAY = 24 * 60
@@ -85,6 +86,40 @@ def test_a_merge_in_many_ranges_gives_the_same_rows(spark, awkward_dir, monkeypa
     assert_same_rows(found, sql_result("merge_corrections", awkward_dir))
 
 
+def test_a_merge_scans_the_staged_rows_once_to_plan_and_once_to_merge(spark, stocked):
+    n_rows = 3000
+    with Scratch(spark) as scratch:
+        rows = scratch.keep(staged(spark, *[reading(0, dd_10=2.0)] * (n_rows // 2)))
+        n_read = rows_read(spark, lambda: merge_corrections(stocked, rows, scratch))
+    assert 2 * n_rows <= n_read < 3 * n_rows
+    assert column(stocked.readings.read_days(["2025-02-17"]), "dd_10") == [2]
+
+
+@pytest.mark.parametrize(
+    "rows", [[], [reading(0, None), reading(0, observed_at=None)], [reading(0, 99)]]
+)
+def test_a_merge_without_a_usable_row_changes_nothing(spark, stocked, rows):
+    files = data_files(stocked.readings.path)
+    with Scratch(spark) as scratch:
+        assert merge_corrections(stocked, staged(spark, *rows), scratch).isEmpty()
+    assert data_files(stocked.readings.path) == files
+
+
+def test_a_row_loaded_at_the_very_time_of_the_merge_is_still_kept(spark, tmp_path, monkeypatch):
+    now = minute(500)
+    monkeypatch.setattr(loading, "utc_now", lambda: now)
+    stored = [reading(0, inserted_at=now), reading(10), reading(20, inserted_at=now)]
+    tables = {
+        "locations": frame(spark, schemas.LOCATIONS, [station(1, 5.0, 52.0)]),
+        "readings": frame(spark, schemas.READINGS, stored),
+        "staged_readings": staged(spark, reading(10), reading(20, dd_10=1.0), reading(30)),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    merged = loading.merge_corrections(spark, str(tmp_path))
+    assert column(merged, "merge_action", "observed_at") == ["kept", "kept", "updated", "inserted"]
+
+
 @pytest.mark.parametrize(("own", "while_writing"), [("1g", str(16 * 2**20)), ("1m", "1m")])
 def test_scans_are_cut_small_only_while_a_job_writes(spark, store, own, while_writing):
     key = "spark.sql.files.maxPartitionBytes"
