dropped_corrections: compare staged and kept rows in one shuffle

Symptom: Staged rows were shuffled to find the kept row of each key, and then again, together with the kept rows, to be compared.
Evidence: For 0.064 GB of input it wrote and read 558 MB of shuffle: 309 MB for the aggregate and 250 MB for the join.
Fix: A window over one shuffle puts each row beside the kept one, in more tasks as staged rows grow; only crowded station-days, which may hold a hot key, still take the aggregate and join.
Effect: at 1 GB of input CPU 756 -> 605 s, shuffle 6.19 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.36 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 2859 -> 2151 s, shuffle 37.02 -> 19.80 GB, spill 5.75 -> 0.00 GB, read 7.40 -> 8.26 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 842 -> 789 s, shuffle 5.84 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.66 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 747 -> 570 MB.

@@ -7,16 +7,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.instants import micros
+from stationflow.functions.instants import hour_bucket, micros, utc_day
 from stationflow.functions.numbers import is_finite
 from stationflow.functions.reshape import stacked
 from stationflow.operators.ordered import GREATEST, in_blocks, with_preceding
+from stationflow.operators.skew import LARGEST_GATHERED
 from stationflow.operators.temporal import up_to_here
-from stationflow.schemas import ARRIVAL_ORDER, MEASURES, READING_KEY
+from stationflow.schemas import ARRIVAL_ORDER, MEASURES, READING_KEY, STATION_HOUR
 from stationflow.scratch import materialize
 
 # A batch is ordered in stretches of 2**16 positions, so that a huge one spreads over tasks.
 _STRETCH_BITS = 16
+# For every so many staged rows, their comparison gets a task on top of the session's number.
+_OFFERS_PER_TASK = 250_000
+_STATION_DAY = ["day", "location_id"]
+_KEPT = {name: f"kept_{name}" for name in MEASURES}
 
 
 def with_key(staged: DataFrame) -> DataFrame:
@@ -36,31 +41,61 @@ def first_arrivals(staged: DataFrame) -> DataFrame:
     )
 
 
-def dropped_corrections(staged: DataFrame, readings: DataFrame) -> DataFrame:
-    """The finite staged values that differ from the row which first-write-wins loading keeps."""
-    staged = with_key(staged).select(*READING_KEY, *ARRIVAL_ORDER, *MEASURES)
-    # A stored row has no arrival position, and nulls sort first.
-    pool = staged.unionByName(readings.select(*READING_KEY, *MEASURES), allowMissingColumns=True)
+def _kept_by_window(pool: DataFrame, n_tasks: int) -> DataFrame:
+    """Each row beside the measures of its key's first. One shuffle, but a key lies in one task."""
+    in_order = Window.partitionBy(*STATION_HOUR, "observed_at").orderBy(*ARRIVAL_ORDER, *MEASURES)
+    firsts = {kept: F.first(name).over(up_to_here(in_order)) for name, kept in _KEPT.items()}
+    # The rows of a station-hour are alike, so they compress better if they travel together.
+    return pool.repartition(n_tasks, *STATION_HOUR).withColumns(firsts)
+
+
+def _kept_by_join(pool: DataFrame, n_tasks: int) -> DataFrame:
+    """The same for keys of any size, in several shuffles. Keys with a single row are left out."""
+    firsts = first_arrivals(pool).where("n_offered > 1").select(*READING_KEY, *MEASURES)
     # Written down, the kept rows join as a plain scan, which lets Spark split a hot key.
-    kept = materialize(
-        pool.groupBy(*READING_KEY)
-        .agg(F.min(F.struct(*ARRIVAL_ORDER, *MEASURES)).alias("kept"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
-    )
-    versions = {name: (f"kept.{name}", name) for name in MEASURES}
+    pairs = pool.join(materialize(firsts.withColumnsRenamed(_KEPT)), READING_KEY)
+    # Spread while they are whole rows, their cells need no shuffle to lose their repeats.
+    return pairs.repartition(n_tasks, *READING_KEY, *ARRIVAL_ORDER)
+
+
+def _differing_cells(pairs: DataFrame) -> DataFrame:
+    """Each differing cell once. The hour stays until then, or Spark would shuffle once more."""
+    versions = {name: (kept, name) for name, kept in _KEPT.items()}
     cells = stacked(versions, "measure_name", "kept_value", "offered_value")
     offered = F.col("offered_value")
     return (
-        staged.join(kept, READING_KEY)
-        .where(F.array(*MEASURES) != F.array(*[f"kept.{name}" for name in MEASURES]))
-        .select(*ARRIVAL_ORDER, *READING_KEY, cells)
+        pairs.where(F.col("is_staged") & (F.array(*MEASURES) != F.array(*_KEPT.values())))
+        .select(*ARRIVAL_ORDER, *READING_KEY, "hour_bucket", cells)
         .where(is_finite(offered) & ~offered.eqNullSafe(F.col("kept_value")))
-        .select(*ARRIVAL_ORDER, "measure_name", *READING_KEY, "kept_value", "offered_value")
         .distinct()
+        .select(*ARRIVAL_ORDER, "measure_name", *READING_KEY, "kept_value", "offered_value")
     )
 
 
+def dropped_corrections(staged: DataFrame, readings: DataFrame) -> DataFrame:
+    """The finite staged values that differ from the row which first-write-wins loading keeps.
+
+    Rows are shuffled once, except on station-days so crowded that they may hold a hot key.
+    """
+    columns = [utc_day("observed_at").alias("day"), hour_bucket(), *READING_KEY, *MEASURES]
+    staged = with_key(staged).select(*columns, *ARRIVAL_ORDER, F.lit(True).alias("is_staged"))
+    stored = with_key(readings).select(*columns, F.lit(False).alias("is_staged"))
+    # A stored row has no arrival position, and nulls sort first.
+    pool = staged.unionByName(stored, allowMissingColumns=True)
+
+    sizes = materialize(staged.groupBy(_STATION_DAY).count())
+    is_crowded = F.col("count") > LARGEST_GATHERED
+    n_staged, n_crowded = sizes.agg(F.zeroifnull(F.sum("count")), F.count_if(is_crowded)).first()
+    n_tasks = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks += n_staged // _OFFERS_PER_TASK
+    if not n_crowded:
+        return _differing_cells(_kept_by_window(pool, n_tasks))
+    crowded = materialize(sizes.where(is_crowded))
+    few = _kept_by_window(pool.join(crowded, _STATION_DAY, "left_anti"), n_tasks)
+    many = _kept_by_join(materialize(pool.join(crowded, _STATION_DAY, "left_semi")), n_tasks)
+    return _differing_cells(few).union(_differing_cells(many))
+
+
 def out_of_order_arrivals(staged: DataFrame) -> DataFrame:
     """Per station, how many rows arrived behind a newer observation, and by how much.
 
